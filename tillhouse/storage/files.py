@@ -1,0 +1,48 @@
+"""Small bookkeeping files, kept on the same file system as the data and with Spark's access."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that Spark can reach. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location.rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._io = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
+        self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def locate(self, name: str) -> str:
+        """The full path, for Spark's readers and writers."""
+        return f"{self.location}/{name}"
+
+    def exists(self, name: str) -> bool:
+        """Whether the file or folder is there."""
+        return self._files.exists(self._path(name))
+
+    def read_text(self, name: str) -> str:
+        """The whole content of a small file."""
+        stream = self._files.open(self._path(name))
+        try:
+            return self._io.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears complete or not at all; refuse to replace an existing one."""
+        target = self._path(name)
+        draft = self._path(f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise FileExistsError(self.locate(name))
+
+    def _path(self, name: str):
+        return self._path_class(self.locate(name))
