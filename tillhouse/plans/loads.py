@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from time import sleep
 
 from tillhouse.session import run_together
 from tillhouse.storage.warehouse import Warehouse
@@ -51,4 +51,4 @@ def _load_once(
             if not tries_left:
                 raise
             logger.warning("%s: retrying in %g s after: %s", name, retries.wait_seconds, error)
-            time.sleep(retries.wait_seconds)
+            sleep(retries.wait_seconds)
