@@ -60,7 +60,9 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.drop_columns(doubles).to_pylist() == expected.drop_columns(doubles).to_pylist()
     for name in doubles:
-        assert actual[name].to_pylist() == pytest.approx(expected[name].to_pylist(), 1e-9, 1e-9)
+        assert actual[name].is_null().to_pylist() == expected[name].is_null().to_pylist()
+        wanted = pytest.approx(expected[name].drop_null().to_pylist(), rel=1e-9, abs=1e-9)
+        assert actual[name].drop_null().to_pylist() == wanted
 
 
 def assert_surrogates(rows: DataFrame, column: str) -> None:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -38,9 +38,7 @@ def late_probabilities(items: DataFrame, score_from: date = SCORE_FROM) -> DataF
     probability = F.lit(late_share)
     if trained_on and 0 < late < trained_on:
         orders = materialize(orders)
-        learner = LogisticRegression(regParam=0.01, tol=1e-4)
-        orders = learner.fit(orders.where("label IS NOT NULL")).transform(orders)
-        probability = vector_to_array("probability")[1]
+        probability = _fitted_probability(orders.where("label IS NOT NULL"))
     return orders.where("scored").select(
         "order_id", "was_late", probability.alias("late_probability")
     )
@@ -51,6 +49,18 @@ def late_delivery_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return late_probabilities(sales(open_tables(spark, folder), *RISK_FACTORS, "weight_g"))
 
 
+def _fitted_probability(training: DataFrame) -> Column:
+    """Fit the model and return it as an expression over `features`.
+
+    The model's own `transform` ships its training summary, and so the session, to the executors,
+    which fails in any session that has observed metrics, as every table load does.
+    """
+    vectors = training.select("label", array_to_vector(F.col("features")).alias("features"))
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
+    terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, start=F.lit(model.intercept))))
+
+
 def _exposures(items: DataFrame, score_from: date) -> DataFrame:
     """One row per order, risk factor and value. Only training orders have a `label`."""
     factors = ", ".join(f"'{name}', coalesce({name}, '')" for name in RISK_FACTORS)
@@ -91,6 +101,6 @@ def _order_features(exposures: DataFrame, late_share: float) -> DataFrame:
         .groupBy("order_id")
         .agg(
             *(F.max(name).alias(name) for name in ("scored", "was_late", "label")),
-            array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
+            F.expr(f"array({', '.join(features)}) AS features"),
         )
     )
