@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,9 +13,9 @@ from tillhouse.session import materialize, run_together, scratch_folder, shared_
 
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.glob("*/rdd-*"))
-    assert materialize(spark.range(3)).count() == 3
-    assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    kept = materialize(spark.range(3))
+    assert kept.count() == 3
+    assert {Path(urlparse(uri).path).parents[1] for uri in kept.inputFiles()} == {shared}
     assert Path(scratch_folder(spark, "trial")).parent == shared
 
 

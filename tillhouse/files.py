@@ -8,7 +8,10 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any file system that Spark can reach. Names are relative to it."""
+    """A folder on any file system that Spark can reach. Names are relative to it.
+
+    PySpark has no file API, so this is the one place that calls Hadoop's through the JVM.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
@@ -24,6 +27,17 @@ class Folder:
         """Whether the file or folder is there."""
         return self._files.exists(self._path(name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in ascending order."""
+        depth = pattern.count("/") + 1
+        found = self._files.globStatus(self._path(pattern)) or ()
+        paths = (status.getPath().toString() for status in found)
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        return self._files.getContentSummary(self._path("")).getLength()
+
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""
         stream = self._files.open(self._path(name))

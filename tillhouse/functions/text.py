@@ -38,6 +38,12 @@ PADDING = (
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
+def text_sql(text: str) -> str:
+    """Any text as a SQL constant."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def is_marker(name: str) -> Column:
     """Whether the text is exactly a missing-value marker; null for null."""
     return F.expr(f"`{name}` IN ({_MARKER_LIST})")

@@ -2,24 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import text_sql
+from tillhouse.operators.joins import union_all
+
+
+class Relation(NamedTuple):
+    """A named link from a column of `child` rows to a column of `parent` rows."""
+
+    name: str
+    child: DataFrame
+    column: str
+    parent: DataFrame
+    parent_column: str
+
 
 def repeated_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur on more than one row, with their `count`."""
     return rows.groupBy(*key).count().where("count > 1")
 
 
-def dangling_values(
-    child: DataFrame, column: str, parent: DataFrame, parent_column: str
-) -> DataFrame:
-    """Each `missing_key` of the child that no parent row has, null included, with its `child_rows`.
+def dangling_values(relations: Iterable[Relation]) -> DataFrame:
+    """Per `relation`, each `missing_key` that no parent has, null included, and its `child_rows`.
 
-    Both sides are reduced to one row per value before the join, so hot values cost nothing extra.
+    Children and parents meet in one aggregate instead of a join per relation. That takes a single
+    shuffle, to which each task sends a value once, however hot it is.
     """
-    used = child.groupBy(F.col(column).alias("missing_key")).agg(F.expr("count(*) AS child_rows"))
-    known = parent.selectExpr(f"`{parent_column}` AS missing_key").distinct()
-    return used.join(known, "missing_key", "left_anti")
+    values = union_all(
+        rows.selectExpr(
+            f"{text_sql(name)} AS relation", f"`{column}` AS missing_key", f"{uses} AS uses"
+        )
+        for name, child, child_column, parent, parent_column in relations
+        for rows, column, uses in ((child, child_column, 1), (parent, parent_column, 0))
+    )
+    return (
+        values.groupBy("relation", "missing_key")
+        .agg(F.expr("sum(uses) AS child_rows"), F.expr("min(uses) = 0 AS in_parent"))
+        .where("child_rows > 0 AND (NOT in_parent OR missing_key IS NULL)")
+        .drop("in_parent")
+    )

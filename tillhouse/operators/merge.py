@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.positions import ROW_IN_TASK
+
 OUTCOME = "outcome"
 
+# The most tasks that can number rows side by side.
+MAX_TASKS = 2**20
+
 
 def merge_rows(
     stored: DataFrame, offered: DataFrame, key: Sequence[str], updatable: Sequence[str]
@@ -46,11 +51,15 @@ def merge_rows(
 def number_new_rows(rows: DataFrame, surrogate: str, last_used: int) -> DataFrame:
     """Fill the nulls of `surrogate` with unique numbers above `last_used`.
 
-    Each task draws from a range of its own, so numbering needs no sort or shuffle and leaves gaps.
+    Tasks take turns, so numbering needs no sort or shuffle and leaves gaps. A load uses up numbers
+    in proportion to its largest task, which lets a stream number small batches indefinitely.
     The numbers are fixed only once the rows are written.
     """
-    fresh = F.monotonically_increasing_id() + (last_used + 1)
-    return rows.withColumn(surrogate, F.coalesce(surrogate, fresh))
+    fresh = f"""
+        IF(spark_partition_id() < {MAX_TASKS},
+           {last_used + 1:d} + {ROW_IN_TASK} * {MAX_TASKS} + spark_partition_id(),
+           raise_error('Cannot number rows in more than {MAX_TASKS} tasks'))"""
+    return rows.withColumn(surrogate, F.expr(f"coalesce(`{surrogate}`, {fresh})"))
 
 
 def describe_changes(

@@ -12,6 +12,7 @@ from tillhouse.functions.times import date_key
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import has_ids
+from tillhouse.session import materialize
 from tillhouse.sources.calendar import CALENDAR_YEARS, in_calendar
 from tillhouse.storage.warehouse import Tables
 
@@ -74,13 +75,21 @@ def match_items(inputs: FactInputs) -> DataFrame:
     Orders and items may both repeat. Each side is reduced to its greatest version before they
     meet, which gives the same winner as ranking all combinations without producing them.
     """
-    orders = _order_versions(inputs, inputs.orders.where(in_calendar("order_purchase_timestamp")))
-    items = _item_versions(inputs, inputs.items.where("order_item_id IS NOT NULL"))
-    return lookup(
-        keep_last(items, FACT.key, ITEM_RANK),
-        _with_payment(inputs, keep_last(orders, ["order_id"], ORDER_RANK)),
-        "order_id",
-    )
+    items = keep_last(_numbered_items(inputs), FACT.key, ITEM_RANK)
+    return lookup(items, _winning_orders(inputs), "order_id")
+
+
+def match_item_versions(inputs: FactInputs) -> DataFrame:
+    """Like `match_items`, but with every version of an item, for `winning_versions` to settle.
+
+    An upsert shuffles by item anyway, so a load that settles the versions last saves a shuffle.
+    """
+    return lookup(_numbered_items(inputs), _winning_orders(inputs), "order_id")
+
+
+def winning_versions(matches: DataFrame) -> DataFrame:
+    """Of the matched versions of each item, the greatest."""
+    return keep_last(matches, FACT.key, (*ORDER_RANK, *ITEM_RANK))
 
 
 def match_items_unscreened(inputs: FactInputs) -> DataFrame:
@@ -121,7 +130,7 @@ def match_items_to_persons(inputs: FactInputs, tables: Tables) -> DataFrame:
     )
     accounts = lookup(account_owners(tables), survivors, "customer_unique_id")
     return (
-        match_items(replace(inputs, customers=accounts))
+        winning_versions(match_item_versions(replace(inputs, customers=accounts)))
         .withColumnRenamed("customer_id", "ordered_as")
         .withColumnRenamed("surviving_id", "customer_id")
     )
@@ -132,20 +141,27 @@ def unloadable_items(inputs: FactInputs) -> DataFrame:
 
     They lack a position, or no version of their order has a purchase date in the calendar.
     """
-    dated = in_calendar("order_purchase_timestamp").eqNullSafe(True)
-    undated_orders = (
-        inputs.orders.groupBy("order_id").agg(F.bool_or(dated).alias("dated")).where("NOT dated")
+    dated = F.bool_or(in_calendar("order_purchase_timestamp")).alias("dated")
+    # Written out, these few orders have a known size, so the items need no shuffle to meet them.
+    undated_orders = materialize(
+        inputs.orders.groupBy("order_id").agg(dated).where("dated IS NOT TRUE").select("order_id")
     )
-    reason = """
-        CASE WHEN order_item_id IS NULL THEN 'no_item_number' WHEN NOT dated THEN 'bad_date' END"""
-    return (
-        lookup(inputs.items, undated_orders, "order_id", "left")
-        .withColumn("reason", F.expr(reason))
-        .where("reason IS NOT NULL")
-        .drop("dated")
+    unnumbered = inputs.items.where("order_item_id IS NULL")
+    undated = lookup(inputs.items.where("order_item_id IS NOT NULL"), undated_orders, "order_id")
+    return unnumbered.selectExpr("*", "'no_item_number' AS reason").unionByName(
+        undated.selectExpr("*", "'bad_date' AS reason")
     )
 
 
+def _winning_orders(inputs: FactInputs) -> DataFrame:
+    orders = _order_versions(inputs, inputs.orders.where(in_calendar("order_purchase_timestamp")))
+    return _with_payment(inputs, keep_last(orders, ["order_id"], ORDER_RANK))
+
+
+def _numbered_items(inputs: FactInputs) -> DataFrame:
+    return _item_versions(inputs, inputs.items.where("order_item_id IS NOT NULL"))
+
+
 def _order_versions(inputs: FactInputs, orders: DataFrame) -> DataFrame:
     keyed = orders.withColumn("order_date_key", date_key("order_purchase_timestamp"))
     return lookup(keyed.select("order_id", *ORDER_RANK), inputs.customers, "customer_id")

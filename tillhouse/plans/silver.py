@@ -112,8 +112,14 @@ def clean_payments(payments: DataFrame) -> DataFrame:
         .groupBy("order_id", "payment_type")
         .agg(F.expr("count(*) AS lines"), total("amount").alias("amount"))
         .groupBy("order_id")
-        .agg(F.expr(commonest_type).alias("payment_type"), total("amount").alias("payment_value"))
-        .where("payment_type IS NOT NULL")
+        .agg(
+            F.expr(commonest_type).alias("payment_type"),
+            total("amount").alias("payment_value"),
+            # Filtering on a count lets Spark skip the ranking for readers who need only the total.
+            F.expr("count(payment_type) AS types"),
+        )
+        .where("types > 0")
+        .drop("types")
     )
 
 

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import logging
-import operator
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tillhouse.functions.text import text_sql
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.keys import dangling_values, repeated_values
+from tillhouse.operators.keys import Relation, dangling_values, repeated_values
 from tillhouse.storage.warehouse import Tables
 
 logger = logging.getLogger(__name__)
 
-COMPARISONS = {"eq": operator.eq, "gt": operator.gt, "le": operator.le}
+COMPARISONS = {"eq": "=", "gt": ">", "le": "<="}
 
 
 @dataclass(frozen=True)
@@ -64,10 +63,12 @@ def repeated_keys(table: str, *key: str, where: str = "true") -> Measure:
 
 def orphan_rows(table: str, column: str, parent: str) -> Measure:
     """The rows whose `column` is null or absent from the like-named column of `parent`."""
-    return Measure(
-        lambda tables: dangling_values(tables.read(table), column, tables.read(parent), column),
-        "coalesce(sum(child_rows), 0)",
-    )
+
+    def orphans(tables: Tables) -> DataFrame:
+        relation = Relation(column, tables.read(table), column, tables.read(parent), column)
+        return dangling_values([relation])
+
+    return Measure(orphans, "zeroifnull(sum(child_rows))")
 
 
 def evaluate(checks: Sequence[Check], tables: Tables) -> DataFrame:
@@ -79,9 +80,9 @@ def evaluate(checks: Sequence[Check], tables: Tables) -> DataFrame:
     for check in checks:
         by_rows[check.measure.rows].append(check)
     return union_all(
-        (tables.read(rows) if isinstance(rows, str) else rows(tables))
-        .agg(F.array(*map(_result, sharing)).alias("results"))
-        .selectExpr("inline(results)")
+        (tables.read(rows) if isinstance(rows, str) else rows(tables)).selectExpr(
+            f"inline(array({', '.join(map(_result_sql, sharing))}))"
+        )
         for rows, sharing in by_rows.items()
     )
 
@@ -95,13 +96,11 @@ def enforce(layer: str, checks: Sequence[Check], tables: Tables) -> None:
     logger.info("All %d %s checks passed", len(results), layer)
 
 
-def _result(check: Check) -> Column:
-    observed = F.expr(f"CAST({check.measure.aggregate} AS bigint)")
-    passed = COMPARISONS[check.comparison](observed, check.threshold)
-    return F.struct(
-        F.lit(check.name).alias("check_name"),
-        observed.alias("observed"),
-        F.expr(f"'{check.comparison}' AS comparison"),
-        F.expr(f"CAST({check.threshold:d} AS bigint) AS threshold"),
-        passed.eqNullSafe(True).alias("passed"),
-    )
+def _result_sql(check: Check) -> str:
+    observed = f"bigint({check.measure.aggregate})"
+    return f"""struct(
+        {text_sql(check.name)} AS check_name,
+        {observed} AS observed,
+        '{check.comparison}' AS comparison,
+        bigint({check.threshold:d}) AS threshold,
+        ({observed} {COMPARISONS[check.comparison]} {check.threshold:d}) IS TRUE AS passed)"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import LINEAGE_COLUMNS, SOURCES
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.keys import dangling_values
+from tillhouse.operators.keys import Relation, dangling_values
 from tillhouse.plans.layers import open_tables
 from tillhouse.plans.silver import has_ids
 from tillhouse.session import materialize
@@ -58,14 +58,11 @@ def repeated_business_keys(lines: DataFrame, source: str) -> DataFrame:
 
 def dangling_links(bronze: Tables) -> DataFrame:
     """Per relation, each non-null child value that no parent line has, with its child rows."""
-    return union_all(
-        dangling_values(
-            bronze.read(f"bronze_{child}"), column, bronze.read(f"bronze_{parent}"), column
-        )
-        .where("missing_key IS NOT NULL")
-        .selectExpr(f"'{relation}' AS relation", "missing_key", "child_rows")
-        for relation, (child, parent, column) in RELATIONS.items()
-    )
+    lines = {source: bronze.read(f"bronze_{source}") for source in SOURCES}
+    return dangling_values(
+        Relation(name, lines[child], column, lines[parent], column)
+        for name, (child, parent, column) in RELATIONS.items()
+    ).where("missing_key IS NOT NULL")
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:

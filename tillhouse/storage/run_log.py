@@ -17,9 +17,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import RUN_LOG_COLUMNS, ddl
+from tillhouse.files import Folder
 from tillhouse.operators.dedup import keep_last
 from tillhouse.session import no_rows
-from tillhouse.storage.files import Folder
 
 logger = logging.getLogger(__name__)
 

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import TEXT, TIME, TableSpec, ddl
+from tillhouse.files import Folder
 from tillhouse.operators.dedup import keep_last
 from tillhouse.session import no_rows
-from tillhouse.storage.files import Folder
 
 # On the rows of `read_folders`: the column that names their folder, and SQL for the number of the
 # version that first held it.

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import TableSpec
 from tillhouse.operators.dedup import keep_last
-from tillhouse.operators.joins import union_all
-from tillhouse.operators.keys import dangling_values
+from tillhouse.operators.keys import Relation, dangling_values
 from tillhouse.operators.merge import merge_rows, number_new_rows
 from tillhouse.storage.table import FOLDER, Table, Version
 from tillhouse.storage.warehouse import Warehouse
@@ -125,10 +124,8 @@ def _stage_verified(
 
 
 def _dangling_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> dict[str, int]:
-    counts = union_all(
-        dangling_values(rows, column, warehouse.read(parent), parent_column).selectExpr(
-            f"'rows whose {column} is not in {parent}' AS what", "sum(child_rows) AS violations"
-        )
-        for column, (parent, parent_column) in spec.foreign_keys.items()
+    dangling = dangling_values(
+        Relation(f"rows whose {column} is not in {parent}", rows, column, warehouse.read(parent), key)
+        for column, (parent, key) in spec.foreign_keys.items()
     )
-    return dict(counts.collect())
+    return dict(sorted(dangling.groupBy("relation").sum("child_rows").collect()))

@@ -8,8 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import RUN_TABLES, TABLES
+from tillhouse.files import Folder
 from tillhouse.session import scratch_folder
-from tillhouse.storage.files import Folder
 from tillhouse.storage.run_log import RUN_LOG, RunLog
 from tillhouse.storage.table import Batch, Table, Version
 
@@ -50,7 +50,8 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The tables that have been created."""
-        return [name for name in TABLES if self.root.exists(f"{name}/versions")]
+        created = self.root.matching("*/versions")
+        return [name for name in TABLES if f"{name}/versions" in created]
 
     def create_tables(self) -> None:
         """Create the absent tables of the three layers, empty and with their declared schemas."""

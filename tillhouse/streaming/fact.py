@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog import FACT
-from tillhouse.operators.dedup import keep_last
-from tillhouse.plans.matching import ITEM_RANK, ORDER_RANK, FactInputs, match_items
+from tillhouse.plans.matching import FactInputs, match_item_versions, winning_versions
 from tillhouse.plans.silver import clean_order_items
 from tillhouse.plans.star import NATURAL_IDS, with_attributes
 from tillhouse.storage.upsert import upsert
@@ -33,10 +32,10 @@ def _upsert_greatest(warehouse: Warehouse, name: str, items: DataFrame) -> int:
     try:
         items.count()
         inputs = replace(FactInputs.keyed(warehouse, warehouse).for_orders(items), items=items)
-        arrived = match_items(inputs)
+        arrived = match_item_versions(inputs)
         stored = warehouse.read(name).join(items.select(*FACT.key).distinct(), list(FACT.key))
         rivals = with_attributes(stored, warehouse, NATURAL_IDS).select(*arrived.columns)
-        winners = keep_last(arrived.union(rivals), FACT.key, (*ORDER_RANK, *ITEM_RANK))
+        winners = winning_versions(arrived.union(rivals))
         return upsert(warehouse, name, winners, updatable=FACT.attributes).offered
     finally:
         items.unpersist()
