@@ -10,8 +10,8 @@ import random
 import pytest
 
 from tests.samples import customer, write_csv
-from tests.support import assert_rows, frame
-from tillhouse.sources.csv_files import CsvDelivery, MissingColumnsError, read_csv
+from tests.support import assert_rows, frame, settings
+from tillhouse.sources.csv_files import MissingColumnsError, read_csv
 from tillhouse.sources.csv_records import parse_records
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
@@ -24,58 +24,82 @@ def awkward_texts(count: int) -> list[str]:
     return ["".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(count)]
 
 
-def read_text(spark, tmp_path, text: str, source: str = "sellers"):
-    path = tmp_path / "file.csv"
-    path.write_bytes(text.encode())
-    return read_csv(spark, str(path), source)
+@pytest.fixture(params=["whole files", "split files"])
+def read(spark, request):
+    """`read_csv`, once with a task per file and once with files cut into pieces of 4 kB."""
+    options = {"split_above": 0} if request.param == "split files" else {}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        yield lambda path, source: read_csv(spark, str(path), source, **options)
 
 
-def test_any_text_survives_a_round_trip(spark, tmp_path):
-    texts = [*awkward_texts(2000), "x" * 100_000]
+@pytest.fixture
+def read_text(read, tmp_path):
+    def write_and_read(text: str, source: str = "sellers"):
+        (tmp_path / "file.csv").write_bytes(text.encode())
+        return read(tmp_path / "file.csv", source)
+
+    return write_and_read
+
+
+def test_any_text_survives_a_round_trip(read, tmp_path):
+    texts = [*awkward_texts(2000), "x" * 100_000, "a,b,c\n" * 3000]
     lines = [customer(text, str(number), text) for number, text in enumerate(texts)]
     write_csv(tmp_path / "customers.csv", "customers", lines)
-    read = CsvDelivery(spark, str(tmp_path)).lines("customers")
-    assert_rows(read, [tuple(line.values()) for line in lines])
+    expected = [tuple(line.values()) for line in lines]
+    assert_rows(read(tmp_path / "customers.csv", "customers"), expected)
 
 
-def test_columns_are_found_by_name_and_markers_become_null(spark, tmp_path):
+def test_columns_are_found_by_name_and_markers_become_null(read_text):
     text = "note,payment_value,payment_type,order_id,payment_installments,payment_sequential\r\n"
     text += 'x,007,"NA",o1,N/A,3\r\ny,none, NA,o2,many,\r\n'
     assert_rows(
-        read_text(spark, tmp_path, text, "payments"),
+        read_text(text, "payments"),
         [("o1", 3, None, None, "007", None), ("o2", None, " NA", None, "none", None)],
     )
 
 
-def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
-    rows = read_text(spark, tmp_path, "\ufeff" + SELLER_HEADER + "s1,01409,alba,AA\n")
+def test_a_byte_order_mark_is_not_part_of_the_header(read_text):
+    rows = read_text("\ufeff" + SELLER_HEADER + "s1,01409,alba,AA\n")
     assert_rows(rows.drop("line_no"), [("s1", "01409", "alba", "AA")])
 
 
-def test_a_missing_column_is_refused(spark, tmp_path):
+def test_a_missing_column_is_refused(read_text):
     with pytest.raises(MissingColumnsError, match="seller_city, seller_state"):
-        read_text(spark, tmp_path, "seller_id,seller_zip_code_prefix\ns1,01409\n")
+        read_text("seller_id,seller_zip_code_prefix\ns1,01409\n")
 
 
-def test_short_records_are_padded_and_blank_lines_skipped(spark, tmp_path):
-    rows = read_text(spark, tmp_path, SELLER_HEADER + 's1,01409\n\ns2,"1\n2"\ns3')
+def test_short_records_are_padded_and_blank_lines_skipped(read_text):
+    rows = read_text(SELLER_HEADER + 's1,5" disk\n\ns2,"1\n\n2"\ns3')
     assert_rows(
         rows.drop("line_no"),
-        [("s1", "01409", None, None), ("s2", "1\n2", None, None), ("s3", None, None, None)],
+        [("s1", '5" disk', None, None), ("s2", "1\n\n2", None, None), ("s3", None, None, None)],
     )
 
 
-def test_a_record_with_too_many_fields_fails_the_read(spark, tmp_path):
-    rows = read_text(spark, tmp_path, SELLER_HEADER + "s1,1,alba,AA\ns2,1,alba, zone 4,AA\n")
+def test_a_record_with_too_many_fields_fails_the_read(read_text):
+    rows = read_text(SELLER_HEADER + "s1,1,alba,AA\ns2,1,alba, zone 4,AA\n")
     with pytest.raises(Exception, match="Malformed record in the sellers file: s2,1,alba, zone 4"):
         rows.collect()
 
 
-def test_line_numbers_follow_file_names_and_positions(spark, tmp_path):
-    (tmp_path / "part 2.csv").write_text(SELLER_HEADER + "c,1,x,y\n" + "d,1,x,y\n" * 50)
-    (tmp_path / "part 1.csv.gz").write_bytes(gzip.compress(f"{SELLER_HEADER}a,,,\nb,,,\n".encode()))
-    rows = read_csv(spark, str(tmp_path), "sellers").orderBy("line_no").collect()
-    assert "".join(row.seller_id for row in rows) == "abc" + "d" * 50
+def test_an_unclosed_quote_fails_the_read_rather_than_swallow_the_next_record(read_text):
+    with pytest.raises(Exception, match="Malformed record|Unescaped quote"):
+        read_text(SELLER_HEADER + 's0,1,x,AA\ns1,1,"alba,AA\ns2,1,"borda",AA\n').collect()
+
+
+def test_part_files_must_share_one_header(read, tmp_path):
+    (tmp_path / "1.csv").write_text(SELLER_HEADER + "s1,1,alba,AA\n")
+    (tmp_path / "2.csv").write_text(",".join(reversed(SELLER_FIELDS)) + "\nAA,alba,1,s2\n")
+    with pytest.raises(Exception, match="seller_state, ?seller_city"):
+        read(tmp_path, "sellers").collect()
+
+
+def test_line_numbers_follow_file_names_and_positions(read, tmp_path):
+    (tmp_path / "part 2.csv").write_text(SELLER_HEADER + "c,1,x,y\n" + "d,1,x,y\n" * 2000 + "e")
+    packed = gzip.compress(f"{SELLER_HEADER}a,,,\nb,,,\n".encode())
+    (tmp_path / "part 1.csv.gz").write_bytes(packed)
+    rows = sorted(read(tmp_path, "sellers").collect())
+    assert "".join(row.seller_id for row in rows) == "abc" + "d" * 2000 + "e"
     assert len({row.line_no for row in rows}) == len(rows)
 
 

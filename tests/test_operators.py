@@ -15,7 +15,7 @@ from tillhouse.operators.clustering import fit_centres, nearest_centre
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.dedup import keep_first, keep_last
 from tillhouse.operators.joins import join_matching_nulls, lookup
-from tillhouse.operators.merge import compare_contents, merge_rows, number_new_rows
+from tillhouse.operators.merge import MAX_TASKS, compare_contents, merge_rows, number_new_rows
 from tillhouse.operators.pairs import repeated_pairs
 from tillhouse.operators.regression import least_squares
 from tillhouse.operators.running import last_before, rank_within, sums_before
@@ -78,6 +78,11 @@ def test_new_rows_get_unique_numbers_above_the_last_used(spark):
     assert all(key == row if row <= 40 else key > 50 for row, key in keys.items())
 
 
+def test_small_batches_use_up_few_numbers_however_many_tasks_they_have(spark):
+    rows = spark.range(200, numPartitions=100).selectExpr("bigint(NULL) AS sk")
+    assert max(number_new_rows(rows, "sk", last_used=0).collect()).sk <= 2 * MAX_TASKS
+
+
 def test_contents_are_compared_as_multisets(spark):
     first = frame(spark, [("a",), ("a",), ("a",), (None,), ("b",)], "text string")
     second = frame(spark, [("a",), (None,), ("c",)], "text string")

@@ -89,6 +89,23 @@ def test_compaction_keeps_rows_and_their_audit_times(spark, table):
     assert timedelta(0) < age < timedelta(minutes=30)
 
 
+def test_retired_folders_are_those_that_no_kept_version_or_running_load_needs(spark, table):
+    (abandoned,) = table.stage(names(spark, "crashed"), table.version()).folders
+    for name in "abc":
+        table.replace(names(spark, name))
+    table.stage(names(spark, "running"), table.version())
+    first, second = (table.version(number).folders[0] for number in (1, 2))
+
+    def retired(keep_versions: int) -> set[str]:
+        return {path.rpartition("/data/")[2] for path in table.retired_folders(keep_versions)}
+
+    assert retired(9) == {abandoned}
+    assert retired(2) == {abandoned, first}
+    assert retired(1) == {abandoned, first, second}
+    with pytest.raises(ValueError):
+        table.retired_folders(0)
+
+
 def test_upsert_keeps_keys_and_rows_that_are_not_offered(warehouse):
     offer(warehouse, ("stays", "x"), ("moves", "x"), ("leaves", "x"))
     keys = dict(warehouse.read("dim_sellers").select("seller_id", "seller_key").collect())

@@ -159,9 +159,14 @@ def current_versions(warehouse: Warehouse) -> dict[str, Version]:
 
 def changes_since(warehouse: Warehouse, versions: Mapping[str, Version]) -> DataFrame:
     """Per table: its rows then and now, and the rows that differ. Audit times do not count."""
-    return union_all(
-        compare_contents(warehouse.table(name).read(version), warehouse.read(name)).selectExpr(
-            f"'{name}' AS table_name", "*"
-        )
-        for name, version in versions.items()
-    )
+
+    def changes(name: str) -> DataFrame:
+        table, then = warehouse.table(name), versions[name]
+        now = table.version()
+        # Data folders never change, so versions that list the same ones need only be counted.
+        if then.folders == now.folders:
+            counts = ("count(*) AS rows_first", "count(*) AS rows_second", "0L AS rows_changed")
+            return table.read(now).selectExpr(*counts)
+        return compare_contents(table.read(then), table.read(now))
+
+    return union_all(changes(name).selectExpr(f"'{name}' AS table_name", "*") for name in versions)

@@ -25,6 +25,21 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -
     return _keep(F.min, rows, key, order, None)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Of a stream in update mode, each distinct row once, in the batch that first brings it.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregate combines them
+    before the shuffle. A row is new if its first batch is also its last.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def _keep(
     pick: Callable[[Column], Column],
     rows: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.catalog import LINEAGE_COLUMNS, SOURCES
+from tillhouse.files import Folder
+from tillhouse.functions.positions import ROW_IN_TASK, ROWS_PER_TASK
 from tillhouse.functions.text import markers_to_null
-from tillhouse.sources.csv_records import is_well_formed
+from tillhouse.sources.csv_records import is_well_formed, parse_records
+from tillhouse.sources.csv_splitting import split_records
+
+# The largest file that one task reads alone. Splitting costs an extra pass, which pays above this.
+SPLIT_ABOVE_BYTES = 512 * 2**20
 
 # Holds the text of a record whose number of fields differs from the header's.
 _RAGGED = "_ragged_record"
@@ -23,13 +29,11 @@ _DIALECT = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
+    "unescapedQuoteHandling": "RAISE_ERROR",
     "enforceSchema": "false",
     "columnNameOfCorruptRecord": _RAGGED,
 }
 
-# Spark's increasing ids count a task's rows in their lowest 33 bits.
-_ROWS_PER_TASK = 2**33
-
 
 class MissingColumnsError(ValueError):
     """A source file's header lacks declared columns."""
@@ -39,7 +43,7 @@ class MissingColumnsError(ValueError):
 class CsvDelivery:
     """A folder holding `<source>.csv` for each source, or the name given in `file_names`.
 
-    Each may be a file or a folder of part files with the same header. Parts are read in parallel.
+    Each may be a file or a folder of part files with the same header.
     """
 
     spark: SparkSession
@@ -55,17 +59,18 @@ class CsvDelivery:
         return read_csv(self.spark, self.path(source), source)
 
 
-def read_csv(spark: SparkSession, path: str, source: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, source: str, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
     """Read a source's CSV file into its declared columns, with missing-value markers as null.
 
     Columns are found by their header names, and undeclared ones are ignored. Short records are
-    padded with null. A record with too many fields fails the read, as its cells may have shifted.
+    padded with null. A record with too many fields or with text after a closing quote fails the
+    read, as its cells may have shifted. Files of over `split_above` bytes are read by many tasks.
     """
-    header = _header(spark, path)
-    cells = spark.read.options(**_DIALECT).schema(_text_schema(header, source)).csv(path)
-    if "line_no" in SOURCES[source] and "line_no" not in header:
-        cells = cells.withColumn("line_no", _position_in_files(cells))
-    return _declared_columns(cells, len(header), source)
+    header = _header(spark, path, source)
+    read = _read_split if _has_file_above(spark, path, split_above) else _read_whole_files
+    return _declared_columns(read(spark, path, header, source), source)
 
 
 def read_csv_stream(
@@ -76,25 +81,50 @@ def read_csv_stream(
     All files must share one header: that of the files present, or the declared one if none is.
     """
     try:
-        header = _header(spark, folder)
+        header = _header(spark, folder, source)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         header = list(SOURCES[source])
-    reader = spark.readStream.options(**_DIALECT).schema(_text_schema(header, source))
+    reader = spark.readStream.options(**_DIALECT).schema(_text_schema(header))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _declared_columns(reader.csv(folder), len(header), source)
-
+    return _declared_columns(_refuse_ragged(reader.csv(folder), header, source), source)
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**_DIALECT).csv(path).columns
 
-
-def _text_schema(header: Sequence[str], source: str) -> StructType:
+def _header(spark: SparkSession, path: str, source: str) -> list[str]:
+    header = spark.read.options(**_DIALECT).csv(path).columns
     missing = [name for name in SOURCES[source] if name not in (*header, *LINEAGE_COLUMNS)]
     if missing:
         raise MissingColumnsError(f"The {source} file lacks the columns {', '.join(missing)}")
+    return header
+
+
+def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
+    if Folder(spark, path).size() <= size:
+        return False
+    lengths = spark.read.format("binaryFile").load(path).select("length")
+    return not lengths.where(F.col("length") > size).isEmpty()
+
+
+def _read_whole_files(spark: SparkSession, path: str, header: list[str], source: str) -> DataFrame:
+    cells = spark.read.options(**_DIALECT).schema(_text_schema(header)).csv(path)
+    if "line_no" in SOURCES[source] and "line_no" not in header:
+        cells = cells.withColumn("line_no", _position_in_files(cells))
+    return _refuse_ragged(cells, header, source)
+
+
+def _read_split(spark: SparkSession, path: str, header: list[str], source: str) -> DataFrame:
+    records = parse_records(split_records(spark, path), source, header)
+    text, is_header = F.col("csv_text"), F.col("is_header")
+    other_header = is_header & (F.replace(text, F.lit('"')) != ",".join(header))
+    # One condition, so that Spark cannot drop the headers before it has verified them.
+    return records.where(
+        F.when(F.col("malformed") | other_header, _refusal(text, source)).otherwise(~is_header)
+    )
+
+
+def _text_schema(header: list[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
 
 
@@ -102,17 +132,22 @@ def _position_in_files(cells: DataFrame) -> Column:
     """A number that rises through each file, and from file to file in the order of their names."""
     names = sorted(uri.rsplit("/", 1)[-1] for uri in cells.inputFiles())
     file_number = F.array_position(F.lit(names), F.col("_metadata.file_name")) - 1
-    return file_number * _ROWS_PER_TASK + F.monotonically_increasing_id() % _ROWS_PER_TASK + 1
+    return file_number * ROWS_PER_TASK + F.expr(ROW_IN_TASK) + 1
 
 
-def _declared_columns(cells: DataFrame, field_count: int, source: str) -> DataFrame:
-    ragged = F.btrim(_RAGGED, F.lit("\r\n"))
-    refusal = F.assert_true(
-        ragged.isNull() | is_well_formed(ragged, field_count),
-        F.concat(F.lit(f"Malformed record in the {source} file: "), ragged),
-    )
+def _refuse_ragged(cells: DataFrame, header: list[str], source: str) -> DataFrame:
+    text = F.btrim(_RAGGED, F.lit("\r\n"))
+    malformed = ~is_well_formed(text, len(header))
+    return cells.where(F.when(malformed, _refusal(text, source)).otherwise(True))
+
+
+def _refusal(record: Column, source: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"Malformed record in the {source} file: "), record))
+
+
+def _declared_columns(cells: DataFrame, source: str) -> DataFrame:
     present = set(cells.columns)
-    typed = cells.where(refusal.isNull()).selectExpr(
+    typed = cells.selectExpr(
         *(
             f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}"
             for name, kind in SOURCES[source].items()

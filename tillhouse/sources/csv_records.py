@@ -6,19 +6,41 @@ or is flagged, so that it can be quarantined instead of loaded with shifted fiel
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import LINEAGE_COLUMNS, SOURCES
 from tillhouse.functions.text import markers_to_null
 
-# Quoted with inner quotes doubled, or bare. Possessive quantifiers keep matching linear.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
+# A field is quoted with inner quotes doubled, or bare. Possessive quantifiers keep matching linear.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
 
 
 def is_well_formed(record: Column, field_count: int) -> Column:
     """Whether the text is a CSV record of at most `field_count` fields."""
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{field_count - 1}}}+\z")
+    return record.rlike(rf"\A{FIELD}(?:,{FIELD}){{0,{field_count - 1}}}+\z")
+
+
+def parse_records(records: DataFrame, source: str, header: Sequence[str] = ()) -> DataFrame:
+    """Add a source's fields, as text, to `(line_no, csv_text)` records.
+
+    `header` names the fields in their order, if that is not the declared one. Null and empty
+    records give no row. Absent trailing fields and missing-value markers are null. A record with
+    broken quoting or too many fields has `malformed` set and all its fields null.
+    """
+    header = header or [name for name in SOURCES[source] if name not in LINEAGE_COLUMNS]
+    cells = {name: _unquoted(header.index(name)) for name in SOURCES[source] if name in header}
+    split = F.regexp_extract_all(F.concat(F.lit(","), "csv_text"), F.lit(f",({FIELD})"))
+    return markers_to_null(
+        records.where("csv_text <> ''")
+        .withColumn("malformed", ~is_well_formed(F.col("csv_text"), len(header)))
+        .withColumn("fields", F.when(~F.col("malformed"), split))
+        .withColumns(cells)
+        .drop("fields")
+    )
 
 
 def _unquoted(position: int) -> Column:
@@ -27,25 +49,3 @@ def _unquoted(position: int) -> Column:
         IF(startswith({field}, '"'),
            replace(substr({field}, 2, length({field}) - 2), '""', '"'),
            {field})""")
-
-
-def parse_records(records: DataFrame, source: str) -> DataFrame:
-    """Split `(line_no, csv_text)` records into the text fields of a source.
-
-    Null and empty records give no row. Absent trailing fields and missing-value markers are null.
-    A record with broken quoting or too many fields has `malformed` set and all its fields null.
-    """
-    names = [name for name in SOURCES[source] if name not in LINEAGE_COLUMNS]
-    split = F.regexp_extract_all(F.concat(F.lit(","), "csv_text"), F.lit(f",({_FIELD})"))
-    parsed = (
-        records.where("csv_text <> ''")
-        .withColumn("malformed", ~is_well_formed(F.col("csv_text"), len(names)))
-        .withColumn("fields", F.when(~F.col("malformed"), split))
-        .select(
-            "line_no",
-            *(_unquoted(position).alias(name) for position, name in enumerate(names)),
-            "malformed",
-            "csv_text",
-        )
-    )
-    return markers_to_null(parsed)

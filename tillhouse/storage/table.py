@@ -111,7 +111,7 @@ class Table:
         data = self.root.locate(f"{self.spec.name}/data")
         reader = self.spark.read.schema(ddl(columns)).option("basePath", data)
         rows = reader.parquet(*(f"{data}/{name}" for name in folders))
-        levels = ", ".join(f"'{name}=' || {name}" for name in ("load", *self._partition_columns()))
+        levels = ", ".join(f"'{name}=' || {name}" for name in self._folder_levels())
         return rows.selectExpr("*", f"concat_ws('/', {levels}) AS {FOLDER}")
 
     def partitions(self, folders: Iterable[str]) -> list[int]:
@@ -126,8 +126,7 @@ class Table:
             columns.append(spec.audit)
         elif spec.audit:
             columns.append(f"convert_timezone('UTC', localtimestamp()) AS {spec.audit}")
-        # Folder names sort in the order of their versions, which `latest_wins` relies on.
-        load = f"load={base.number + 1:010d}-{uuid.uuid4().hex}"
+        load = _load_prefix(base.number + 1) + uuid.uuid4().hex
         folder = f"'{load}'"
         if spec.partition:
             name, expression = spec.partition
@@ -177,6 +176,27 @@ class Table:
         """Rewrite the folders of many small loads as one, and return the number of rows."""
         return self.replace(self.read(extras=True))
 
+    def retired_folders(self, keep_versions: int = 2) -> list[str]:
+        """The paths of the data that none of the last versions lists, for a retention job.
+
+        Folders that a load may still be writing are not among them.
+        """
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept")
+        latest = self._latest_number()
+        kept = range(latest + 1)[-keep_versions:]
+        listed = {folder for number in kept for folder in self.version(number).folders}
+        data = Folder(self.spark, self.root.locate(f"{self.spec.name}/data"))
+        written = data.matching("/".join(f"{name}=*" for name in self._folder_levels()))
+        return [
+            data.locate(folder)
+            for folder in written
+            if folder not in listed and folder < _load_prefix(latest + 1)
+        ]
+
+    def _folder_levels(self) -> list[str]:
+        return ["load", *self._partition_columns()]
+
     def _partition_columns(self) -> list[str]:
         return [self.spec.partition[0]] if self.spec.partition else []
 
@@ -197,3 +217,8 @@ class Table:
         while not absent(bound):
             bound *= 2
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=absent) - 1
+
+
+def _load_prefix(number: int) -> str:
+    """How the folder names of a version's load begin. They sort in the order of their versions."""
+    return f"load={number:010d}-"

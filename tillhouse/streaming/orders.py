@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.dedup import first_sightings
 from tillhouse.plans.bronze import append_orders
 from tillhouse.plans.silver import clean_orders
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import Inbox, append_rows, start_stream, upsert_rows
+from tillhouse.streaming.runner import Inbox, add_counts, append_rows, start_stream
 
 
 def start_bronze_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -30,21 +31,21 @@ def start_bronze_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 def start_clean_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Append cleaned orders to `live_orders`, dropping rows that were delivered before."""
-    distinct_orders = clean_orders(inbox.lines(warehouse.spark, "orders")).dropDuplicates()
+    distinct_orders = first_sightings(clean_orders(inbox.lines(warehouse.spark, "orders")))
     return start_stream(warehouse, inbox, "live_orders", distinct_orders, append_rows)
 
 
 def start_daily_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep the order counts per purchase day and status current in `live_daily_orders`."""
-    counts = daily_order_counts(clean_orders(inbox.lines(warehouse.spark, "orders")))
-    return start_stream(warehouse, inbox, "live_daily_orders", counts, upsert_rows)
+    increments = daily_increments(clean_orders(inbox.lines(warehouse.spark, "orders")))
+    return start_stream(warehouse, inbox, "live_daily_orders", increments, add_counts)
 
 
-def daily_order_counts(orders: DataFrame) -> DataFrame:
-    """Lines, distinct orders and distinct delayed orders per purchase day and status.
+def daily_increments(orders: DataFrame) -> DataFrame:
+    """What a stream of orders adds to the counts of each purchase day and status.
 
-    A stream cannot count distinct values directly. So each line yields an event for every figure
-    that it adds to, and the events of the two distinct counts are deduplicated first.
+    Every line adds to `line_count`. An order adds to `order_count` when it is first seen in the
+    group, and to `delayed_orders` when it is first seen there with a delay.
     """
     lines = orders.where("order_purchase_timestamp IS NOT NULL").selectExpr(
         "CAST(order_purchase_timestamp AS date) AS purchase_date",
@@ -52,14 +53,15 @@ def daily_order_counts(orders: DataFrame) -> DataFrame:
         "order_id",
         "IF(delivery_delay_days > 0, array('order', 'delayed'), array('order')) AS counts_as",
     )
-    first_sightings = lines.withColumn("counts_as", F.explode("counts_as")).dropDuplicates()
+    news = first_sightings(lines.withColumn("counts_as", F.explode("counts_as")))
     return (
         lines.withColumn("counts_as", F.lit("line"))
-        .unionByName(first_sightings)
-        .groupBy("purchase_date", "order_status")
-        .agg(
-            F.expr("count_if(counts_as = 'line') AS line_count"),
-            F.expr("count_if(counts_as = 'order') AS order_count"),
-            F.expr("count_if(counts_as = 'delayed') AS delayed_orders"),
+        .unionByName(news)
+        .selectExpr(
+            "purchase_date",
+            "order_status",
+            "int(counts_as = 'line') AS line_count",
+            "int(counts_as = 'order') AS order_count",
+            "int(counts_as = 'delayed') AS delayed_orders",
         )
     )

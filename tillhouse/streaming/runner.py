@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.csv_files import read_csv_stream
@@ -95,6 +96,21 @@ def upsert_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> int:
     return append_rows(warehouse, name, batch)
 
 
+def add_counts(warehouse: Warehouse, name: str, batch: DataFrame) -> int:
+    """Sink: add the batch's numbers to those stored under their keys."""
+    spec = warehouse.table(name).spec
+    totals = (
+        batch.selectExpr("*", "true AS _arrived")
+        .unionByName(warehouse.read(name), allowMissingColumns=True)
+        .groupBy(*spec.key)
+        .agg(
+            *(F.sum(column).alias(column) for column in spec.attributes),
+            F.expr("bool_or(_arrived) AS _arrived"),
+        )
+    )
+    return upsert_rows(warehouse, name, totals.where("_arrived"))
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings while a stream starts, which is when it copies them."""
