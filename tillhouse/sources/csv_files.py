@@ -117,10 +117,13 @@ def _read_whole_files(spark: SparkSession, path: str, header: list[str], source:
 def _read_split(spark: SparkSession, path: str, header: list[str], source: str) -> DataFrame:
     records = parse_records(split_records(spark, path), source, header)
     text, is_header = F.col("csv_text"), F.col("is_header")
-    other_header = is_header & (F.replace(text, F.lit('"')) != ",".join(header))
+    expected = ",".join(header)
+    other_header = is_header & (F.replace(text, F.lit('"')) != expected)
     # One condition, so that Spark cannot drop the headers before it has verified them.
     return records.where(
-        F.when(F.col("malformed") | other_header, _refusal(text, source)).otherwise(~is_header)
+        F.when(other_header, _refusal(f"Not all {source} files have the header {expected}", text))
+        .when(F.col("malformed"), _refusal(f"Malformed record in the {source} file", text))
+        .otherwise(~is_header)
     )
 
 
@@ -138,11 +141,12 @@ def _position_in_files(cells: DataFrame) -> Column:
 def _refuse_ragged(cells: DataFrame, header: list[str], source: str) -> DataFrame:
     text = F.btrim(_RAGGED, F.lit("\r\n"))
     malformed = ~is_well_formed(text, len(header))
-    return cells.where(F.when(malformed, _refusal(text, source)).otherwise(True))
+    refusal = _refusal(f"Malformed record in the {source} file", text)
+    return cells.where(F.when(malformed, refusal).otherwise(True))
 
 
-def _refusal(record: Column, source: str) -> Column:
-    return F.raise_error(F.concat(F.lit(f"Malformed record in the {source} file: "), record))
+def _refusal(problem: str, record: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{problem}: "), record))
 
 
 def _declared_columns(cells: DataFrame, source: str) -> DataFrame:

@@ -39,18 +39,22 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
     lines = lookup(lines, _block_offsets(lines), ["file", "block"]).selectExpr(
         "*", "row_id + shift AS line", "line = header_line AS is_header"
     )
-    parts = _parts_of_long_records(lines)
-    short = lookup(lines, parts, "line", "left_anti").select("line", "is_header", "text")
+    lines = lookup(lines, _parts_of_long_records(lines), "line", "left")
+    # Taking the text from both sides of the join keeps Spark from pushing a caller's checks below
+    # it, where they would see the parts of long records.
+    short = lines.selectExpr("line", "is_header", "IF(first_line IS NULL, text, NULL) AS text")
     long = (
-        lookup(lines, parts, "line")
-        .groupBy("first_line")
+        lines.where("first_line IS NOT NULL")
+        .groupBy(F.col("first_line").alias("line"))
         .agg(
-            F.expr("bool_or(is_header)"),
-            F.expr(r"array_join(sort_array(collect_list((line, text))).text, '\n')"),
+            F.expr("bool_or(is_header) AS is_header"),
+            F.expr(r"array_join(sort_array(collect_list((line, text))).text, '\n') AS text"),
         )
     )
-    return short.union(long).selectExpr(
-        "line AS line_no", "is_header", r"trim(TRAILING '\r' FROM text) AS csv_text"
+    return (
+        short.where("text IS NOT NULL")
+        .unionByName(long)
+        .selectExpr("line AS line_no", "is_header", r"trim(TRAILING '\r' FROM text) AS csv_text")
     )
 
 
