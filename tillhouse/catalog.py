@@ -83,6 +83,12 @@ SOURCES: Mapping[str, Columns] = {
     },
 }
 
+
+def content_columns(source: str) -> list[str]:
+    """A source's columns without those that only say where a line came from."""
+    return [name for name in SOURCES[source] if name not in LINEAGE_COLUMNS]
+
+
 CSV_RECORD_COLUMNS: Columns = {"line_no": "bigint", "csv_text": TEXT}
 
 RUN_LOG_COLUMNS: Columns = {
@@ -268,8 +274,35 @@ RESOLVED_FACT = replace(
     updatable=(*FACT.updatable, "customer_key", "ordered_as", "customer_unique_id"),
 )
 
+DAILY_SELLER_SALES = TableSpec(
+    "daily_seller_sales",
+    "gold",
+    {
+        "order_date_key": "int",
+        "seller_key": "bigint",
+        "item_count": "bigint",
+        "order_count": "bigint",
+        "revenue": TOTAL,
+        "late_orders": "bigint",
+    },
+    key=("order_date_key", "seller_key"),
+    partition=FACT.partition,
+    sort_by=("order_date_key",),
+)
+
+ADDRESS_HISTORY = TableSpec(
+    "customer_address_history",
+    "gold",
+    {"customer_id": TEXT, "valid_from": TIME, "valid_to": TIME, **_DIMENSION_ADDRESS},
+    key=("customer_id", "valid_from"),
+    updatable=("valid_to",),
+)
+
 GOLD = (*DIMENSIONS, FACT)
 
+# Gold tables that are loaded on request rather than by every run.
+OPTIONAL_GOLD = (RESOLVED_FACT, DAILY_SELLER_SALES, ADDRESS_HISTORY)
+
 QUARANTINE = (
     TableSpec("quarantine_seller_records", "quarantine", CSV_RECORD_COLUMNS, audit="_rejected_at"),
     TableSpec(
@@ -319,5 +352,5 @@ LIVE = (
 RUN_TABLES = (*BRONZE, *SILVER, *GOLD)
 
 TABLES: Mapping[str, TableSpec] = {
-    spec.name: spec for spec in (*RUN_TABLES, RESOLVED_FACT, *QUARANTINE, *LIVE)
+    spec.name: spec for spec in (*RUN_TABLES, *OPTIONAL_GOLD, *QUARANTINE, *LIVE)
 }

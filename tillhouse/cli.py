@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +13,17 @@ from tillhouse.catalog import SOURCES, TABLES
 from tillhouse.models import forecast, freight, late_delivery, segments
 from tillhouse.monitoring import runs, watermarks
 from tillhouse.monitoring.inventory import run_summary
+from tillhouse.plans.addresses import record_addresses
 from tillhouse.plans.bronze import ingest_all
 from tillhouse.plans.fact import load_gold, load_resolved_fact, reload_fact_year
 from tillhouse.plans.loads import Retries
-from tillhouse.plans.run import run_warehouse
+from tillhouse.plans.run import RunOptions, run_warehouse
 from tillhouse.plans.silver import clean_all
-from tillhouse.quality import keys, money, profile, rejects
+from tillhouse.plans.summary import refresh_seller_sales
+from tillhouse.quality import drift, keys, money, profile, rejects, timeline
 from tillhouse.quality.checks import QualityGateError
 from tillhouse.quality.gates import CHECKS, pass_gate
-from tillhouse.reports import customers, delivery, payments, products, revenue, sellers
+from tillhouse.reports import customers, delivery, fulfilment, payments, products, revenue, sellers
 from tillhouse.reports.export import export_flat_star
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import CsvDelivery
@@ -49,6 +52,8 @@ REPORTS = {
         sellers.seller_scorecard,
         delivery.delivery_delay_by_route,
         delivery.approx_delivery_time_quantiles,
+        fulfilment.order_fulfilment_funnel,
+        fulfilment.seller_handover_delays,
         payments.payment_type_mix,
         customers.customer_lifetime_value,
         customers.customer_cohort_retention,
@@ -61,6 +66,8 @@ REPORTS = {
         profile.coercion_losses,
         profile.approx_hot_keys,
         profile.bronze_quality_checks,
+        drift.export_quality_drift,
+        timeline.order_timeline_anomalies,
         keys.duplicate_key_report,
         keys.orphan_key_report,
         keys.customer_identity_groups,
@@ -78,6 +85,13 @@ REPORTS = {
     )
 }
 
+# Loads of the Gold tables that a run leaves alone.
+OPTIONAL_LOADS = {
+    "fact_resolved_customers": load_resolved_fact,
+    "daily_seller_sales": refresh_seller_sales,
+    "customer_address_history": record_addresses,
+}
+
 # Streams by the table that each keeps current.
 STREAMS = {
     "bronze_orders": start_bronze_orders,
@@ -107,13 +121,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Load all layers from a folder of CSV files, with both quality gates."""
+    retries = Retries(options.retries, options.retry_wait)
     warehouse = run_warehouse(
         spark,
         options.source,
         options.warehouse,
         run_id=options.run_id,
-        retries=Retries(options.retries, options.retry_wait),
         file_names=dict(options.file),
+        options=RunOptions(retries, timedelta(days=options.lookback), options.incremental),
     )
     run_summary(warehouse).orderBy("layer", "table_name").show(truncate=False)
 
@@ -121,23 +136,26 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load Bronze from a folder of CSV files."""
     files = CsvDelivery(spark, options.source, dict(options.file))
-    ingest_all(Warehouse(spark, options.warehouse), files, options.only or SOURCES)
+    warehouse, lookback = Warehouse(spark, options.warehouse), timedelta(days=options.lookback)
+    ingest_all(warehouse, files, options.only or SOURCES, lookback=lookback)
 
 
 def _clean(spark: SparkSession, options: Namespace) -> None:
     """Rebuild Silver from the stored Bronze tables."""
     warehouse = Warehouse(spark, options.warehouse)
-    clean_all(warehouse)
+    clean_all(warehouse, incremental=options.incremental)
     if options.quarantine:
         rejects.quarantine_rejected_lines(warehouse).show(truncate=False)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Upsert Gold from the stored Silver tables, without a gate."""
-    warehouse = Warehouse(spark, options.warehouse)
-    load_gold(warehouse)
-    if options.resolve_customers:
-        load_resolved_fact(warehouse)
+    load_gold(Warehouse(spark, options.warehouse))
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Bring one of the optional Gold tables up to date, after a run."""
+    OPTIONAL_LOADS[options.table](Warehouse(spark, options.warehouse))
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:
@@ -145,6 +163,11 @@ def _check(spark: SparkSession, options: Namespace) -> None:
     pass_gate(Warehouse(spark, options.warehouse), options.layer)
 
 
+def _stale(spark: SparkSession, options: Namespace) -> None:
+    """List the fact rows that Silver no longer supports and that no upsert will mend."""
+    _deliver(drift.stale_items(Warehouse(spark, options.warehouse)), options)
+
+
 def _reload_year(spark: SparkSession, options: Namespace) -> None:
     """Rebuild one order year of the fact from Silver."""
     reload_fact_year(Warehouse(spark, options.warehouse), options.year)
@@ -155,6 +178,14 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     Warehouse(spark, options.warehouse).table(options.table).compact()
 
 
+def _retired(spark: SparkSession, options: Namespace) -> None:
+    """Print the data folders that recent versions no longer need. Nothing is removed."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for name in warehouse.table_names():
+        for folder in warehouse.table(name).retired_folders(options.keep_versions):
+            print(folder)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from arriving CSV files."""
     inbox = Inbox(options.inbox, options.interval, options.files_per_batch)
@@ -201,7 +232,18 @@ def _parser() -> ArgumentParser:
     run.add_argument("--retry-wait", type=float, default=Retries.wait_seconds, metavar="SECONDS")
     ingest = add("ingest", _ingest, "source", "warehouse")
     ingest.add_argument("--only", nargs="+", choices=SOURCES, help="load just these sources")
+    clean = add("clean", _clean, "warehouse")
+    clean.add_argument("--quarantine", action="store_true", help="also store the discarded lines")
+    for sub in (run, clean):
+        sub.add_argument("--incremental", action="store_true", help="clean only the new orders")
     for sub in (run, ingest):
+        sub.add_argument(
+            "--lookback",
+            type=int,
+            default=0,
+            metavar="DAYS",
+            help="also pick up late orders from this far behind the watermark",
+        )
         sub.add_argument(
             "--file",
             nargs=2,
@@ -211,15 +253,12 @@ def _parser() -> ArgumentParser:
             help="read a source from this file instead of SOURCE.csv",
         )
 
-    add("clean", _clean, "warehouse").add_argument(
-        "--quarantine", action="store_true", help="also store the lines that cleaning discards"
-    )
-    add("load", _load, "warehouse").add_argument(
-        "--resolve-customers", action="store_true", help="also load fact_resolved_customers"
-    )
+    add("load", _load, "warehouse")
+    add("refresh", _refresh, "warehouse").add_argument("table", choices=OPTIONAL_LOADS)
     add("check", _check, "warehouse").add_argument("layer", choices=CHECKS)
     add("reload-year", _reload_year, "warehouse").add_argument("year", type=int)
     add("compact", _compact, "warehouse").add_argument("table", choices=TABLES)
+    add("retired", _retired, "warehouse").add_argument("--keep-versions", type=int, default=2)
     add("export", _export, "warehouse", "target")
 
     stream = add("stream", _stream, "inbox", "warehouse")
@@ -229,7 +268,9 @@ def _parser() -> ArgumentParser:
 
     report = add("report", _report, "folder")
     report.add_argument("name", choices=REPORTS)
-    for sub in (report, add("sql", _sql, "warehouse", "statement")):
+    sql = add("sql", _sql, "warehouse", "statement")
+    stale = add("stale", _stale, "warehouse")
+    for sub in (report, sql, stale):
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         sub.add_argument("--rows", type=int, default=40, help="rows to print without --output")
     return parser

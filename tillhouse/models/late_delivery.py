@@ -30,9 +30,8 @@ def late_probabilities(items: DataFrame, score_from: date = SCORE_FROM) -> DataF
     without any it gets 0.5.
     """
     exposures = materialize(_exposures(items, score_from))
-    trained_on, late = (
-        exposures.where("factor = 'customer_state'").selectExpr("count(label)", "sum(label)").first()
-    )
+    one_per_order = exposures.where("factor = 'customer_state'")
+    trained_on, late = one_per_order.selectExpr("count(label)", "sum(label)").first()
     late_share = late / trained_on if trained_on else 0.5
     orders = _order_features(exposures, late_share)
     probability = F.lit(late_share)

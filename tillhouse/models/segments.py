@@ -16,13 +16,16 @@ COORDINATES = ("recency_days", "log1p(order_count)", "log1p(greatest(revenue, 0)
 def segment_persons(persons: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster persons on standardised coordinates. Segment numbers rise with mean revenue."""
     kept = ("customer_unique_id", "recency_days", "order_count", "revenue")
-    moments = persons.selectExpr(*(f"(avg({sql}), stddev_pop({sql}))" for sql in COORDINATES)).first()
-    if moments[0][0] is None:
+    means, deviations = persons.agg(
+        F.array(*(F.avg(F.expr(sql)) for sql in COORDINATES)),
+        F.array(*(F.stddev_pop(F.expr(sql)) for sql in COORDINATES)),
+    ).first()
+    if None in means:
         return persons.select(*kept, F.lit(1).alias("segment"))
 
     standardised = (
         (F.expr(sql) - mean) / deviation if deviation else F.lit(0.0)
-        for sql, (mean, deviation) in zip(COORDINATES, moments, strict=True)
+        for sql, mean, deviation in zip(COORDINATES, means, deviations, strict=True)
     )
     points = materialize(persons.select(*kept, F.array(*standardised).alias("point")))
     clustered = points.withColumn("cluster", nearest_centre(fit_centres(points, segments)))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of_time, seconds_between
+from tillhouse.operators.flags import flag_rows
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.running import last_before, sums_before
 from tillhouse.plans.layers import open_tables
 from tillhouse.plans.loads import Retries
@@ -116,7 +118,10 @@ def anomalies(log: DataFrame, limit_seconds: int = TIME_LIMIT_SECONDS) -> DataFr
         "watermark_lost": F.expr("watermark_value IS NULL AND watermark_value_before IS NOT NULL"),
         "watermark_fell": F.expr("watermark_value < watermark_value_before"),
     }
-    return _flagged(timed, of_the_entry).unionByName(_flagged(in_sequence, of_the_watermark))
+    return union_all(
+        flag_rows(entries, kinds).selectExpr("id AS run_id", "table_name", "kind")
+        for entries, kinds in ((timed, of_the_entry), (in_sequence, of_the_watermark))
+    )
 
 
 def run_log_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,10 +137,3 @@ def run_log_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def run_log_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid, stuck and overlong loads, and watermarks that were lost or fell."""
     return anomalies(open_tables(spark, folder).read(RUN_LOG))
-
-
-def _flagged(entries: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
-    found = F.array(*(F.when(applies, kind) for kind, applies in kinds.items()))
-    return entries.select(
-        F.col("id").alias("run_id"), "table_name", F.explode(found).alias("kind")
-    ).where("kind IS NOT NULL")

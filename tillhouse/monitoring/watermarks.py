@@ -8,20 +8,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import markers_to_null
 from tillhouse.functions.times import readable_time, seconds_between, time_literal
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.watermark import past_watermark
 from tillhouse.plans.bronze import WATERMARK_COLUMN
 from tillhouse.plans.layers import open_tables
 from tillhouse.plans.silver import clean_orders
-from tillhouse.sources.extracts import Extracts
+from tillhouse.sources.extracts import EARLIER_EXPORTS, Extracts
 from tillhouse.storage.run_log import RUN_LOG
 
 
 def last_successes(log: DataFrame) -> DataFrame:
-    """Per table, the success that finished last, and its watermark. A null finish counts as last."""
+    """Per table, the success that finished last, and its watermark. A null finish is the last."""
     last = """
-        max_by((id, run_finished_at, watermark_value), (isnull(run_finished_at), run_finished_at, id))
+        max_by((id, run_finished_at, watermark_value),
+               (isnull(run_finished_at), run_finished_at, id))
         FILTER (WHERE status = 'success')"""
     return (
         log.groupBy("table_name")
@@ -103,13 +105,13 @@ def orders_past_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """The extracted order lines that a load must append to resume from the extracted run log."""
     extracts = Extracts(spark, folder)
     watermark = logged_watermark(extracts.run_log(), "bronze_orders")
-    due = past_watermark(extracts.lines("orders"), WATERMARK_COLUMN, watermark)
-    return due.withColumn("watermark_used", time_literal(watermark))
+    due = past_watermark(extracts.cells("orders"), WATERMARK_COLUMN, watermark)
+    return markers_to_null(due).withColumn("watermark_used", time_literal(watermark))
 
 
 def watermark_lost_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines lost by loading export 1, export 2 and then all of the extracts."""
-    return skipped_orders(Extracts(spark, folder).lines("orders"), loaded_exports=(1, 2))
+    return skipped_orders(Extracts(spark, folder).lines("orders"), EARLIER_EXPORTS)
 
 
 def missed_order_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 Point = Sequence[float]
@@ -34,27 +34,43 @@ def fit_centres(points: DataFrame, k: int, seed: int = 1) -> list[Point]:
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
     model = KMeans(k=k, seed=seed, tol=0.01).fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
-    candidate = None
+    previous = None
     while True:
-        cluster = nearest_centre(centres)
-        moved = cluster != nearest_centre(candidate) if candidate else F.lit(True)
-        clusters = sorted(
-            points.groupBy(cluster.alias("cluster"))
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(moved).alias("moved"),
-                F.array(*(F.expr(f"avg(point[{i}])") for i in range(len(centres[0])))).alias("mean"),
-                F.array(F.min("point"), F.max("point")).alias("ends"),
-            )
-            .collect()
-        )
+        clusters = _describe_clusters(points, centres, previous)
         if sum(c.moved for c in clusters) <= SETTLED_SHARE * sum(c.size for c in clusters):
-            return candidate
-        outliers = [
-            (math.dist(end, c.mean), end) for c in clusters if c.ends[0] != c.ends[1] for end in c.ends
-        ]
+            return previous
         means = [c.mean for c in clusters]
-        if len(clusters) < k and outliers:
-            candidate, centres = None, [*means, max(outliers)[1]]
+        outlier = _outlier(clusters) if len(clusters) < k else None
+        if outlier is None:
+            previous, centres = [centres[c.cluster] for c in clusters], means
         else:
-            candidate, centres = [centres[c.cluster] for c in clusters], means
+            previous, centres = None, [*means, outlier]
+
+
+def _describe_clusters(
+    points: DataFrame, centres: Sequence[Point], previous: Sequence[Point] | None
+) -> list[Row]:
+    """Per non-empty cluster: its size and mean, two extreme points, and how many points `moved`.
+
+    A point has moved if the `previous` centres put it elsewhere, or if there are none.
+    """
+    cluster = nearest_centre(centres)
+    moved = cluster != nearest_centre(previous) if previous else F.lit(True)
+    means = (F.avg(F.col("point")[axis]) for axis in range(len(centres[0])))
+    return sorted(
+        points.groupBy(cluster.alias("cluster"))
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if(moved).alias("moved"),
+            F.array(*means).alias("mean"),
+            F.array(F.min("point"), F.max("point")).alias("ends"),
+        )
+        .collect()
+    )
+
+
+def _outlier(clusters: Sequence[Row]) -> Point | None:
+    """An extreme point to start a further cluster from; none if no cluster has differing points."""
+    divisible = [c for c in clusters if c.ends[0] != c.ends[1]]
+    distances = [(math.dist(end, c.mean), end) for c in divisible for end in c.ends]
+    return max(distances)[1] if distances else None

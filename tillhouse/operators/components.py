@@ -19,9 +19,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Roots themselves get no row.
     """
-    edges = materialize(
-        links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    )
+    pairs = links.toDF("a", "b").where("a <> b")
+    edges = materialize(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges

@@ -23,12 +23,12 @@ def repeated_pairs(contents: DataFrame, block_items: int = BLOCK_ITEMS) -> DataF
     `contents` is read several times and should be materialized.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    ranked = lookup(contents, sizes, "basket").selectExpr("basket", "item", "(size, basket) AS rank")
+    ranked = lookup(contents, sizes, "basket").withColumn("rank", F.struct("size", "basket"))
     homes = ranked.groupBy("item").agg(F.max("rank").alias("home"))
     away = materialize(
         lookup(ranked, homes, "item")
         .where("rank < home")
-        .selectExpr("basket", "item", "home", f"CAST(ceil(rank.size / {block_items}) AS int) AS blocks")
+        .selectExpr("basket", "item", "home", f"int(ceil(size / {block_items:d})) AS blocks")
     )
 
     own_block, every_block = "pmod(hash(item), blocks)", "explode(sequence(0, blocks - 1))"

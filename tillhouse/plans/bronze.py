@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import SOURCES
+from tillhouse.catalog import SOURCES, content_columns
 from tillhouse.functions.times import readable_time
-from tillhouse.operators.watermark import past_watermark
+from tillhouse.operators.watermark import past_watermark, unseen_lines
 from tillhouse.plans.loads import NO_RETRIES, Retries, load_tables
 from tillhouse.sources.csv_records import parse_records
 from tillhouse.storage.run_log import Attempt
@@ -34,13 +34,14 @@ def ingest_all(
     delivery: Delivery,
     sources: Iterable[str] = tuple(SOURCES),
     retries: Retries = NO_RETRIES,
+    lookback: timedelta | None = None,
 ) -> None:
-    """Load the Bronze table of every source."""
+    """Load the Bronze table of every source. `lookback` is that of `ingest_new_orders`."""
 
     def ingest(name: str) -> Attempt:
         source = name.removeprefix("bronze_")
         if source == "orders":
-            return ingest_new_orders(warehouse, delivery)
+            return ingest_new_orders(warehouse, delivery, lookback=lookback)
         return refresh_source(warehouse, delivery, source)
 
     load_tables(warehouse, (f"bronze_{source}" for source in sources), ingest, retries)
@@ -55,19 +56,26 @@ def refresh_source(warehouse: Warehouse, delivery: Delivery, source: str) -> Att
 
 
 def ingest_new_orders(
-    warehouse: Warehouse, delivery: Delivery, first_watermark: datetime | None = None
+    warehouse: Warehouse,
+    delivery: Delivery,
+    *,
+    first_watermark: datetime | None = None,
+    lookback: timedelta | None = None,
 ) -> Attempt:
     """Append the delivered orders that were purchased after the stored watermark.
 
     Without a watermark every line is appended. `first_watermark` stands in until one is stored,
     for taking over from an earlier installation.
+
+    Orders that reach the file late lie behind the watermark and are lost. With a `lookback`, lines
+    purchased less than that long before the watermark are appended too, unless already stored.
     """
     table = warehouse.table("bronze_orders")
     with warehouse.run_log.attempt(table.spec.name) as attempt:
         base = table.version()
         base = replace(base, watermark=base.watermark or first_watermark)
-        new_lines = past_watermark(delivery.lines("orders"), WATERMARK_COLUMN, base.watermark)
-        attempt.rows_loaded, attempt.watermark_value = append_orders(table, base, new_lines)
+        due = _due_orders(delivery.lines("orders"), table, base, lookback)
+        attempt.rows_loaded, attempt.watermark_value = append_orders(table, base, due)
     return attempt
 
 
@@ -95,3 +103,15 @@ def refresh_sellers_from_records(warehouse: Warehouse, records: DataFrame) -> At
         well_formed = parsed.where("NOT malformed")
         attempt.rows_loaded = warehouse.table("bronze_sellers").replace(well_formed)
     return attempt
+
+
+def _due_orders(
+    lines: DataFrame, table: Table, base: Version, lookback: timedelta | None
+) -> DataFrame:
+    if not (lookback and base.watermark):
+        return past_watermark(lines, WATERMARK_COLUMN, base.watermark)
+    delivered, stored = (
+        past_watermark(rows, WATERMARK_COLUMN, base.watermark - lookback)
+        for rows in (lines, table.read(base))
+    )
+    return unseen_lines(delivered, stored, content_columns("orders"))

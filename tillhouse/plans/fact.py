@@ -13,10 +13,9 @@ from tillhouse.plans.loads import NO_RETRIES, Retries, load_tables
 from tillhouse.plans.matching import (
     KEY_IN_CALENDAR,
     FactInputs,
-    match_item_versions,
+    fact_rows,
     match_items_to_persons,
     unloadable_items,
-    winning_versions,
 )
 from tillhouse.session import materialize, run_together
 from tillhouse.storage.run_log import Attempt
@@ -64,11 +63,10 @@ def load_fact(warehouse: Warehouse, silver: Tables | None = None) -> Attempt:
     """
     with warehouse.run_log.attempt(FACT.name) as attempt:
         inputs = FactInputs.keyed(silver or warehouse, warehouse)
-        rows = winning_versions(match_item_versions(inputs))
         upserted, _ = run_together(
             warehouse.spark,
             [
-                lambda: upsert(warehouse, FACT.name, rows),
+                lambda: upsert(warehouse, FACT.name, fact_rows(inputs)),
                 lambda: warehouse.table("quarantine_order_items").replace(unloadable_items(inputs)),
             ],
         )
@@ -94,7 +92,7 @@ def reload_fact_year(warehouse: Warehouse, year: int, silver: Tables | None = No
         inputs = FactInputs.keyed(silver or warehouse, warehouse)
         # An order's winning version decides its year, so all versions of these orders are ranked.
         candidates = inputs.orders.where(F.year("order_purchase_timestamp") == year)
-        rows = winning_versions(match_item_versions(inputs.for_orders(candidates)))
+        rows = fact_rows(inputs.for_orders(candidates))
         attempt.rows_loaded = replace_partition(warehouse, FACT.name, year, rows).offered
     return attempt
 

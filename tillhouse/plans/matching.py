@@ -20,6 +20,9 @@ from tillhouse.storage.warehouse import Tables
 ORDER_RANK = ("customer_id", "order_date_key", "order_status", "delivery_delay_days")
 ITEM_RANK = ("product_id", "seller_id", "price", "freight_value")
 
+# The Silver tables that the fact is matched from: its items, orders and payments.
+FACT_SOURCES = ("silver_order_items", "silver_orders", "silver_payments")
+
 KEY_IN_CALENDAR = f"order_date_key DIV 10000 BETWEEN {CALENDAR_YEARS[0]} AND {CALENDAR_YEARS[-1]}"
 
 
@@ -43,9 +46,7 @@ class FactInputs:
         cls, silver: Tables, customers: DataFrame, products: DataFrame, sellers: DataFrame
     ) -> FactInputs:
         """Take the items, orders and payments from `silver`."""
-        items, orders, payments = map(
-            silver.read, ("silver_order_items", "silver_orders", "silver_payments")
-        )
+        items, orders, payments = map(silver.read, FACT_SOURCES)
         return cls(items, orders, payments, customers, products, sellers)
 
     @classmethod
@@ -80,10 +81,7 @@ def match_items(inputs: FactInputs) -> DataFrame:
 
 
 def match_item_versions(inputs: FactInputs) -> DataFrame:
-    """Like `match_items`, but with every version of an item, for `winning_versions` to settle.
-
-    An upsert shuffles by item anyway, so a load that settles the versions last saves a shuffle.
-    """
+    """Like `match_items`, but with every version of an item, for the caller to settle."""
     return lookup(_numbered_items(inputs), _winning_orders(inputs), "order_id")
 
 
@@ -92,6 +90,15 @@ def winning_versions(matches: DataFrame) -> DataFrame:
     return keep_last(matches, FACT.key, (*ORDER_RANK, *ITEM_RANK))
 
 
+def fact_rows(inputs: FactInputs) -> DataFrame:
+    """The rows of `match_items` for keyed inputs, in the form that is cheapest to upsert.
+
+    An upsert shuffles by item anyway, so settling the versions last saves a shuffle. They all share
+    one version of their order by then, so its customer id need not travel with them.
+    """
+    return keep_last(match_item_versions(inputs).drop("customer_id"), FACT.key, ITEM_RANK)
+
+
 def match_items_unscreened(inputs: FactInputs) -> DataFrame:
     """Every match that has a purchase time, with repeats, null positions and any year left in.
 
@@ -141,15 +148,17 @@ def unloadable_items(inputs: FactInputs) -> DataFrame:
 
     They lack a position, or no version of their order has a purchase date in the calendar.
     """
-    dated = F.bool_or(in_calendar("order_purchase_timestamp")).alias("dated")
+    dated = F.count_if(in_calendar("order_purchase_timestamp")).alias("dated_versions")
     # Written out, these few orders have a known size, so the items need no shuffle to meet them.
-    undated_orders = materialize(
-        inputs.orders.groupBy("order_id").agg(dated).where("dated IS NOT TRUE").select("order_id")
-    )
-    unnumbered = inputs.items.where("order_item_id IS NULL")
-    undated = lookup(inputs.items.where("order_item_id IS NOT NULL"), undated_orders, "order_id")
-    return unnumbered.selectExpr("*", "'no_item_number' AS reason").unionByName(
-        undated.selectExpr("*", "'bad_date' AS reason")
+    undated = materialize(inputs.orders.groupBy("order_id").agg(dated).where("dated_versions = 0"))
+    reason = """
+        CASE WHEN order_item_id IS NULL THEN 'no_item_number'
+             WHEN dated_versions = 0 THEN 'bad_date'
+        END"""
+    return (
+        lookup(inputs.items, undated, "order_id", "left")
+        .select(*inputs.items.columns, F.expr(reason).alias("reason"))
+        .where("reason IS NOT NULL")
     )
 
 

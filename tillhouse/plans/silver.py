@@ -1,9 +1,9 @@
-"""Silver: typed, standardised and deduplicated tables, each rebuilt whole from Bronze."""
+"""Silver: typed, standardised and deduplicated tables, derived from Bronze."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,11 +155,39 @@ def clean_table(warehouse: Warehouse, name: str, bronze: Tables | None = None) -
     return attempt
 
 
+def clean_new_orders(warehouse: Warehouse) -> Attempt:
+    """Bring Silver orders up to date by cleaning only the Bronze loads that they lack.
+
+    Bronze orders only grow and each line is cleaned on its own, so this equals a rebuild. The table
+    is rebuilt if it is not known what it holds, or if Bronze has been rewritten since.
+    """
+    bronze, silver = warehouse.table("bronze_orders"), warehouse.table("silver_orders")
+    with warehouse.run_log.attempt(silver.spec.name) as attempt:
+        source, base = bronze.version(), silver.version()
+        pending = set(source.folders)
+        cleaned = set(bronze.version(base.source_version).folders)
+        if cleaned and cleaned <= pending:
+            pending -= cleaned
+        else:
+            base = replace(base, folders=())
+        staged = silver.stage(clean_orders(bronze.read_folders(sorted(pending))), base)
+        silver.publish(replace(base.swap(staged.folders), source_version=source.number))
+        attempt.rows_loaded = staged.rows
+    return attempt
+
+
 def clean_all(
     warehouse: Warehouse,
     bronze: Tables | None = None,
     names: Iterable[str] = tuple(RECIPES),
     retries: Retries = NO_RETRIES,
+    incremental: bool = False,
 ) -> None:
-    """Replace every Silver table."""
-    load_tables(warehouse, names, partial(clean_table, warehouse, bronze=bronze), retries)
+    """Replace every Silver table. If `incremental`, stored orders are not cleaned a second time."""
+
+    def clean(name: str) -> Attempt:
+        if incremental and name == "silver_orders" and bronze is None:
+            return clean_new_orders(warehouse)
+        return clean_table(warehouse, name, bronze)
+
+    load_tables(warehouse, names, clean, retries)

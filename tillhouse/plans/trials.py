@@ -6,22 +6,44 @@ touching a real warehouse. Each takes a session and the folder of the extracts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import FACT, RESOLVED_FACT, TABLES
+from tillhouse.catalog import ADDRESS_HISTORY, DAILY_SELLER_SALES, FACT, RESOLVED_FACT, TABLES
+from tillhouse.functions.times import time_literal
+from tillhouse.monitoring.history import appended_lines
 from tillhouse.monitoring.inventory import fact_years, gold_summary, silver_summary
 from tillhouse.operators.merge import describe_changes
-from tillhouse.plans.bronze import ingest_all, refresh_sellers_from_records
+from tillhouse.plans.addresses import ADDRESS, record_addresses
+from tillhouse.plans.bronze import ingest_all, ingest_new_orders, refresh_sellers_from_records
 from tillhouse.plans.dimensions import load_dimension, load_dimensions
 from tillhouse.plans.fact import load_fact, load_gold, load_resolved_fact, reload_fact_year
 from tillhouse.plans.layers import DerivedLayers
-from tillhouse.plans.silver import clean_all, clean_table
+from tillhouse.plans.matching import FACT_SOURCES
+from tillhouse.plans.silver import clean_all, clean_new_orders, clean_table
 from tillhouse.plans.star import ITEM_COLUMNS, NATURAL_IDS, stored_items, with_attributes
+from tillhouse.plans.summary import refresh_seller_sales
+from tillhouse.quality.drift import stale_items
 from tillhouse.quality.gates import check_layer
-from tillhouse.sources.extracts import Extracts, RevisedExtracts
+from tillhouse.session import run_together
+from tillhouse.sources.extracts import Extracts, RevisedExtracts, growing_extracts
 from tillhouse.storage.warehouse import Warehouse
 
+# Late orders come with the next export, so the lookback has to span the time between two exports.
+LOOKBACK = timedelta(days=92)
+
+
+def bronze_orders_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders stored by loading export after export with a lookback, which catches late ones."""
+    warehouse = Warehouse.scratch(spark)
+    for extracts in growing_extracts(spark, folder):
+        ingest_new_orders(warehouse, extracts, lookback=LOOKBACK)
+    return appended_lines(warehouse.table("bronze_orders"))
+
 
 def bronze_sellers_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the next seller file: the stored sellers, and the quarantined records as malformed."""
@@ -37,6 +59,15 @@ def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     return _cleaned(spark, folder, "silver_orders")
 
 
+def silver_orders_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver orders after following Bronze export by export, with the load that cleaned each."""
+    warehouse = Warehouse.scratch(spark)
+    for extracts in growing_extracts(spark, folder):
+        ingest_new_orders(warehouse, extracts)
+        clean_new_orders(warehouse)
+    return appended_lines(warehouse.table("silver_orders")).drop("watermark_after")
+
+
 def silver_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Order items with typed amounts, without those that have a negative price."""
     return _cleaned(spark, folder, "silver_order_items")
@@ -105,6 +136,23 @@ def dim_sellers_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return _revised_dimension(spark, folder, "dim_sellers")
 
 
+def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each address that a customer id had over the exports and the revisions, and for which loads.
+
+    `to_load` is the load that replaced the address; null for a current one.
+    """
+    warehouse = Warehouse.scratch(spark)
+    deliveries = [*growing_extracts(spark, folder), RevisedExtracts(spark, folder)]
+    loads = [record_addresses(warehouse, DerivedLayers(extracts)) for extracts in deliveries]
+    starts = F.array(*(time_literal(load.run_started_at) for load in loads))
+    return warehouse.read(ADDRESS_HISTORY.name).select(
+        "customer_id",
+        F.array_position(starts, F.col("valid_from")).cast("int").alias("from_load"),
+        F.array_position(starts, F.col("valid_to")).cast("int").alias("to_load"),
+        *ADDRESS,
+    )
+
+
 def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after a first load, with its surrogate keys and the natural ids behind them."""
     warehouse = Warehouse.scratch(spark)
@@ -129,11 +177,11 @@ def fact_order_items_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_late_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The items that a second load picks up once the revisions have reached the dimensions."""
-    warehouse, layers = Warehouse.scratch(spark), _layers(spark, folder)
-    load_gold(warehouse, layers)
+    warehouse = ready_for_fact(spark, folder)
+    load_fact(warehouse)
 
     # Surrogate keys only rise, so whatever is added from here on has a key above today's last.
-    def added_later(name: str):
+    def added_later(name: str) -> Column:
         table = warehouse.table(name)
         return F.col(table.spec.surrogate) > table.version().last_key
 
@@ -143,7 +191,7 @@ def fact_late_dimensions(spark: SparkSession, folder: str) -> DataFrame:
         for member in ("customer", "product", "seller")
     ]
     load_dimensions(warehouse, DerivedLayers(RevisedExtracts(spark, folder)))
-    load_fact(warehouse, layers)
+    load_fact(warehouse)
     return stored_items(warehouse).where(inserted).select(*ITEM_COLUMNS, *late_members)
 
 
@@ -159,15 +207,33 @@ def fact_resolved_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_yearly_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Load the fact, reprocess its latest year, and show which years that rewrote."""
-    warehouse, layers = Warehouse.scratch(spark), _layers(spark, folder)
-    load_gold(warehouse, layers)
+    warehouse = ready_for_fact(spark, folder)
+    load_fact(warehouse)
     fact = warehouse.table(FACT.name)
     loaded = fact.version()
     if loaded.folders:
-        reload_fact_year(warehouse, max(fact.partitions(loaded.folders)), layers)
+        reload_fact_year(warehouse, max(fact.partitions(loaded.folders)))
     return fact_years(warehouse, since=loaded)
 
 
+def fact_stale_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded items that the revised orders have withdrawn, redated or given to someone else."""
+    warehouse = Warehouse.scratch(spark)
+    load_gold(warehouse, _layers(spark, folder))
+    return stale_items(warehouse, DerivedLayers(RevisedExtracts(spark, folder)))
+
+
+def daily_seller_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored sales per day and seller, refreshed after a first and a revised fact load."""
+    warehouse = Warehouse.scratch(spark)
+    load_dimensions(warehouse, _layers(spark, folder))
+    for extracts in (Extracts(spark, folder, last_export=1), RevisedExtracts(spark, folder)):
+        load_fact(warehouse, DerivedLayers(extracts))
+        refresh_seller_sales(warehouse)
+    summary = with_attributes(warehouse.read(DAILY_SELLER_SALES.name), warehouse, ["seller_id"])
+    return summary.select("order_date_key", "seller_id", *DAILY_SELLER_SALES.attributes)
+
+
 def gold_load_all(spark: SparkSession, folder: str) -> DataFrame:
     """Store Silver, load all of Gold from it, and count rows, keys and members in use."""
     return gold_summary(_with_gold(spark, folder))
@@ -178,6 +244,21 @@ def gold_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
     return check_layer(_with_gold(spark, folder), "gold")
 
 
+def ready_for_fact(
+    spark: SparkSession, folder: str, silver_names: Iterable[str] = FACT_SOURCES
+) -> Warehouse:
+    """A scratch warehouse with the dimensions and the Silver tables that fact loads read."""
+    warehouse, layers = Warehouse.scratch(spark), _layers(spark, folder)
+    run_together(
+        spark,
+        [
+            partial(clean_all, warehouse, layers, silver_names),
+            partial(load_dimensions, warehouse, layers),
+        ],
+    )
+    return warehouse
+
+
 def _layers(spark: SparkSession, folder: str) -> DerivedLayers:
     return DerivedLayers(Extracts(spark, folder))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import LINEAGE_COLUMNS, SOURCES
+from tillhouse.catalog import SOURCES, content_columns
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.keys import Relation, dangling_values
@@ -39,10 +39,9 @@ RELATIONS = {
 def repeated_business_keys(lines: DataFrame, source: str) -> DataFrame:
     """A source's keys that stand on several lines. A `version_count` of 1 means plain copies."""
     key = BUSINESS_KEYS[source]
-    content = [name for name in SOURCES[source] if name not in LINEAGE_COLUMNS]
     return (
         lines.dropna(subset=key)
-        .groupBy(*content)
+        .groupBy(*content_columns(source))
         .count()
         .groupBy(*key)
         .agg(F.expr("sum(count) AS line_count"), F.expr("count(*) AS version_count"))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import ORDER_TIMES, PRODUCT_MEASURES, SOURCES
+from tillhouse.catalog import ORDER_TIMES, PRODUCT_MEASURES, SOURCES, TEXT
 from tillhouse.functions.numbers import readable_number
 from tillhouse.functions.text import is_marker, strip_padding
 from tillhouse.functions.times import readable_time
@@ -33,8 +33,8 @@ TYPED_COLUMNS: Mapping[str, Mapping[str, Callable[[str], Column]]] = {
 def profile_text(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per text column of the named tables. Nulls and markers do not count as values."""
     cells = union_all(
-        _cells(rows, name, {column: F.col(column) for column, kind in rows.dtypes if kind == "string"})
-        for name, rows in tables.items()
+        _cells(rows, table, {name: F.col(name) for name, kind in rows.dtypes if kind == TEXT})
+        for table, rows in tables.items()
     )
     return (
         cells.groupBy("source_table", "column_name", "cell")
@@ -92,7 +92,7 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], percent: int = 1) -> DataF
     """
     nominees = rows.freqItems(list(columns), support=percent / 200).first()
     nominated = (
-        F.when(F.col(column).isin([v for v in values if v is not None]), F.col(column)).alias(column)
+        F.when(F.col(column).isin(values), F.col(column)).alias(column)
         for column, values in zip(columns, nominees, strict=True)
     )
     filled = (F.isnotnull(column).alias(f"{column}_filled") for column in columns)
@@ -132,7 +132,7 @@ def bronze_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def _cells(rows: DataFrame, table_name: str, columns: Mapping[str, Column]) -> DataFrame:
     """One row per cell, plus a blank of weight 0 per column so that empty tables are reported."""
-    weighted = rows.select(*(cell.alias(name) for name, cell in columns.items()), F.expr("1 AS cells"))
+    weighted = rows.withColumns(dict(columns)).select(*columns, F.lit(1).alias("cells"))
     blank = rows.sparkSession.sql("SELECT 0 AS cells")
     return (
         weighted.unionByName(blank, allowMissingColumns=True)

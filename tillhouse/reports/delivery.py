@@ -51,7 +51,7 @@ def delivery_time_quantiles(orders: DataFrame) -> DataFrame:
         .selectExpr(
             "month_start",
             "delivery_count",
-            *(f"quantiles[{i}] AS p{percentile}_seconds" for i, percentile in enumerate(PERCENTILES)),
+            *(f"quantiles[{i}] AS p{percent}_seconds" for i, percent in enumerate(PERCENTILES)),
         )
     )
 

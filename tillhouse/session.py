@@ -15,13 +15,10 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+STARTUP_SETTINGS = {
+    # Joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting wherever the measured partitions are at most this large.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One run compiles several hundred classes, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
@@ -29,11 +26,29 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# These apply only where neither the cluster nor the caller has made a choice.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever the measured partitions are at most this large.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; `settings` adds to or overrides them."""
-    merged = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("tillhouse").config(map=merged).getOrCreate()
+    builder = SparkSession.builder.appName("tillhouse")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    fill_in_settings(spark, SQL_DEFAULTS)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import LINEAGE_COLUMNS, SOURCES
+from tillhouse.catalog import SOURCES, content_columns
 from tillhouse.functions.text import markers_to_null
 
 # A field is quoted with inner quotes doubled, or bare. Possessive quantifiers keep matching linear.
@@ -31,7 +31,7 @@ def parse_records(records: DataFrame, source: str, header: Sequence[str] = ()) -
     records give no row. Absent trailing fields and missing-value markers are null. A record with
     broken quoting or too many fields has `malformed` set and all its fields null.
     """
-    header = header or [name for name in SOURCES[source] if name not in LINEAGE_COLUMNS]
+    header = header or content_columns(source)
     cells = {name: _unquoted(header.index(name)) for name in SOURCES[source] if name in header}
     split = F.regexp_extract_all(F.concat(F.lit(","), "csv_text"), F.lit(f",({FIELD})"))
     return markers_to_null(

@@ -12,6 +12,9 @@ from tillhouse.functions.text import markers_to_null
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.csv_records import parse_records
 
+# The exports at which the extracts are cut to replay their growth, before they are read whole.
+EARLIER_EXPORTS = (1, 2)
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -72,3 +75,8 @@ class RevisedExtracts(Extracts):
                 lookup(super().lines(source), revised_ids, "order_id", "left_anti")
             )
         return super().lines(source)
+
+
+def growing_extracts(spark: SparkSession, folder: str) -> list[Extracts]:
+    """The extracts as they stood at each of the earlier exports, and as they stand now."""
+    return [Extracts(spark, folder, last_export) for last_export in (*EARLIER_EXPORTS, None)]

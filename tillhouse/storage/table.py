@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
@@ -49,6 +49,8 @@ class Version:
         watermark: Where the next incremental load resumes.
         last_key: The greatest surrogate key handed out so far.
         batches: For each job, the last batch that it applied.
+        source_version: For a table that follows another step by step, the number of the other's
+            version that it reflects; 0 if that is unknown.
     """
 
     number: int = 0
@@ -56,6 +58,7 @@ class Version:
     watermark: datetime | None = None
     last_key: int = 0
     batches: Mapping[str, str] = field(default_factory=dict)
+    source_version: int = 0
 
     def swap(self, added: Sequence[str], removed: Sequence[str] = ()) -> Version:
         """This version with some folders added and others left out."""
@@ -116,7 +119,11 @@ class Table:
 
     def partitions(self, folders: Iterable[str]) -> list[int]:
         """The partition values that some of a partitioned table's folders hold, ascending."""
-        return sorted({int(folder.rpartition("=")[2]) for folder in folders})
+        return sorted(set(map(_partition_value, folders)))
+
+    def partition_folders(self, version: Version, values: Container[int]) -> list[str]:
+        """The folders of a partitioned table's version that hold the given partitions."""
+        return [folder for folder in version.folders if _partition_value(folder) in values]
 
     def stage(self, rows: DataFrame, base: Version) -> Staged:
         """Write rows, cast to the declared schema and stamped, for the version after `base`."""
@@ -160,10 +167,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the table's content and return the number of rows written."""
-        base = self.version()
-        staged = self.stage(rows, base)
-        self.publish(base.swap(staged.folders, removed=base.folders))
-        return staged.rows
+        return self._rewrite(rows, replace(self.version(), source_version=0))
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number."""
@@ -174,7 +178,8 @@ class Table:
 
     def compact(self) -> int:
         """Rewrite the folders of many small loads as one, and return the number of rows."""
-        return self.replace(self.read(extras=True))
+        base = self.version()
+        return self._rewrite(self.read(base, extras=True), base)
 
     def retired_folders(self, keep_versions: int = 2) -> list[str]:
         """The paths of the data that none of the last versions lists, for a retention job.
@@ -194,6 +199,11 @@ class Table:
             if folder not in listed and folder < _load_prefix(latest + 1)
         ]
 
+    def _rewrite(self, rows: DataFrame, base: Version) -> int:
+        staged = self.stage(rows, base)
+        self.publish(base.swap(staged.folders, removed=base.folders))
+        return staged.rows
+
     def _folder_levels(self) -> list[str]:
         return ["load", *self._partition_columns()]
 
@@ -222,3 +232,7 @@ class Table:
 def _load_prefix(number: int) -> str:
     """How the folder names of a version's load begin. They sort in the order of their versions."""
     return f"load={number:010d}-"
+
+
+def _partition_value(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -43,17 +43,28 @@ class Upserted(NamedTuple):
 
 
 def upsert(
-    warehouse: Warehouse, name: str, offered: DataFrame, updatable: Sequence[str] | None = None
+    warehouse: Warehouse,
+    name: str,
+    offered: DataFrame,
+    *,
+    updatable: Sequence[str] | None = None,
+    within: DataFrame | None = None,
 ) -> Upserted:
     """Insert the new keys of `offered` into a table and update the existing ones, all or nothing.
 
-    `updatable` defaults to what the table declares; if it is empty, existing keys are left alone.
     Nothing is deleted. Raises `ConstraintError` on a null or repeated key, or on a foreign key
     that points to nothing.
+
+    Args:
+        updatable: The columns to overwrite, by default those that the table declares. If there are
+            none, existing keys are left alone.
+        within: Distinct keys that include all offered ones. If Spark knows them to be few, the
+            stored rows are filtered by them as they are read, instead of all being shuffled.
     """
     table = warehouse.table(name)
     spec, base = table.spec, table.version()
-    merged = _merge(table, base, offered, spec.updatable if updatable is None else updatable)
+    updatable = spec.updatable if updatable is None else updatable
+    merged = _merge(table, base, offered, updatable, within)
     folders, result = _stage_verified(warehouse, table, base, merged, "outcome <> 'unchanged'")
     draft = base.swap(folders, removed=result.outdated_folders)
     if result.outdated_folders:
@@ -73,27 +84,31 @@ def replace_partition(warehouse: Warehouse, name: str, value: int, offered: Data
     """
     table = warehouse.table(name)
     spec, base = table.spec, table.version()
-    column, expression = spec.partition
-    suffix = f"/{column}={value:d}"
+    _, expression = spec.partition
+    replaced = table.partition_folders(base, [value])
     merged = _merge(table, base, offered.where(F.expr(expression) == value), spec.attributes)
-    merged = merged.where(f"{FOLDER} IS NULL OR endswith({FOLDER}, '{suffix}')")
+    merged = merged.where(F.isnull(FOLDER) | F.col(FOLDER).isin(replaced))
     folders, result = _stage_verified(warehouse, table, base, merged, "true")
-    replaced = [folder for folder in base.folders if folder.endswith(suffix)]
     table.publish(replace(base.swap(folders, removed=replaced), last_key=result.last_key))
     return result
 
 
-def _merge(table: Table, base: Version, offered: DataFrame, updatable: Sequence[str]) -> DataFrame:
+def _merge(
+    table: Table,
+    base: Version,
+    offered: DataFrame,
+    updatable: Sequence[str],
+    within: DataFrame | None = None,
+) -> DataFrame:
     spec = table.spec
+    stored = table.read_folders(base.folders).selectExpr(*spec.columns, FOLDER)
+    if within is not None:
+        stored = stored.join(within, list(spec.key), "left_semi")
     declared = offered.selectExpr(
         *(f"CAST(`{name}` AS {spec.columns[name]})" for name in (*spec.key, *spec.attributes))
     )
-    merged = merge_rows(
-        stored=table.read_folders(base.folders).selectExpr(*spec.columns, FOLDER),
-        offered=keep_last(declared, spec.key, count_as="_copies"),
-        key=spec.key,
-        updatable=updatable,
-    )
+    distinct = keep_last(declared, spec.key, count_as="_copies")
+    merged = merge_rows(stored, distinct, spec.key, updatable)
     return number_new_rows(merged, spec.surrogate, base.last_key) if spec.surrogate else merged
 
 
@@ -124,8 +139,9 @@ def _stage_verified(
 
 
 def _dangling_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> dict[str, int]:
-    dangling = dangling_values(
-        Relation(f"rows whose {column} is not in {parent}", rows, column, warehouse.read(parent), key)
+    relations = (
+        Relation(f"{column} is not in {parent}", rows, column, warehouse.read(parent), key)
         for column, (parent, key) in spec.foreign_keys.items()
     )
-    return dict(sorted(dangling.groupBy("relation").sum("child_rows").collect()))
+    counts = dangling_values(relations).groupBy("relation").sum("child_rows").collect()
+    return {f"rows whose {relation}": count for relation, count in sorted(counts)}

@@ -33,9 +33,10 @@ def _upsert_greatest(warehouse: Warehouse, name: str, items: DataFrame) -> int:
         items.count()
         inputs = replace(FactInputs.keyed(warehouse, warehouse).for_orders(items), items=items)
         arrived = match_item_versions(inputs)
-        stored = warehouse.read(name).join(items.select(*FACT.key).distinct(), list(FACT.key))
+        keys = items.select(*FACT.key).distinct()
+        stored = warehouse.read(name).join(keys, list(FACT.key), "left_semi")
         rivals = with_attributes(stored, warehouse, NATURAL_IDS).select(*arrived.columns)
         winners = winning_versions(arrived.union(rivals))
-        return upsert(warehouse, name, winners, updatable=FACT.attributes).offered
+        return upsert(warehouse, name, winners, updatable=FACT.attributes, within=keys).offered
     finally:
         items.unpersist()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import fill_in_settings
 from tillhouse.sources.csv_files import read_csv_stream
 from tillhouse.storage.table import Batch
 from tillhouse.storage.warehouse import Warehouse
@@ -114,11 +115,9 @@ def add_counts(warehouse: Warehouse, name: str, batch: DataFrame) -> int:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings while a stream starts, which is when it copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    filled_in = fill_in_settings(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for name in filled_in:
+            spark.conf.unset(name)
