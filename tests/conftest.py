@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
-from tests.samples import hostile_sources, write_extracts
+from tests.samples import hostile_sources, tidy_sources, write_extracts
+from tillhouse.plans.bronze import ingest_all
+from tillhouse.plans.fact import load_gold
+from tillhouse.plans.layers import DerivedLayers
+from tillhouse.plans.silver import clean_all
 from tillhouse.session import build_session
+from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -18,10 +24,14 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # On inputs this small, the optimising compiler costs more time than it saves.
+            # On inputs this small, the optimising compiler, large memory pages, a class cache per
+            # stream and detailed plan texts all cost more time than the work itself.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xms2g"
             ),
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -55,6 +65,26 @@ def empty_folder(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def sample_warehouse(spark, sample_folder) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    ingest_all(warehouse, Extracts(spark, sample_folder))
+    clean_all(warehouse)
+    load_gold(warehouse)
+    return warehouse
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def layers(spark, tmp_path):
+    """Bronze and Silver over the tidy sources, with some of them replaced."""
+
+    def derive(**replaced) -> DerivedLayers:
+        folder = write_extracts(tmp_path / uuid.uuid4().hex, tidy_sources(**replaced))
+        return DerivedLayers(Extracts(spark, folder))
+
+    return derive

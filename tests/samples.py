@@ -11,7 +11,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillhouse.catalog import CSV_RECORD_COLUMNS, ORDER_TIMES, RUN_LOG_COLUMNS, SOURCES
+from tillhouse.catalog import (
+    CSV_RECORD_COLUMNS,
+    ORDER_TIMES,
+    RUN_LOG_COLUMNS,
+    SOURCES,
+    content_columns,
+)
 
 Lines = Sequence[dict]
 
@@ -25,7 +31,7 @@ _ARROW_TYPES = {
 EXTRACT_COLUMNS = {
     **{f"raw_{source}": columns for source, columns in SOURCES.items()},
     **{
-        f"revised_{source}": {name: kind for name, kind in SOURCES[source].items() if name != "export_no"}
+        f"revised_{source}": {name: SOURCES[source][name] for name in content_columns(source)}
         for source in ("orders", "customers", "products")
     },
     "revised_sellers_csv": CSV_RECORD_COLUMNS,
@@ -142,9 +148,9 @@ def hostile_sources(seed: int) -> dict[str, Lines]:
         return cell([f"{prefix}{number}"], [f"{prefix.upper()}1", f" {prefix}1", "none"] * 2)
 
     def moment():
-        day = datetime(2023, 10, 1) + timedelta(days=draw.randrange(45) * 9, hours=draw.choice([0, 12]))
+        offset = timedelta(days=draw.randrange(45) * 9, hours=draw.choice([0, 12]))
         return cell(
-            [str(day)],
+            [str(datetime(2023, 10, 1) + offset)],
             ["1999-12-31 23:59:59", "2031-01-01 00:00:00", "2024-02-30 00:00:00", "2024-03-10"]
             + ["2024-03-10 02:30:00", "9999-12-31 00:00:00"],
         )
@@ -153,16 +159,18 @@ def hostile_sources(seed: int) -> dict[str, Lines]:
         return cell(["10", "10", "2.675", " 7. ", "1e2", "33.3"], ["-5", "-0.001", "12d", "1e400"])
 
     def address(party: str) -> dict:
+        odd_cities = [" ", 'a "b", c\\', "\uff5e", "\U0001f4e6"]
         return {
             f"{party}_zip_code_prefix": cell(["01409", "20000"]),
-            f"{party}_city": cell(["Alba", " alba\n", "Borda"], [" ", 'a "b", c\\', "\uff5e", "\U0001f4e6"]),
+            f"{party}_city": cell(["Alba", " alba\n", "Borda"], odd_cities),
             f"{party}_state": cell(["aa", "BB", "\x1fbb\u3000"], [" "]),
         }
 
     def order_line() -> dict:
         times = {name: moment() for name in ORDER_TIMES}
         status = cell(["delivered", " Delivered", "shipped"], [" "])
-        return {"order_id": key("o", 70), "customer_id": key("c", 40), "order_status": status, **times}
+        ids = {"order_id": key("o", 70), "customer_id": key("c", 40)}
+        return {**ids, "order_status": status, **times}
 
     def item_line() -> dict:
         return {
@@ -185,7 +193,8 @@ def hostile_sources(seed: int) -> dict[str, Lines]:
         }
 
     def customer_line() -> dict:
-        return {"customer_id": key("c", 38), "customer_unique_id": key("u", 90), **address("customer")}
+        ids = {"customer_id": key("c", 38), "customer_unique_id": key("u", 90)}
+        return {**ids, **address("customer")}
 
     def product_line() -> dict:
         measures = {name: number() for name in SOURCES["products"]}
@@ -211,15 +220,17 @@ def hostile_sources(seed: int) -> dict[str, Lines]:
         made += draw.sample(made, count // 8)
         return [{**line, "export_no": draw.randint(1, 3)} if exported else line for line in made]
 
-    records = ["s1,01409,Nova,cc", 's8,,"a ""b"", c\n",NA', '"s9"', "s2,1,x,y,z", '"s3,1', '"s4"x,1']
-    records += [None, "", ",1,x,y", 's5,1,5" disk,\\', "s1,2,later,dd", "s6,1,x\n"]
+    records = ["s1,01409,Nova,cc", 's8,,"a ""b"", c\n",NA', '"s9"', "s2,1,x,y,z", '"s3,1']
+    records += ['"s4"x,1', None, "", ",1,x,y", 's5,1,5" disk,\\', "s1,2,later,dd", "s6,1,x\n"]
     return {
         "orders": lines(order_line, 140, exported=True),
         "order_items": lines(item_line, 500, exported=True),
         "customers": lines(customer_line, 90, exported=True),
         "products": lines(product_line, 45),
         "payments": lines(payment_line, 150, exported=True),
-        "sellers": [{"line_no": 3 * n, "seller_id": key("s", 8), **address("seller")} for n in range(25)],
+        "sellers": [
+            {"line_no": 3 * n, "seller_id": key("s", 8), **address("seller")} for n in range(25)
+        ],
         "category_translation": [
             translation(),
             translation(),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -53,6 +53,19 @@ def test_an_earlier_installations_watermark_counts_until_one_is_stored(ingest):
     assert ingest({"b": APRIL, "c": MAY}, first_watermark=MARCH) == (1, MAY)
 
 
+def test_a_lookback_picks_up_late_orders_once(warehouse, ingest):
+    ingest({"a": MAY})
+    grown = {"a": MAY, "equal": MAY, "late": APRIL + timedelta(seconds=1), "too late": APRIL}
+    assert [ingest(grown, lookback=MAY - APRIL) for _ in range(2)] == [(2, MAY), (0, MAY)]
+    assert_rows(warehouse.read("bronze_orders").select("order_id"), [("a",), ("equal",), ("late",)])
+
+
+def test_a_watermark_within_a_second_lets_the_next_second_pass(ingest):
+    purchases = {"same": APRIL, "next": APRIL + timedelta(seconds=1)}
+    watermark = APRIL + timedelta(milliseconds=500)
+    assert ingest(purchases, first_watermark=watermark) == (1, purchases["next"])
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_retry_after_a_crash_appends_each_order_once(warehouse, ingest, published):
     ingest({"a": MARCH})

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import customer, item, order, tidy_sources, write_extracts
+from tests.samples import customer, item, order
 from tests.support import assert_rows, failing_publication, specified
 from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.fact import (
@@ -25,17 +23,6 @@ from tillhouse.sources.extracts import Extracts
 from tillhouse.storage.upsert import ConstraintError
 
 
-@pytest.fixture
-def layers(spark, tmp_path):
-    """Silver over the tidy sources, with some of them replaced."""
-
-    def derive(**replaced):
-        folder = write_extracts(tmp_path / uuid.uuid4().hex, tidy_sources(**replaced))
-        return DerivedLayers(Extracts(spark, folder))
-
-    return derive
-
-
 def test_items_without_a_position_or_a_calendar_date_are_set_aside(warehouse, layers):
     too_early = "1999-12-31 23:59:59"
     silver = layers(
@@ -70,8 +57,8 @@ def test_a_bad_batch_is_refused_whole_and_logged(warehouse, layers):
         load_fact_strictly(warehouse, unknown_seller)
 
     assert warehouse.table("fact_order_items").version() == before
-    failures = warehouse.run_log.read().where("status = 'failed' AND error_message LIKE '%refused%'")
-    assert failures.count() == 2
+    refused = "status = 'failed' AND error_message LIKE '%refused%'"
+    assert warehouse.run_log.read().where(refused).count() == 2
 
 
 def test_counted_combinations_equal_the_listed_ones(spark, warehouse, hostile_folder):

@@ -174,7 +174,8 @@ def test_least_squares_with_constant_dependent_and_badly_scaled_features(spark):
     rows = frame(spark, data.tolist(), "a double, twin double, flat double, big double, y double")
     fitted = rows.select(least_squares(rows, ["a", "twin", "flat", "big"], "y")).collect()
     design = np.column_stack([np.ones(200), a, b])
-    assert [row[0] for row in fitted] == pytest.approx(design @ np.linalg.lstsq(design, data[:, -1])[0])
+    expected = design @ np.linalg.lstsq(design, data[:, -1])[0]
+    assert [row[0] for row in fitted] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5, 6])

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.samples import customer, tidy_sources, write_extracts
+from tests.samples import customer, item, tidy_sources, write_extracts
 from tests.support import assert_rows, frame
 from tillhouse.catalog import TABLES, ddl
 from tillhouse.plans.layers import open_tables
 from tillhouse.quality.checks import Check, Measure, QualityGateError, evaluate, row_count
+from tillhouse.quality.drift import export_drift
 from tillhouse.quality.gates import CHECKS, pass_gate
 from tillhouse.quality.profile import hot_keys
 from tillhouse.quality.rejects import quarantine_rejected_lines
@@ -83,3 +84,15 @@ def test_hot_keys_are_found_among_many_rare_ones(spark):
     key = "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 200 = 1 THEN 'warm' ELSE string(id) END"
     rows = spark.range(50_000, numPartitions=7).selectExpr(f"{key} AS key", "string(NULL) AS unset")
     assert_rows(hot_keys(rows, ["key", "unset"]), [("key", "hot", 500, 50_000)])
+
+
+def test_an_export_that_changes_its_number_format_has_drifted(layers):
+    # The decimal commas are made up for the test: a stray one in export 2, many in export 3.
+    commas = {1: 0, 2: 1, 3: 30}
+    items = [
+        item(price="9,50" if line < count else "9.50", export_no=export)
+        for export, count in commas.items()
+        for line in range(100)
+    ]
+    drifted = export_drift(layers(order_items=items)).where("drifted")
+    assert_rows(drifted.select("column_name", "export_no", "unusable_cells"), [("price", 3, 30)])

@@ -1,4 +1,4 @@
-"""The shared folder and side-by-side jobs."""
+"""Session settings, the shared folder and side-by-side jobs."""
 
 from __future__ import annotations
 
@@ -8,7 +8,13 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tillhouse.session import materialize, run_together, scratch_folder, shared_folder
+from tillhouse.session import (
+    fill_in_settings,
+    materialize,
+    run_together,
+    scratch_folder,
+    shared_folder,
+)
 
 
 def test_scratch_data_goes_to_the_configured_shared_folder(spark):
@@ -25,6 +31,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_defaults_never_override_a_choice(spark):
+    session = spark.newSession()
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.files.openCostInBytes": "1m"}
+    assert fill_in_settings(session, defaults) == ["spark.sql.files.openCostInBytes"]
+    assert [session.conf.get(name) for name in defaults] == ["America/New_York", "1m"]
+
+
 def test_jobs_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

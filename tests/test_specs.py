@@ -7,13 +7,8 @@ import pytest
 from tests.support import assert_same, assert_surrogates, specified
 from tillhouse.cli import REPORTS
 from tillhouse.plans import trials
-from tillhouse.plans.bronze import ingest_all
-from tillhouse.plans.fact import load_gold
-from tillhouse.plans.silver import clean_all
 from tillhouse.reports.export import star_wide_export
-from tillhouse.sources.extracts import Extracts
 from tillhouse.sql_specs import read_specs
-from tillhouse.storage.warehouse import Warehouse
 
 EXACT_REPORTS = [*(REPORTS[name] for name in REPORTS if name in read_specs()), star_wide_export]
 
@@ -27,8 +22,10 @@ WAREHOUSE_REPORTS = [
 ]
 
 TRIALS = [
+    trials.bronze_orders_lookback,
     trials.bronze_sellers_refresh,
     trials.silver_orders,
+    trials.silver_orders_incremental,
     trials.silver_order_items,
     trials.silver_customers,
     trials.silver_products,
@@ -36,9 +33,12 @@ TRIALS = [
     trials.silver_sellers,
     trials.silver_clean_all,
     trials.silver_quality_checks,
+    trials.customer_address_history,
     trials.fact_late_dimensions,
     trials.fact_resolved_customers,
     trials.fact_yearly_partitions,
+    trials.fact_stale_items,
+    trials.daily_seller_sales,
     trials.gold_load_all,
     trials.gold_quality_checks,
 ]
@@ -60,15 +60,6 @@ def named(job) -> str:
     return job.__name__
 
 
-@pytest.fixture(scope="module")
-def sample_warehouse(spark, sample_folder) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    ingest_all(warehouse, Extracts(spark, sample_folder))
-    clean_all(warehouse)
-    load_gold(warehouse)
-    return warehouse
-
-
 @pytest.mark.parametrize("job", [*EXACT_REPORTS, *TRIALS], ids=named)
 def test_job_on_hostile_extracts(spark, hostile_folder, job):
     expected = specified(hostile_folder, job.__name__)

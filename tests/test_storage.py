@@ -139,6 +139,15 @@ def test_upsert_without_updatable_columns_only_inserts(warehouse):
     assert_rows(warehouse.read("dim_sellers").select("seller_id", "city"), [("a", "x"), ("b", "y")])
 
 
+def test_upsert_within_given_keys_leaves_the_other_rows_alone(spark, warehouse):
+    offer(warehouse, ("a", "x"), ("b", "x"))
+    keys = frame(spark, [("b",), ("c",), ("unused",)], "seller_id string")
+    result = offer(warehouse, ("b", "y"), ("c", "y"), within=keys)
+    assert (result.inserted, result.updated) == (1, 1)
+    cities = warehouse.read("dim_sellers").select("seller_id", "city")
+    assert_rows(cities, [("a", "x"), ("b", "y"), ("c", "y")])
+
+
 def test_upsert_refuses_null_and_repeated_keys_even_if_they_change_nothing(warehouse):
     offer(warehouse, ("a", "x"))
     with pytest.raises(ConstraintError, match="2 rows with a null key; 1 repeated keys"):
