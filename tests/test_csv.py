@@ -6,6 +6,7 @@ import csv
 import gzip
 import io
 import random
+from collections import Counter
 
 import pytest
 
@@ -49,6 +50,25 @@ def test_any_text_survives_a_round_trip(read, tmp_path):
     assert_rows(read(tmp_path / "customers.csv", "customers"), expected)
 
 
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, line_breaks):
+    texts = [text for text in awkward_texts(3000) if line_breaks or not {"\r", "\n"} & set(text)]
+    lines = [customer(str(number), text, text) for number, text in enumerate(texts)]
+    write_csv(tmp_path / "customers.csv", "customers", lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = read_csv(spark, str(tmp_path / "customers.csv"), "customers", split_above=0)
+        read = rows.selectExpr("*", "spark_partition_id()").collect()
+    assert Counter(row[:-1] for row in read) == Counter(tuple(line.values()) for line in lines)
+    assert len({row[-1] for row in read}) > 3
+
+
+@pytest.mark.parametrize("record", ["o2,1,card,1,12,50", 'o2,1,"card"s,1,12'])
+def test_a_broken_record_among_single_lines_fails_the_read(read_text, record):
+    header = "order_id,payment_sequential,payment_type,payment_installments,payment_value"
+    with pytest.raises(Exception, match="Malformed record|Unescaped quote"):
+        read_text(f"{header}\no1,1,card,1,12\n{record}\n", "payments").collect()
+
+
 def test_columns_are_found_by_name_and_markers_become_null(read_text):
     text = "note,payment_value,payment_type,order_id,payment_installments,payment_sequential\r\n"
     text += 'x,007,"NA",o1,N/A,3\r\ny,none, NA,o2,many,\r\n'

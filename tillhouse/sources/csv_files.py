@@ -15,7 +15,7 @@ from tillhouse.files import Folder
 from tillhouse.functions.positions import ROW_IN_TASK, ROWS_PER_TASK
 from tillhouse.functions.text import markers_to_null
 from tillhouse.sources.csv_records import is_well_formed, parse_records
-from tillhouse.sources.csv_splitting import split_records
+from tillhouse.sources.csv_splitting import has_long_records, split_records
 
 # The largest file that one task reads alone. Splitting costs an extra pass, which pays above this.
 SPLIT_ABOVE_BYTES = 512 * 2**20
@@ -69,8 +69,13 @@ def read_csv(
     read, as its cells may have shifted. Files of over `split_above` bytes are read by many tasks.
     """
     header = _header(spark, path, source)
-    read = _read_split if _has_file_above(spark, path, split_above) else _read_whole_files
-    return _declared_columns(read(spark, path, header, source), source)
+    if not _has_file_above(spark, path, split_above):
+        cells = _read_whole_files(spark, path, header, source)
+    elif _needs_line_numbers(header, source) or has_long_records(spark, path):
+        cells = _read_split(spark, path, header, source)
+    else:
+        cells = _read_line_by_line(spark, path, header, source)
+    return _declared_columns(cells, source)
 
 
 def read_csv_stream(
@@ -107,13 +112,22 @@ def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
     return not lengths.where(F.col("length") > size).isEmpty()
 
 
+def _needs_line_numbers(header: list[str], source: str) -> bool:
+    return "line_no" in SOURCES[source] and "line_no" not in header
+
+
 def _read_whole_files(spark: SparkSession, path: str, header: list[str], source: str) -> DataFrame:
     cells = spark.read.options(**_DIALECT).schema(_text_schema(header)).csv(path)
-    if "line_no" in SOURCES[source] and "line_no" not in header:
+    if _needs_line_numbers(header, source):
         cells = cells.withColumn("line_no", _position_in_files(cells))
     return _refuse_ragged(cells, header, source)
 
 
+def _read_line_by_line(spark: SparkSession, path: str, header: list[str], source: str) -> DataFrame:
+    reader = spark.read.options(**_DIALECT).option("multiLine", "false")
+    return _refuse_ragged(reader.schema(_text_schema(header)).csv(path), header, source)
+
+
 def _read_split(spark: SparkSession, path: str, header: list[str], source: str) -> DataFrame:
     records = parse_records(split_records(spark, path), source, header)
     text, is_header = F.col("csv_text"), F.col("is_header")

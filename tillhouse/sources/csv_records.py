@@ -33,16 +33,26 @@ def parse_records(records: DataFrame, source: str, header: Sequence[str] = ()) -
     """
     header = header or content_columns(source)
     cells = {name: _unquoted(header.index(name)) for name in SOURCES[source] if name in header}
-    split = F.regexp_extract_all(F.concat(F.lit(","), "csv_text"), F.lit(f",({FIELD})"))
     return markers_to_null(
         records.where("csv_text <> ''")
-        .withColumn("malformed", ~is_well_formed(F.col("csv_text"), len(header)))
-        .withColumn("fields", F.when(~F.col("malformed"), split))
+        .withColumn("fields", _split_fields(F.col("csv_text"), len(header)))
+        .withColumn("malformed", F.expr(f"(array_size(fields) <= {len(header)}) IS NOT TRUE"))
+        .withColumn("fields", F.expr("IF(malformed, NULL, fields)"))
         .withColumns(cells)
         .drop("fields")
     )
 
 
+def _split_fields(record: Column, field_count: int) -> Column:
+    """A record's fields, still quoted; null if quotes or line breaks spoil its form.
+
+    Most records have neither, and are cut at their commas without any pattern matching.
+    """
+    is_plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
+    return F.when(is_plain, F.split(record, ",")).when(is_well_formed(record, field_count), matched)
+
+
 def _unquoted(position: int) -> Column:
     field = f"get(fields, {position})"
     return F.expr(f"""

@@ -16,9 +16,14 @@ from tillhouse.operators.running import last_before, sums_before
 from tillhouse.session import materialize
 from tillhouse.sources.csv_records import FIELD, QUOTED_TEXT
 
-# A line that ends inside quotes if it starts outside them, and one that does the reverse.
-_OPENS = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
-_CLOSES = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
+# SQL conditions on a line's `value`: it ends inside quotes if it starts outside, and the reverse.
+_OPENS = rf"""contains(value, '"') AND value RLIKE r'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'"""
+_CLOSES = rf"""contains(value, '"') AND value RLIKE r'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'"""
+
+
+def has_long_records(spark: SparkSession, path: str) -> bool:
+    """Whether any record continues past the end of its line."""
+    return not spark.read.text(path).where(_OPENS).isEmpty()
 
 
 def split_records(spark: SparkSession, path: str) -> DataFrame:
@@ -26,35 +31,40 @@ def split_records(spark: SparkSession, path: str) -> DataFrame:
 
     `line_no` is that of the record's first line, counted through the files in order of name.
     """
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS row_id",
-            "value AS text",
-            f"""contains(value, '"') AND value RLIKE r'{_OPENS}' AS opens""",
-            f"""contains(value, '"') AND value RLIKE r'{_CLOSES}' AS closes""",
-        )
-    )
-    lines = lookup(lines, _block_offsets(lines), ["file", "block"]).selectExpr(
-        "*", "row_id + shift AS line", "line = header_line AS is_header"
-    )
+    lines = _numbered_lines(spark, path)
     lines = lookup(lines, _parts_of_long_records(lines), "line", "left")
     # Taking the text from both sides of the join keeps Spark from pushing a caller's checks below
     # it, where they would see the parts of long records.
-    short = lines.selectExpr("line", "is_header", "IF(first_line IS NULL, text, NULL) AS text")
+    short = lines.selectExpr(
+        "line AS line_no", "is_header", "IF(first_line IS NULL, text, NULL) AS csv_text"
+    )
+    parts_in_order = "sort_array(collect_list((line, IF(is_last, text, text || ending) AS part)))"
     long = (
         lines.where("first_line IS NOT NULL")
-        .groupBy(F.col("first_line").alias("line"))
+        .groupBy(F.col("first_line").alias("line_no"))
         .agg(
             F.expr("bool_or(is_header) AS is_header"),
-            F.expr(r"array_join(sort_array(collect_list((line, text))).text, '\n') AS text"),
+            F.expr(f"array_join({parts_in_order}.part, '') AS csv_text"),
         )
     )
-    return (
-        short.where("text IS NOT NULL")
-        .unionByName(long)
-        .selectExpr("line AS line_no", "is_header", r"trim(TRAILING '\r' FROM text) AS csv_text")
+    return short.where("csv_text IS NOT NULL").unionByName(long)
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its `text` and `ending`, and whether it `opens` or `closes` a field."""
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS row_id",
+            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
+            r"IF(endswith(value, '\r'), '\r\n', '\n') AS ending",
+            f"{_OPENS} AS opens",
+            f"{_CLOSES} AS closes",
+        )
+    )
+    return lookup(lines, _block_offsets(lines), ["file", "block"]).selectExpr(
+        "*", "row_id + shift AS line", "line = header_line AS is_header"
     )
 
 
@@ -75,7 +85,7 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
 
 
 def _parts_of_long_records(lines: DataFrame) -> DataFrame:
-    """Each `line` of a record that has several, with the record's `first_line`.
+    """Each `line` of a record that has several, the record's `first_line`, and `is_last`.
 
     After a line that only opens, the file is inside quotes whatever came before, and after one
     that only closes it is outside. A line that could do both, such as a lone quote, flips that.
@@ -94,5 +104,6 @@ def _parts_of_long_records(lines: DataFrame) -> DataFrame:
     return materialize(
         last_before(turns, ["file"], ["line"], ["start"])
         .where("starts_inside AND closes")
-        .selectExpr("start_before AS first_line", "explode(sequence(start_before, line)) AS line")
+        .withColumn("part", F.expr("explode(sequence(start_before, line))"))
+        .selectExpr("start_before AS first_line", "part = line AS is_last", "part AS line")
     )
