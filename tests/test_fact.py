@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import customer, item, order
-from tests.support import assert_rows, failing_publication, specified
+from tests.support import assert_rows, bag, failing_publication, specified
 from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.fact import (
     RefusedBatchError,
     audit_batch,
+    load_fact,
     load_fact_strictly,
     load_gold,
     load_resolved_fact,
@@ -93,6 +94,17 @@ def test_reloading_a_year_replaces_that_year_alone(warehouse, layers):
     assert untouched and set(untouched) < set(fact.read().inputFiles())
 
 
+def test_compaction_keeps_the_fact_split_by_year(warehouse, layers):
+    orders = [order("o0", purchased="2023-12-31 23:59:59"), order()]
+    load_gold(warehouse, layers(orders=orders, order_items=[item("o0"), item()]))
+    load_fact(warehouse, layers(order_items=[item(position=2)]))
+    fact = warehouse.table("fact_order_items")
+    before = bag(fact.read())
+    assert fact.compact() == 3
+    assert bag(fact.read()) == before
+    assert sorted(folder[-4:] for folder in fact.version().folders) == ["2023", "2024"]
+
+
 def test_resolved_items_follow_a_person_to_their_newest_id(warehouse, layers):
     for ids in (["c1"], ["c1", "c2"]):
         silver = layers(customers=[customer(customer_id) for customer_id in ids])

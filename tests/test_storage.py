@@ -83,12 +83,28 @@ def test_compaction_keeps_rows_and_their_audit_times(spark, table):
         table.append(names(spark, name))
     before = table.read(extras=True).collect()
     table.compact()
-    assert len(table.version().folders) == 1
+    assert len(table.version().folders) == len(table.read().inputFiles()) == 1
     assert_rows(table.read(extras=True), list(map(tuple, before)))
     age = datetime.now(UTC).replace(tzinfo=None) - before[0]["_ingested_at"]
     assert timedelta(0) < age < timedelta(minutes=30)
 
 
+def test_compaction_merges_late_changes_without_rewriting_a_large_early_load(spark, warehouse):
+    table = warehouse.table("live_payment_totals")
+    for orders, lines in ((5000, 1), (3, 2), (2, 3)):
+        totals = spark.range(orders, numPartitions=1).selectExpr(
+            "md5(string(id)) AS order_id",
+            "'card' AS payment_type",
+            "1 AS payment_value",
+            f"{lines} AS payment_lines",
+        )
+        table.append(totals)
+    large = table.version().folders[0]
+    assert table.compact(file_bytes=50_000) == 3
+    assert table.version().folders[:-1] == [large]
+    assert_rows(table.read().groupBy("payment_lines").count(), [(1, 4997), (2, 1), (3, 2)])
+
+
 def test_retired_folders_are_those_that_no_kept_version_or_running_load_needs(spark, table):
     (abandoned,) = table.stage(names(spark, "crashed"), table.version()).folders
     for name in "abc":

@@ -34,9 +34,9 @@ class Folder:
         paths = (status.getPath().toString() for status in found)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def size(self) -> int:
-        """The bytes of all files at or below this location."""
-        return self._files.getContentSummary(self._path("")).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes of all files at or below a name, by default of the whole folder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""

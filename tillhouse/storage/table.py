@@ -8,8 +8,10 @@ load leaves the table as it was, and a DataFrame keeps reading the version it wa
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
@@ -28,6 +30,9 @@ from tillhouse.session import no_rows
 FOLDER = "_folder"
 LOAD_NUMBER = "int(split_part(load, '-', 1))"
 
+# The size of file that compaction aims for.
+TARGET_FILE_BYTES = 128 * 2**20
+
 
 class ConcurrentLoadError(RuntimeError):
     """Another load of the same table was published first."""
@@ -99,12 +104,7 @@ class Table:
 
     def read(self, version: Version | None = None, extras: bool = False) -> DataFrame:
         """The declared columns; with `extras` also the audit time and the partition column."""
-        folders = (version or self.version()).folders
-        rows = self.read_folders(folders)
-        columns = list(self._all_columns() if extras else self.spec.columns)
-        if self.spec.latest_wins and len(folders) > 1:
-            rows = keep_last(rows.select(*columns, "load"), self.spec.key, ["load"])
-        return rows.selectExpr(*columns)
+        return self._current_rows((version or self.version()).folders, extras)
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some data folders, published or not, each with its folder's name."""
@@ -167,7 +167,10 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the table's content and return the number of rows written."""
-        return self._rewrite(rows, replace(self.version(), source_version=0))
+        base = self.version()
+        staged = self.stage(rows, base)
+        self.publish(replace(base, folders=staged.folders, source_version=0))
+        return staged.rows
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number."""
@@ -176,10 +179,27 @@ class Table:
         self.publish(base.swap(staged.folders))
         return staged.rows
 
-    def compact(self) -> int:
-        """Rewrite the folders of many small loads as one, and return the number of rows."""
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> int:
+        """Merge the latest loads into files of about `file_bytes`; return the rows rewritten.
+
+        Early loads stay as long as each fills a file and outweighs all later ones together. So few
+        folders remain, yet a large table is not rewritten for the sake of some small additions.
+        """
         base = self.version()
-        return self._rewrite(self.read(base, extras=True), base)
+        sizes = Counter()
+        for folder in base.folders:
+            sizes[_load_of(folder)] += self.root.size(f"{self.spec.name}/data/{folder}")
+        for load, size in list(sizes.items()):
+            if size < file_bytes or size <= sizes.total() - size:
+                break
+            del sizes[load]
+        if not sizes:
+            return 0
+        merged = [folder for folder in base.folders if _load_of(folder) in sizes]
+        file_count = math.ceil(sizes.total() / file_bytes)
+        staged = self.stage(self._current_rows(merged, extras=True).repartition(file_count), base)
+        self.publish(base.swap(staged.folders, removed=merged))
+        return staged.rows
 
     def retired_folders(self, keep_versions: int = 2) -> list[str]:
         """The paths of the data that none of the last versions lists, for a retention job.
@@ -199,10 +219,12 @@ class Table:
             if folder not in listed and folder < _load_prefix(latest + 1)
         ]
 
-    def _rewrite(self, rows: DataFrame, base: Version) -> int:
-        staged = self.stage(rows, base)
-        self.publish(base.swap(staged.folders, removed=base.folders))
-        return staged.rows
+    def _current_rows(self, folders: Sequence[str], extras: bool) -> DataFrame:
+        rows = self.read_folders(folders)
+        columns = list(self._all_columns() if extras else self.spec.columns)
+        if self.spec.latest_wins and len(folders) > 1:
+            rows = keep_last(rows.select(*columns, "load"), self.spec.key, ["load"])
+        return rows.selectExpr(*columns)
 
     def _folder_levels(self) -> list[str]:
         return ["load", *self._partition_columns()]
@@ -234,5 +256,9 @@ def _load_prefix(number: int) -> str:
     return f"load={number:010d}-"
 
 
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_value(folder: str) -> int:
     return int(folder.rpartition("=")[2])

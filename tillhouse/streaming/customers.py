@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.silver import clean_customers
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import Inbox, start_stream, upsert_rows
+from tillhouse.streaming.runner import Inbox, append_rows, start_stream
 
 
 def start_customer_survivors(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -15,4 +15,4 @@ def start_customer_survivors(warehouse: Warehouse, inbox: Inbox) -> StreamingQue
     The Silver rule is a single aggregate, so it runs on the stream as it is.
     """
     survivors = clean_customers(inbox.lines(warehouse.spark, "customers"))
-    return start_stream(warehouse, inbox, "live_customers", survivors, upsert_rows)
+    return start_stream(warehouse, inbox, "live_customers", survivors, append_rows)

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.numbers import total
 from tillhouse.plans.silver import clean_orders, payment_lines
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import Inbox, start_stream, upsert_rows
+from tillhouse.streaming.runner import Inbox, append_rows, start_stream
 
 
 def start_payment_totals(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep each order's total and dominant payment type current in `live_payment_totals`."""
     totals = payment_totals(payment_lines(inbox.lines(warehouse.spark, "payments")))
-    return start_stream(warehouse, inbox, "live_payment_totals", totals, upsert_rows)
+    return start_stream(warehouse, inbox, "live_payment_totals", totals, append_rows)
 
 
 def start_order_payment_match(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -24,7 +24,7 @@ def start_order_payment_match(warehouse: Warehouse, inbox: Inbox) -> StreamingQu
         clean_orders(inbox.lines(warehouse.spark, "orders")),
         payment_lines(inbox.lines(warehouse.spark, "payments")),
     )
-    return start_stream(warehouse, inbox, "live_order_payments", matches, upsert_rows)
+    return start_stream(warehouse, inbox, "live_order_payments", matches, append_rows)
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import fill_in_settings
 from tillhouse.sources.csv_files import read_csv_stream
-from tillhouse.storage.table import Batch
+from tillhouse.storage.table import Batch, Table
 from tillhouse.storage.warehouse import Warehouse
 
 # Lines count however late they come, so state is never evicted and has to live off the heap.
@@ -23,7 +23,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A table that takes changed rows is rewritten without the outdated ones at this many folders.
+# Every batch adds a folder to its table. At this many, the small ones are merged.
 COMPACT_AT_FOLDERS = 50
 
 # Applies one batch to the named table in a single publication, and returns the rows loaded.
@@ -66,6 +66,7 @@ def start_stream(
             # The batch must still be computed, or the stream's state would miss it.
             batch.write.format("noop").mode("append").save()
             return
+        _compact_if_scattered(Warehouse(batch.sparkSession, warehouse.folder).table(name))
         with target.run_log.attempt(name) as attempt:
             attempt.rows_loaded = sink(target, name, batch)
             attempt.watermark_value = target.table(name).version().watermark
@@ -82,19 +83,12 @@ def start_stream(
 
 
 def append_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> int:
-    """Sink: add the batch's rows."""
-    return warehouse.table(name).append(batch)
-
-
-def upsert_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> int:
-    """Sink: let the batch's rows replace those with their keys, in a `latest_wins` table.
+    """Sink: add the batch's rows.
 
-    Only the changed rows are written, so a batch costs what it holds and not what the table does.
+    In a `latest_wins` table they replace the rows with their keys. That makes this an upsert which
+    costs what the batch holds and not what the table does.
     """
-    table = Warehouse(warehouse.spark, warehouse.folder).table(name)
-    if len(table.version().folders) >= COMPACT_AT_FOLDERS:
-        table.compact()
-    return append_rows(warehouse, name, batch)
+    return warehouse.table(name).append(batch)
 
 
 def add_counts(warehouse: Warehouse, name: str, batch: DataFrame) -> int:
@@ -109,7 +103,12 @@ def add_counts(warehouse: Warehouse, name: str, batch: DataFrame) -> int:
             F.expr("bool_or(_arrived) AS _arrived"),
         )
     )
-    return upsert_rows(warehouse, name, totals.where("_arrived"))
+    return append_rows(warehouse, name, totals.where("_arrived"))
+
+
+def _compact_if_scattered(table: Table) -> None:
+    if len(table.version().folders) >= COMPACT_AT_FOLDERS:
+        table.compact()
 
 
 @contextmanager
