@@ -21,7 +21,8 @@ SELLER_FIELDS = SELLER_HEADER.strip().split(",")
 
 def awkward_texts(count: int) -> list[str]:
     draw = random.Random(1)
-    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "é", "📦"]
+    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", " ", "\t", "#", "'"]
+    pieces += ["a", "é", "📦", "\0", "\x1a", "\u2028", "\ufeff"]
     return ["".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(count)]
 
 

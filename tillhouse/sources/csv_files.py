@@ -23,11 +23,12 @@ SPLIT_ABOVE_BYTES = 512 * 2**20
 # Holds the text of a record whose number of fields differs from the header's.
 _RAGGED = "_ragged_record"
 
-# Quotes are doubled, backslashes are ordinary, and quoted fields may hold line breaks.
+# Quotes are doubled, backslash and NUL escape nothing, and quoted fields may hold line breaks.
 # Without enforceSchema, Spark verifies the header of every part file.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "unescapedQuoteHandling": "RAISE_ERROR",
     "enforceSchema": "false",
