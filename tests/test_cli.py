@@ -38,6 +38,12 @@ def test_single_steps_gates_and_queries(tillhouse, warehouse, tmp_path):
     assert pq.read_table(tmp_path / "out")["revenue"].to_pylist() == [12]
 
 
+@pytest.mark.parametrize("command", [["check", "silver"], ["clean"], ["report", "revenue_by_day"]])
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(tillhouse, tmp_path, command):
+    tillhouse(command[0], tmp_path / "mistyped", *command[1:], exit_code=1)
+    assert not (tmp_path / "mistyped").exists()
+
+
 def test_incremental_runs_with_a_lookback_and_their_upkeep(tillhouse, warehouse, tmp_path):
     grown = {
         "orders": [order(), order("late", purchased="2024-02-27 00:00:00")],

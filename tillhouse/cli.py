@@ -26,9 +26,9 @@ from tillhouse.quality.gates import CHECKS, pass_gate
 from tillhouse.reports import customers, delivery, fulfilment, payments, products, revenue, sellers
 from tillhouse.reports.export import export_flat_star
 from tillhouse.session import build_session
-from tillhouse.sources.csv_files import CsvDelivery
+from tillhouse.sources.csv_files import CsvDelivery, MissingColumnsError
 from tillhouse.storage.upsert import ConstraintError
-from tillhouse.storage.warehouse import Warehouse
+from tillhouse.storage.warehouse import NoWarehouseError, Warehouse
 from tillhouse.streaming.customers import start_customer_survivors
 from tillhouse.streaming.fact import start_fact_items
 from tillhouse.streaming.orders import start_bronze_orders, start_clean_orders, start_daily_orders
@@ -107,13 +107,13 @@ Command = Callable[[SparkSession, Namespace], None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a quality check or a constraint refused the data."""
+    """Run one command. The exit code is 1 if the data was refused or the warehouse is absent."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
         options.command(build_session(), options)
-    except (QualityGateError, ConstraintError) as refusal:
+    except (QualityGateError, ConstraintError, MissingColumnsError, NoWarehouseError) as refusal:
         logger.error("%s", refusal)
         return 1
     return 0
@@ -142,7 +142,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 def _clean(spark: SparkSession, options: Namespace) -> None:
     """Rebuild Silver from the stored Bronze tables."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse.existing(spark, options.warehouse)
     clean_all(warehouse, incremental=options.incremental)
     if options.quarantine:
         rejects.quarantine_rejected_lines(warehouse).show(truncate=False)
@@ -150,37 +150,37 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Upsert Gold from the stored Silver tables, without a gate."""
-    load_gold(Warehouse(spark, options.warehouse))
+    load_gold(Warehouse.existing(spark, options.warehouse))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Bring one of the optional Gold tables up to date, after a run."""
-    OPTIONAL_LOADS[options.table](Warehouse(spark, options.warehouse))
+    OPTIONAL_LOADS[options.table](Warehouse.existing(spark, options.warehouse))
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Run the quality checks of one layer."""
-    pass_gate(Warehouse(spark, options.warehouse), options.layer)
+    pass_gate(Warehouse.existing(spark, options.warehouse), options.layer)
 
 
 def _stale(spark: SparkSession, options: Namespace) -> None:
     """List the fact rows that Silver no longer supports and that no upsert will mend."""
-    _deliver(drift.stale_items(Warehouse(spark, options.warehouse)), options)
+    _deliver(drift.stale_items(Warehouse.existing(spark, options.warehouse)), options)
 
 
 def _reload_year(spark: SparkSession, options: Namespace) -> None:
     """Rebuild one order year of the fact from Silver."""
-    reload_fact_year(Warehouse(spark, options.warehouse), options.year)
+    reload_fact_year(Warehouse.existing(spark, options.warehouse), options.year)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a table that many small loads have scattered."""
-    Warehouse(spark, options.warehouse).table(options.table).compact()
+    Warehouse.existing(spark, options.warehouse).table(options.table).compact()
 
 
 def _retired(spark: SparkSession, options: Namespace) -> None:
     """Print the data folders that recent versions no longer need. Nothing is removed."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse.existing(spark, options.warehouse)
     for name in warehouse.table_names():
         for folder in warehouse.table(name).retired_folders(options.keep_versions):
             print(folder)
@@ -194,7 +194,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write the star as one flat Parquet table."""
-    export_flat_star(Warehouse(spark, options.warehouse), options.target)
+    export_flat_star(Warehouse.existing(spark, options.warehouse), options.target)
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
@@ -204,7 +204,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Query the warehouse tables and the run log by name."""
-    Warehouse(spark, options.warehouse).register_views()
+    Warehouse.existing(spark, options.warehouse).register_views()
     _deliver(spark.sql(options.statement), options)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.files import Folder
 from tillhouse.plans.dimensions import MEMBERS
 from tillhouse.plans.silver import RECIPES, silver_rows
 from tillhouse.sources.extracts import Extracts
@@ -35,6 +36,7 @@ class DerivedLayers:
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The stored tables if `folder` is a warehouse, otherwise those derived from its extracts."""
-    warehouse = Warehouse(spark, folder)
-    return warehouse if warehouse.table_names() else DerivedLayers(Extracts(spark, folder))
+    """The tables derived from the extracts in `folder`, or else those of the warehouse there."""
+    if Folder(spark, folder).matching("{raw_*,run_log}.parquet"):
+        return DerivedLayers(Extracts(spark, folder))
+    return Warehouse.existing(spark, folder)

@@ -14,6 +14,10 @@ from tillhouse.storage.run_log import RUN_LOG, RunLog
 from tillhouse.storage.table import Batch, Table, Version
 
 
+class NoWarehouseError(FileNotFoundError):
+    """A folder that should hold a warehouse does not."""
+
+
 class Tables(Protocol):
     """Anything that hands out warehouse tables by name, whether stored or derived on demand."""
 
@@ -40,6 +44,14 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str) -> Warehouse:
+        """A warehouse that has tables. A mistyped folder would otherwise pass for an empty one."""
+        warehouse = cls(spark, folder)
+        if not warehouse.table_names():
+            raise NoWarehouseError(f"There is no warehouse in {folder}")
+        return warehouse
+
     def table(self, name: str) -> Table:
         """The named table of the catalog."""
         return Table(self.spark, self.root, TABLES[name], self.batch)
