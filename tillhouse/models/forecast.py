@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import month_number, month_of_key
 from tillhouse.plans.layers import open_tables
 from tillhouse.plans.star import sales
+from tillhouse.session import materialize
 
 
 def revenue_trends(items: DataFrame, months_ahead: int = 3) -> DataFrame:
@@ -16,27 +17,30 @@ def revenue_trends(items: DataFrame, months_ahead: int = 3) -> DataFrame:
     Months without sales count as 0. They add nothing to the two sums that the fit needs, and the
     spread of n consecutive months is (n^3 - n) / 12, so they never have to be generated.
     """
-    sums = (
+    sums = materialize(
         items.withColumn("month_start", month_of_key("order_date_key"))
         .withColumn("month", month_number("month_start"))
         .groupBy("category_english")
         .agg(
-            F.expr("sum(revenue) AS revenue"),
-            F.expr("sum(revenue * month) AS moment"),
-            F.expr("min(month) AS first_sale"),
-            F.expr("max(month) AS last_sale"),
+            F.sum("revenue").alias("revenue"),
+            F.sum(F.col("revenue") * F.col("month")).alias("moment"),
+            F.min("month").alias("first_sale"),
+            F.max("month").alias("last_sale"),
         )
     )
-    # The window sees one row per category, at most one more than the translation list has lines.
-    trends = sums.selectExpr(
-        "*", "min(first_sale) OVER () AS first_month", "max(last_sale) OVER () AS last_month"
-    ).selectExpr(
+    span = {
+        "first_month": sums.agg(F.min("first_sale")).scalar(),
+        "last_month": sums.agg(F.max("last_sale")).scalar(),
+    }
+    # The two terms of the covariation nearly cancel, so they are subtracted as exact decimals.
+    trends = sums.withColumns(span).selectExpr(
         "*",
         "double(last_month - first_month + 1) AS n",
         "double(moment + moment - revenue * (first_month + last_month)) / 2 AS covariation",
         "IF(n = 1, 0D, covariation / ((n * n * n - n) / 12)) AS monthly_trend",
     )
-    return trends.withColumn("ahead", F.expr(f"explode(sequence(1, {months_ahead:d}))")).selectExpr(
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(months_ahead)))
+    return trends.withColumn("ahead", ahead).selectExpr(
         "category_english",
         "add_months(make_date(last_month DIV 12, last_month % 12 + 1, 1), ahead) AS month_start",
         "monthly_trend",

@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import FACT, RESOLVED_FACT
 from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.loads import NO_RETRIES, Retries, load_tables
-from tillhouse.plans.matching import (
-    KEY_IN_CALENDAR,
-    FactInputs,
-    fact_rows,
-    match_items_to_persons,
-    unloadable_items,
-)
+from tillhouse.plans.matching import FactInputs, fact_rows, match_items_to_persons, unloadable_items
 from tillhouse.session import materialize, run_together
+from tillhouse.sources.calendar import in_calendar
 from tillhouse.storage.run_log import Attempt
 from tillhouse.storage.upsert import ConstraintError, replace_partition, upsert
 from tillhouse.storage.warehouse import Tables, Warehouse
@@ -113,13 +108,13 @@ def load_fact_strictly(warehouse: Warehouse, batch: DataFrame) -> BatchAudit:
 
 def audit_batch(batch: DataFrame) -> BatchAudit:
     """Count the rows of a batch and its breaches of the fact's key and calendar."""
-    copies = "copies" if "copies" in batch.columns else "1"
+    copies = F.col("copies") if "copies" in batch.columns else F.lit(1)
     keyed = "order_id IS NOT NULL AND order_item_id IS NOT NULL"
     counts = (
         batch.groupBy(*FACT.key)
         .agg(
-            F.expr(f"sum({copies}) AS copies"),
-            F.expr(f"sum(IF({KEY_IN_CALENDAR}, 0, {copies})) AS bad_dates"),
+            F.sum(copies).alias("copies"),
+            F.sum(F.when(in_calendar("order_date_key"), 0).otherwise(copies)).alias("bad_dates"),
         )
         .selectExpr(
             "sum(copies)",

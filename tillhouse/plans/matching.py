@@ -13,7 +13,7 @@ from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import has_ids
 from tillhouse.session import materialize
-from tillhouse.sources.calendar import CALENDAR_YEARS, in_calendar
+from tillhouse.sources.calendar import in_calendar
 from tillhouse.storage.warehouse import Tables
 
 # Where the sources disagree about an item, the greatest version by these columns is loaded.
@@ -22,8 +22,13 @@ ITEM_RANK = ("product_id", "seller_id", "price", "freight_value")
 
 # The Silver tables that the fact is matched from: its items, orders and payments.
 FACT_SOURCES = ("silver_order_items", "silver_orders", "silver_payments")
-
-KEY_IN_CALENDAR = f"order_date_key DIV 10000 BETWEEN {CALENDAR_YEARS[0]} AND {CALENDAR_YEARS[-1]}"
+ORDER_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "order_status",
+    "order_purchase_timestamp",
+    "delivery_delay_days",
+)
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,7 @@ class FactInputs:
     ) -> FactInputs:
         """Take the items, orders and payments from `silver`."""
         items, orders, payments = map(silver.read, FACT_SOURCES)
-        return cls(items, orders, payments, customers, products, sellers)
+        return cls(items, orders.select(*ORDER_COLUMNS), payments, customers, products, sellers)
 
     @classmethod
     def keyed(cls, silver: Tables, gold: Tables) -> FactInputs:
@@ -106,8 +111,8 @@ def match_items_unscreened(inputs: FactInputs) -> DataFrame:
     listed: a key gets one row for those dated inside the calendar and one for those outside.
     """
     dated = inputs.orders.where("order_purchase_timestamp IS NOT NULL")
-    orders = _order_versions(inputs, dated).withColumn("_in_calendar", F.expr(KEY_IN_CALENDAR))
-    orders = keep_last(orders, ["order_id", "_in_calendar"], ORDER_RANK, count_as="_orders")
+    versions = _order_versions(inputs, dated)
+    orders = keep_last(versions, ["order_id", "_in_calendar"], ORDER_RANK, count_as="_orders")
     items = keep_last(_item_versions(inputs, inputs.items), FACT.key, ITEM_RANK, count_as="_items")
     return (
         lookup(items, _with_payment(inputs, orders), "order_id")
@@ -148,9 +153,13 @@ def unloadable_items(inputs: FactInputs) -> DataFrame:
 
     They lack a position, or no version of their order has a purchase date in the calendar.
     """
-    dated = F.count_if(in_calendar("order_purchase_timestamp")).alias("dated_versions")
     # Written out, these few orders have a known size, so the items need no shuffle to meet them.
-    undated = materialize(inputs.orders.groupBy("order_id").agg(dated).where("dated_versions = 0"))
+    undated = materialize(
+        _with_date_key(inputs.orders)
+        .groupBy("order_id")
+        .agg(F.count_if(in_calendar("order_date_key")).alias("dated_versions"))
+        .where("dated_versions = 0")
+    )
     reason = """
         CASE WHEN order_item_id IS NULL THEN 'no_item_number'
              WHEN dated_versions = 0 THEN 'bad_date'
@@ -163,17 +172,25 @@ def unloadable_items(inputs: FactInputs) -> DataFrame:
 
 
 def _winning_orders(inputs: FactInputs) -> DataFrame:
-    orders = _order_versions(inputs, inputs.orders.where(in_calendar("order_purchase_timestamp")))
-    return _with_payment(inputs, keep_last(orders, ["order_id"], ORDER_RANK))
+    # Filtering before the ranking would make Spark parse the time of an unstored order twice.
+    versions = _order_versions(inputs, inputs.orders)
+    winners = keep_last(versions, ["order_id"], ["_in_calendar", *ORDER_RANK])
+    return _with_payment(inputs, winners.where("_in_calendar").drop("_in_calendar"))
 
 
 def _numbered_items(inputs: FactInputs) -> DataFrame:
     return _item_versions(inputs, inputs.items.where("order_item_id IS NOT NULL"))
 
 
+def _with_date_key(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("order_date_key", date_key("order_purchase_timestamp"))
+
+
 def _order_versions(inputs: FactInputs, orders: DataFrame) -> DataFrame:
-    keyed = orders.withColumn("order_date_key", date_key("order_purchase_timestamp"))
-    return lookup(keyed.select("order_id", *ORDER_RANK), inputs.customers, "customer_id")
+    ranked = _with_date_key(orders).select("order_id", *ORDER_RANK)
+    return lookup(ranked, inputs.customers, "customer_id").withColumn(
+        "_in_calendar", in_calendar("order_date_key")
+    )
 
 
 def _item_versions(inputs: FactInputs, items: DataFrame) -> DataFrame:

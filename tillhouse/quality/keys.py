@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import SOURCES, content_columns
+from tillhouse.catalog import SOURCES, TEXT, content_columns
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.keys import Relation, dangling_values
+from tillhouse.operators.keys import Relation, dangling_values, repeated_values
 from tillhouse.plans.layers import open_tables
 from tillhouse.plans.silver import has_ids
 from tillhouse.session import materialize
@@ -36,22 +36,26 @@ RELATIONS = {
 }
 
 
-def repeated_business_keys(lines: DataFrame, source: str) -> DataFrame:
-    """A source's keys that stand on several lines. A `version_count` of 1 means plain copies."""
-    key = BUSINESS_KEYS[source]
-    return (
-        lines.dropna(subset=key)
-        .groupBy(*content_columns(source))
-        .count()
-        .groupBy(*key)
-        .agg(F.expr("sum(count) AS line_count"), F.expr("count(*) AS version_count"))
-        .where("line_count > 1")
-        .selectExpr(
-            f"'raw_{source}' AS source_table",
-            f"concat_ws('#', {', '.join(key)}) AS key_text",
-            "line_count",
-            "version_count",
+def repeated_business_keys(bronze: Tables) -> DataFrame:
+    """The keys that stand on several lines of a source. A `version_count` of 1 means plain copies.
+
+    The keys are counted on their own first, so that only the lines of repeated ones are compared.
+    """
+    lines = union_all(
+        bronze.read(f"bronze_{source}")
+        .dropna(subset=key)
+        .select(
+            F.lit(f"raw_{source}").alias("source_table"),
+            F.concat_ws("#", *key).alias("key_text"),
+            F.array(*(F.col(name).cast(TEXT) for name in content_columns(source))).alias("content"),
         )
+        for source, key in BUSINESS_KEYS.items()
+    )
+    group = ["source_table", "key_text"]
+    return (
+        lookup(lines, materialize(repeated_values(lines, group)), group)
+        .groupBy(*group)
+        .agg(F.count("*").alias("line_count"), F.count_distinct("content").alias("version_count"))
     )
 
 
@@ -90,10 +94,7 @@ def identity_groups(customers: DataFrame) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated business keys in the sources, telling harmless copies from conflicting versions."""
-    bronze = open_tables(spark, folder)
-    return union_all(
-        repeated_business_keys(bronze.read(f"bronze_{source}"), source) for source in BUSINESS_KEYS
-    )
+    return repeated_business_keys(open_tables(spark, folder))
 
 
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tillhouse.functions.times import date_of_key, month_number, month_of_key
 from tillhouse.plans.layers import open_tables
 from tillhouse.plans.star import sales
 from tillhouse.reports.measures import order_totals, per_order
+from tillhouse.session import materialize
 from tillhouse.sources.calendar import day_attributes
 
 
@@ -67,19 +68,17 @@ def daily_revenue(items: DataFrame) -> DataFrame:
 
 def category_revenue(items: DataFrame) -> DataFrame:
     """Totals per product category and its share of all revenue."""
-    # The window sees one row per category, at most one more than the translation list has lines.
-    overall = F.sum("revenue").over(Window.partitionBy())
-    return (
-        items.groupBy("category_english")
-        .agg(
+    categories = materialize(
+        items.groupBy("category_english").agg(
             F.count("*").alias("item_count"),
             F.count_distinct("order_id").alias("order_count"),
             F.count_distinct("product_id").alias("product_count"),
             total("revenue").alias("revenue"),
             total("freight_value").alias("freight"),
         )
-        .withColumn("revenue_share", ratio(F.col("revenue"), overall))
     )
+    overall = categories.agg(F.sum("revenue")).scalar()
+    return categories.withColumn("revenue_share", ratio(F.col("revenue"), overall))
 
 
 def place_revenue(items: DataFrame) -> DataFrame:

@@ -40,6 +40,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.appName("tillhouse")
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     fill_in_settings(spark, SQL_DEFAULTS)
+    if _is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        fill_in_settings(spark, {"spark.sql.shuffle.partitions": str(cores)})
     return spark
 
 
@@ -61,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder shared by the cluster")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
@@ -99,3 +102,7 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import date_key
 
-CALENDAR_YEARS = range(2000, 2031)
+FIRST_DAY, LAST_DAY = date(2000, 1, 1), date(2030, 12, 31)
 
 # The attributes of a day, as SQL over its `full_date`. Weeks are ISO weeks; names are English.
 DAY_ATTRIBUTES = {
@@ -30,10 +30,9 @@ def day_attributes(*names: str) -> list[Column]:
 
 def calendar_days(spark: SparkSession) -> DataFrame:
     """One row for every day of the calendar, with its key and attributes."""
-    first, last = date(CALENDAR_YEARS[0], 1, 1), date(CALENDAR_YEARS[-1], 12, 31)
     return (
-        spark.range(0, (last - first).days + 1, numPartitions=1)
-        .selectExpr(f"date_add(DATE '{first}', CAST(id AS int)) AS full_date")
+        spark.range(0, (LAST_DAY - FIRST_DAY).days + 1, numPartitions=1)
+        .selectExpr(f"date_add(DATE '{FIRST_DAY}', CAST(id AS int)) AS full_date")
         .select(
             date_key("full_date").alias("date_key"), "full_date", *day_attributes(*DAY_ATTRIBUTES)
         )
@@ -41,6 +40,5 @@ def calendar_days(spark: SparkSession) -> DataFrame:
 
 
 def in_calendar(name: str) -> Column:
-    """Whether a date or time lies on a day of the calendar; null for null."""
-    # A list names the column once. Spark pushes a range test down as two parses of the source text.
-    return F.expr(f"year(`{name}`) IN {tuple(CALENDAR_YEARS)}")
+    """Whether a date key is that of a day of the calendar; null for null."""
+    return F.col(name).between(int(f"{FIRST_DAY:%Y%m%d}"), int(f"{LAST_DAY:%Y%m%d}"))

@@ -58,8 +58,8 @@ def upsert(
     Args:
         updatable: The columns to overwrite, by default those that the table declares. If there are
             none, existing keys are left alone.
-        within: Distinct keys that include all offered ones. If Spark knows them to be few, the
-            stored rows are filtered by them as they are read, instead of all being shuffled.
+        within: Distinct keys that include every offered key already stored. If Spark knows them to
+            be few, they filter the stored rows as these are read, which spares shuffling them all.
     """
     table = warehouse.table(name)
     spec, base = table.spec, table.version()

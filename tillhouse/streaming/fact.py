@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -27,16 +29,28 @@ def start_fact_items(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 
 def _upsert_greatest(warehouse: Warehouse, name: str, items: DataFrame) -> int:
-    # Once cached, the batch has a known size, so a small one filters the stored tables unshuffled.
-    items.persist()
+    inputs = replace(FactInputs.keyed(warehouse, warehouse).for_orders(items), items=items)
+    arrived_keys = items.select(*FACT.key).distinct()
+    rivals = warehouse.read(name).join(arrived_keys, list(FACT.key), "left_semi")
+    with _measured(items), _measured(inputs.orders), _measured(rivals) as rival_count:
+        versions = match_item_versions(inputs)
+        if rival_count:
+            stored = with_attributes(rivals, warehouse, NATURAL_IDS)
+            versions = versions.unionByName(stored.select(*versions.columns))
+        return upsert(
+            warehouse,
+            name,
+            winning_versions(versions),
+            updatable=FACT.attributes,
+            within=rivals.select(*FACT.key),
+        ).offered
+
+
+@contextmanager
+def _measured(rows: DataFrame) -> Iterator[int]:
+    """Cache and count rows. Knowing them to be few, Spark joins large tables to them unshuffled."""
+    rows.persist()
     try:
-        items.count()
-        inputs = replace(FactInputs.keyed(warehouse, warehouse).for_orders(items), items=items)
-        arrived = match_item_versions(inputs)
-        keys = items.select(*FACT.key).distinct()
-        stored = warehouse.read(name).join(keys, list(FACT.key), "left_semi")
-        rivals = with_attributes(stored, warehouse, NATURAL_IDS).select(*arrived.columns)
-        winners = winning_versions(arrived.union(rivals))
-        return upsert(warehouse, name, winners, updatable=FACT.attributes, within=keys).offered
+        yield rows.count()
     finally:
-        items.unpersist()
+        rows.unpersist()
