@@ -181,6 +181,18 @@ def test_an_attempt_is_logged_before_it_runs_and_closed_afterwards(warehouse):
     assert attempt.status == "success"
 
 
+def test_an_attempt_belongs_to_the_day_on_which_it_started(warehouse):
+    midnight = datetime(2024, 3, 2)
+    for start in (midnight - timedelta(seconds=1), midnight):
+        entry = Attempt("dim_date", run_started_at=start)
+        warehouse.run_log.record(entry)
+        finish = midnight + timedelta(hours=1)
+        warehouse.run_log.record(replace(entry, status="success", run_finished_at=finish))
+    recent = warehouse.run_log.read(since=midnight.date())
+    assert_rows(recent.select("run_started_at", "status"), [(midnight, "success")])
+    assert_rows(warehouse.run_log.read().select("status"), [("success",)] * 2)
+
+
 def test_a_failure_is_logged_and_passed_on(warehouse):
     with pytest.raises(OSError), warehouse.run_log.attempt("dim_date") as attempt:
         attempt.rows_loaded = 5

@@ -1,7 +1,8 @@
 """The run log: one entry for every attempt to load a table.
 
 An attempt writes a small file when it starts and another when it ends. Loads running side by side
-never touch the same file, and a load that dies stays visible as 'running'.
+never touch the same file, and a load that dies stays visible as 'running'. The files lie in one
+folder per starting day, so old days can be skipped when reading, or archived.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.catalog import RUN_LOG_COLUMNS, ddl
 from tillhouse.files import Folder
@@ -82,13 +84,16 @@ class RunLog:
         if entry.status not in STATUSES:
             raise ValueError(f"Unknown status {entry.status!r}; expected one of {STATUSES}")
         self.root.create_text(
-            f"{RUN_LOG}/{entry.id}-{entry.status}.json",
+            f"{RUN_LOG}/day={entry.run_started_at.date()}/{entry.id}-{entry.status}.json",
             json.dumps(asdict(entry), default=datetime.isoformat),
         )
 
-    def read(self) -> DataFrame:
-        """One row per attempt, in its latest state."""
+    def read(self, since: date | None = None) -> DataFrame:
+        """One row per attempt in its latest state; with `since`, of those started from that day."""
         if not self.root.exists(RUN_LOG):
             return no_rows(self.spark, RUN_LOG_COLUMNS)
-        states = self.spark.read.schema(ddl(RUN_LOG_COLUMNS)).json(self.root.locate(RUN_LOG))
-        return keep_last(states, ["id"], ["run_finished_at"])
+        reader = self.spark.read.schema(ddl({**RUN_LOG_COLUMNS, "day": "date"}))
+        states = reader.json(self.root.locate(RUN_LOG))
+        if since:
+            states = states.where(F.col("day") >= since)
+        return keep_last(states.drop("day"), ["id"], ["run_finished_at"])
