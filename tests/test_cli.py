@@ -26,7 +26,7 @@ def test_single_steps_gates_and_queries(tillhouse, warehouse, tmp_path):
     source, folder = write_delivery(tmp_path, tidy_sources()), warehouse.folder
     (tmp_path / "orders.csv").rename(tmp_path / "today.csv")
 
-    tillhouse("ingest", source, folder, "--file", "orders", "today.csv")
+    tillhouse("ingest", source, folder, "--strict-csv", "--file", "orders", "today.csv")
     tillhouse("clean", folder)
     tillhouse("check", folder, "silver")
     tillhouse("check", folder, "gold", exit_code=1)

@@ -12,7 +12,7 @@ import pytest
 
 from tests.samples import customer, write_csv
 from tests.support import assert_rows, frame, settings
-from tillhouse.sources.csv_files import MissingColumnsError, read_csv
+from tillhouse.sources.csv_files import CsvDelivery, MissingColumnsError, read_csv
 from tillhouse.sources.csv_records import parse_records
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
@@ -108,6 +108,16 @@ def test_an_unclosed_quote_fails_the_read_rather_than_swallow_the_next_record(re
         read_text(SELLER_HEADER + 's0,1,x,AA\ns1,1,"alba,AA\ns2,1,"borda",AA\n').collect()
 
 
+def test_a_strict_delivery_keeps_quoted_line_endings_and_refuses_an_open_end(spark, tmp_path):
+    delivery = CsvDelivery(spark, str(tmp_path), strict=True)
+    text = (SELLER_HEADER + 's1,1,alba,"AA\ns2,1,borda,BB').replace("\n", "\r\n")
+    (tmp_path / "sellers.csv").write_bytes(f'{text}"\r\n'.encode())
+    assert_rows(delivery.lines("sellers").select("seller_state"), [("AA\r\ns2,1,borda,BB",)])
+    (tmp_path / "sellers.csv").write_bytes(text.encode())
+    with pytest.raises(Exception, match='Malformed record in the sellers file: s1,1,alba,"AA'):
+        delivery.lines("sellers").collect()
+
+
 def test_part_files_must_share_one_header(read, tmp_path):
     (tmp_path / "1.csv").write_text(SELLER_HEADER + "s1,1,alba,AA\n")
     (tmp_path / "2.csv").write_text(",".join(reversed(SELLER_FIELDS)) + "\nAA,alba,1,s2\n")

@@ -121,21 +121,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Load all layers from a folder of CSV files, with both quality gates."""
-    retries = Retries(options.retries, options.retry_wait)
     warehouse = run_warehouse(
         spark,
         options.source,
         options.warehouse,
         run_id=options.run_id,
         file_names=dict(options.file),
-        options=RunOptions(retries, timedelta(days=options.lookback), options.incremental),
+        options=RunOptions(
+            retries=Retries(options.retries, options.retry_wait),
+            lookback=timedelta(days=options.lookback),
+            incremental=options.incremental,
+            strict_csv=options.strict_csv,
+        ),
     )
     run_summary(warehouse).orderBy("layer", "table_name").show(truncate=False)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load Bronze from a folder of CSV files."""
-    files = CsvDelivery(spark, options.source, dict(options.file))
+    files = CsvDelivery(spark, options.source, dict(options.file), options.strict_csv)
     warehouse, lookback = Warehouse(spark, options.warehouse), timedelta(days=options.lookback)
     ingest_all(warehouse, files, options.only or SOURCES, lookback=lookback)
 
@@ -174,7 +178,7 @@ def _reload_year(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a table that many small loads have scattered."""
+    """Merge the small loads that have scattered a table."""
     Warehouse.existing(spark, options.warehouse).table(options.table).compact()
 
 
@@ -237,6 +241,7 @@ def _parser() -> ArgumentParser:
     for sub in (run, clean):
         sub.add_argument("--incremental", action="store_true", help="clean only the new orders")
     for sub in (run, ingest):
+        sub.add_argument("--strict-csv", action="store_true", help="verify quotes in an extra pass")
         sub.add_argument(
             "--lookback",
             type=int,

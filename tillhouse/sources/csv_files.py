@@ -45,11 +45,15 @@ class CsvDelivery:
     """A folder holding `<source>.csv` for each source, or the name given in `file_names`.
 
     Each may be a file or a folder of part files with the same header.
+
+    Spark's reader takes a quote in the last column that is never closed to hold the rest of the
+    file. A `strict` delivery refuses that, at the cost of an extra pass over every file.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
+    strict: bool = False
 
     def path(self, source: str) -> str:
         """Where the source's lines lie."""
@@ -57,7 +61,8 @@ class CsvDelivery:
 
     def lines(self, source: str) -> DataFrame:
         """The source's lines, with missing-value markers as null."""
-        return read_csv(self.spark, self.path(source), source)
+        split_above = 0 if self.strict else SPLIT_ABOVE_BYTES
+        return read_csv(self.spark, self.path(source), source, split_above)
 
 
 def read_csv(

@@ -12,7 +12,8 @@ from tillhouse.streaming.runner import Inbox, append_rows, start_stream
 def start_customer_survivors(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep `live_customers` equal to Silver customers over all lines so far.
 
-    The Silver rule is a single aggregate, so it runs on the stream as it is.
+    The Silver rule is a single aggregate, so it runs on the stream as it is. Each batch upserts the
+    persons that it touched.
     """
     survivors = clean_customers(inbox.lines(warehouse.spark, "customers"))
     return start_stream(warehouse, inbox, "live_customers", survivors, append_rows)

@@ -13,7 +13,7 @@ from tillhouse.streaming.runner import Inbox, append_rows, start_stream
 
 
 def start_payment_totals(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep each order's total and dominant payment type current in `live_payment_totals`."""
+    """After each batch, upsert its orders' totals and dominant types in `live_payment_totals`."""
     totals = payment_totals(payment_lines(inbox.lines(warehouse.spark, "payments")))
     return start_stream(warehouse, inbox, "live_payment_totals", totals, append_rows)
 
