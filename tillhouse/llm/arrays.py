@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
-# A task hands its partial counts to Spark once they hold this many keys.
-_KEYS_HELD = 1 << 19
+# A task adds up its pending counts whenever it holds this many.
+_COUNTS_HELD = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -62,6 +63,20 @@ def piece_sums(values: np.ndarray, offsets: np.ndarray, dtype=None) -> np.ndarra
     return sums
 
 
+def count_per_piece(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each piece's distinct values in order, their counts, and the offsets of both.
+
+    Together they are a sparse matrix with one row per piece. `values` is sorted in place.
+    """
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    borders = np.ones(len(values) + 1, bool)
+    borders[1:-1] = values[1:] != values[:-1]
+    borders[offsets] = True
+    runs = np.flatnonzero(borders)
+    return values[runs[:-1]], np.diff(runs), np.searchsorted(runs, offsets)
+
+
 def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices of at most `limit` in size; a larger item stands alone."""
     offsets = offsets_of(sizes)
@@ -89,14 +104,17 @@ def combine_counts(parts: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
 
     A key may come out more than once, so Spark finishes the sum.
     """
-    held = None
+    held: list[pa.Table] = []
     for keys, counts in parts:
-        part = pa.table({"key": keys, "n": counts})
-        both = part if held is None else pa.concat_tables([held, part])
-        sums = both.group_by("key", use_threads=False).aggregate([("n", "sum")])
-        held = pa.table({"key": sums["key"], "n": sums["n_sum"]})
-        if held.num_rows > _KEYS_HELD:
-            yield from held.to_batches()
-            held = None
-    if held is not None:
-        yield from held.to_batches()
+        held.append(pa.table({"key": keys, "n": counts}))
+        if sum(map(len, held)) > _COUNTS_HELD:
+            held = [_sum_by_key(held)]
+            if len(held[0]) > _COUNTS_HELD // 2:
+                yield from held.pop().to_batches()
+    if held:
+        yield from _sum_by_key(held).to_batches()
+
+
+def _sum_by_key(parts: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("n", "sum")])
+    return pa.table({"key": sums["key"], "n": sums["n_sum"]})

@@ -7,7 +7,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from tillhouse.llm.arrays import GOLDEN, list_array, mix, offsets_of, owners_of, piece_sums, ranges
+from tillhouse.llm.arrays import (
+    GOLDEN,
+    count_per_piece,
+    list_array,
+    mix,
+    offsets_of,
+    owners_of,
+    piece_sums,
+    ranges,
+)
 from tillhouse.llm.text import find_words, struct_array, text_function
 
 
@@ -29,14 +38,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     sizes = np.maximum(counts - width + 1, np.minimum(counts, 1))
     shingles = rolling[ranges(words.offsets[:-1] + width * np.arange(len(texts)), sizes)]
-    offsets = offsets_of(sizes)
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        shingles[start:end].sort()
-    is_new = np.ones(len(shingles) + 1, bool)
-    is_new[1:-1] = shingles[1:] != shingles[:-1]
-    is_new[offsets] = True
-    kept = np.flatnonzero(is_new[:-1])
-    return shingles[kept], np.searchsorted(kept, offsets)
+    shingles, _, offsets = count_per_piece(shingles, offsets_of(sizes))
+    return shingles, offsets
 
 
 def set_digests(shingles: np.ndarray, offsets: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -45,13 +48,16 @@ def set_digests(shingles: np.ndarray, offsets: np.ndarray, salt: int = 0) -> np.
 
 
 def shingle_set(text: Column | str, width: int) -> Column:
-    """The set of a text as an array of longs."""
+    """The `shingles` of a text, with the `high` half of their digest."""
 
     def compute(texts: pa.Array) -> pa.Array:
         shingles, offsets = shingle_sets(texts, width)
-        return list_array(offsets, shingles.view(np.int64))
+        return struct_array(
+            shingles=list_array(offsets, shingles.view(np.int64)),
+            high=set_digests(shingles, offsets),
+        )
 
-    return text_function(compute, "array<long>")(text)
+    return text_function(compute, "struct<shingles: array<long>, high: long>")(text)
 
 
 def set_identity(text: Column | str, width: int) -> Column:

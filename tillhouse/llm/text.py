@@ -1,7 +1,8 @@
 """Whole texts as numpy arrays inside tasks: their bytes, words and word hashes.
 
 Texts are handled a bounded number of bytes at a time and are never cut short, so a task's memory
-follows the longest single text, not the size of its partition. A null text reads as empty.
+follows the longest single text, not the size of its partition. A null text reads as empty, and
+bytes that are not UTF-8 read as U+FFFD.
 """
 
 from __future__ import annotations
@@ -54,6 +55,11 @@ class Words(NamedTuple):
         return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
 
+def valid_text(text: Column | str = "text") -> Column:
+    """The column `text` as tasks expect it, in well-formed UTF-8."""
+    return F.make_valid_utf8(text).alias("text")
+
+
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Consecutive rows that hold about `limit` bytes, each time with their texts."""
     texts = texts.fill_null("") if texts.null_count else texts
@@ -75,10 +81,11 @@ def text_function(
 ) -> Callable[[Column | str], Column]:
     """A column function that applies `compute` to a chunk of texts at a time."""
 
-    def in_chunks(texts):
+    def in_chunks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(chunk) for _, chunk in text_slices(texts, limit)])
 
-    return F.arrow_udf(in_chunks, result_type, F.ArrowUDFType.SCALAR)
+    function = F.arrow_udf(in_chunks, result_type)
+    return lambda text: function(valid_text(text))
 
 
 def struct_array(**fields) -> pa.StructArray:
