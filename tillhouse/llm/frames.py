@@ -15,6 +15,8 @@ from tillhouse.session import materialize
 # Rows of a few numbers each are broadcast up to this count, about 100 MB as a hash table.
 BROADCAST_ROWS = 2_000_000
 
+_VALUES_PER_TASK = 1_000_000
+
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size, together with the code of its classes."""
@@ -47,6 +49,15 @@ def sum_counts(rows: DataFrame, count: Callable, key_type: str = "long") -> Data
     return partial.groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def tasks_for(spark: SparkSession, values: int) -> int:
+    """How many tasks should write a table made from this many numbers or narrow rows.
+
+    Shuffle partitions are sized for the corpus. Writing each of them for a table of ids would make
+    a great many tiny files, which cost more to create and to open than their rows do.
+    """
+    return max(spark.sparkContext.defaultParallelism, values // _VALUES_PER_TASK)
+
+
 def narrow_side(rows: DataFrame) -> DataFrame:
     """Store and count the narrow side of a join, and broadcast it if it is small enough.
 

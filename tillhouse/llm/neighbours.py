@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import unpack_lists
-from tillhouse.llm.frames import narrow_side, share
+from tillhouse.llm.frames import narrow_side, share, tasks_for
 from tillhouse.llm.kd_tree import KdTree, PointIndex
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
@@ -100,7 +100,8 @@ def nearest_neighbours(
     own_shard = F.pmod(F.xxhash64("vec_id"), "shards")
     index = index.join(shards, "cell").withColumn("shard", own_shard)
 
-    queries = queries.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    tasks = tasks_for(queries.sparkSession, queries.count() * length)
+    queries = queries.groupBy("vec_id").agg(F.max("embedding").alias("embedding")).coalesce(tasks)
     queries = materialize(queries.withColumn("home", _home_cell(top, search)))
     at_home = queries.withColumnRenamed("home", "cell").join(shards, "cell")
     first = materialize(_search_shards(at_home.withColumn("shard", own_shard), index, search))
@@ -108,7 +109,7 @@ def nearest_neighbours(
     bounds = first.groupBy(F.col("query_id").alias("vec_id")).agg(
         F.when(F.count("*") == search.k, 2 - 2 * F.min("score")).alias("bound")
     )
-    bounded = queries.join(bounds, "vec_id", "left").fillna(math.inf, "bound")
+    bounded = queries.join(bounds, "vec_id", "left").fillna(math.inf, "bound").coalesce(tasks)
     elsewhere = (
         _cells_in_reach(bounded, top, search)
         .join(shards, "cell")
@@ -177,8 +178,11 @@ def _cells_in_reach(queries: DataFrame, top: Broadcast, search: Search) -> DataF
 def _search_shards(requests: DataFrame, index: DataFrame, search: Search) -> DataFrame:
     """Bring each block of queries together with the shard that it asks, and search there."""
     requests = materialize(requests.select("cell", "shard", "vec_id", "embedding"))
-    needed = F.ceil(F.count("*") / search.block_queries)
-    blocks = narrow_side(requests.groupBy("cell", "shard").agg(needed.alias("blocks")))
+    blocks = narrow_side(
+        requests.groupBy("cell", "shard")
+        .agg(F.ceil(F.count("*") / search.block_queries).alias("blocks"))
+        .coalesce(tasks_for(requests.sparkSession, requests.count()))
+    )
     group = ["cell", "shard", "block"]
     asking = lookup(requests, blocks, ["cell", "shard"]).selectExpr(
         "cell", "shard", "pmod(hash(vec_id), blocks) AS block", "vec_id", "embedding"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.chat_template import ChatTemplate
+from tillhouse.llm.frames import tasks_for
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import materialize
 
@@ -72,10 +73,11 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     Jump k holds the `ancestor` that lies 2**k replies above each message that has one.
     """
     parents = nodes.selectExpr("tree_id", "message_id AS parent_id", "message_id AS ancestor")
+    tasks = tasks_for(nodes.sparkSession, nodes.count())
     paths = materialize(
-        lookup(nodes, parents, ["tree_id", "parent_id"], "left").selectExpr(
-            *_MESSAGE, "ancestor", "1L AS depth", "score AS total"
-        )
+        lookup(nodes, parents, ["tree_id", "parent_id"], "left")
+        .selectExpr(*_MESSAGE, "ancestor", "1L AS depth", "score AS total")
+        .coalesce(tasks)
     )
     rooted, jumps, left_before = paths.where("ancestor IS NULL"), [], None
     while True:
@@ -87,13 +89,11 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         above = union_all([rooted, climbing]).selectExpr(
             "tree_id", "message_id AS ancestor", "struct(ancestor, depth, total) AS above"
         )
+        sums = (f"{name} + above.{name} AS {name}" for name in ("depth", "total"))
         paths = materialize(
-            lookup(climbing, above, ["tree_id", "ancestor"]).selectExpr(
-                *_MESSAGE,
-                "above.ancestor",
-                "depth + above.depth AS depth",
-                "total + above.total AS total",
-            )
+            lookup(climbing, above, ["tree_id", "ancestor"])
+            .selectExpr(*_MESSAGE, "above.ancestor", *sums)
+            .coalesce(tasks)
         )
         rooted, left_before = union_all([rooted, paths.where("ancestor IS NULL")]), left
         jumps.append(climbing.select(*_MESSAGE, "ancestor"))
