@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -87,6 +88,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also give the number of rows, counted while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
+    return stored, observation.get["rows"]
+
+
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
