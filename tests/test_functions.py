@@ -9,7 +9,12 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from tillhouse.functions.numbers import negative_number_sql, number_or_zero, readable_number
+from tillhouse.functions.numbers import (
+    negative_number_sql,
+    number_or_zero,
+    readable_number,
+    whole_number,
+)
 from tillhouse.functions.text import MISSING_MARKERS, PADDING, markers_to_null, strip_padding
 from tillhouse.functions.times import (
     date_key,
@@ -34,6 +39,14 @@ def test_only_exact_markers_become_null(spark):
     assert sorted(row.text for row in kept.collect()) == sorted(values)
 
 
+def test_whole_numbers_are_read_exactly(spark):
+    whole = {"1": 1, "1.0": 1, " +02 ": 2, "3.": 3, "1.2e+01": 12, "-0": 0, "1500e-2": 15}
+    whole |= {"0e999999999": 0, "-2147483648": -(2**31), ".5E1": 5}
+    others = ["1.5", "1.001", "1,0", "1d", "two", "3000000000", "1e999999999", "1e-999999999"]
+    others += ["1." + "0" * 50 + "1", "\u0661", ".", "", None]
+    assert apply(spark, whole_number, [*whole, *others]) == whole | dict.fromkeys(others)
+
+
 def test_padding_is_what_python_strips(spark):
     assert PADDING == "".join(filter(str.isspace, map(chr, range(sys.maxunicode))))
     texts = [f"{pad}a{pad}b{pad}" for pad in PADDING] + ["\u200ba\u200b", PADDING, "", "à "]

@@ -10,6 +10,7 @@ from tillhouse.catalog import AMOUNT, TOTAL
 _DIGITS = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN = _DIGITS + r"\s*+\z"
 _SCIENTIFIC = _DIGITS + r"[eE][+-]?\d++\s*+\z"
+_PARTS = r"(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
 _BELOW_ZERO = r"\A\s*+-[0.]*+[1-9]"
 
 
@@ -39,6 +40,26 @@ def number_or_zero(name: str) -> Column:
     return F.expr(f"coalesce({_number_sql(name)}, CAST(0 AS {AMOUNT}))")
 
 
+def whole_number(name: str, kind: str = "int") -> Column:
+    """Read a number whose exact value is an integer of that kind, such as `1.0`; null otherwise."""
+    text = f"`{name}`"
+    whole, fraction, exponent = (
+        rf"regexp_extract({text}, r'\A\s*+[+-]?{_PARTS}', {part})" for part in (1, 2, 3)
+    )
+    significant = f"trim(TRAILING '0' FROM {whole} || {fraction})"
+    decimals = f"length({significant}) - length({whole})"
+    # Most cells are already written as Spark would write them, and need no pattern.
+    return F.expr(f"""
+        CASE
+            WHEN string(try_cast({text} AS {kind})) <=> {text} THEN try_cast({text} AS {kind})
+            WHEN NOT {text} RLIKE r'{_PLAIN}|{_SCIENTIFIC}' THEN NULL
+            WHEN {significant} = '' THEN CAST(0 AS {kind})
+            WHEN {decimals} > zeroifnull(try_cast({exponent} AS double)) THEN NULL
+            WHEN abs(try_cast({text} AS double)) < 1e19
+                THEN try_cast(try_cast({text} AS decimal(20,0)) AS {kind})
+        END""")
+
+
 def negative_number_sql(name: str) -> str:
     """SQL condition: the text is a readable number below zero before rounding, as `-0.001` is."""
     return f"((`{name}` RLIKE r'{_BELOW_ZERO}' AND {_number_sql(name)} IS NOT NULL) IS TRUE)"

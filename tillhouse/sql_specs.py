@@ -1,7 +1,7 @@
 """Executable specifications: what each job returns, stated independently in DuckDB SQL.
 
-A specification is a `.sql` file in the `sql` folder of its package. It reads the `raw_` and
-`revised_` extracts and `run_log` as tables, and may read other specifications by name.
+A specification is a `.sql` file in the `sql` folder of its package. It reads the extracts and
+`run_log` as tables, and may read other specifications by name.
 `FROM silver_orders(raw_orders := other)` reads one with an input swapped. The tests compare every
 job with its specification; no Spark job runs this SQL.
 """
@@ -23,6 +23,8 @@ CELL_RULES = {
     "cell": f"CASE WHEN @ NOT IN ({_MARKERS}) THEN @ END",
     "unpadded": f"regexp_replace(@, '^{_PADDING}|{_PADDING}$', '', 'g')",
     "readable_number": f"TRY_CAST(regexp_extract(@, '{_NUMBER}', 1) AS DECIMAL(10, 2))",
+    "whole_number": f"""CASE WHEN TRY_CAST(regexp_extract(@, '{_NUMBER}', 1) AS DOUBLE) % 1 = 0
+        THEN TRY_CAST(TRY_CAST(regexp_extract(@, '{_NUMBER}', 1) AS DOUBLE) AS INTEGER) END""",
     "readable_time": f"""CASE WHEN regexp_full_match(@, '{_TIME}')
         AND left(@, 4) BETWEEN '1678' AND '2261' THEN TRY_CAST(@ AS TIMESTAMP) END""",
 }
