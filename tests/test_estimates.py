@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -15,6 +17,7 @@ from tillhouse.models.late_delivery import late_delivery_classifier, late_probab
 from tillhouse.models.segments import customer_segments, segment_persons
 from tillhouse.reports.customers import approx_distinct_buyers
 from tillhouse.reports.delivery import approx_delivery_time_quantiles
+from tillhouse.reports.payments import allocate_payments
 from tillhouse.sql_specs import spec_sql
 
 
@@ -156,3 +159,27 @@ def test_a_single_month_gives_a_flat_forecast(spark):
 )
 def test_no_sales_give_no_rows(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
+
+
+def test_allocated_payments_add_up_and_lie_within_a_cent_of_their_share(spark):
+    orders = {
+        "thirds": ("100.00", ["1", "1", "1"]),
+        "refund": ("-0.05", ["7", "-3", "0.01", "2"]),
+        "weightless": ("0.10", ["0", "-1", "0"]),
+        "huge": ("9999999999999999.99", ["199999999.98", "0.01", "199999999.97"]),
+    }
+    rows = [
+        (order_id, position, Decimal(revenue), Decimal(paid))
+        for order_id, (paid, revenues) in orders.items()
+        for position, revenue in enumerate(revenues)
+    ]
+    amounts = "revenue decimal(18,2), payment_value decimal(18,2)"
+    items = frame(spark, rows, f"order_id string, order_item_id int, {amounts}")
+    allocated = sorted(allocate_payments(items).collect())
+    for order_id, (paid, revenues) in orders.items():
+        parts = [Fraction(row.allocated) for row in allocated if row.order_id == order_id]
+        weights = [max(Fraction(revenue), 0) for revenue in revenues]
+        weights = weights if any(weights) else [1] * len(weights)
+        shares = [Fraction(paid) * weight / sum(weights) for weight in weights]
+        assert sum(parts) == Fraction(paid)
+        assert all(abs(part - share) < Fraction(1, 100) for part, share in zip(parts, shares))

@@ -1,13 +1,15 @@
-"""The monthly mix of payment types."""
+"""The monthly mix of payment types, and payments split over the items that they paid for."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.catalog import FACT, TOTAL
 from tillhouse.functions.numbers import total
 from tillhouse.functions.times import month_of_key
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.running import sums_before
 from tillhouse.plans.layers import open_tables
 from tillhouse.plans.star import sales
 from tillhouse.reports.measures import per_order
@@ -29,6 +31,38 @@ def payment_mix(items: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def allocate_payments(items: DataFrame) -> DataFrame:
+    """Add `allocated`: each item's part of its order's payment, in proportion to its revenue.
+
+    A negative revenue weighs nothing, and if no item of an order has weight, all weigh the same.
+    The running share of an order's items is cut to whole cents and each item gets its step. So the
+    parts add up to the payment exactly, and each is less than a cent from its exact share.
+    """
+    weighted = materialize(
+        items.selectExpr("*", "bigint(greatest(revenue, 0) * 100) AS weight", "1 AS item")
+    )
+
+    def cents_up_to(weight: str, item: str) -> str:
+        part = f"paid_cents * IF(weight_overall = 0, {item}, {weight})"
+        return f"({part} DIV IF(weight_overall = 0, item_overall, weight_overall))"
+
+    before = cents_up_to("weight_before", "item_before")
+    through = cents_up_to("weight_before + weight", "item_before + item")
+    return (
+        sums_before(weighted, ["order_id"], ["order_item_id"], ["weight", "item"])
+        .withColumn("paid_cents", F.expr("CAST(payment_value * 100 AS decimal(18,0))"))
+        .selectExpr(*items.columns, f"CAST(({through} - {before}) * 0.01 AS {TOTAL}) AS allocated")
+    )
+
+
+def item_payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's part of its order's payment, which can be summed by product or seller."""
+    items = sales(open_tables(spark, folder), "product_id", "seller_id").select(
+        *FACT.key, "product_id", "seller_id", "order_date_key", "revenue", "payment_value"
+    )
+    return allocate_payments(items).withColumnRenamed("payment_value", "order_paid")
+
+
 def payment_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's orders and money by dominant payment type."""
     tables = open_tables(spark, folder)
