@@ -34,6 +34,10 @@ EXTRACT_COLUMNS = {
         f"revised_{source}": {name: SOURCES[source][name] for name in content_columns(source)}
         for source in ("orders", "customers", "products")
     },
+    "revised_order_items": dict.fromkeys(
+        [*reversed(content_columns("order_items")), "change_reason", "seller_note"], "string"
+    ),
+    "redated_orders": dict.fromkeys(content_columns("orders"), "string"),
     "revised_sellers_csv": CSV_RECORD_COLUMNS,
     "run_log": RUN_LOG_COLUMNS,
 }
@@ -183,6 +187,14 @@ def hostile_sources(seed: int) -> dict[str, Lines]:
             "freight_value": number(),
         }
 
+    def revised_item_line() -> dict:
+        position = cell(["1.0", "2.0", "3", " +04 ", "0.5e1"], ["1.5", "two", "3000000000"])
+        notes = {
+            "change_reason": cell(["repriced", 'a "b", c\\']),
+            "seller_note": cell(["a\r\nb", "a\n\nb", "\r", '"\n"']),
+        }
+        return {**item_line(), "order_item_id": position, **notes}
+
     def payment_line() -> dict:
         return {
             "order_id": key("o", 80),
@@ -244,4 +256,6 @@ def hostile_sources(seed: int) -> dict[str, Lines]:
         "revised_products": lines(product_line, 15),
         "revised_sellers_csv": [{"line_no": n, "csv_text": text} for n, text in enumerate(records)],
         "run_log": [run(run_id) for run_id in draw.sample(range(1000), 200)],
+        "revised_order_items": lines(revised_item_line, 80),
+        "redated_orders": lines(order_line, 12),
     }

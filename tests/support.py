@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from threading import Lock
 from unittest.mock import patch
 
 import duckdb
@@ -17,6 +19,9 @@ from tillhouse.catalog import SOURCES, ddl
 from tillhouse.sql_specs import spec_sql
 from tillhouse.storage.table import Table
 
+# Plans are printed, and all threads share one standard output.
+_EXPLAINING = Lock()
+
 
 def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     """A small DataFrame that lives in the JVM, so that no Python worker is started to read it."""
@@ -38,6 +43,12 @@ def assert_rows(rows: DataFrame, expected: list[tuple]) -> None:
     assert bag(rows) == Counter(expected)
 
 
+def plan(rows: DataFrame) -> str:
+    with _EXPLAINING, redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a folder of extracts."""
     with duckdb.connect() as connection:
@@ -87,6 +98,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def many_files(spark: SparkSession):
+    """While active, even a small load is written as one file per shuffle partition."""
+    unmerged = {"adaptive.coalescePartitions.enabled": "false", "files.minPartitionNum": "64"}
+    return settings(spark, {f"spark.sql.{name}": value for name, value in unmerged.items()})
+
+
 def failing_publication(name: str, published: bool = False):
     """While active, loads of a table crash just before, or just after, they are published."""
     publish = Table.publish

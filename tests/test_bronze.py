@@ -6,12 +6,18 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.samples import order, payment, write_delivery
+from tests.samples import item, order, payment, write_delivery
 from tests.support import assert_rows, failing_publication, frame
 from tillhouse.monitoring.history import appended_lines, load_history
 from tillhouse.monitoring.runs import attempt_history
 from tillhouse.plans import loads
-from tillhouse.plans.bronze import ingest_all, ingest_new_orders, refresh_sellers_from_records
+from tillhouse.plans.bronze import (
+    ALL_HISTORY,
+    ingest_all,
+    ingest_new_orders,
+    refresh_sellers_from_records,
+    refresh_source,
+)
 from tillhouse.sources.csv_files import CsvDelivery
 
 MARCH, APRIL, MAY = (datetime(2024, month, 1) for month in (3, 4, 5))
@@ -35,13 +41,13 @@ def test_only_strictly_later_readable_purchases_are_appended(warehouse, ingest):
     grown = {**first, "late": MARCH, "equal": APRIL, "new": MAY, "broken": "2024-06-01"}
     assert [ingest(first), ingest(grown), ingest(grown)] == [(2, APRIL), (1, MAY), (0, MAY)]
     table = warehouse.table("bronze_orders")
-    assert_rows(
-        appended_lines(table).select("order_id", "load_no", "watermark_after"),
-        [("a", 1, APRIL), ("unreadable", 1, APRIL), ("new", 2, MAY)],
-    )
+    credited = [("a", 1, APRIL), ("unreadable", 1, APRIL), ("new", 2, MAY)]
+    assert_rows(appended_lines(table).select("order_id", "load_no", "watermark_after"), credited)
     assert_rows(
         load_history(table), [(1, None, 2, APRIL, 2), (2, APRIL, 1, MAY, 3), (3, MAY, 0, MAY, 3)]
     )
+    assert table.compact() == 3
+    assert_rows(appended_lines(table).select("order_id", "load_no", "watermark_after"), credited)
 
 
 def test_without_a_readable_time_there_is_no_watermark(ingest):
@@ -60,6 +66,33 @@ def test_a_lookback_picks_up_late_orders_once(warehouse, ingest):
     assert_rows(warehouse.read("bronze_orders").select("order_id"), [("a",), ("equal",), ("late",)])
 
 
+def test_a_lookback_counts_what_it_leaves_out_and_all_history_recovers_it(warehouse, ingest):
+    ingest({"old": MARCH, "a": MAY})
+    grown = {"old": MARCH, "a": MAY, "too late": MARCH, "unreadable": "bad"}
+    assert ingest(grown, lookback=MAY - APRIL) == (0, MAY)
+    assert [ingest(grown, lookback=ALL_HISTORY) for _ in range(2)] == [(2, MAY), (0, MAY)]
+    log = warehouse.run_log.read().orderBy("run_started_at").collect()
+    assert [attempt.rows_left_out for attempt in log] == [0, 2, 0, 0]
+    assert_rows(warehouse.read("bronze_orders").select("order_id"), [(name,) for name in grown])
+
+
+def test_lines_with_an_unreadable_integer_are_quarantined_until_the_file_is_mended(
+    spark, warehouse, tmp_path
+):
+    def refresh(*positions: str):
+        folder = write_delivery(tmp_path, {"order_items": [item(position=n) for n in positions]})
+        attempt = refresh_source(warehouse, CsvDelivery(spark, folder), "order_items")
+        return attempt.rows_loaded, attempt.rows_left_out
+
+    # The position in words is made up for the test.
+    assert refresh("1.0", "two", "NA") == (2, 1)
+    assert_rows(warehouse.read("bronze_order_items").select("order_item_id"), [(1,), (None,)])
+    quarantined = warehouse.read("quarantine_bronze_order_items")
+    assert_rows(quarantined.selectExpr("cells.order_item_id", "cells.price"), [("two", "10")])
+    assert refresh("1.0", "2") == (2, 0)
+    assert warehouse.read("quarantine_bronze_order_items").isEmpty()
+
+
 def test_a_watermark_within_a_second_lets_the_next_second_pass(ingest):
     purchases = {"same": APRIL, "next": APRIL + timedelta(seconds=1)}
     watermark = APRIL + timedelta(milliseconds=500)

@@ -12,7 +12,9 @@ import pytest
 
 from tests.samples import customer, write_csv
 from tests.support import assert_rows, frame, settings
-from tillhouse.sources.csv_files import CsvDelivery, MissingColumnsError, read_csv
+from tillhouse.catalog import UNDECLARED
+from tillhouse.sources import csv_splitting
+from tillhouse.sources.csv_files import REJECTED, HeaderError, read_csv
 from tillhouse.sources.csv_records import parse_records
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
@@ -29,16 +31,21 @@ def awkward_texts(count: int) -> list[str]:
 @pytest.fixture(params=["whole files", "split files"])
 def read(spark, request):
     """`read_csv`, once with a task per file and once with files cut into pieces of 4 kB."""
-    options = {"split_above": 0} if request.param == "split files" else {}
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        yield lambda path, source: read_csv(spark, str(path), source, **options)
+
+    def read_file(path, source: str, declared_only: bool = True):
+        lines = read_csv(spark, str(path), source)
+        return lines.drop(UNDECLARED, REJECTED) if declared_only else lines
+
+    size = "4k" if request.param == "split files" else "128m"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+        yield read_file
 
 
 @pytest.fixture
 def read_text(read, tmp_path):
-    def write_and_read(text: str, source: str = "sellers"):
+    def write_and_read(text: str, source: str = "sellers", **options):
         (tmp_path / "file.csv").write_bytes(text.encode())
-        return read(tmp_path / "file.csv", source)
+        return read(tmp_path / "file.csv", source, **options)
 
     return write_and_read
 
@@ -57,8 +64,8 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, line_breaks):
     lines = [customer(str(number), text, text) for number, text in enumerate(texts)]
     write_csv(tmp_path / "customers.csv", "customers", lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        rows = read_csv(spark, str(tmp_path / "customers.csv"), "customers", split_above=0)
-        read = rows.selectExpr("*", "spark_partition_id()").collect()
+        rows = read_csv(spark, str(tmp_path / "customers.csv"), "customers")
+        read = rows.drop(UNDECLARED, REJECTED).selectExpr("*", "spark_partition_id()").collect()
     assert Counter(row[:-1] for row in read) == Counter(tuple(line.values()) for line in lines)
     assert len({row[-1] for row in read}) > 3
 
@@ -66,17 +73,48 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, line_breaks):
 @pytest.mark.parametrize("record", ["o2,1,card,1,12,50", 'o2,1,"card"s,1,12'])
 def test_a_broken_record_among_single_lines_fails_the_read(read_text, record):
     header = "order_id,payment_sequential,payment_type,payment_installments,payment_value"
-    with pytest.raises(Exception, match="Malformed record|Unescaped quote"):
+    with pytest.raises(Exception, match="Malformed record"):
         read_text(f"{header}\no1,1,card,1,12\n{record}\n", "payments").collect()
 
 
-def test_columns_are_found_by_name_and_markers_become_null(read_text):
-    text = "note,payment_value,payment_type,order_id,payment_installments,payment_sequential\r\n"
-    text += 'x,007,"NA",o1,N/A,3\r\ny,none, NA,o2,many,\r\n'
-    assert_rows(
-        read_text(text, "payments"),
-        [("o1", 3, None, None, "007", None), ("o2", None, " NA", None, "none", None)],
-    )
+def test_columns_are_found_by_name_and_no_cell_is_lost(read_text):
+    header = "note,payment_value,payment_type,order_id,payment_installments,payment_sequential"
+    text = f'{header}\r\nx,007,"NA",o1,N/A,3.0\r\ny,none, NA,o2,many,\r\n'
+    lines = read_text(text, "payments", declared_only=False)
+    stored, rejected = lines.orderBy("order_id").collect()
+    assert tuple(stored) == ("o1", 3, None, None, "007", None, {"note": "x"}, None)
+    cells = ["y", "none", " NA", "o2", "many", None]
+    assert rejected[REJECTED] == dict(zip(header.split(","), cells))
+
+
+def test_undeclared_columns_may_have_any_name(read_text):
+    text = 'a.b,"`c, d",,fields,' + SELLER_HEADER + "1,2,3,4,s1"
+    (line,) = read_text(text, declared_only=False).collect()
+    assert line[UNDECLARED] == {"a.b": "1", "`c, d": "2", "column_3": "3", "fields": "4"}
+
+
+def test_records_may_end_otherwise_than_the_header(read_text):
+    rows = read_text(SELLER_HEADER + "s1,1,alba,AA\r\ns2,1,alba,NA\r\n")
+    assert_rows(rows.select("seller_id", "seller_state"), [("s1", "AA"), ("s2", None)])
+
+
+def test_a_record_that_repeats_the_header_is_kept(read_text):
+    header = "product_category_name,product_category_name_english"
+    rows = read_text(f"\n{header}\nlivros,books\n{header}\n", "category_translation")
+    assert_rows(rows, [("livros", "books"), tuple(header.split(","))])
+
+
+@pytest.mark.parametrize("other_city", ["x", '"x\ny"'])
+def test_text_after_a_closing_quote_is_refused_whatever_else_the_file_holds(read_text, other_city):
+    with pytest.raises(Exception, match='Malformed record in the sellers file: "a" ,'):
+        read_text(f'line_no,{SELLER_HEADER}1,s0,1,{other_city},AA\n"a" ,s1,1,x,AA\n').collect()
+
+
+@pytest.mark.parametrize("text", ["", "\n", "seller_id," + SELLER_HEADER, '"' + SELLER_HEADER])
+def test_a_file_without_a_usable_header_is_refused(spark, tmp_path, text):
+    (tmp_path / "sellers.csv").write_text(text)
+    with pytest.raises(HeaderError):
+        read_csv(spark, str(tmp_path / "sellers.csv"), "sellers")
 
 
 def test_a_byte_order_mark_is_not_part_of_the_header(read_text):
@@ -85,7 +123,7 @@ def test_a_byte_order_mark_is_not_part_of_the_header(read_text):
 
 
 def test_a_missing_column_is_refused(read_text):
-    with pytest.raises(MissingColumnsError, match="seller_city, seller_state"):
+    with pytest.raises(HeaderError, match="seller_city, seller_state"):
         read_text("seller_id,seller_zip_code_prefix\ns1,01409\n")
 
 
@@ -104,25 +142,31 @@ def test_a_record_with_too_many_fields_fails_the_read(read_text):
 
 
 def test_an_unclosed_quote_fails_the_read_rather_than_swallow_the_next_record(read_text):
-    with pytest.raises(Exception, match="Malformed record|Unescaped quote"):
+    with pytest.raises(Exception, match="Malformed record"):
         read_text(SELLER_HEADER + 's0,1,x,AA\ns1,1,"alba,AA\ns2,1,"borda",AA\n').collect()
 
 
-def test_a_strict_delivery_keeps_quoted_line_endings_and_refuses_an_open_end(spark, tmp_path):
-    delivery = CsvDelivery(spark, str(tmp_path), strict=True)
-    text = (SELLER_HEADER + 's1,1,alba,"AA\ns2,1,borda,BB').replace("\n", "\r\n")
-    (tmp_path / "sellers.csv").write_bytes(f'{text}"\r\n'.encode())
-    assert_rows(delivery.lines("sellers").select("seller_state"), [("AA\r\ns2,1,borda,BB",)])
-    (tmp_path / "sellers.csv").write_bytes(text.encode())
+def test_quoted_line_endings_are_kept_and_an_open_end_is_refused(read_text):
+    later = "\ns2,1,borda,BB" * 999
+    text = f'{SELLER_HEADER}s1,1,alba,"AA{later}'.replace("\n", "\r\n")
+    closed = read_text(f'{text}"\r\n')
+    assert_rows(closed.select("seller_state"), [("AA" + later.replace("\n", "\r\n"),)])
     with pytest.raises(Exception, match='Malformed record in the sellers file: s1,1,alba,"AA'):
-        delivery.lines("sellers").collect()
+        read_text(text).collect()
+
+
+def test_a_record_of_too_many_lines_is_refused(read_text, monkeypatch):
+    monkeypatch.setattr(csv_splitting, "MAX_RECORD_LINES", 3)
+    with pytest.raises(Exception, match="Malformed record of over 3 lines"):
+        read_text(SELLER_HEADER + 's1,1,"a\nb\nc\nd",AA\n').collect()
 
 
-def test_part_files_must_share_one_header(read, tmp_path):
-    (tmp_path / "1.csv").write_text(SELLER_HEADER + "s1,1,alba,AA\n")
-    (tmp_path / "2.csv").write_text(",".join(reversed(SELLER_FIELDS)) + "\nAA,alba,1,s2\n")
-    with pytest.raises(Exception, match="seller_state, ?seller_city"):
-        read(tmp_path, "sellers").collect()
+def test_each_part_file_is_read_by_its_own_header(read, tmp_path):
+    (tmp_path / "part 1.csv").write_text(SELLER_HEADER + "s1,1,alba,AA\n")
+    (tmp_path / "part 2.csv").write_text(",".join(reversed(SELLER_FIELDS)) + "\nBB,borda,2,s2\n")
+    first, second = sorted(read(tmp_path, "sellers").collect())
+    assert (first[1:], second[1:]) == (("s1", "1", "alba", "AA"), ("s2", "2", "borda", "BB"))
+    assert first.line_no < second.line_no
 
 
 def test_line_numbers_follow_file_names_and_positions(read, tmp_path):

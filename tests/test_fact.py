@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import customer, item, order
-from tests.support import assert_rows, bag, failing_publication, specified
+from tests.support import assert_rows, bag, failing_publication, many_files, specified
 from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.fact import (
     RefusedBatchError,
@@ -15,12 +17,14 @@ from tillhouse.plans.fact import (
     load_fact_strictly,
     load_gold,
     load_resolved_fact,
-    reload_fact_year,
+    reload_fact_years,
+    restate_fact,
 )
 from tillhouse.plans.layers import DerivedLayers
 from tillhouse.plans.matching import FactInputs, match_items, match_items_unscreened
 from tillhouse.plans.star import stored_items
 from tillhouse.sources.extracts import Extracts
+from tillhouse.storage.table import FILE
 from tillhouse.storage.upsert import ConstraintError
 
 
@@ -83,10 +87,10 @@ def test_reloading_a_year_replaces_that_year_alone(warehouse, layers):
         orders=[order("o0"), order()], order_items=[item("o0", price="99"), item(price="99")]
     )
     with failing_publication("fact_order_items"), pytest.raises(OSError):
-        reload_fact_year(warehouse, 2024, corrected)
+        reload_fact_years(warehouse, [2024], corrected)
     assert fact.read().count() == 3
 
-    reload_fact_year(warehouse, 2024, corrected)
+    reload_fact_years(warehouse, [2024], corrected)
     assert_rows(
         fact.read(extras=True).select("order_item_key", "order_year", "price"),
         [(keys["o0", 1], 2023, 10), (keys["o1", 1], 2024, 99)],
@@ -94,6 +98,76 @@ def test_reloading_a_year_replaces_that_year_alone(warehouse, layers):
     assert untouched and set(untouched) < set(fact.read().inputFiles())
 
 
+@pytest.mark.parametrize("reloads", [[[2024], [2023]], [[2023, 2024]]])
+def test_an_item_that_changes_year_keeps_its_row_and_key(warehouse, layers, reloads):
+    load_gold(warehouse, layers(orders=[order(purchased="2023-12-31 23:59:59")]))
+    key = warehouse.read("fact_order_items").first().order_item_key
+    for years in reloads:
+        reload_fact_years(warehouse, years, layers())
+        assert_rows(warehouse.read("fact_order_items").select("order_item_key"), [(key,)])
+    assert_rows(warehouse.table("fact_order_items").read(extras=True)[["order_year"]], [(2024,)])
+
+
+def test_restating_deletes_moves_and_overwrites_at_once_and_only_once(warehouse, layers):
+    def sources(moved_in: int, *items: dict):
+        years = {"quiet": 2022, "moved": moved_in, "o1": 2024}
+        orders = [order(name, purchased=f"{year}-03-01 10:00:00") for name, year in years.items()]
+        return layers(orders=orders, order_items=[item("quiet"), item("moved"), *items])
+
+    load_gold(warehouse, sources(2023, item(), item(position=2)))
+    fact = warehouse.table("fact_order_items")
+    loaded = fact.version()
+    keys = {(row.order_id, row.order_item_id): row.order_item_key for row in fact.read().collect()}
+    corrected = sources(2025, item(price="99"), item(position=3))
+    restate_fact(warehouse, corrected)
+    restated = fact.version()
+    assert restated.number == loaded.number + 1 and restated.last_key > max(keys.values())
+    assert_rows(
+        fact.read(extras=True).select("order_item_key", "order_year", "price"),
+        [
+            (keys["quiet", 1], 2022, 10),
+            (keys["moved", 1], 2025, 10),
+            (keys["o1", 1], 2024, 99),
+            (restated.last_key, 2024, 10),
+        ],
+    )
+    assert fact.partition_files(restated, [2022]) == fact.partition_files(loaded, [2022])
+    restate_fact(warehouse, corrected)
+    assert fact.version().files == restated.files
+
+
+def test_files_cover_narrow_dates_and_one_changed_row_rewrites_one(spark, warehouse, layers):
+    days = [f"2024-{month:02}-{day:02}" for month in range(1, 13) for day in range(1, 21)]
+    orders = [order(day, purchased=f"{day} 10:00:00") for day in days]
+    hot_day = [item("2024-06-01", position) for position in range(2, 120)]
+    items = [*map(item, days), *hot_day]
+    with many_files(spark):
+        load_gold(warehouse, layers(orders=orders, order_items=items))
+    fact = warehouse.table("fact_order_items")
+    before, keys = fact.version().files, bag(fact.read(), "order_id", "order_item_key")
+    by_file = fact.read_files(before).groupBy(FILE)
+    spans = by_file.agg(F.min("order_date_key"), F.max("order_date_key")).drop(FILE).collect()
+    assert len(spans) == 8
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(sorted(spans)))
+    assert sum(first <= 20240601 <= last for first, last in spans) >= 3
+
+    orders[0]["order_status"] = "returned"
+    load_fact(warehouse, layers(orders=orders, order_items=items))
+    after = fact.version().files
+    assert len(set(before) - set(after)) == len(set(after) - set(before)) == 1
+    assert bag(fact.read(), "order_id", "order_item_key") == keys
+    assert fact.read().where("order_status = 'returned'").count() == 1
+
+
+def test_a_refused_fact_leaves_its_quarantine_unchanged(warehouse, layers):
+    load_gold(warehouse, layers())
+    calendar = warehouse.table("dim_date")
+    calendar.replace(calendar.read().where("year <> 2024"))
+    with pytest.raises(ConstraintError, match="order_date_key is not in dim_date"):
+        load_fact(warehouse, layers(order_items=[item(position=2), item(position=None)]))
+    assert warehouse.read("quarantine_order_items").isEmpty()
+
+
 def test_compaction_keeps_the_fact_split_by_year(warehouse, layers):
     orders = [order("o0", purchased="2023-12-31 23:59:59"), order()]
     load_gold(warehouse, layers(orders=orders, order_items=[item("o0"), item()]))
@@ -102,7 +176,7 @@ def test_compaction_keeps_the_fact_split_by_year(warehouse, layers):
     before = bag(fact.read())
     assert fact.compact() == 3
     assert bag(fact.read()) == before
-    assert sorted(folder[-4:] for folder in fact.version().folders) == ["2023", "2024"]
+    assert [file.split("/")[1][-4:] for file in fact.version().files] == ["2023", "2024"]
 
 
 def test_resolved_items_follow_a_person_to_their_newest_id(warehouse, layers):

@@ -7,7 +7,7 @@ import pytest
 from tests.samples import customer, item, order
 from tests.support import assert_rows, failing_publication, source_frame
 from tillhouse.plans.addresses import record_addresses
-from tillhouse.plans.fact import load_fact, load_gold, reload_fact_year
+from tillhouse.plans.fact import load_fact, load_gold, reload_fact_years, restate_fact
 from tillhouse.plans.silver import clean_new_orders, clean_table
 from tillhouse.plans.summary import refresh_seller_sales
 from tillhouse.quality.drift import stale_items
@@ -55,30 +55,45 @@ def test_seller_sales_are_recomputed_only_for_changed_years(warehouse, layers):
     orders = [order("o0", purchased="2023-12-31 23:59:59"), order()]
     load_gold(warehouse, layers(orders=orders, order_items=[item("o0"), item()]))
     assert [refresh_seller_sales(warehouse).rows_loaded for _ in range(2)] == [2, 0]
-    last_year = summary.partition_folders(summary.version(), [2023])
+    last_year = summary.partition_files(summary.version(), [2023])
 
     load_fact(warehouse, layers(orders=orders, order_items=[item(position=2)]))
     assert refresh_seller_sales(warehouse).rows_loaded == 1
-    assert summary.partition_folders(summary.version(), [2023]) == last_year
+    assert summary.partition_files(summary.version(), [2023]) == last_year
     totals = ("order_date_key", "item_count", "order_count", "revenue")
     assert_rows(summary.read().select(*totals), [(20231231, 1, 1, 12), (20240301, 2, 1, 24)])
 
-    reload_fact_year(warehouse, 2023, layers())
+    reload_fact_years(warehouse, [2023], layers())
     refresh_seller_sales(warehouse)
     assert_rows(summary.read().select(*totals), [(20240301, 2, 1, 24)])
 
 
+def test_seller_sales_are_recomputed_only_for_changed_days(warehouse, layers):
+    orders = [order(f"o{day}", purchased=f"2024-03-0{day} 10:00:00") for day in (1, 2, 3)]
+    items = [item(line["order_id"]) for line in orders]
+    load_gold(warehouse, layers(orders=orders, order_items=items))
+    assert refresh_seller_sales(warehouse).rows_loaded == 3
+    restate_fact(warehouse, layers(orders=orders, order_items=[item("o1"), item("o2", price="20")]))
+    assert refresh_seller_sales(warehouse).rows_loaded == 1
+    days = warehouse.read("daily_seller_sales").select("order_date_key", "revenue")
+    assert_rows(days, [(20240301, 12), (20240302, 22)])
+
+
 def test_items_that_an_upsert_cannot_mend_are_stale_until_their_year_is_reloaded(warehouse, layers):
     load_gold(warehouse, layers(order_items=[item(position=n) for n in (1, 2, 3)]))
     corrected = layers(
-        orders=[order(order_status="returned")],
+        orders=[order(order_status="returned", purchased="2025-01-02 00:00:00")],
         order_items=[item(position=1), item(position=2, price="20", freight_value="3")],
     )
     assert_rows(
         stale_items(warehouse, corrected).drop("order_id", "order_date_key"),
-        [(2, "changed", "price, freight_value", 12, 23), (3, "unmatched", None, 12, None)],
+        [
+            (1, 20250102, "changed", "order_date_key", 12, 12),
+            (2, 20250102, "changed", "order_date_key, price, freight_value", 12, 23),
+            (3, None, "unmatched", None, 12, None),
+        ],
     )
-    reload_fact_year(warehouse, 2024, corrected)
+    reload_fact_years(warehouse, [2024], corrected)
     assert stale_items(warehouse, corrected).isEmpty()
 
 
@@ -93,7 +108,7 @@ def test_address_periods_follow_each_other_without_gaps(warehouse, layers):
     first, _, third, fourth = (load.run_started_at for load in loads)
     assert [load.rows_loaded for load in loads] == [2, 0, 2, 2]
     assert_rows(
-        warehouse.read("customer_address_history").drop("state", "zip_prefix"),
+        warehouse.read("customer_address_history").drop("address_id", "state", "zip_prefix"),
         [
             ("c1", first, third, "alba"),
             ("c1", third, fourth, None),
@@ -101,3 +116,24 @@ def test_address_periods_follow_each_other_without_gaps(warehouse, layers):
             ("leaves", first, None, "alba"),
         ],
     )
+
+
+@pytest.mark.parametrize("exports", [(1, 2), (None, None)])
+def test_superseded_ids_and_later_addresses_that_sort_lower_are_kept(warehouse, layers, exports):
+    early = [customer("c1", city="zeta", export_no=exports[0])]
+    later = [
+        customer(customer_id, city=city, export_no=exports[1])
+        for customer_id, city in (("c1", "alba"), ("c2", "borda"), ("c2", "mira"))
+    ]
+    deliveries = [early, early + later, early + later]
+    loads = [record_addresses(warehouse, layers(customers=lines)) for lines in deliveries]
+    first, second, _ = (load.run_started_at for load in loads)
+    assert_rows(
+        warehouse.read("customer_address_history").drop("address_id", "state", "zip_prefix"),
+        [
+            ("c1", first, second, "zeta"),
+            ("c1", second, None, "alba"),
+            ("c2", second, second, "borda"),
+            ("c2", second, None, "mira"),
+        ],
+    )

@@ -96,3 +96,16 @@ def test_an_export_that_changes_its_number_format_has_drifted(layers):
     ]
     drifted = export_drift(layers(order_items=items)).where("drifted")
     assert_rows(drifted.select("column_name", "export_no", "unusable_cells"), [("price", 3, 30)])
+
+
+def test_files_without_export_numbers_drift_from_load_to_load(spark, warehouse):
+    table = warehouse.table("bronze_order_items")
+    # The decimal commas are made up for the test.
+    for commas in (0, 30):
+        prices = ["9,50" if line < commas else "9.50" for line in range(100)]
+        items = [item(price=price, export_no=None) for price in prices]
+        table.replace(frame(spark, items, ddl(table.spec.columns)))
+    drifted = export_drift(warehouse).where("drifted")
+    assert_rows(drifted.select("column_name", "export_no", "unusable_cells"), [("price", 2, 30)])
+    table.compact()
+    assert_rows(export_drift(warehouse).select("export_no", "line_count").distinct(), [(2, 100)])

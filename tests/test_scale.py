@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, plan, settings
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.watermark import past_watermark
@@ -39,12 +37,6 @@ def like_a_cluster(spark):
         yield
 
 
-def plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def largest_task_share(rows: DataFrame, tmp_path) -> float:
     """The share of the rows that the busiest task of the last stage writes."""
     folder = str(tmp_path / f"rows-{id(rows)}")
@@ -133,3 +125,11 @@ def test_a_filter_on_the_order_year_prunes_folders(spark, sample_warehouse):
     sample_warehouse.register_views(["fact_order_items"])
     steps = plan(spark.sql("SELECT sum(price) FROM fact_order_items WHERE order_year = 2024"))
     assert re.search(r"PartitionFilters: .*order_year#\d+ = 2024", steps)
+
+
+def test_sales_of_a_period_prune_years_and_push_its_days_down(sample_warehouse):
+    march = sales(sample_warehouse, "seller_id", days=(date(2024, 3, 1), date(2024, 3, 31)))
+    assert re.search(r"PartitionFilters: .*order_year#\d+ >= 2024", plan(march))
+    assert "LessThanOrEqual(order_date_key,20240331)" in plan(march)
+    everything = sales(sample_warehouse)
+    assert 0 < march.count() == everything.where("order_date_key DIV 100 = 202403").count()

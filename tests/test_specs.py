@@ -53,6 +53,7 @@ KEYED_TRIALS = {
     trials.dim_sellers_upsert: ("seller_changes", "seller_key"),
     trials.fact_order_items: ("fact_items", "order_item_key"),
     trials.fact_order_items_upsert: ("fact_changes", "order_item_key"),
+    trials.fact_restatement: ("restated_fact", "order_item_key"),
 }
 
 
@@ -72,10 +73,13 @@ def test_keyed_load_on_hostile_extracts(spark, hostile_folder, job):
     spec, surrogate = KEYED_TRIALS[job]
     result, expected = job(spark, hostile_folder), specified(hostile_folder, spec)
     assert_same(result.select(*expected.schema.names), expected)
-    assert_surrogates(result, surrogate)
     if "outcome" in result.columns:
-        kept = f"key_before <=> IF(outcome = 'inserted', NULL, {surrogate})"
-        assert result.where(f"NOT {kept}").isEmpty()
+        either = f"coalesce({surrogate}, key_before)"
+        kept = f"key_before <=> IF(outcome = 'inserted', NULL, {either})"
+        dropped = f"{surrogate} <=> IF(outcome = 'deleted', NULL, {either})"
+        assert result.where(f"NOT ({kept} AND {dropped})").isEmpty()
+        result = result.selectExpr(f"{either} AS {surrogate}")
+    assert_surrogates(result, surrogate)
 
 
 @pytest.mark.parametrize("report", WAREHOUSE_REPORTS, ids=named)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import translation
-from tests.support import assert_rows, assert_surrogates, frame, source_frame
+from tests.support import assert_rows, assert_surrogates, frame, many_files, source_frame
 from tillhouse.catalog import RUN_TABLES
+from tillhouse.operators.joins import Keys
 from tillhouse.storage.run_log import Attempt
 from tillhouse.storage.table import ConcurrentLoadError
-from tillhouse.storage.upsert import ConstraintError, upsert
+from tillhouse.storage.upsert import ConstraintError, find_rows, upsert
 
 SELLER = "seller_id string, city string, state string, zip_prefix string"
 
@@ -68,7 +71,7 @@ def test_the_later_of_two_overlapping_loads_is_refused(spark, table):
     staged = table.stage(names(spark, "slow"), base)
     table.append(names(spark, "fast"))
     with pytest.raises(ConcurrentLoadError):
-        table.publish(base.swap(staged.folders))
+        table.publish(base.swap(staged.files))
     assert_rows(table.read(), [("fast", "fast")])
 
 
@@ -83,7 +86,7 @@ def test_compaction_keeps_rows_and_their_audit_times(spark, table):
         table.append(names(spark, name))
     before = table.read(extras=True).collect()
     table.compact()
-    assert len(table.version().folders) == len(table.read().inputFiles()) == 1
+    assert len(table.version().files) == len(table.read().inputFiles()) == 1
     assert_rows(table.read(extras=True), list(map(tuple, before)))
     age = datetime.now(UTC).replace(tzinfo=None) - before[0]["_ingested_at"]
     assert timedelta(0) < age < timedelta(minutes=30)
@@ -99,27 +102,27 @@ def test_compaction_merges_late_changes_without_rewriting_a_large_early_load(spa
             f"{lines} AS payment_lines",
         )
         table.append(totals)
-    large = table.version().folders[0]
+    large = table.version().files[0]
     assert table.compact(file_bytes=50_000) == 3
-    assert table.version().folders[:-1] == [large]
+    assert table.version().files[:-1] == [large]
     assert_rows(table.read().groupBy("payment_lines").count(), [(1, 4997), (2, 1), (3, 2)])
 
 
-def test_retired_folders_are_those_that_no_kept_version_or_running_load_needs(spark, table):
-    (abandoned,) = table.stage(names(spark, "crashed"), table.version()).folders
+def test_retired_files_are_those_that_no_kept_version_or_running_load_needs(spark, table):
+    (abandoned,) = table.stage(names(spark, "crashed"), table.version()).files
     for name in "abc":
         table.replace(names(spark, name))
     table.stage(names(spark, "running"), table.version())
-    first, second = (table.version(number).folders[0] for number in (1, 2))
+    first, second = (table.version(number).files[0] for number in (1, 2))
 
     def retired(keep_versions: int) -> set[str]:
-        return {path.rpartition("/data/")[2] for path in table.retired_folders(keep_versions)}
+        return {path.rpartition("/data/")[2] for path in table.retired_files(keep_versions)}
 
     assert retired(9) == {abandoned}
     assert retired(2) == {abandoned, first}
     assert retired(1) == {abandoned, first, second}
     with pytest.raises(ValueError):
-        table.retired_folders(0)
+        table.retired_files(0)
 
 
 def test_upsert_keeps_keys_and_rows_that_are_not_offered(warehouse):
@@ -136,17 +139,26 @@ def test_upsert_keeps_keys_and_rows_that_are_not_offered(warehouse):
     assert_surrogates(stored, "seller_key")
 
 
-def test_upsert_rewrites_only_folders_with_changed_rows(warehouse):
+def test_upsert_rewrites_only_the_file_of_a_changed_row(spark, warehouse):
     table = warehouse.table("dim_sellers")
-    offer(warehouse, ("a", "x"))
-    offer(warehouse, ("b", "x"), ("c", "x"))
-    first, second = table.version().folders
-    offer(warehouse, ("a", "x"), ("b", "x"))
-    assert table.version().folders == [first, second]
-    offer(warehouse, ("a", "x"), ("b", "y"))
-    assert first in table.version().folders
-    assert second not in table.version().folders
-    assert_rows(table.read().select("seller_id", "city"), [("a", "x"), ("b", "y"), ("c", "x")])
+    with many_files(spark):
+        offer(warehouse, *((f"s{number}", "x") for number in range(200)))
+    before, keys = table.version().files, table.read().select("seller_id", "seller_key").collect()
+    offer(warehouse, ("s1", "x"), ("s2", "x"))
+    assert table.version().files == before and len(before) == 8
+    offer(warehouse, ("s1", "x"), ("s2", "y"))
+    assert len(set(before) - set(table.version().files)) == 1
+    assert_rows(table.read().where("city = 'y'").select("seller_id"), [("s2",)])
+    assert_rows(table.read().select("seller_id", "seller_key"), list(map(tuple, keys)))
+
+
+def test_a_version_that_lists_folders_is_still_read(spark, warehouse, table):
+    (file,) = table.stage(names(spark, "a"), table.version()).files
+    listing = {"number": 1, "folders": [file.partition("/")[0]], "watermark": None}
+    versions = Path(warehouse.folder, table.spec.name, "versions")
+    versions.mkdir()
+    (versions / "0000000001.json").write_text(json.dumps({"version": listing}))
+    assert_rows(table.read(), [("a", "a")])
 
 
 def test_upsert_without_updatable_columns_only_inserts(warehouse):
@@ -155,10 +167,11 @@ def test_upsert_without_updatable_columns_only_inserts(warehouse):
     assert_rows(warehouse.read("dim_sellers").select("seller_id", "city"), [("a", "x"), ("b", "y")])
 
 
-def test_upsert_within_given_keys_leaves_the_other_rows_alone(spark, warehouse):
+def test_upsert_against_found_rows_leaves_the_other_rows_alone(spark, warehouse):
     offer(warehouse, ("a", "x"), ("b", "x"))
     keys = frame(spark, [("b",), ("c",), ("unused",)], "seller_id string")
-    result = offer(warehouse, ("b", "y"), ("c", "y"), within=keys)
+    found = find_rows(warehouse.table("dim_sellers"), Keys.of(keys, "seller_id"))
+    result = offer(warehouse, ("b", "y"), ("c", "y"), stored=found)
     assert (result.inserted, result.updated) == (1, 1)
     cities = warehouse.read("dim_sellers").select("seller_id", "city")
     assert_rows(cities, [("a", "x"), ("b", "y"), ("c", "y")])
@@ -190,6 +203,7 @@ def test_an_attempt_belongs_to_the_day_on_which_it_started(warehouse):
         warehouse.run_log.record(replace(entry, status="success", run_finished_at=finish))
     recent = warehouse.run_log.read(since=midnight.date())
     assert_rows(recent.select("run_started_at", "status"), [(midnight, "success")])
+    assert all("/day=2024-03-02/" in name for name in recent.inputFiles())
     assert_rows(warehouse.run_log.read().select("status"), [("success",)] * 2)
 
 

@@ -3,19 +3,35 @@
 from __future__ import annotations
 
 import random
+import re
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.samples import customer, hostile_sources, order, write_csv
-from tests.support import assert_rows, assert_same, bag, failing_publication, settings, specified
+from tests.samples import customer, hostile_sources, item, order, write_csv
+from tests.support import (
+    assert_rows,
+    assert_same,
+    bag,
+    failing_publication,
+    plan,
+    settings,
+    specified,
+)
 from tillhouse.cli import STREAMS
 from tillhouse.plans.dimensions import load_dimensions
+from tillhouse.plans.fact import load_gold
 from tillhouse.plans.layers import open_tables
+from tillhouse.plans.matching import FACT_SOURCES, FactInputs, unloadable_items
 from tillhouse.plans.silver import clean_all
 from tillhouse.plans.star import ITEM_COLUMNS, stored_items
+from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import runner
-from tillhouse.streaming.runner import Inbox
+from tillhouse.streaming.inbox import Inbox
+from tillhouse.streaming.run import STREAMED_SOURCES
+
+AUTO_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @pytest.fixture(autouse=True)
@@ -86,25 +102,125 @@ def test_the_streamed_fact_equals_the_loaded_one_and_keeps_its_keys(
     assert_same(items, specified(hostile_folder, "fact_items"))
 
 
-def test_a_running_stream_picks_up_files_from_an_empty_inbox(warehouse, tmp_path):
-    (tmp_path / "orders").mkdir()
-    query = STREAMS["bronze_orders"](warehouse, Inbox(str(tmp_path), interval="100 milliseconds"))
+def test_the_continuous_run_ends_like_a_batch_run_whatever_comes_first(
+    spark, warehouse, inbox, deliver, hostile_folder
+):
+    layers = open_tables(spark, hostile_folder)
+    load_dimensions(warehouse, layers)
+    deliver(0, *STREAMED_SOURCES)
+    deliver(1, "order_items")
+    STREAMS["warehouse"](warehouse, inbox).awaitTermination()
+    keys = bag(warehouse.read("fact_order_items"), "order_item_key", "order_id", "order_item_id")
+    deliver(1, "orders")
+    deliver(2, "orders", "order_items")
+    with failing_publication("silver_orders"), pytest.raises(StreamingQueryException):
+        STREAMS["warehouse"](warehouse, inbox).awaitTermination()
+    deliver(1, "payments")
+    deliver(2, "payments")
+    STREAMS["warehouse"](warehouse, inbox).awaitTermination()
+
+    items = stored_items(warehouse)
+    assert_same(items.select(*ITEM_COLUMNS), specified(hostile_folder, "fact_items"))
+    assert keys and keys < bag(items, "order_item_key", "order_id", "order_item_id")
+    for name in (*(f"bronze_{source}" for source in STREAMED_SOURCES), *FACT_SOURCES):
+        assert_same(warehouse.read(name), specified(hostile_folder, name))
+    set_aside = bag(warehouse.read("quarantine_order_items"))
+    assert set_aside == bag(unloadable_items(FactInputs.keyed(layers, warehouse)))
+
+
+def test_a_small_fact_batch_reads_only_keys_of_other_years_and_shuffles_no_dimension(
+    spark, warehouse, inbox, layers, tmp_path, monkeypatch
+):
+    orders = [order("o0", purchased="2023-12-31 23:59:59"), order()]
+    clean_all(warehouse, layers(orders=orders, order_items=[item("o0"), item()]))
+    load_gold(warehouse)
+    arriving = [item(price="99"), item(position=None)]
+    write_csv(tmp_path / "order_items" / "1.csv", "order_items", arriving)
+
+    plans, kind = [], type(spark.range(0))
+
+    def recorded(action):
+        def record_and_run(rows):
+            plans.append((" ".join(rows.inputFiles()), plan(rows)))
+            return action(rows)
+
+        return record_and_run
+
+    with monkeypatch.context() as patch, settings(spark, {AUTO_BROADCAST: "-1"}):
+        patch.setattr(kind, "collect", recorded(kind.collect))
+        patch.setattr(kind, "write", property(recorded(kind.write.fget)))
+        STREAMS["fact_order_items"](warehouse, inbox).awaitTermination()
+
+    (lookup,) = (steps for files, steps in plans if "order_year=2023" in files)
+    assert set(re.findall("struct<(.*)>", lookup)) == {"order_id:string,order_item_id:int"}
+    above_scans = [
+        step for _, steps in plans for step in first_wide_steps_above_scans(steps, "/dim_")
+    ]
+    assert len(above_scans) >= 7 and set(above_scans) == {"BroadcastHashJoin LeftSemi"}
+    prices = warehouse.read("fact_order_items").select("order_id", "price")
+    assert_rows(prices, [("o0", 10), ("o1", 99)])
+    assert_rows(warehouse.read("quarantine_order_items").select("reason"), [("no_item_number",)])
+
+
+def first_wide_steps_above_scans(steps: str, folder: str) -> list[str]:
+    """For each scan of a folder in a plan, the nearest join or shuffle above it."""
+    scans = re.findall(rf"\((\d+)\) Scan parquet.*\n(?:.+\n)*?Location: .*{folder}", steps)
+    above = (steps[: re.search(rf"Scan parquet +\({scan}\)", steps).start()] for scan in scans)
+    return [re.findall(r"\w+Join \w+|Exchange", tree)[-1] for tree in above]
+
+
+def test_a_stream_reads_csv_like_a_batch_load_and_on_many_tasks(spark, warehouse, inbox, tmp_path):
+    lines = [order(order_status=status) for status in ("plain", 'a\r\n"b"') * 500]
+    write_csv(tmp_path / "orders" / "part [1] 100%.csv", "orders", lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        STREAMS["bronze_orders"](warehouse, inbox).awaitTermination()
+    stored = warehouse.read("bronze_orders")
+    assert_rows(stored.groupBy("order_status").count(), [("plain", 500), ('a\r\n"b"', 500)])
+    assert len(stored.inputFiles()) > 3
+
+    # The unclosed quote is made up for the test.
+    header = ",".join(stored.columns)
+    (tmp_path / "orders" / "2.csv").write_text(f'{header}\na,c,,,,,,,"1\nb,c,,,,,,,1\n')
+    with pytest.raises(StreamingQueryException, match="Malformed record"):
+        STREAMS["bronze_orders"](warehouse, inbox).awaitTermination()
+    (tmp_path / "orders" / "2.csv").write_bytes(f"{header}\na,c,,,,,,,1\r\nb,c,NA\r\n".encode())
+    STREAMS["bronze_orders"](warehouse, inbox).awaitTermination()
+    mended = warehouse.read("bronze_orders").where("order_status IS NULL")
+    assert_rows(mended.select("order_id", "export_no"), [("a", 1), ("b", None)])
+
+
+@pytest.mark.parametrize("name", ["bronze_orders", "live_orders"])
+def test_a_table_that_has_lost_its_checkpoint_is_refused(spark, warehouse, inbox, tmp_path, name):
+    write_csv(tmp_path / "orders" / "1.csv", "orders", [order()])
+    STREAMS[name](warehouse, inbox).awaitTermination()
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+    shutil.copytree(warehouse.folder, copy.folder, ignore=shutil.ignore_patterns("checkpoint"))
+    write_csv(tmp_path / "orders" / "2.csv", "orders", [order("o2")])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="Restore the checkpoint"):
+            STREAMS[name](copy, inbox).awaitTermination()
+    assert_rows(copy.read(name).select("order_id"), [("o1",)])
+
+
+@pytest.mark.parametrize("name", ["bronze_orders", "live_orders"])
+def test_a_running_stream_picks_up_files_from_an_empty_inbox(warehouse, tmp_path, name):
+    query = STREAMS[name](warehouse, Inbox(str(tmp_path), interval="100 milliseconds"))
     try:
         write_csv(tmp_path / "upload.csv", "orders", [order()])
         (tmp_path / "upload.csv").rename(tmp_path / "orders" / "1.csv")
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(warehouse.read("bronze_orders").select("order_id"), [("o1",)])
+    assert_rows(warehouse.read(name).select("order_id"), [("o1",)])
 
 
 def test_a_live_table_is_compacted_without_reviving_old_rows(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AT_FOLDERS", 2)
+    monkeypatch.setattr(runner, "COMPACT_AT_LOADS", 2)
     for number in range(4):
         lines = [customer(f"c{number}"), customer("c0", f"only in {number}")]
         write_csv(tmp_path / "customers" / f"{number}.csv", "customers", lines)
     STREAMS["live_customers"](warehouse, Inbox(str(tmp_path), files_per_batch=1)).awaitTermination()
-    assert len(warehouse.table("live_customers").version().folders) == 2
+    assert warehouse.table("live_customers").version().load_count == 2
     assert_rows(
         warehouse.read("live_customers").select("customer_id", "customer_unique_id"),
         [("c3", "u1"), *(("c0", f"only in {number}") for number in range(4))],

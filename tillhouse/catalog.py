@@ -9,6 +9,7 @@ TEXT = "string"
 TIME = "timestamp_ntz"
 AMOUNT = "decimal(10,2)"
 TOTAL = "decimal(18,2)"
+CELLS = "map<string,string>"
 
 Columns = Mapping[str, str]
 
@@ -89,6 +90,16 @@ def content_columns(source: str) -> list[str]:
     return [name for name in SOURCES[source] if name not in LINEAGE_COLUMNS]
 
 
+def integer_columns(source: str) -> list[str]:
+    """The columns of a source that are not kept as text."""
+    return [name for name, kind in SOURCES[source].items() if kind != TEXT]
+
+
+# Stored beside the declared columns: the version whose load brought a row, and the cells of a
+# source line whose columns are not declared, by their header names.
+LOAD_NO = "_load_no"
+UNDECLARED = "_undeclared"
+
 CSV_RECORD_COLUMNS: Columns = {"line_no": "bigint", "csv_text": TEXT}
 
 RUN_LOG_COLUMNS: Columns = {
@@ -113,8 +124,10 @@ class TableSpec:
         updatable: The columns that an upsert overwrites on existing rows.
         foreign_keys: For each referring column, the parent table and its column.
         partition: Name and SQL expression of the integer that splits the table into folders.
-        sort_by: The order of rows within a file, which lets filters skip row groups.
+        cluster_by: The order of rows across and within the files of a load. It lets filters skip
+            files, and keeps rows that change together in few of them.
         audit: The column stamped with the time of the write, in UTC.
+        extras: Columns that are stored but read only on request.
         latest_wins: Whether an appended row replaces earlier rows with the same key.
     """
 
@@ -126,8 +139,9 @@ class TableSpec:
     updatable: tuple[str, ...] = ()
     foreign_keys: Mapping[str, tuple[str, str]] = field(default_factory=dict)
     partition: tuple[str, str] | None = None
-    sort_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
     audit: str | None = None
+    extras: Columns = field(default_factory=dict)
     latest_wins: bool = False
 
     @property
@@ -141,8 +155,18 @@ class TableSpec:
         return [name for name in self.columns if name not in (*self.key, self.surrogate)]
 
 
-def _silver(source: str, columns: Columns) -> TableSpec:
-    return TableSpec(f"silver_{source}", "silver", columns, audit="_cleaned_at")
+def _bronze(source: str) -> TableSpec:
+    extras = {LOAD_NO: "int", UNDECLARED: CELLS}
+    name = f"bronze_{source}"
+    return TableSpec(name, "bronze", SOURCES[source], audit="_ingested_at", extras=extras)
+
+
+def _silver(source: str, columns: Columns, **rules) -> TableSpec:
+    return TableSpec(f"silver_{source}", "silver", columns, audit="_cleaned_at", **rules)
+
+
+def _quarantine(name: str, columns: Columns) -> TableSpec:
+    return TableSpec(f"quarantine_{name}", "quarantine", columns, audit="_rejected_at")
 
 
 def _live(name: str, columns: Columns, *key: str) -> TableSpec:
@@ -175,17 +199,14 @@ _CLEAN_PRODUCT = {
 _CLEAN_PAYMENT = {"order_id": TEXT, "payment_type": TEXT, "payment_value": TOTAL}
 _DIMENSION_ADDRESS = {"city": TEXT, "state": TEXT, "zip_prefix": TEXT}
 
-BRONZE = tuple(
-    TableSpec(f"bronze_{source}", "bronze", columns, audit="_ingested_at")
-    for source, columns in SOURCES.items()
-)
+BRONZE = tuple(map(_bronze, SOURCES))
 
 SILVER = (
-    _silver("orders", _CLEAN_ORDER),
+    _silver("orders", _CLEAN_ORDER, extras={LOAD_NO: "int"}),
     _silver("order_items", _CLEAN_ITEM),
     _silver("customers", _CLEAN_CUSTOMER),
     _silver("products", _CLEAN_PRODUCT),
-    _silver("payments", _CLEAN_PAYMENT),
+    _silver("payments", _CLEAN_PAYMENT, key=("order_id",)),
     _silver("sellers", {"seller_id": TEXT, **_CLEAN_ADDRESS}),
 )
 
@@ -264,7 +285,8 @@ FACT = TableSpec(
         "order_date_key": ("dim_date", "date_key"),
     },
     partition=("order_year", "order_date_key DIV 10000"),
-    sort_by=("order_date_key", "product_key"),
+    # The surrogate comes last, so that even one product's day can be split over files.
+    cluster_by=("order_date_key", "product_key", "order_item_key"),
 )
 
 RESOLVED_FACT = replace(
@@ -287,14 +309,20 @@ DAILY_SELLER_SALES = TableSpec(
     },
     key=("order_date_key", "seller_key"),
     partition=FACT.partition,
-    sort_by=("order_date_key",),
+    cluster_by=("order_date_key", "seller_key"),
 )
 
 ADDRESS_HISTORY = TableSpec(
     "customer_address_history",
     "gold",
-    {"customer_id": TEXT, "valid_from": TIME, "valid_to": TIME, **_DIMENSION_ADDRESS},
-    key=("customer_id", "valid_from"),
+    {
+        "customer_id": TEXT,
+        "address_id": "bigint",
+        "valid_from": TIME,
+        "valid_to": TIME,
+        **_DIMENSION_ADDRESS,
+    },
+    key=("customer_id", "address_id", "valid_from"),
     updatable=("valid_to",),
 )
 
@@ -304,19 +332,11 @@ GOLD = (*DIMENSIONS, FACT)
 OPTIONAL_GOLD = (RESOLVED_FACT, DAILY_SELLER_SALES, ADDRESS_HISTORY)
 
 QUARANTINE = (
-    TableSpec("quarantine_seller_records", "quarantine", CSV_RECORD_COLUMNS, audit="_rejected_at"),
-    TableSpec(
-        "quarantine_source_lines",
-        "quarantine",
-        {"source_table": TEXT, "reason": TEXT, "line": TEXT},
-        audit="_rejected_at",
-    ),
-    TableSpec(
-        "quarantine_order_items",
-        "quarantine",
-        {**_CLEAN_ITEM, "reason": TEXT},
-        audit="_rejected_at",
-    ),
+    _quarantine("seller_records", CSV_RECORD_COLUMNS),
+    _quarantine("source_lines", {"source_table": TEXT, "reason": TEXT, "line": TEXT}),
+    _quarantine("order_items", {**_CLEAN_ITEM, "reason": TEXT}),
+    # Lines that Bronze cannot hold, because an integer column has other text.
+    *(_quarantine(f"bronze_{source}", {"cells": CELLS}) for source in SOURCES),
 )
 
 LIVE = (

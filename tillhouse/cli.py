@@ -14,8 +14,8 @@ from tillhouse.models import forecast, freight, late_delivery, segments
 from tillhouse.monitoring import runs, watermarks
 from tillhouse.monitoring.inventory import run_summary
 from tillhouse.plans.addresses import record_addresses
-from tillhouse.plans.bronze import ingest_all
-from tillhouse.plans.fact import load_gold, load_resolved_fact, reload_fact_year
+from tillhouse.plans.bronze import ALL_HISTORY, ingest_all
+from tillhouse.plans.fact import load_gold, load_resolved_fact, reload_fact_years, restate_fact
 from tillhouse.plans.loads import Retries
 from tillhouse.plans.run import RunOptions, run_warehouse
 from tillhouse.plans.silver import clean_all
@@ -26,14 +26,15 @@ from tillhouse.quality.gates import CHECKS, pass_gate
 from tillhouse.reports import customers, delivery, fulfilment, payments, products, revenue, sellers
 from tillhouse.reports.export import export_flat_star
 from tillhouse.session import build_session
-from tillhouse.sources.csv_files import CsvDelivery, MissingColumnsError
+from tillhouse.sources.csv_files import CsvDelivery, HeaderError
 from tillhouse.storage.upsert import ConstraintError
 from tillhouse.storage.warehouse import NoWarehouseError, Warehouse
 from tillhouse.streaming.customers import start_customer_survivors
 from tillhouse.streaming.fact import start_fact_items
+from tillhouse.streaming.inbox import Inbox
 from tillhouse.streaming.orders import start_bronze_orders, start_clean_orders, start_daily_orders
 from tillhouse.streaming.payments import start_order_payment_match, start_payment_totals
-from tillhouse.streaming.runner import Inbox
+from tillhouse.streaming.run import start_warehouse_run
 
 logger = logging.getLogger("tillhouse")
 
@@ -55,6 +56,7 @@ REPORTS = {
         fulfilment.order_fulfilment_funnel,
         fulfilment.seller_handover_delays,
         payments.payment_type_mix,
+        payments.item_payment_allocation,
         customers.customer_lifetime_value,
         customers.customer_cohort_retention,
         customers.approx_distinct_buyers,
@@ -92,8 +94,9 @@ OPTIONAL_LOADS = {
     "customer_address_history": record_addresses,
 }
 
-# Streams by the table that each keeps current.
+# Streams by what each keeps current.
 STREAMS = {
+    "warehouse": start_warehouse_run,
     "bronze_orders": start_bronze_orders,
     "fact_order_items": start_fact_items,
     "live_orders": start_clean_orders,
@@ -113,7 +116,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         options.command(build_session(), options)
-    except (QualityGateError, ConstraintError, MissingColumnsError, NoWarehouseError) as refusal:
+    except (QualityGateError, ConstraintError, HeaderError, NoWarehouseError) as refusal:
         logger.error("%s", refusal)
         return 1
     return 0
@@ -129,9 +132,8 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         file_names=dict(options.file),
         options=RunOptions(
             retries=Retries(options.retries, options.retry_wait),
-            lookback=timedelta(days=options.lookback),
+            lookback=options.lookback,
             incremental=options.incremental,
-            strict_csv=options.strict_csv,
         ),
     )
     run_summary(warehouse).orderBy("layer", "table_name").show(truncate=False)
@@ -139,9 +141,9 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load Bronze from a folder of CSV files."""
-    files = CsvDelivery(spark, options.source, dict(options.file), options.strict_csv)
-    warehouse, lookback = Warehouse(spark, options.warehouse), timedelta(days=options.lookback)
-    ingest_all(warehouse, files, options.only or SOURCES, lookback=lookback)
+    files = CsvDelivery(spark, options.source, dict(options.file))
+    warehouse = Warehouse(spark, options.warehouse)
+    ingest_all(warehouse, files, options.only or SOURCES, lookback=options.lookback)
 
 
 def _clean(spark: SparkSession, options: Namespace) -> None:
@@ -173,8 +175,13 @@ def _stale(spark: SparkSession, options: Namespace) -> None:
 
 
 def _reload_year(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild one order year of the fact from Silver."""
-    reload_fact_year(Warehouse.existing(spark, options.warehouse), options.year)
+    """Rebuild some order years of the fact from Silver, in one step."""
+    reload_fact_years(Warehouse.existing(spark, options.warehouse), options.years)
+
+
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """Make the whole fact follow Silver: overwrite, move and delete its stale rows."""
+    restate_fact(Warehouse.existing(spark, options.warehouse))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -183,15 +190,15 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def _retired(spark: SparkSession, options: Namespace) -> None:
-    """Print the data folders that recent versions no longer need. Nothing is removed."""
+    """Print the data files that recent versions no longer need. Nothing is removed."""
     warehouse = Warehouse.existing(spark, options.warehouse)
     for name in warehouse.table_names():
-        for folder in warehouse.table(name).retired_folders(options.keep_versions):
-            print(folder)
+        for path in warehouse.table(name).retired_files(options.keep_versions):
+            print(path)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep a table current from arriving CSV files."""
+    """Keep a table, or the whole warehouse, current from arriving CSV files."""
     inbox = Inbox(options.inbox, options.interval, options.files_per_batch)
     STREAMS[options.table](Warehouse(spark, options.warehouse), inbox).awaitTermination()
 
@@ -219,6 +226,10 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _lookback(days: str) -> timedelta:
+    return ALL_HISTORY if days == "all" else timedelta(days=int(days))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -241,13 +252,11 @@ def _parser() -> ArgumentParser:
     for sub in (run, clean):
         sub.add_argument("--incremental", action="store_true", help="clean only the new orders")
     for sub in (run, ingest):
-        sub.add_argument("--strict-csv", action="store_true", help="verify quotes in an extra pass")
         sub.add_argument(
             "--lookback",
-            type=int,
-            default=0,
+            type=_lookback,
             metavar="DAYS",
-            help="also pick up late orders from this far behind the watermark",
+            help="also pick up late orders from this far behind the watermark, or 'all'",
         )
         sub.add_argument(
             "--file",
@@ -261,7 +270,8 @@ def _parser() -> ArgumentParser:
     add("load", _load, "warehouse")
     add("refresh", _refresh, "warehouse").add_argument("table", choices=OPTIONAL_LOADS)
     add("check", _check, "warehouse").add_argument("layer", choices=CHECKS)
-    add("reload-year", _reload_year, "warehouse").add_argument("year", type=int)
+    add("reload-year", _reload_year, "warehouse").add_argument("years", type=int, nargs="+")
+    add("restate", _restate, "warehouse")
     add("compact", _compact, "warehouse").add_argument("table", choices=TABLES)
     add("retired", _retired, "warehouse").add_argument("--keep-versions", type=int, default=2)
     add("export", _export, "warehouse", "target")

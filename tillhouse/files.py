@@ -48,14 +48,24 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears complete or not at all; refuse to replace an existing one."""
-        target = self._path(name)
-        draft = self._path(f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.promote(draft, name)
+
+    def create_folder(self, name: str) -> None:
+        """Create a folder, unless it is there."""
+        self._files.mkdirs(self._path(name))
+
+    def promote(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its name; refuse to replace an existing one.
+
+        This is as atomic as the file system's rename, which on plain object stores it is not.
+        """
+        if self.exists(name) or not self._files.rename(self._path(draft), self._path(name)):
             raise FileExistsError(self.locate(name))
 
     def _path(self, name: str):

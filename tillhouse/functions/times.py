@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def date_key(name: str) -> Column:
     return F.expr(f"year(`{name}`) * 10000 + month(`{name}`) * 100 + day(`{name}`)")
 
 
+def key_of_day(day: date) -> int:
+    """The yyyymmdd key of one day."""
+    return day.year * 10000 + day.month * 100 + day.day
+
+
 def date_of_key(name: str) -> Column:
     """The date that a yyyymmdd key stands for."""
     return F.expr(f"make_date(`{name}` DIV 10000, `{name}` DIV 100 % 100, `{name}` % 100)")

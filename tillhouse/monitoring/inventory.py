@@ -137,7 +137,7 @@ def fact_years(warehouse: Warehouse, since: Version) -> DataFrame:
     """The size of each order year of the fact, and whether it was `rewritten` since a version."""
     table = warehouse.table(FACT.name)
     current = table.version()
-    rewritten = table.partitions(set(current.folders) - set(since.folders))
+    rewritten = table.partitions(set(current.files) - set(since.files))
     return (
         table.read(current, extras=True)
         .groupBy("order_year")
@@ -163,8 +163,8 @@ def changes_since(warehouse: Warehouse, versions: Mapping[str, Version]) -> Data
     def changes(name: str) -> DataFrame:
         table, then = warehouse.table(name), versions[name]
         now = table.version()
-        # Data folders never change, so versions that list the same ones need only be counted.
-        if then.folders == now.folders:
+        # Data files never change, so versions that list the same ones need only be counted.
+        if then.files == now.files:
             counts = ("count(*) AS rows_first", "count(*) AS rows_second", "0L AS rows_changed")
             return table.read(now).selectExpr(*counts)
         return compare_contents(table.read(then), table.read(now))

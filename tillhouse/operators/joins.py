@@ -3,11 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import materialize_counted
+
+# Up to this many keys are broadcast: about 100 MB as a hash table of ids.
+BROADCAST_KEYS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Keys:
+    """Stored key values, of which there are at most `count`, for picking rows from large tables."""
+
+    values: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> Keys:
+        """The distinct values of some columns."""
+        return cls(*materialize_counted(rows.select(*columns).distinct()))
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. Unless the keys are many, they are not shuffled."""
+        if self.count <= BROADCAST_KEYS:
+            return rows.join(F.broadcast(self.values), self.values.columns, "left_semi")
+        return lookup(rows, self.values.distinct(), self.values.columns, "left_semi")
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"

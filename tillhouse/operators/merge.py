@@ -16,13 +16,17 @@ MAX_TASKS = 2**20
 
 
 def merge_rows(
-    stored: DataFrame, offered: DataFrame, key: Sequence[str], updatable: Sequence[str]
+    stored: DataFrame,
+    offered: DataFrame,
+    key: Sequence[str],
+    updatable: Sequence[str],
+    deleting: bool = False,
 ) -> DataFrame:
     """Return each offered row as it stands after an upsert. Both sides hold one row per key.
 
     A new key keeps all its offered values. An existing key takes only the `updatable` columns,
     nulls too. Columns that only one side has are passed on. The added `outcome` is 'inserted',
-    'updated' or 'unchanged'.
+    'updated' or 'unchanged'. If `deleting`, the stored rows not offered come out as 'deleted'.
     """
     stored_columns, offered_columns = stored.columns, offered.columns
 
@@ -31,19 +35,23 @@ def merge_rows(
             return f"`{name}`"
         if name not in offered_columns:
             return f"stored.`{name}`"
-        if name in updatable or name not in stored_columns:
+        if name not in stored_columns:
             return f"offered.`{name}`"
-        return f"IF(_exists, stored.`{name}`, offered.`{name}`) AS `{name}`"
+        stays = "_offered IS NULL" if name in updatable else "_exists"
+        return f"IF({stays}, stored.`{name}`, offered.`{name}`) AS `{name}`"
 
     unchanged = " AND ".join(f"stored.`{name}` <=> offered.`{name}`" for name in updatable)
     outcome = f"""
         CASE WHEN _exists IS NULL THEN 'inserted'
+             WHEN _offered IS NULL THEN 'deleted'
              WHEN {unchanged or "true"} THEN 'unchanged'
              ELSE 'updated'
         END AS {OUTCOME}"""
+    existing = stored.selectExpr("*", "true AS _exists").alias("stored")
     return (
-        offered.alias("offered")
-        .join(stored.selectExpr("*", "true AS _exists").alias("stored"), list(key), "left")
+        offered.selectExpr("*", "true AS _offered")
+        .alias("offered")
+        .join(existing, list(key), "full" if deleting else "left")
         .selectExpr(*map(merged, dict.fromkeys(stored_columns + offered_columns)), outcome)
     )
 
@@ -65,9 +73,10 @@ def number_new_rows(rows: DataFrame, surrogate: str, last_used: int) -> DataFram
 def describe_changes(
     before: DataFrame, after: DataFrame, key: Sequence[str], surrogate: str
 ) -> DataFrame:
-    """Add to the rows of `after` their `outcome` and `key_before`, their surrogate in `before`."""
+    """The rows of `after` and the deleted ones, with `outcome` and the surrogate `key_before`."""
     values = [name for name in before.columns if name not in (*key, surrogate)]
-    return merge_rows(before.withColumnRenamed(surrogate, "key_before"), after, key, values)
+    earlier = before.withColumnRenamed(surrogate, "key_before")
+    return merge_rows(earlier, after, key, values, deleting=True)
 
 
 def compare_contents(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The addresses that customers have had. The customer dimension keeps only the latest one."""
+"""The addresses that customer ids have had. The dimension keeps one, for one id of each person."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import ADDRESS_HISTORY, TABLES
 from tillhouse.functions.times import time_literal
-from tillhouse.operators.merge import merge_rows
-from tillhouse.plans.dimensions import customer_members
+from tillhouse.operators.joins import lookup
+from tillhouse.plans.silver import customer_lines
+from tillhouse.session import materialize
 from tillhouse.storage.run_log import Attempt
 from tillhouse.storage.upsert import upsert
 from tillhouse.storage.warehouse import Tables, Warehouse
@@ -19,34 +20,51 @@ ADDRESS = TABLES["dim_customers"].updatable
 
 
 def address_periods(history: DataFrame, customers: DataFrame, moment: datetime) -> DataFrame:
-    """The periods that begin or end at `moment`: one for a new customer id, two for a move.
+    """The periods that Bronze `customers` begin or end at `moment`.
 
-    A period that ends only brings its `valid_to`; the upsert keeps its stored address.
+    Of several addresses of an id in one load, the current one is that of the latest export, then
+    the one that was first seen last, then the greatest. Each of the others that is new gets a
+    period that ends as it begins, so no address is lost.
     """
-    current = history.where("valid_to IS NULL").select("customer_id", "valid_from", *ADDRESS)
-    offered = customers.select("customer_id", *ADDRESS)
-    now = time_literal(moment)
-    periods = F.array(
-        F.struct(now.alias("valid_from"), time_literal(None).alias("valid_to")),
-        F.struct("valid_from", now.alias("valid_to")),
+    now, identity = time_literal(moment), ["customer_id", "address_id"]
+    known = history.groupBy(*identity).agg(
+        F.min("valid_from").alias("first_seen"), F.expr("bool_or(valid_to IS NULL) AS is_open")
     )
-    return (
-        merge_rows(current, offered, ["customer_id"], ADDRESS)
-        .where("outcome <> 'unchanged'")
-        .select("customer_id", *ADDRESS, F.inline(periods))
-        .where("valid_from IS NOT NULL")
+    seen = materialize(
+        customer_lines(customers, "export_no")
+        .withColumnRenamed("zip_code_prefix", "zip_prefix")
+        .groupBy("customer_id", *ADDRESS)
+        .agg(F.max("export_no").alias("export_no"))
+        .withColumn("address_id", F.xxhash64(F.to_json(F.struct(*ADDRESS))))
+        .join(known, identity, "left")
     )
+    recency = F.struct("export_no", F.coalesce("first_seen", now), *ADDRESS)
+    current = seen.groupBy("customer_id").agg(F.max_by("address_id", recency).alias("current_id"))
+    begun = (
+        lookup(seen, current, "customer_id")
+        .where("first_seen IS NULL OR (address_id = current_id AND NOT is_open)")
+        .withColumns(
+            {"valid_from": now, "valid_to": F.when(F.expr("address_id <> current_id"), now)}
+        )
+    )
+    ended = (
+        history.where("valid_to IS NULL")
+        .join(current, "customer_id")
+        .where("address_id <> current_id")
+        .withColumn("valid_to", now)
+    )
+    return begun.select(*history.columns).unionByName(ended.select(*history.columns))
 
 
-def record_addresses(warehouse: Warehouse, silver: Tables | None = None) -> Attempt:
-    """Add the new and changed addresses of `silver`, valid from the start of this load.
+def record_addresses(warehouse: Warehouse, bronze: Tables | None = None) -> Attempt:
+    """Add the new and changed addresses of `bronze`, valid from the start of this load.
 
-    A customer id that Silver no longer lists keeps its last address.
+    Superseded ids count like any other. An id that is no longer listed keeps its last address.
     """
     with warehouse.run_log.attempt(ADDRESS_HISTORY.name) as attempt:
         periods = address_periods(
             warehouse.read(ADDRESS_HISTORY.name),
-            customer_members(silver or warehouse),
+            (bronze or warehouse).read("bronze_customers"),
             attempt.run_started_at,
         )
         attempt.rows_loaded = upsert(warehouse, ADDRESS_HISTORY.name, periods).offered

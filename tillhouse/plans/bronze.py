@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import Protocol
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import SOURCES, content_columns
-from tillhouse.functions.times import readable_time
-from tillhouse.operators.watermark import past_watermark, unseen_lines
+from tillhouse.functions.times import readable_time, time_literal
+from tillhouse.operators.watermark import is_past, past_watermark, unseen_lines
 from tillhouse.plans.loads import NO_RETRIES, Retries, load_tables
+from tillhouse.session import materialize
+from tillhouse.sources.csv_files import REJECTED
 from tillhouse.sources.csv_records import parse_records
 from tillhouse.storage.run_log import Attempt
 from tillhouse.storage.table import Table, Version
@@ -21,12 +23,15 @@ from tillhouse.storage.warehouse import Warehouse
 
 WATERMARK_COLUMN = "order_purchase_timestamp"
 
+# The lookback that recovers every late line, by comparing the whole file with the whole table.
+ALL_HISTORY = timedelta.max
+
 
 class Delivery(Protocol):
     """The source files of one run, such as a `CsvDelivery` or Parquet `Extracts`."""
 
     def lines(self, source: str) -> DataFrame:
-        """The source's lines in its declared columns, with missing-value markers as null."""
+        """The source's lines in its declared columns, and perhaps those that `read_csv` adds."""
 
 
 def ingest_all(
@@ -48,10 +53,18 @@ def ingest_all(
 
 
 def refresh_source(warehouse: Warehouse, delivery: Delivery, source: str) -> Attempt:
-    """Replace a source's Bronze table with the delivered lines."""
-    name = f"bronze_{source}"
-    with warehouse.run_log.attempt(name) as attempt:
-        attempt.rows_loaded = warehouse.table(name).replace(delivery.lines(source))
+    """Replace a source's Bronze table, and its quarantine, with the delivered lines."""
+    table = warehouse.table(f"bronze_{source}")
+    with warehouse.run_log.attempt(table.spec.name) as attempt:
+        _store(warehouse, attempt, replace(table.version(), files=()), delivery.lines(source))
+    return attempt
+
+
+def append_lines(warehouse: Warehouse, source: str, lines: DataFrame) -> Attempt:
+    """Add newly arrived lines to a source's Bronze table, or to its quarantine."""
+    table = warehouse.table(f"bronze_{source}")
+    with warehouse.run_log.attempt(table.spec.name) as attempt:
+        _store(warehouse, attempt, table.version(), lines, whole_file=False)
     return attempt
 
 
@@ -68,33 +81,33 @@ def ingest_new_orders(
     for taking over from an earlier installation.
 
     Orders that reach the file late lie behind the watermark and are lost. With a `lookback`, lines
-    purchased less than that long before the watermark are appended too, unless already stored.
+    purchased less than that long before the watermark are appended too, unless already stored. The
+    log then counts how many more lines the file has behind that window than the table.
+    `ALL_HISTORY` leaves out none, not even those without a readable time.
     """
     table = warehouse.table("bronze_orders")
     with warehouse.run_log.attempt(table.spec.name) as attempt:
         base = table.version()
         base = replace(base, watermark=base.watermark or first_watermark)
-        due = _due_orders(delivery.lines("orders"), table, base, lookback)
-        attempt.rows_loaded, attempt.watermark_value = append_orders(table, base, due)
+        lines, start = delivery.lines("orders"), base.watermark
+        if lookback and start:
+            start = None if lookback == ALL_HISTORY else start - lookback
+
+        def due(delivered: DataFrame) -> DataFrame:
+            recent = past_watermark(delivered, WATERMARK_COLUMN, start)
+            if not lookback:
+                return recent
+            stored = past_watermark(table.read(base), WATERMARK_COLUMN, start)
+            # Spark drops an empty side of a join, and the counts taken on it with it.
+            return unseen_lines(materialize(recent), stored, content_columns("orders"))
+
+        if lookback and start:
+            behind = _count_behind(lines, start) - _count_behind(table.read(base), start)
+            attempt.rows_left_out = max(behind, 0)
+        _store(warehouse, attempt, base, lines, due)
     return attempt
 
 
-def append_orders(table: Table, base: Version, lines: DataFrame) -> tuple[int, datetime | None]:
-    """Append order lines to `base`; return their number and the watermark afterwards.
-
-    The rows and the watermark are published in one step, so no crash can separate them and make a
-    retry append the rows again. The watermark never falls.
-    """
-    observation = Observation()
-    latest = F.max(readable_time(WATERMARK_COLUMN)).cast("string").alias("latest")
-    staged = table.stage(lines.observe(observation, latest), base)
-    appended = observation.get["latest"]
-    times = [base.watermark, appended and datetime.fromisoformat(appended)]
-    watermark = max(filter(None, times), default=None)
-    table.publish(replace(base.swap(staged.folders), watermark=watermark))
-    return staged.rows, watermark
-
-
 def refresh_sellers_from_records(warehouse: Warehouse, records: DataFrame) -> Attempt:
     """Replace Bronze sellers with the well-formed CSV records, and quarantine the others."""
     with warehouse.run_log.attempt("bronze_sellers") as attempt:
@@ -105,13 +118,54 @@ def refresh_sellers_from_records(warehouse: Warehouse, records: DataFrame) -> At
     return attempt
 
 
-def _due_orders(
-    lines: DataFrame, table: Table, base: Version, lookback: timedelta | None
-) -> DataFrame:
-    if not (lookback and base.watermark):
-        return past_watermark(lines, WATERMARK_COLUMN, base.watermark)
-    delivered, stored = (
-        past_watermark(rows, WATERMARK_COLUMN, base.watermark - lookback)
-        for rows in (lines, table.read(base))
-    )
-    return unseen_lines(delivered, stored, content_columns("orders"))
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The delivered lines that Bronze can hold."""
+    return lines.where(F.isnull(REJECTED)).drop(REJECTED) if REJECTED in lines.columns else lines
+
+
+def _store(
+    warehouse: Warehouse,
+    attempt: Attempt,
+    base: Version,
+    lines: DataFrame,
+    choose: Callable[[DataFrame], DataFrame] = lambda accepted: accepted,
+    whole_file: bool = True,
+) -> None:
+    """Add the chosen lines to `base`, quarantine the rejected ones, and report on the attempt.
+
+    Orders and their watermark are published in one step, so no crash can separate them and make a
+    retry append the rows again. The watermark never falls.
+    """
+    table = warehouse.table(attempt.table_name)
+    screening, timing = Observation(), Observation()
+    screened = REJECTED in lines.columns
+    rows = lines.observe(screening, F.count(REJECTED).alias("rejected")) if screened else lines
+    has_times = WATERMARK_COLUMN in lines.columns
+    purchased = readable_time(WATERMARK_COLUMN) if has_times else time_literal(None)
+    latest = F.max(purchased).cast("string").alias("latest")
+    staged = table.stage(choose(accepted_lines(rows)).observe(timing, latest), base)
+
+    rejected = screening.get["rejected"] if screened else 0
+    _set_aside(warehouse.table(f"quarantine_{table.spec.name}"), lines, rejected, whole_file)
+    appended = timing.get["latest"]
+    times = [base.watermark, appended and datetime.fromisoformat(appended)]
+    watermark = max(filter(None, times), default=None)
+    table.publish(replace(base.swap(staged.files), watermark=watermark))
+    attempt.rows_loaded, attempt.watermark_value = staged.rows, watermark
+    attempt.rows_left_out += rejected
+
+
+def _set_aside(quarantine: Table, lines: DataFrame, rejected: int, whole_file: bool) -> None:
+    """The rejects of a whole file replace those of the last one; others are added, once."""
+    if rejected:
+        rows = lines.where(F.isnotnull(REJECTED)).select(F.col(REJECTED).alias("cells"))
+        if whole_file:
+            quarantine.replace(rows)
+        elif not quarantine.holds_batch():
+            quarantine.append(rows)
+    elif whole_file and (base := quarantine.version()).files:
+        quarantine.publish(replace(base, files=()))
+
+
+def _count_behind(lines: DataFrame, start: datetime) -> int:
+    return accepted_lines(lines).where(~is_past(WATERMARK_COLUMN, start)).count()

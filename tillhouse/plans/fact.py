@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,9 +16,11 @@ from tillhouse.plans.matching import FactInputs, fact_rows, match_items_to_perso
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.calendar import in_calendar
 from tillhouse.storage.run_log import Attempt
-from tillhouse.storage.upsert import ConstraintError, replace_partition, upsert
+from tillhouse.storage.upsert import ConstraintError, replace_partitions, restate, upsert
 from tillhouse.storage.warehouse import Tables, Warehouse
 
+ITEM_QUARANTINE = "quarantine_order_items"
+
 
 class BatchAudit(NamedTuple):
     """The size of a batch of fact rows, and how often it breaks each constraint."""
@@ -56,17 +60,16 @@ def load_fact(warehouse: Warehouse, silver: Tables | None = None) -> Attempt:
     A stored item takes only a new status, payment total and delay. Its prices, date and members
     stay as first loaded.
     """
-    with warehouse.run_log.attempt(FACT.name) as attempt:
-        inputs = FactInputs.keyed(silver or warehouse, warehouse)
-        upserted, _ = run_together(
-            warehouse.spark,
-            [
-                lambda: upsert(warehouse, FACT.name, fact_rows(inputs)),
-                lambda: warehouse.table("quarantine_order_items").replace(unloadable_items(inputs)),
-            ],
-        )
-        attempt.rows_loaded = upserted.offered
-    return attempt
+    return _load_matches(warehouse, silver or warehouse, upsert)
+
+
+def restate_fact(warehouse: Warehouse, silver: Tables | None = None) -> Attempt:
+    """Make the fact what a first load of `silver` would give, but keep its surrogate keys.
+
+    Every column is overwritten, withdrawn items are deleted and redated ones move, in all years at
+    once. Only files that hold such an item are rewritten, and a deleted key is never used again.
+    """
+    return _load_matches(warehouse, silver or warehouse, restate)
 
 
 def load_resolved_fact(warehouse: Warehouse, layers: Tables | None = None) -> Attempt:
@@ -81,14 +84,21 @@ def load_resolved_fact(warehouse: Warehouse, layers: Tables | None = None) -> At
     return attempt
 
 
-def reload_fact_year(warehouse: Warehouse, year: int, silver: Tables | None = None) -> Attempt:
-    """Rebuild one order year from Silver, all columns included, and leave other years untouched."""
+def reload_fact_years(
+    warehouse: Warehouse, years: Collection[int], silver: Tables | None = None
+) -> Attempt:
+    """Rebuild some order years from Silver in one step, and leave the other years' files untouched.
+
+    An item of these years that is now dated in another one moves there, with its surrogate key.
+    """
     with warehouse.run_log.attempt(FACT.name) as attempt:
         inputs = FactInputs.keyed(silver or warehouse, warehouse)
         # An order's winning version decides its year, so all versions of these orders are ranked.
-        candidates = inputs.orders.where(F.year("order_purchase_timestamp") == year)
-        rows = fact_rows(inputs.for_orders(candidates))
-        attempt.rows_loaded = replace_partition(warehouse, FACT.name, year, rows).offered
+        dated = inputs.orders.where(F.year("order_purchase_timestamp").isin(*years))
+        fact = warehouse.table(FACT.name).read(extras=True)
+        stored = fact.where(F.col("order_year").isin(*years))
+        rows = fact_rows(inputs.for_orders(dated[["order_id"]].union(stored[["order_id"]])))
+        attempt.rows_loaded = replace_partitions(warehouse, FACT.name, years, rows).offered
     return attempt
 
 
@@ -125,3 +135,20 @@ def audit_batch(batch: DataFrame) -> BatchAudit:
         .first()
     )
     return BatchAudit(*(count or 0 for count in counts))
+
+
+def _load_matches(warehouse: Warehouse, silver: Tables, write: Callable) -> Attempt:
+    """Write the matched items. The quarantine follows only once the fact has been accepted."""
+    quarantine = warehouse.table(ITEM_QUARANTINE)
+    with warehouse.run_log.attempt(FACT.name) as attempt:
+        inputs, base = FactInputs.keyed(silver, warehouse), quarantine.version()
+        written, set_aside = run_together(
+            warehouse.spark,
+            [
+                lambda: write(warehouse, FACT.name, fact_rows(inputs)),
+                lambda: quarantine.stage(unloadable_items(inputs), base),
+            ],
+        )
+        quarantine.publish(replace(base, files=set_aside.files))
+        attempt.rows_loaded = written.offered
+    return attempt

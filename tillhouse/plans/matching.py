@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import FACT, TOTAL
 from tillhouse.functions.times import date_key
 from tillhouse.operators.dedup import keep_last
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Keys, lookup
 from tillhouse.plans.silver import has_ids
-from tillhouse.session import materialize
+from tillhouse.session import materialize, materialize_counted, run_together
 from tillhouse.sources.calendar import in_calendar
 from tillhouse.storage.warehouse import Tables
 
@@ -57,11 +58,26 @@ class FactInputs:
     @classmethod
     def keyed(cls, silver: Tables, gold: Tables) -> FactInputs:
         """Inputs whose matches carry the surrogate keys of the stored dimensions."""
-        members = (
-            gold.read(f"dim_{member}s").select(f"{member}_id", f"{member}_key")
-            for member in ("customer", "product", "seller")
+        return cls.of(silver, *_member_keys(gold))
+
+    @classmethod
+    def for_batch(
+        cls, items: DataFrame, orders: DataFrame, payments: DataFrame, gold: Tables
+    ) -> FactInputs:
+        """Keyed inputs for a few Silver rows, with only the members that these refer to."""
+        sides = (items, orders.select(*ORDER_COLUMNS))
+        (items, item_count), (orders, order_count) = run_together(
+            items.sparkSession, (partial(materialize_counted, rows) for rows in sides)
+        )
+        customers, products, sellers = _member_keys(gold)
+        return cls(
+            items,
+            orders,
+            payments,
+            Keys(orders.select("customer_id"), order_count).pick(customers),
+            Keys(items.select("product_id"), item_count).pick(products),
+            Keys(items.select("seller_id"), item_count).pick(sellers),
         )
-        return cls.of(silver, *members)
 
     def for_orders(self, rows: DataFrame) -> FactInputs:
         """These inputs, narrowed to the orders whose ids occur in `rows`."""
@@ -153,11 +169,13 @@ def unloadable_items(inputs: FactInputs) -> DataFrame:
 
     They lack a position, or no version of their order has a purchase date in the calendar.
     """
-    # Written out, these few orders have a known size, so the items need no shuffle to meet them.
+    orders, is_dated = _with_date_key(inputs.orders), in_calendar("order_date_key").eqNullSafe(True)
+    # Written out, these few orders have a known size, so neither table is shuffled to meet them.
+    suspects = materialize(orders.where(~is_dated).select("order_id").distinct())
     undated = materialize(
-        _with_date_key(inputs.orders)
+        lookup(orders, suspects, "order_id", "left_semi")
         .groupBy("order_id")
-        .agg(F.count_if(in_calendar("order_date_key")).alias("dated_versions"))
+        .agg(F.count_if(is_dated).alias("dated_versions"))
         .where("dated_versions = 0")
     )
     reason = """
@@ -171,6 +189,13 @@ def unloadable_items(inputs: FactInputs) -> DataFrame:
     )
 
 
+def _member_keys(gold: Tables) -> list[DataFrame]:
+    return [
+        gold.read(f"dim_{member}s").select(f"{member}_id", f"{member}_key")
+        for member in ("customer", "product", "seller")
+    ]
+
+
 def _winning_orders(inputs: FactInputs) -> DataFrame:
     # Filtering before the ranking would make Spark parse the time of an unstored order twice.
     versions = _order_versions(inputs, inputs.orders)

@@ -73,12 +73,16 @@ def clean_address(party: str) -> list[Column]:
     ]
 
 
+def customer_lines(customers: DataFrame, *carried: str) -> DataFrame:
+    """The lines that name a customer and a person, with a standard address."""
+    return customers.where(has_ids("customers")).select(
+        "customer_id", "customer_unique_id", *clean_address("customer"), *carried
+    )
+
+
 def clean_customers(customers: DataFrame) -> DataFrame:
     """One row per person. A person gets a new id with most orders; the greatest one survives."""
-    lines = customers.where(has_ids("customers")).select(
-        "customer_id", "customer_unique_id", *clean_address("customer")
-    )
-    return keep_last(lines, ["customer_unique_id"], ["customer_id"])
+    return keep_last(customer_lines(customers), ["customer_unique_id"], ["customer_id"])
 
 
 def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -164,14 +168,14 @@ def clean_new_orders(warehouse: Warehouse) -> Attempt:
     bronze, silver = warehouse.table("bronze_orders"), warehouse.table("silver_orders")
     with warehouse.run_log.attempt(silver.spec.name) as attempt:
         source, base = bronze.version(), silver.version()
-        pending = set(source.folders)
-        cleaned = set(bronze.version(base.source_version).folders)
+        pending = set(source.files)
+        cleaned = set(bronze.version(base.source_version).files)
         if cleaned and cleaned <= pending:
             pending -= cleaned
         else:
-            base = replace(base, folders=())
-        staged = silver.stage(clean_orders(bronze.read_folders(sorted(pending))), base)
-        silver.publish(replace(base.swap(staged.folders), source_version=source.number))
+            base = replace(base, files=())
+        staged = silver.stage(clean_orders(bronze.read_files(sorted(pending))), base)
+        silver.publish(replace(base.swap(staged.files), source_version=source.number))
         attempt.rows_loaded = staged.rows
     return attempt
 

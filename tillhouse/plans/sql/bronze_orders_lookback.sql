@@ -1,29 +1,13 @@
--- What three loads of the growing order file append when each looks 92 days behind the watermark.
+-- Three loads of the growing order file, each appending the lines that no earlier one has stored.
 WITH lines AS (
-    SELECT *,
-           readable_time(order_purchase_timestamp) AS purchased_at,
-           to_json([order_id, customer_id, order_status, order_purchase_timestamp,
-                    order_approved_at, order_delivered_carrier_date,
-                    order_delivered_customer_date, order_estimated_delivery_date]) AS content
-    FROM bronze_orders
-), after_first AS (
-    SELECT *, 1 AS load_no FROM lines WHERE export_no <= 1
-), after_second AS (
-    SELECT * FROM after_first
-    UNION ALL
-    SELECT *, 2 FROM lines
-    WHERE export_no <= 2
-      AND ((SELECT max(purchased_at) FROM after_first) IS NULL
-           OR purchased_at + INTERVAL 92 DAYS > (SELECT max(purchased_at) FROM after_first)
-              AND content NOT IN (SELECT content FROM after_first))
-), after_third AS (
-    SELECT * FROM after_second
-    UNION ALL
-    SELECT *, 3 FROM lines
-    WHERE (SELECT max(purchased_at) FROM after_second) IS NULL
-       OR purchased_at + INTERVAL 92 DAYS > (SELECT max(purchased_at) FROM after_second)
-          AND content NOT IN (SELECT content FROM after_second)
+    SELECT *, least(greatest(export_no, 1), 3) AS load_no FROM bronze_orders
+), stored AS (
+    SELECT *
+    FROM lines
+    QUALIFY load_no = min(load_no) OVER (
+        PARTITION BY order_id, customer_id, order_status, order_purchase_timestamp,
+                     order_approved_at, order_delivered_carrier_date,
+                     order_delivered_customer_date, order_estimated_delivery_date)
 )
-SELECT * EXCLUDE (purchased_at, content),
-       max(purchased_at) OVER (ORDER BY load_no) AS watermark_after
-FROM after_third
+SELECT *, max(readable_time(order_purchase_timestamp)) OVER (ORDER BY load_no) AS watermark_after
+FROM stored

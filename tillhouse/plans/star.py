@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import FACT, PRODUCT_MEASURES, TOTAL
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.times import key_of_day
+from tillhouse.operators.joins import Keys, lookup
 from tillhouse.plans.matching import FactInputs, account_owners, match_items
 from tillhouse.sources.calendar import DAY_ATTRIBUTES
 from tillhouse.storage.warehouse import Tables, Warehouse
@@ -39,15 +41,26 @@ ITEM_COLUMNS = (
     "delivery_delay_days",
 )
 
+# The first and the last day of a period.
+Days = tuple[date, date]
 
-def with_attributes(fact: DataFrame, gold: Tables, attributes: Sequence[str]) -> DataFrame:
-    """Follow a stored fact's keys to the named attributes, joining only the dimensions needed."""
+
+def with_attributes(
+    fact: DataFrame, gold: Tables, attributes: Sequence[str], at_most: int | None = None
+) -> DataFrame:
+    """Follow a stored fact's keys to the named attributes, joining only the dimensions needed.
+
+    If the fact is known to have `at_most` so many rows, its members are picked out first.
+    """
+    items = fact
     for column, (dimension, dimension_key) in FACT.foreign_keys.items():
         wanted = _attribute_columns(dimension, attributes)
         if wanted:
             members = gold.read(dimension).selectExpr(f"{dimension_key} AS {column}", *wanted)
-            fact = lookup(fact, members, column)
-    return fact
+            if at_most is not None:
+                members = Keys(fact.select(column), at_most).pick(members)
+            items = lookup(items, members, column)
+    return items
 
 
 def stored_items(warehouse: Warehouse, name: str = FACT.name) -> DataFrame:
@@ -55,19 +68,27 @@ def stored_items(warehouse: Warehouse, name: str = FACT.name) -> DataFrame:
     return with_attributes(warehouse.read(name), warehouse, NATURAL_IDS)
 
 
-def sales(tables: Tables, *attributes: str) -> DataFrame:
+def sales(tables: Tables, *attributes: str, days: Days | None = None) -> DataFrame:
     """One row per item of the fact, with its `revenue` and attributes of its three members.
 
-    A warehouse answers from its stored star. Derived layers carry the attributes through the
+    A warehouse answers from its stored star. With `days` it opens only the years of that period,
+    and in them skips the files of other dates. Derived layers carry the attributes through the
     matching itself, so that no member is joined twice.
     """
     if isinstance(tables, Warehouse):
-        return with_revenue(with_attributes(tables.read(FACT.name), tables, attributes))
-    customers, products, sellers = (
-        _members(tables, dimension, attributes)
-        for dimension in ("dim_customers", "dim_products", "dim_sellers")
-    )
-    return with_revenue(match_items(FactInputs.of(tables, customers, products, sellers)))
+        fact = tables.table(FACT.name).read(extras=True)
+        if days:
+            fact = fact.where(F.col("order_year").between(*(day.year for day in days)))
+        items = with_attributes(fact.select(*FACT.columns), tables, attributes)
+    else:
+        members = (
+            _members(tables, dimension, attributes)
+            for dimension in ("dim_customers", "dim_products", "dim_sellers")
+        )
+        items = match_items(FactInputs.of(tables, *members))
+    if days:
+        items = items.where(F.col("order_date_key").between(*map(key_of_day, days)))
+    return with_revenue(items)
 
 
 def person_sales(tables: Tables, *attributes: str) -> DataFrame:

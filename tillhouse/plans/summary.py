@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import DAILY_SELLER_SALES, FACT
 from tillhouse.plans.star import with_revenue
 from tillhouse.reports.measures import order_totals, per_order
 from tillhouse.storage.run_log import Attempt
+from tillhouse.storage.table import Table, Version
+from tillhouse.storage.upsert import restate
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -24,18 +24,36 @@ def seller_days(fact: DataFrame) -> DataFrame:
 
 
 def refresh_seller_sales(warehouse: Warehouse) -> Attempt:
-    """Recompute the years in which the fact has changed since the last refresh, and no others.
+    """Recompute the days on which the fact has changed since the last refresh, and no others.
 
-    The fact's versions say which folders came and went, so finding those years reads no data.
+    Finding them reads only the files that came and went. If some of those have expired, all days of
+    their years are recomputed.
     """
     fact, summary = warehouse.table(FACT.name), warehouse.table(DAILY_SELLER_SALES.name)
     with warehouse.run_log.attempt(summary.spec.name) as attempt:
         source, base = fact.version(), summary.version()
-        summarised = fact.version(base.source_version)
-        years = fact.partitions(set(source.folders) ^ set(summarised.folders))
-        items = fact.read_folders(fact.partition_folders(source, years))
-        staged = summary.stage(seller_days(items), base)
-        draft = base.swap(staged.folders, removed=summary.partition_folders(base, years))
-        summary.publish(replace(draft, source_version=source.number))
-        attempt.rows_loaded = staged.rows
+        changed = _changed_days(fact, fact.version(base.source_version), source)
+        attempt.rows_loaded = restate(
+            warehouse,
+            summary.spec.name,
+            seller_days(fact.read_files(source.files).where(changed)),
+            stored=summary.read_files(base.files).where(changed),
+            source_version=source.number,
+        ).offered
     return attempt
+
+
+def _changed_days(fact: Table, before: Version, after: Version) -> Column:
+    """A condition for the days on which two versions of the fact differ."""
+    went = sorted(set(before.files) - set(after.files))
+    came = sorted(set(after.files) - set(before.files))
+    in_years = F.col("order_year").isin(fact.partitions([*went, *came]))
+    if not (before.files and fact.retains(went)):
+        return in_years
+    rows = fact.read_files([*went, *came])
+    if went:
+        # A row that was merely copied into a new file is there twice.
+        rows = rows.groupBy(*FACT.columns).count().where("count = 1")
+    # The calendar bounds the number of days.
+    days = [day for (day,) in rows.select("order_date_key").distinct().collect()]
+    return in_years & F.col("order_date_key").isin(days)

@@ -7,7 +7,6 @@ touching a real warehouse. Each takes a session and the folder of the extracts.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +18,20 @@ from tillhouse.monitoring.history import appended_lines
 from tillhouse.monitoring.inventory import fact_years, gold_summary, silver_summary
 from tillhouse.operators.merge import describe_changes
 from tillhouse.plans.addresses import ADDRESS, record_addresses
-from tillhouse.plans.bronze import ingest_all, ingest_new_orders, refresh_sellers_from_records
+from tillhouse.plans.bronze import (
+    ALL_HISTORY,
+    ingest_all,
+    ingest_new_orders,
+    refresh_sellers_from_records,
+)
 from tillhouse.plans.dimensions import load_dimension, load_dimensions
-from tillhouse.plans.fact import load_fact, load_gold, load_resolved_fact, reload_fact_year
+from tillhouse.plans.fact import (
+    load_fact,
+    load_gold,
+    load_resolved_fact,
+    reload_fact_years,
+    restate_fact,
+)
 from tillhouse.plans.layers import DerivedLayers
 from tillhouse.plans.matching import FACT_SOURCES
 from tillhouse.plans.silver import clean_all, clean_new_orders, clean_table
@@ -30,18 +40,20 @@ from tillhouse.plans.summary import refresh_seller_sales
 from tillhouse.quality.drift import stale_items
 from tillhouse.quality.gates import check_layer
 from tillhouse.session import run_together
-from tillhouse.sources.extracts import Extracts, RevisedExtracts, growing_extracts
+from tillhouse.sources.extracts import (
+    CorrectedExtracts,
+    Extracts,
+    RevisedExtracts,
+    growing_extracts,
+)
 from tillhouse.storage.warehouse import Warehouse
 
-# Late orders come with the next export, so the lookback has to span the time between two exports.
-LOOKBACK = timedelta(days=92)
-
 
 def bronze_orders_lookback(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders stored by loading export after export with a lookback, which catches late ones."""
+    """The orders stored by loading export after export and looking back over all history."""
     warehouse = Warehouse.scratch(spark)
     for extracts in growing_extracts(spark, folder):
-        ingest_new_orders(warehouse, extracts, lookback=LOOKBACK)
+        ingest_new_orders(warehouse, extracts, lookback=ALL_HISTORY)
     return appended_lines(warehouse.table("bronze_orders"))
 
 
@@ -139,7 +151,8 @@ def dim_sellers_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each address that a customer id had over the exports and the revisions, and for which loads.
 
-    `to_load` is the load that replaced the address; null for a current one.
+    `to_load` is the load that replaced the address, which may be the one that brought it; null for
+    a current one.
     """
     warehouse = Warehouse.scratch(spark)
     deliveries = [*growing_extracts(spark, folder), RevisedExtracts(spark, folder)]
@@ -169,10 +182,7 @@ def fact_order_items_upsert(spark: SparkSession, folder: str) -> DataFrame:
     load_fact(warehouse, DerivedLayers(Extracts(spark, folder, last_export=1)))
     before = warehouse.read(FACT.name)
     load_fact(warehouse, DerivedLayers(RevisedExtracts(spark, folder)))
-    changes = describe_changes(before, warehouse.read(FACT.name), FACT.key, FACT.surrogate)
-    return with_attributes(changes, warehouse, NATURAL_IDS).select(
-        FACT.surrogate, "key_before", *ITEM_COLUMNS, "outcome"
-    )
+    return _fact_changes(warehouse, before)
 
 
 def fact_late_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,16 +221,25 @@ def fact_yearly_partitions(spark: SparkSession, folder: str) -> DataFrame:
     load_fact(warehouse)
     fact = warehouse.table(FACT.name)
     loaded = fact.version()
-    if loaded.folders:
-        reload_fact_year(warehouse, max(fact.partitions(loaded.folders)))
+    if loaded.files:
+        reload_fact_years(warehouse, fact.partitions(loaded.files)[-1:])
     return fact_years(warehouse, since=loaded)
 
 
 def fact_stale_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The loaded items that the revised orders have withdrawn, redated or given to someone else."""
+    """The loaded items that corrected orders and items have withdrawn, redated or changed."""
+    warehouse = Warehouse.scratch(spark)
+    load_gold(warehouse, _layers(spark, folder))
+    return stale_items(warehouse, DerivedLayers(CorrectedExtracts(spark, folder)))
+
+
+def fact_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the fact, restate it from corrected orders and items, and show each row's outcome."""
     warehouse = Warehouse.scratch(spark)
     load_gold(warehouse, _layers(spark, folder))
-    return stale_items(warehouse, DerivedLayers(RevisedExtracts(spark, folder)))
+    before = warehouse.read(FACT.name)
+    restate_fact(warehouse, DerivedLayers(CorrectedExtracts(spark, folder)))
+    return _fact_changes(warehouse, before)
 
 
 def daily_seller_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,3 +312,10 @@ def _revised_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame
     load_dimension(warehouse, name, DerivedLayers(RevisedExtracts(spark, folder)))
     changes = describe_changes(before, warehouse.read(name), spec.key, spec.surrogate)
     return changes.select(spec.surrogate, "key_before", *spec.key, *spec.attributes, "outcome")
+
+
+def _fact_changes(warehouse: Warehouse, before: DataFrame) -> DataFrame:
+    changes = describe_changes(before, warehouse.read(FACT.name), FACT.key, FACT.surrogate)
+    return with_attributes(changes, warehouse, NATURAL_IDS).select(
+        FACT.surrogate, "key_before", *ITEM_COLUMNS, "outcome"
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import FACT, SOURCES, content_columns
+from tillhouse.catalog import FACT, LOAD_NO, SOURCES, content_columns
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.layers import open_tables
@@ -29,6 +29,8 @@ def export_drift(bronze: Tables) -> DataFrame:
     """Per source column and export: its missing or unreadable cells, against all earlier exports.
 
     `z_score` is that of a two-proportion test; null for a first export or a column without spread.
+    In a warehouse, lines without an export number go by the number of the load that stored them.
+    A table that each load replaces is then compared with its previous version, while that is kept.
     """
     # The window sees one row per export.
     before = (
@@ -55,7 +57,8 @@ def stale_items(warehouse: Warehouse, silver: Tables | None = None) -> DataFrame
     """The stored fact rows that a load from scratch would not give, and no upsert will mend.
 
     `reason` is 'unmatched' if `silver` no longer yields the item, and otherwise 'changed', with the
-    frozen columns that differ in `changed_columns`. The dates show which years are worth reloading.
+    frozen columns that differ in `changed_columns`. The stored and the fresh date show which years
+    are worth reloading.
     """
     fresh = with_revenue(fact_rows(FactInputs.keyed(silver or warehouse, warehouse))).alias("fresh")
     stored = with_revenue(warehouse.read(FACT.name)).alias("stored")
@@ -65,6 +68,7 @@ def stale_items(warehouse: Warehouse, silver: Tables | None = None) -> DataFrame
         .select(
             *FACT.key,
             "stored.order_date_key",
+            F.col("fresh.order_date_key").alias("fresh_date_key"),
             F.expr("IF(fresh.revenue IS NULL, 'unmatched', 'changed') AS reason"),
             F.nullif(F.concat_ws(", ", *changed), F.lit("")).alias("changed_columns"),
             F.col("stored.revenue").alias("stored_revenue"),
@@ -79,11 +83,26 @@ def export_quality_drift(spark: SparkSession, folder: str) -> DataFrame:
     return export_drift(open_tables(spark, folder))
 
 
+def _lines_by_export(bronze: Tables, name: str) -> DataFrame:
+    if not isinstance(bronze, Warehouse):
+        return bronze.read(name)
+    table = bronze.table(name)
+    current = table.version()
+    lines = table.read_files(current.files)
+    gone = sorted(set(table.version(max(current.number - 1, 0)).files) - set(current.files))
+    if gone and table.retains(gone):
+        # Files also go when they are compacted, but their loads then stay.
+        first_load = lines.agg(F.min(LOAD_NO)).scalar()
+        replaced = F.isnull("export_no") & (F.col(LOAD_NO) < first_load)
+        lines = lines.unionByName(table.read_files(gone).where(replaced))
+    return lines.withColumn("export_no", F.coalesce("export_no", LOAD_NO))
+
+
 def _unusable_cells(bronze: Tables, source: str) -> DataFrame:
     columns, readers = content_columns(source), TYPED_COLUMNS.get(source, {})
     counts = (F.count_if(readers.get(name, F.col)(name).isNull()).alias(name) for name in columns)
     return (
-        bronze.read(f"bronze_{source}")
+        _lines_by_export(bronze, f"bronze_{source}")
         .groupBy("export_no")
         .agg(F.count("*").alias("line_count"), *counts)
         .unpivot(["export_no", "line_count"], columns, "column_name", "unusable_cells")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import date_key
+from tillhouse.functions.times import date_key, key_of_day
 
 FIRST_DAY, LAST_DAY = date(2000, 1, 1), date(2030, 12, 31)
 
@@ -41,4 +41,4 @@ def calendar_days(spark: SparkSession) -> DataFrame:
 
 def in_calendar(name: str) -> Column:
     """Whether a date key is that of a day of the calendar; null for null."""
-    return F.col(name).between(int(f"{FIRST_DAY:%Y%m%d}"), int(f"{LAST_DAY:%Y%m%d}"))
+    return F.col(name).between(key_of_day(FIRST_DAY), key_of_day(LAST_DAY))

@@ -1,180 +1,164 @@
-"""Source CSV files, read in batch or as a stream with their declared schemas."""
+"""Source CSV files, read without loss by one grammar at every size.
+
+A first pass finds each file's header, and whether any of its records spans lines. Files are then
+read by many tasks, each file by its own header.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.catalog import LINEAGE_COLUMNS, SOURCES
-from tillhouse.files import Folder
-from tillhouse.functions.positions import ROW_IN_TASK, ROWS_PER_TASK
+from tillhouse.catalog import CELLS, SOURCES, TEXT, UNDECLARED, content_columns, integer_columns
+from tillhouse.functions.numbers import whole_number
 from tillhouse.functions.text import markers_to_null
-from tillhouse.sources.csv_records import is_well_formed, parse_records
-from tillhouse.sources.csv_splitting import has_long_records, split_records
-
-# The largest file that one task reads alone. Splitting costs an extra pass, which pays above this.
-SPLIT_ABOVE_BYTES = 512 * 2**20
-
-# Holds the text of a record whose number of fields differs from the header's.
-_RAGGED = "_ragged_record"
+from tillhouse.operators.joins import union_all
+from tillhouse.session import no_rows
+from tillhouse.sources.csv_records import FIELD, field_at, with_fields
+from tillhouse.sources.csv_splitting import join_lines, read_lines
 
-# Quotes are doubled, backslash and NUL escape nothing, and quoted fields may hold line breaks.
-# Without enforceSchema, Spark verifies the header of every part file.
-_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": "true",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    "enforceSchema": "false",
-    "columnNameOfCorruptRecord": _RAGGED,
-}
+# Holds all cells of a line that has other text in an integer column; null on every other line.
+REJECTED = "_rejected"
 
 
-class MissingColumnsError(ValueError):
-    """A source file's header lacks declared columns."""
+class HeaderError(ValueError):
+    """A source file's header is absent, broken, lacks declared columns or repeats one."""
 
 
 @dataclass(frozen=True)
 class CsvDelivery:
     """A folder holding `<source>.csv` for each source, or the name given in `file_names`.
 
-    Each may be a file or a folder of part files with the same header.
-
-    Spark's reader takes a quote in the last column that is never closed to hold the rest of the
-    file. A `strict` delivery refuses that, at the cost of an extra pass over every file.
+    Each may be a file or a folder of part files.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
-    strict: bool = False
 
     def path(self, source: str) -> str:
         """Where the source's lines lie."""
         return f"{self.folder}/{self.file_names.get(source, source + '.csv')}"
 
     def lines(self, source: str) -> DataFrame:
-        """The source's lines, with missing-value markers as null."""
-        split_above = 0 if self.strict else SPLIT_ABOVE_BYTES
-        return read_csv(self.spark, self.path(source), source, split_above)
+        """The source's lines as `read_csv` gives them."""
+        return read_csv(self.spark, self.path(source), source)
 
 
-def read_csv(
-    spark: SparkSession, path: str, source: str, split_above: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """Read a source's CSV file into its declared columns, with missing-value markers as null.
+def read_csv(spark: SparkSession, paths: str | Sequence[str], source: str) -> DataFrame:
+    """One row per record: the declared columns, the `UNDECLARED` cells, and `REJECTED`.
 
-    Columns are found by their header names, and undeclared ones are ignored. Short records are
-    padded with null. A record with too many fields or with text after a closing quote fails the
-    read, as its cells may have shifted. Files of over `split_above` bytes are read by many tasks.
-    """
-    header = _header(spark, path, source)
-    if not _has_file_above(spark, path, split_above):
-        cells = _read_whole_files(spark, path, header, source)
-    elif _needs_line_numbers(header, source) or has_long_records(spark, path):
-        cells = _read_split(spark, path, header, source)
-    else:
-        cells = _read_line_by_line(spark, path, header, source)
-    return _declared_columns(cells, source)
-
-
-def read_csv_stream(
-    spark: SparkSession, folder: str, source: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream each new CSV file of a folder once, by the rules of `read_csv`.
-
-    All files must share one header: that of the files present, or the declared one if none is.
+    Columns are found by their header names. Missing-value markers become null, integers may be
+    written like `1.0`, and all other text is kept as it is. Records end in LF or CRLF; blank lines
+    are skipped and short records are padded with null. A record with broken quoting or too many
+    fields fails the read, as its cells may have shifted.
     """
-    try:
-        header = _header(spark, folder, source)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        header = list(SOURCES[source])
-    reader = spark.readStream.options(**_DIALECT).schema(_text_schema(header))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _declared_columns(_refuse_ragged(reader.csv(folder), header, source), source)
-
-
-def _header(spark: SparkSession, path: str, source: str) -> list[str]:
-    header = spark.read.options(**_DIALECT).csv(path).columns
-    missing = [name for name in SOURCES[source] if name not in (*header, *LINEAGE_COLUMNS)]
-    if missing:
-        raise MissingColumnsError(f"The {source} file lacks the columns {', '.join(missing)}")
-    return header
-
-
-def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
-    if Folder(spark, path).size() <= size:
-        return False
-    lengths = spark.read.format("binaryFile").load(path).select("length")
-    return not lengths.where(F.col("length") > size).isEmpty()
-
-
-def _needs_line_numbers(header: list[str], source: str) -> bool:
-    return "line_no" in SOURCES[source] and "line_no" not in header
-
-
-def _read_whole_files(spark: SparkSession, path: str, header: list[str], source: str) -> DataFrame:
-    cells = spark.read.options(**_DIALECT).schema(_text_schema(header)).csv(path)
-    if _needs_line_numbers(header, source):
-        cells = cells.withColumn("line_no", _position_in_files(cells))
-    return _refuse_ragged(cells, header, source)
-
-
-def _read_line_by_line(spark: SparkSession, path: str, header: list[str], source: str) -> DataFrame:
-    reader = spark.read.options(**_DIALECT).option("multiLine", "false")
-    return _refuse_ragged(reader.schema(_text_schema(header)).csv(path), header, source)
-
-
-def _read_split(spark: SparkSession, path: str, header: list[str], source: str) -> DataFrame:
-    records = parse_records(split_records(spark, path), source, header)
-    text, is_header = F.col("csv_text"), F.col("is_header")
-    expected = ",".join(header)
-    other_header = is_header & (F.replace(text, F.lit('"')) != expected)
-    # One condition, so that Spark cannot drop the headers before it has verified them.
-    return records.where(
-        F.when(other_header, _refusal(f"Not all {source} files have the header {expected}", text))
-        .when(F.col("malformed"), _refusal(f"Malformed record in the {source} file", text))
-        .otherwise(~is_header)
-    )
+    if not paths:
+        return no_rows(spark, {**SOURCES[source], UNDECLARED: CELLS, REJECTED: CELLS})
+    lines = read_lines(spark, paths)
+    layouts = _layouts(lines, source)
+    if not layouts:
+        raise HeaderError(f"The {source} file is empty")
+
+    headers = {header: _column_names(header, source) for header, _ in layouts}
+    # The seller file gets its line numbers here, unless it brings its own.
+    numbering = "line_no" in SOURCES[source] and any("line_no" not in n for n in headers.values())
 
+    def of_files(rows: DataFrame, files: list[str]) -> DataFrame:
+        return rows.where(F.col("file").isin(files)) if len(layouts) > 1 else rows
 
-def _text_schema(header: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*header, _RAGGED)])
+    to_join = [files for (_, simple), files in layouts.items() if numbering or not simple]
+    joined = join_lines(of_files(lines, sum(to_join, []))) if to_join else None
 
+    def records(header: str, simple: bool) -> DataFrame:
+        return lines.where(F.col("csv_text") != header) if simple and not numbering else joined
 
-def _position_in_files(cells: DataFrame) -> Column:
-    """A number that rises through each file, and from file to file in the order of their names."""
-    names = sorted(uri.rsplit("/", 1)[-1] for uri in cells.inputFiles())
-    file_number = F.array_position(F.lit(names), F.col("_metadata.file_name")) - 1
-    return file_number * ROWS_PER_TASK + F.expr(ROW_IN_TASK) + 1
+    return union_all(
+        _typed_cells(of_files(records(header, simple), files), headers[header], source)
+        for (header, simple), files in layouts.items()
+    )
 
 
-def _refuse_ragged(cells: DataFrame, header: list[str], source: str) -> DataFrame:
-    text = F.btrim(_RAGGED, F.lit("\r\n"))
-    malformed = ~is_well_formed(text, len(header))
-    refusal = _refusal(f"Malformed record in the {source} file", text)
-    return cells.where(F.when(malformed, refusal).otherwise(True))
+def refuse_rejected(lines: DataFrame, source: str) -> DataFrame:
+    """The lines, for a reader without a quarantine: a rejected one fails the read."""
+    refusal = _refusal(f"Unreadable integer in the {source} file", F.to_json(REJECTED))
+    return lines.where(F.when(F.isnull(REJECTED), True).otherwise(refusal)).drop(REJECTED)
+
+
+def _layouts(lines: DataFrame, source: str) -> dict[tuple[str, bool], list[str]]:
+    """The files by their header, and by whether each line unlike it is one whole record."""
+    # Only lines that name a column can be headers, so the others need not be told apart.
+    names_column = " OR ".join(f"contains(csv_text, '{name}')" for name in content_columns(source))
+    files = (
+        lines.where("csv_text <> ''")
+        .withColumn("row_id", F.monotonically_increasing_id())
+        .groupBy("file", F.expr(f"IF({names_column}, csv_text, '') AS header"))
+        .agg(
+            F.expr("min(IF(block = 0, row_id, NULL)) AS first_id"),
+            F.expr("count(*) AS copies"),
+            F.expr("bool_or(opens) AS opens"),
+        )
+        .groupBy("file")
+        .agg(
+            F.expr("min_by(header, first_id)"),
+            F.expr("min_by(copies, first_id) = 1 AND NOT bool_or(opens)"),
+        )
+    )
+    layouts = defaultdict(list)
+    for file, header, line_per_record in sorted(files.collect()):
+        layouts[header or "", line_per_record].append(file)
+    return layouts
+
+
+def _column_names(header: str, source: str) -> list[str]:
+    if not re.fullmatch(f"{FIELD}(?:,{FIELD})*", header):
+        raise HeaderError(f"The {source} file has a malformed header: {header[:200]!r}")
+    (fields,) = csv.reader([header])
+    names = [name or f"column_{number}" for number, name in enumerate(fields, start=1)]
+    if missing := [name for name in content_columns(source) if name not in names]:
+        raise HeaderError(f"The {source} file lacks the columns {', '.join(missing)}")
+    if len(set(names)) < len(names):
+        raise HeaderError(f"The {source} file names a column twice: {header}")
+    return names
+
+
+def _typed_cells(records: DataFrame, names: list[str], source: str) -> DataFrame:
+    # Header names may hold anything, so cells go by their positions until they are selected.
+    cell = {name: f"_{position}" for position, name in enumerate(names)}
+    integers = [name for name in integer_columns(source) if name in cell]
+    numbered = [name for name in records.columns if name == "line_no" and name not in cell]
+
+    def declared(name: str, kind: str) -> Column:
+        if name in cell:
+            return F.col(cell[name]) if kind == TEXT else whole_number(cell[name], kind)
+        return F.col(name) if name in numbered else F.lit(None).cast(kind)
+
+    def by_name(wanted: list[str]) -> Column:
+        if not wanted:
+            return F.lit(None).cast(CELLS)
+        return F.map_from_arrays(F.lit(wanted), F.array(*(cell[name] for name in wanted)))
+
+    unreadable = [f"({cell[name]} IS NOT NULL AND {name} IS NULL)" for name in integers]
+    refusal = _refusal(f"Malformed record in the {source} file", F.col("csv_text"))
+    cells = with_fields(records, len(names), refusal).select(
+        *numbered, *(field_at(position).alias(f"_{position}") for position in range(len(names)))
+    )
+    return (
+        markers_to_null(cells)
+        .withColumns({name: declared(name, kind) for name, kind in SOURCES[source].items()})
+        .select(
+            *SOURCES[source],
+            by_name([name for name in names if name not in SOURCES[source]]).alias(UNDECLARED),
+            F.when(F.expr(" OR ".join(["false", *unreadable])), by_name(names)).alias(REJECTED),
+        )
+    )
 
 
 def _refusal(problem: str, record: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"{problem}: "), record))
-
-
-def _declared_columns(cells: DataFrame, source: str) -> DataFrame:
-    present = set(cells.columns)
-    typed = cells.selectExpr(
-        *(
-            f"try_cast({name if name in present else 'NULL'} AS {kind}) AS {name}"
-            for name, kind in SOURCES[source].items()
-        )
-    )
-    return markers_to_null(typed)

@@ -1,17 +1,15 @@
-"""Strict parsing of CSV records that arrive one per row, such as from a queue or a landing table.
+"""The grammar of a CSV record, which every reader of the library shares.
 
-Spark's CSV reader guesses its way past broken quoting. Here a record either has the expected form
-or is flagged, so that it can be quarantined instead of loaded with shifted fields.
+Spark's CSV reader guesses its way past broken quoting and rewrites quoted line ends. Here a record
+either has the expected form and keeps every character, or is recognised as malformed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import SOURCES, content_columns
+from tillhouse.catalog import content_columns
 from tillhouse.functions.text import markers_to_null
 
 # A field is quoted with inner quotes doubled, or bare. Possessive quantifiers keep matching linear.
@@ -19,41 +17,50 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
 
 
-def is_well_formed(record: Column, field_count: int) -> Column:
-    """Whether the text is a CSV record of at most `field_count` fields."""
-    return record.rlike(rf"\A{FIELD}(?:,{FIELD}){{0,{field_count - 1}}}+\z")
-
+def parse_records(records: DataFrame, source: str) -> DataFrame:
+    """Add a source's fields, as text, to `csv_text` records that arrive one per row.
 
-def parse_records(records: DataFrame, source: str, header: Sequence[str] = ()) -> DataFrame:
-    """Add a source's fields, as text, to `(line_no, csv_text)` records.
-
-    `header` names the fields in their order, if that is not the declared one. Null and empty
-    records give no row. Absent trailing fields and missing-value markers are null. A record with
-    broken quoting or too many fields has `malformed` set and all its fields null.
+    Null and empty records give no row. Absent trailing fields and missing-value markers are null.
+    A record with broken quoting or too many fields has `malformed` set and all its fields null.
     """
-    header = header or content_columns(source)
-    cells = {name: _unquoted(header.index(name)) for name in SOURCES[source] if name in header}
+    names = content_columns(source)
+    cells = {name: field_at(position) for position, name in enumerate(names)}
     return markers_to_null(
-        records.where("csv_text <> ''")
-        .withColumn("fields", _split_fields(F.col("csv_text"), len(header)))
-        .withColumn("malformed", F.expr(f"(array_size(fields) <= {len(header)}) IS NOT TRUE"))
-        .withColumn("fields", F.expr("IF(malformed, NULL, fields)"))
-        .withColumns(cells)
+        with_fields(records, len(names))
+        .withColumns({"malformed": F.isnull("fields"), **cells})
         .drop("fields")
     )
 
 
-def _split_fields(record: Column, field_count: int) -> Column:
-    """A record's fields, still quoted; null if quotes or line breaks spoil its form.
+def with_fields(records: DataFrame, field_count: int, otherwise: Column | None = None) -> DataFrame:
+    """Add the `fields` of each `csv_text` that is not empty; `otherwise` if it is malformed.
 
-    Most records have neither, and are cut at their commas without any pattern matching.
+    Most records have no quotes, or none but those around every field. They are cut at their
+    commas without any pattern matching.
     """
-    is_plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
+    record = F.col("csv_text")
+    one_line = ~record.contains("\n")
+    is_bare = one_line & ~record.contains('"') & ~record.contains("\r")
+    between_quotes = F.expr(r"""replace(substr(csv_text, 2, length(csv_text) - 2), '","', '\n')""")
+    is_all_quoted = one_line & record.like('"%"') & ~between_quotes.contains('"')
     matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
-    return F.when(is_plain, F.split(record, ",")).when(is_well_formed(record, field_count), matched)
+    fields = (
+        F.when(is_bare, F.split(record, ","))
+        .when(is_all_quoted, F.split(between_quotes, "\n"))
+        .when(record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), matched)
+    )
+    fitting = F.when(F.array_size("pieces") <= field_count, F.col("pieces")).otherwise(otherwise)
+    # Behind a generator, the fields are computed once however many filters refer to them.
+    return (
+        records.where("csv_text <> ''")
+        .withColumn("pieces", fields)
+        .withColumn("fields", F.explode(F.array(fitting)))
+        .drop("pieces")
+    )
 
 
-def _unquoted(position: int) -> Column:
+def field_at(position: int) -> Column:
+    """The content of one of the `fields`, from 0; null if the record is shorter."""
     field = f"get(fields, {position})"
     return F.expr(f"""
         IF(startswith({field}, '"'),

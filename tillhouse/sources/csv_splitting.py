@@ -1,71 +1,61 @@
-"""Cutting large CSV files into records on many tasks at once.
+"""Cutting CSV files into records on many tasks at once.
 
 Spark reads a CSV file whose fields may hold line breaks in a single task, because a task that
 starts midway cannot tell whether it is inside quotes. Here the file is read as plain lines, which
-Spark does split. The few lines that can open or close a quoted field then show which lines belong
-together, and only those are shuffled.
+Spark does split into blocks. The few lines that can open or close a quoted field then show which
+lines belong together, and only those are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.running import last_before, sums_before
 from tillhouse.session import materialize
 from tillhouse.sources.csv_records import FIELD, QUOTED_TEXT
 
+# A longer record fails the read, since a stray pair of quotes could gather a file in one task.
+MAX_RECORD_LINES = 1_000_000
+
 # SQL conditions on a line's `value`: it ends inside quotes if it starts outside, and the reverse.
 _OPENS = rf"""contains(value, '"') AND value RLIKE r'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'"""
 _CLOSES = rf"""contains(value, '"') AND value RLIKE r'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'"""
 
 
-def has_long_records(spark: SparkSession, path: str) -> bool:
-    """Whether any record continues past the end of its line."""
-    return not spark.read.text(path).where(_OPENS).isEmpty()
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each line's `file`, `block`, `csv_text`, `ending`, and if it `opens` or `closes` quotes."""
+    return spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS csv_text",
+        r"IF(endswith(value, '\r'), '\r\n', '\n') AS ending",
+        f"{_OPENS} AS opens",
+        f"{_CLOSES} AS closes",
+    )
 
 
-def split_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a file or a folder of files: `line_no`, `is_header` and `csv_text`.
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The `file` and `csv_text` of the records that lines form, without each file's header.
 
-    `line_no` is that of the record's first line, counted through the files in order of name.
+    `line_no` is that of the record's first line, counted through the files in order of name. A
+    quote that is never closed leaves its line on its own, as a malformed record.
     """
-    lines = _numbered_lines(spark, path)
+    lines = materialize(lines.withColumn("row_id", F.monotonically_increasing_id()))
+    lines = lookup(lines, _block_offsets(lines), ["file", "block"])
+    lines = lines.withColumn("line", F.expr("row_id + shift")).where("line > header_line")
     lines = lookup(lines, _parts_of_long_records(lines), "line", "left")
-    # Taking the text from both sides of the join keeps Spark from pushing a caller's checks below
-    # it, where they would see the parts of long records.
-    short = lines.selectExpr(
-        "line AS line_no", "is_header", "IF(first_line IS NULL, text, NULL) AS csv_text"
-    )
-    parts_in_order = "sort_array(collect_list((line, IF(is_last, text, text || ending) AS part)))"
+    part = "IF(is_last, csv_text, csv_text || ending)"
     long = (
         lines.where("first_line IS NOT NULL")
-        .groupBy(F.col("first_line").alias("line_no"))
-        .agg(
-            F.expr("bool_or(is_header) AS is_header"),
-            F.expr(f"array_join({parts_in_order}.part, '') AS csv_text"),
-        )
-    )
-    return short.where("csv_text IS NOT NULL").unionByName(long)
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line` with its `text` and `ending`, and whether it `opens` or `closes` a field."""
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS row_id",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
-            r"IF(endswith(value, '\r'), '\r\n', '\n') AS ending",
-            f"{_OPENS} AS opens",
-            f"{_CLOSES} AS closes",
-        )
-    )
-    return lookup(lines, _block_offsets(lines), ["file", "block"]).selectExpr(
-        "*", "row_id + shift AS line", "line = header_line AS is_header"
+        .groupBy("file", F.col("first_line").alias("line_no"))
+        .agg(F.expr(f"sort_array(collect_list((line, {part} AS part))) AS parts"))
+        .selectExpr("file", "line_no", "array_join(parts.part, '') AS csv_text")
     )
+    short = lines.where("first_line IS NULL").selectExpr("file", "line AS line_no", "csv_text")
+    return short.unionByName(long)
 
 
 def _block_offsets(lines: DataFrame) -> DataFrame:
@@ -73,13 +63,17 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
     # The windows see one row for each piece into which Spark has cut the files.
     return materialize(
         lines.groupBy("file", "block")
-        .agg(F.expr("count(*) AS size"), F.expr("max(row_id) AS last_id"))
-        .selectExpr("*", "sum(size) OVER (ORDER BY file, block) AS last_line")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("max(row_id) AS last_id"),
+            F.expr("min(IF(csv_text = '', NULL, row_id)) AS first_filled"),
+        )
+        .selectExpr("*", "sum(size) OVER (ORDER BY file, block) - last_id AS shift")
         .selectExpr(
             "file",
             "block",
-            "last_line - last_id AS shift",
-            "min(last_line - size + 1) OVER (PARTITION BY file) AS header_line",
+            "shift",
+            "min(first_filled + shift) OVER (PARTITION BY file) AS header_line",
         )
     )
 
@@ -87,23 +81,60 @@ def _block_offsets(lines: DataFrame) -> DataFrame:
 def _parts_of_long_records(lines: DataFrame) -> DataFrame:
     """Each `line` of a record that has several, the record's `first_line`, and `is_last`.
 
-    After a line that only opens, the file is inside quotes whatever came before, and after one
-    that only closes it is outside. A line that could do both, such as a lone quote, flips that.
+    Each block is followed twice: as if it were entered outside quotes, and as if inside. Where the
+    two runs end tells, from block to block of a file, which of them is the true one.
     """
-    turns = lines.where("opens OR closes").selectExpr(
-        "file", "line", "opens", "closes", "int(opens AND closes) AS flips"
-    )
-    turns = sums_before(turns, ["file"], ["line"], ["flips"]).selectExpr(
-        "*", "IF(flips = 0, int(opens) - flips_before, NULL) AS settled"
+    in_block = _before(Window.partitionBy("file", "block", "entered").orderBy("line"))
+    either = F.col("opens") & F.col("closes")
+    inside = _inside(F.col("entered"), F.when(~either, F.col("opens")), either, in_block)
+    turns = (
+        lines.where("opens OR closes")
+        .select("file", "block", "line", "opens", "closes")
+        .repartition("file", "block")
+        .withColumn("entered", F.expr("explode(array(false, true))"))
+        .withColumn("inside", inside)
+        .withColumn("start", F.expr("IF(opens AND NOT inside, line, NULL)"))
+        .withColumn("start_in_block", F.max("start").over(in_block))
     )
-    turns = last_before(turns, ["file"], ["line"], ["settled"]).selectExpr(
-        "*",
-        "(zeroifnull(settled_before) + flips_before) % 2 = 1 AS starts_inside",
-        "IF(opens AND NOT starts_inside, line, NULL) AS start",
+
+    def ending(entered: str) -> Column:
+        run = f"FILTER (WHERE entered = {entered})"
+        left = f"max_by(IF(inside, NOT closes, opens), line) {run}"
+        return F.expr(f"struct({left} AS inside, max(start) {run} AS start)")
+
+    in_file = _before(Window.partitionBy("file").orderBy("block"))
+    settles = F.expr("IF(from_outside.inside = from_inside.inside, from_inside.inside, NULL)")
+    flips = F.expr("from_outside.inside AND NOT from_inside.inside")
+    last_start = F.expr("IF(entered, from_inside.start, from_outside.start)")
+    true_runs = (
+        turns.groupBy("file", "block")
+        .agg(ending("false").alias("from_outside"), ending("true").alias("from_inside"))
+        .withColumn("entered", _inside(F.lit(False), settles, flips, in_file))
+        .select("file", "block", "entered", F.max(last_start).over(in_file).alias("start_before"))
     )
+    parts = f"""
+        IF(line - first_line < {MAX_RECORD_LINES},
+           sequence(first_line, line),
+           raise_error('Malformed record of over {MAX_RECORD_LINES} lines in ' || file))"""
     return materialize(
-        last_before(turns, ["file"], ["line"], ["start"])
-        .where("starts_inside AND closes")
-        .withColumn("part", F.expr("explode(sequence(start_before, line))"))
-        .selectExpr("start_before AS first_line", "part = line AS is_last", "part AS line")
+        turns.where("inside AND closes")
+        .join(true_runs, ["file", "block", "entered"])
+        .withColumn("first_line", F.coalesce("start_in_block", "start_before"))
+        .withColumn("part", F.explode(F.expr(parts)))
+        .selectExpr("first_line", "part = line AS is_last", "part AS line")
     )
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _inside(at_first: Column, settles: Column, flips: Column, before: WindowSpec) -> Column:
+    """Whether a step starts inside quotes.
+
+    Some steps settle that whatever came before them, some flip it, as a lone quote does, and the
+    others leave it.
+    """
+    flipped = F.count_if(flips).over(before) % 2 == 1
+    settled = F.last(settles != flipped, ignorenulls=True).over(before)
+    return F.coalesce(settled, at_first) != flipped

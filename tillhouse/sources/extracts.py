@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import CSV_RECORD_COLUMNS, RUN_LOG_COLUMNS, SOURCES, Columns, ddl
+from tillhouse.catalog import CSV_RECORD_COLUMNS, RUN_LOG_COLUMNS, SOURCES, TEXT, Columns, ddl
+from tillhouse.functions.numbers import whole_number
 from tillhouse.functions.text import markers_to_null
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.csv_records import parse_records
@@ -42,6 +43,15 @@ class Extracts:
         """The new and re-extracted lines of orders, customers or products."""
         return markers_to_null(self._read(f"revised_{source}", SOURCES[source]))
 
+    def revised_items(self) -> DataFrame:
+        """All present items of re-extracted orders. A position that is no whole number is null."""
+        cells = self._read("revised_order_items", {**SOURCES["order_items"], "order_item_id": TEXT})
+        return markers_to_null(cells).withColumn("order_item_id", whole_number("order_item_id"))
+
+    def redated_orders(self) -> DataFrame:
+        """The lines of orders that were booked in the wrong period, later than the revisions."""
+        return markers_to_null(self._read("redated_orders", SOURCES["orders"]))
+
     def seller_records(self) -> DataFrame:
         """The next complete seller file, one unparsed record per row."""
         return self._read("revised_sellers_csv", CSV_RECORD_COLUMNS)
@@ -69,14 +79,28 @@ class RevisedExtracts(Extracts):
             records = parse_records(self.seller_records(), source)
             return records.where("NOT malformed").select(*SOURCES[source])
         if source == "orders":
-            revised = self.revised_lines(source)
-            revised_ids = revised.select("order_id").distinct()
-            return revised.unionByName(
-                lookup(super().lines(source), revised_ids, "order_id", "left_anti")
-            )
+            return _superseded(super().lines(source), self.revised_lines(source))
         return super().lines(source)
 
 
+class CorrectedExtracts(Extracts):
+    """The sources with every correction of orders and items: each order as last extracted."""
+
+    def lines(self, source: str) -> DataFrame:
+        """The lines to restate the fact from."""
+        lines = super().lines(source)
+        if source == "orders":
+            revised = _superseded(lines, self.revised_lines(source))
+            return _superseded(revised, self.redated_orders())
+        return _superseded(lines, self.revised_items()) if source == "order_items" else lines
+
+
 def growing_extracts(spark: SparkSession, folder: str) -> list[Extracts]:
     """The extracts as they stood at each of the earlier exports, and as they stand now."""
     return [Extracts(spark, folder, last_export) for last_export in (*EARLIER_EXPORTS, None)]
+
+
+def _superseded(lines: DataFrame, later: DataFrame) -> DataFrame:
+    """The later lines, and the earlier ones of all other orders."""
+    later_ids = later.select("order_id").distinct()
+    return later.unionByName(lookup(lines, later_ids, "order_id", "left_anti"))

@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 
 RUN_LOG = "run_log"
 STATUSES = ("running", "success", "failed")
+_COLUMNS = {**RUN_LOG_COLUMNS, "rows_left_out": "bigint"}
 
 
 def _now() -> datetime:
@@ -35,7 +36,10 @@ def _now() -> datetime:
 
 @dataclass
 class Attempt:
-    """One entry of the run log. Times are in UTC."""
+    """One entry of the run log. Times are in UTC.
+
+    `rows_left_out` counts the lines that a Bronze load quarantined or found behind its lookback.
+    """
 
     table_name: str
     id: int = field(default_factory=lambda: secrets.randbits(63))
@@ -45,6 +49,7 @@ class Attempt:
     rows_loaded: int = 0
     watermark_value: datetime | None = None
     error_message: str | None = None
+    rows_left_out: int = 0
 
 
 @dataclass(frozen=True)
@@ -90,10 +95,9 @@ class RunLog:
 
     def read(self, since: date | None = None) -> DataFrame:
         """One row per attempt in its latest state; with `since`, of those started from that day."""
-        if not self.root.exists(RUN_LOG):
-            return no_rows(self.spark, RUN_LOG_COLUMNS)
-        reader = self.spark.read.schema(ddl({**RUN_LOG_COLUMNS, "day": "date"}))
-        states = reader.json(self.root.locate(RUN_LOG))
-        if since:
-            states = states.where(F.col("day") >= since)
-        return keep_last(states.drop("day"), ["id"], ["run_finished_at"])
+        first = f"{RUN_LOG}/day={since or ''}"
+        days = [day for day in self.root.matching(f"{RUN_LOG}/day=*") if day >= first]
+        if not days:
+            return no_rows(self.spark, _COLUMNS)
+        states = self.spark.read.json(list(map(self.root.locate, days)), ddl(_COLUMNS))
+        return keep_last(states, ["id"], ["run_finished_at"])

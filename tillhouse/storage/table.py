@@ -1,7 +1,7 @@
 """A Parquet table whose loads take effect all at once.
 
 A load writes to a new folder under `data/`, which no reader sees. It takes effect when the next
-numbered file under `versions/` lists that folder. Nothing is overwritten or removed, so a failed
+numbered file under `versions/` lists its files. Nothing is overwritten or removed, so a failed
 load leaves the table as it was, and a DataFrame keeps reading the version it was opened on.
 """
 
@@ -20,15 +20,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import TEXT, TIME, TableSpec, ddl
+from tillhouse.catalog import LOAD_NO, TEXT, TIME, TableSpec, ddl
 from tillhouse.files import Folder
 from tillhouse.operators.dedup import keep_last
 from tillhouse.session import no_rows
 
-# On the rows of `read_folders`: the column that names their folder, and SQL for the number of the
-# version that first held it.
-FOLDER = "_folder"
-LOAD_NUMBER = "int(split_part(load, '-', 1))"
+# The column that names the file of each row of `read_files`.
+FILE = "_file"
 
 # The size of file that compaction aims for.
 TARGET_FILE_BYTES = 128 * 2**20
@@ -50,7 +48,7 @@ class Version:
     """One state of a table. Number 0 stands for a table that does not exist yet.
 
     Attributes:
-        folders: The data folders that make up the table.
+        files: The data files that make up the table, by their paths under `data/`.
         watermark: Where the next incremental load resumes.
         last_key: The greatest surrogate key handed out so far.
         batches: For each job, the last batch that it applied.
@@ -59,23 +57,28 @@ class Version:
     """
 
     number: int = 0
-    folders: Sequence[str] = ()
+    files: Sequence[str] = ()
     watermark: datetime | None = None
     last_key: int = 0
     batches: Mapping[str, str] = field(default_factory=dict)
     source_version: int = 0
 
+    @property
+    def load_count(self) -> int:
+        """How many loads the files stem from."""
+        return len(set(map(_load_of, self.files)))
+
     def swap(self, added: Sequence[str], removed: Sequence[str] = ()) -> Version:
-        """This version with some folders added and others left out."""
+        """This version with some files added and others left out."""
         left_out = set(removed)
-        kept = [folder for folder in self.folders if folder not in left_out]
-        return replace(self, folders=[*kept, *added])
+        kept = [file for file in self.files if file not in left_out]
+        return replace(self, files=[*kept, *added])
 
 
 class Staged(NamedTuple):
     """Rows that are written but not yet published."""
 
-    folders: Sequence[str]
+    files: Sequence[str]
     rows: int
 
 
@@ -96,6 +99,9 @@ class Table:
             return Version()
         state = json.loads(self.root.read_text(self._version_file(number)))["version"]
         watermark = state.pop("watermark")
+        # Older versions list whole folders.
+        if "folders" in state:
+            state["files"] = [file for name in state.pop("folders") for file in self._listed(name)]
         return Version(watermark=watermark and datetime.fromisoformat(watermark), **state)
 
     def holds_batch(self) -> bool:
@@ -103,54 +109,52 @@ class Table:
         return bool(self.batch) and self.version().batches.get(self.batch.job) == self.batch.id
 
     def read(self, version: Version | None = None, extras: bool = False) -> DataFrame:
-        """The declared columns; with `extras` also the audit time and the partition column."""
-        return self._current_rows((version or self.version()).folders, extras)
-
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some data folders, published or not, each with its folder's name."""
-        columns = {**self._all_columns(), "load": TEXT}
-        if not folders:
-            return no_rows(self.spark, {**columns, FOLDER: TEXT})
-        data = self.root.locate(f"{self.spec.name}/data")
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", data)
-        rows = reader.parquet(*(f"{data}/{name}" for name in folders))
-        levels = ", ".join(f"'{name}=' || {name}" for name in self._folder_levels())
-        return rows.selectExpr("*", f"concat_ws('/', {levels}) AS {FOLDER}")
-
-    def partitions(self, folders: Iterable[str]) -> list[int]:
-        """The partition values that some of a partitioned table's folders hold, ascending."""
-        return sorted(set(map(_partition_value, folders)))
-
-    def partition_folders(self, version: Version, values: Container[int]) -> list[str]:
-        """The folders of a partitioned table's version that hold the given partitions."""
-        return [folder for folder in version.folders if _partition_value(folder) in values]
-
-    def stage(self, rows: DataFrame, base: Version) -> Staged:
-        """Write rows, cast to the declared schema and stamped, for the version after `base`."""
-        spec = self.spec
-        columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()]
-        if spec.audit in rows.columns:
-            columns.append(spec.audit)
-        elif spec.audit:
-            columns.append(f"convert_timezone('UTC', localtimestamp()) AS {spec.audit}")
-        load = _load_prefix(base.number + 1) + uuid.uuid4().hex
-        folder = f"'{load}'"
-        if spec.partition:
-            name, expression = spec.partition
-            columns.append(f"CAST({expression} AS int) AS {name}")
-            folder = f"'{load}/{name}=' || {name}"
+        """The declared columns; with `extras` all stored ones and the partition column."""
+        return self._current_rows((version or self.version()).files, extras)
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """All columns of some data files, published or not, and the name of each row's file."""
+        if not files:
+            return no_rows(self.spark, {**self._all_columns(), FILE: TEXT})
+        schema = ddl({**self._all_columns(), "load": TEXT})
+        reader = self.spark.read.schema(schema).option("basePath", self._data_path(""))
+        levels = ", ".join(f"'{name}=' || {name}" for name in ("load", *self._partition_columns()))
+        return reader.parquet(*map(self._data_path, files)).selectExpr(
+            *self._all_columns(), f"concat_ws('/', {levels}, _metadata.file_name) AS {FILE}"
+        )
+
+    def retains(self, files: Iterable[str]) -> bool:
+        """Whether these files of an earlier version are all still there."""
+        return all(self.root.exists(f"{self.spec.name}/data/{file}") for file in files)
+
+    def partitions(self, files: Iterable[str]) -> list[int]:
+        """The partition values that some of a partitioned table's files hold, ascending."""
+        return sorted(set(map(_partition_value, files)))
+
+    def partition_files(self, version: Version, values: Container[int]) -> list[str]:
+        """The files of a partitioned table's version that hold the given partitions."""
+        return [file for file in version.files if _partition_value(file) in values]
+
+    def stage(self, rows: DataFrame, base: Version, file_count: int | None = None) -> Staged:
+        """Write rows, cast to the declared schema, for the version after `base`.
+
+        Rows keep the audit time and load number that they have; the others are stamped.
+        """
+        spec, load = self.spec, _load_prefix(base.number + 1) + uuid.uuid4().hex
+        rows = rows.selectExpr(*self._stored_values(rows.columns, base.number + 1))
+        if spec.cluster_by:
+            order = [*self._partition_columns(), *spec.cluster_by]
+            rows = rows.repartitionByRange(*filter(None, [file_count]), *order)
+            rows = rows.sortWithinPartitions(*order)
+        elif file_count:
+            rows = rows.repartition(file_count)
 
         written = Observation()
-        rows = rows.selectExpr(*columns).observe(
-            written, F.expr(f"collect_set({folder}) AS folders"), F.expr("count(*) AS `rows`")
-        )
-        if spec.sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_columns(), *spec.sort_by)
-        rows.write.parquet(
-            self.root.locate(f"{spec.name}/data/{load}"),
-            partitionBy=self._partition_columns() or None,
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(
+            self._data_path(load), partitionBy=self._partition_columns() or None
         )
-        return Staged(**written.get)
+        count = written.get["rows"]
+        return Staged(self._listed(self._folder_pattern(load)) if count else [], count)
 
     def publish(self, draft: Version) -> Version:
         """Make `draft`, an edited copy of the current version, the next version."""
@@ -169,72 +173,96 @@ class Table:
         """Replace the table's content and return the number of rows written."""
         base = self.version()
         staged = self.stage(rows, base)
-        self.publish(replace(base, folders=staged.folders, source_version=0))
+        self.publish(replace(base, files=staged.files, source_version=0))
         return staged.rows
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number."""
         base = self.version()
         staged = self.stage(rows, base)
-        self.publish(base.swap(staged.folders))
+        self.publish(base.swap(staged.files))
         return staged.rows
 
     def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> int:
         """Merge the latest loads into files of about `file_bytes`; return the rows rewritten.
 
         Early loads stay as long as each fills a file and outweighs all later ones together. So few
-        folders remain, yet a large table is not rewritten for the sake of some small additions.
+        files remain, yet a large table is not rewritten for the sake of some small additions.
         """
         base = self.version()
         sizes = Counter()
-        for folder in base.folders:
-            sizes[_load_of(folder)] += self.root.size(f"{self.spec.name}/data/{folder}")
+        for file in base.files:
+            sizes[_load_of(file)] += self.root.size(f"{self.spec.name}/data/{file}")
         for load, size in list(sizes.items()):
             if size < file_bytes or size <= sizes.total() - size:
                 break
             del sizes[load]
         if not sizes:
             return 0
-        merged = [folder for folder in base.folders if _load_of(folder) in sizes]
+        merged = [file for file in base.files if _load_of(file) in sizes]
         file_count = math.ceil(sizes.total() / file_bytes)
-        staged = self.stage(self._current_rows(merged, extras=True).repartition(file_count), base)
-        self.publish(base.swap(staged.folders, removed=merged))
+        staged = self.stage(self._current_rows(merged, extras=True), base, file_count)
+        self.publish(base.swap(staged.files, removed=merged))
         return staged.rows
 
-    def retired_folders(self, keep_versions: int = 2) -> list[str]:
+    def retired_files(self, keep_versions: int = 2) -> list[str]:
         """The paths of the data that none of the last versions lists, for a retention job.
 
-        Folders that a load may still be writing are not among them.
+        Files that a load may still be writing are not among them.
         """
         if keep_versions < 1:
             raise ValueError("The current version must be kept")
         latest = self._latest_number()
         kept = range(latest + 1)[-keep_versions:]
-        listed = {folder for number in kept for folder in self.version(number).folders}
-        data = Folder(self.spark, self.root.locate(f"{self.spec.name}/data"))
-        written = data.matching("/".join(f"{name}=*" for name in self._folder_levels()))
+        needed = {file for number in kept for file in self.version(number).files}
         return [
-            data.locate(folder)
-            for folder in written
-            if folder not in listed and folder < _load_prefix(latest + 1)
+            self._data_path(file)
+            for file in self._listed(self._folder_pattern("load=*"))
+            if file not in needed and file < _load_prefix(latest + 1)
         ]
 
-    def _current_rows(self, folders: Sequence[str], extras: bool) -> DataFrame:
-        rows = self.read_folders(folders)
+    def _current_rows(self, files: Sequence[str], extras: bool) -> DataFrame:
+        rows = self.read_files(files)
         columns = list(self._all_columns() if extras else self.spec.columns)
-        if self.spec.latest_wins and len(folders) > 1:
-            rows = keep_last(rows.select(*columns, "load"), self.spec.key, ["load"])
+        if self.spec.latest_wins and len(set(map(_load_of, files))) > 1:
+            load = F.substring(FILE, 1, len(_load_prefix(0))).alias("load")
+            rows = keep_last(rows.select(*columns, load), self.spec.key, ["load"])
         return rows.selectExpr(*columns)
 
-    def _folder_levels(self) -> list[str]:
-        return ["load", *self._partition_columns()]
+    def _stored_values(self, given: Sequence[str], load_no: int) -> list[str]:
+        """SQL for every stored column, over rows that have the `given` ones."""
+        spec = self.spec
+        stamps = {spec.audit: "convert_timezone('UTC', localtimestamp())", LOAD_NO: str(load_no)}
+
+        def value(name: str) -> str:
+            if name in spec.columns:
+                return f"`{name}`"
+            if name in self._partition_columns():
+                return spec.partition[1]
+            return f"coalesce({name if name in given else 'NULL'}, {stamps.get(name, 'NULL')})"
+
+        columns = self._all_columns().items()
+        return [f"CAST({value(name)} AS {kind}) AS `{name}`" for name, kind in columns]
+
+    def _listed(self, folders: str) -> list[str]:
+        """The data files in the folders that match a pattern."""
+        prefix = f"{self.spec.name}/data/"
+        found = self.root.matching(f"{prefix}{folders}/part-*.parquet")
+        return [name.removeprefix(prefix) for name in found]
+
+    def _folder_pattern(self, load: str) -> str:
+        return "/".join([load, *(f"{name}=*" for name in self._partition_columns())])
+
+    def _data_path(self, name: str) -> str:
+        return self.root.locate(f"{self.spec.name}/data/{name}")
 
     def _partition_columns(self) -> list[str]:
         return [self.spec.partition[0]] if self.spec.partition else []
 
     def _all_columns(self) -> dict[str, str]:
         audit = {self.spec.audit: TIME} if self.spec.audit else {}
-        return {**self.spec.columns, **audit, **dict.fromkeys(self._partition_columns(), "int")}
+        partition = dict.fromkeys(self._partition_columns(), "int")
+        return {**self.spec.columns, **audit, **self.spec.extras, **partition}
 
     def _version_file(self, number: int) -> str:
         return f"{self.spec.name}/versions/{number:010d}.json"
@@ -256,9 +284,9 @@ def _load_prefix(number: int) -> str:
     return f"load={number:010d}-"
 
 
-def _load_of(folder: str) -> str:
-    return folder.partition("/")[0]
+def _load_of(file: str) -> str:
+    return file.partition("/")[0]
 
 
-def _partition_value(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _partition_value(file: str) -> int:
+    return int(file.split("/")[1].partition("=")[2])

@@ -1,12 +1,12 @@
 """Upserts on Parquet, with stable surrogate keys and constraints verified before publishing.
 
-Only inserted and changed rows are written, plus the remainder of the folders that held a changed
-row. A load that only inserts rewrites nothing, and one that changes nothing adds no data.
+Only inserted and changed rows are written, plus the remainder of the files that held a changed or
+deleted row. A load that only inserts rewrites nothing, and one that changes nothing adds no data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import TableSpec
 from tillhouse.operators.dedup import keep_last
+from tillhouse.operators.joins import Keys
 from tillhouse.operators.keys import Relation, dangling_values
-from tillhouse.operators.merge import merge_rows, number_new_rows
-from tillhouse.storage.table import FOLDER, Table, Version
+from tillhouse.operators.merge import OUTCOME, merge_rows, number_new_rows
+from tillhouse.session import materialize, run_together
+from tillhouse.storage.table import FILE, Table, Version
 from tillhouse.storage.warehouse import Warehouse
 
+_CHANGED = f"{OUTCOME} <> 'unchanged'"
+
 
 class ConstraintError(ValueError):
     """A batch breaks a table's constraints. None of it was published."""
@@ -31,14 +35,16 @@ class ConstraintError(ValueError):
 
 
 class Upserted(NamedTuple):
-    """What was measured on the offered rows while they were merged and written."""
+    """What was measured on the offered rows while they were merged."""
 
     offered: int
     inserted: int
     updated: int
+    deleted: int
+    written: int
     null_keys: int
     repeated_keys: int
-    outdated_folders: Sequence[str]
+    outdated_files: Sequence[str]
     last_key: int
 
 
@@ -48,7 +54,7 @@ def upsert(
     offered: DataFrame,
     *,
     updatable: Sequence[str] | None = None,
-    within: DataFrame | None = None,
+    stored: DataFrame | None = None,
 ) -> Upserted:
     """Insert the new keys of `offered` into a table and update the existing ones, all or nothing.
 
@@ -58,90 +64,146 @@ def upsert(
     Args:
         updatable: The columns to overwrite, by default those that the table declares. If there are
             none, existing keys are left alone.
-        within: Distinct keys that include every offered key already stored. If Spark knows them to
-            be few, they filter the stored rows as these are read, which spares shuffling them all.
+        stored: Rows from `find_rows` that include every offered key already stored. They spare a
+            small batch from reading and shuffling the whole table.
     """
     table = warehouse.table(name)
-    spec, base = table.spec, table.version()
-    updatable = spec.updatable if updatable is None else updatable
-    merged = _merge(table, base, offered, updatable, within)
-    folders, result = _stage_verified(warehouse, table, base, merged, "outcome <> 'unchanged'")
-    draft = base.swap(folders, removed=result.outdated_folders)
-    if result.outdated_folders:
-        written_keys = table.read_folders(folders).select(*spec.key)
-        outdated = table.read_folders(result.outdated_folders)
-        remainder = outdated.join(written_keys, list(spec.key), "left_anti")
-        draft = draft.swap(table.stage(remainder, base).folders)
-    table.publish(replace(draft, last_key=result.last_key))
-    return result
+    base = table.version()
+    updatable = table.spec.updatable if updatable is None else updatable
+    return _apply(warehouse, table, base, _merge(table, base, stored, offered, updatable))
+
+
+def restate(
+    warehouse: Warehouse,
+    name: str,
+    offered: DataFrame,
+    *,
+    stored: DataFrame | None = None,
+    source_version: int = 0,
+) -> Upserted:
+    """Like `upsert`, but overwrite every column and delete the keys that are not offered.
+
+    With `stored`, only those rows can be deleted. `source_version` is published with the rows.
+    """
+    table = warehouse.table(name)
+    base = replace(table.version(), source_version=source_version)
+    merged = _merge(table, base, stored, offered, table.spec.attributes, deleting=True)
+    return _apply(warehouse, table, base, merged)
 
 
-def replace_partition(warehouse: Warehouse, name: str, value: int, offered: DataFrame) -> Upserted:
-    """Make the offered rows of one partition its whole content, all or nothing.
+def replace_partitions(
+    warehouse: Warehouse, name: str, values: Collection[int], offered: DataFrame
+) -> Upserted:
+    """Write some partitions anew from the offered rows, together, and rewrite no other file.
 
-    Rows that stay keep their surrogate keys. A key that is stored in another partition is left
-    there, since moving it would rewrite that partition and adding it would repeat the key.
+    Rows keep their surrogate keys, also those that move out to another partition. A key that is
+    stored in another partition is left there until that one is replaced.
     """
     table = warehouse.table(name)
     spec, base = table.spec, table.version()
-    _, expression = spec.partition
-    replaced = table.partition_folders(base, [value])
-    merged = _merge(table, base, offered.where(F.expr(expression) == value), spec.attributes)
-    merged = merged.where(F.isnull(FOLDER) | F.col(FOLDER).isin(replaced))
-    folders, result = _stage_verified(warehouse, table, base, merged, "true")
-    table.publish(replace(base.swap(folders, removed=replaced), last_key=result.last_key))
-    return result
+    column, expression = spec.partition
+    merged = _merge(table, base, None, offered, spec.attributes, deleting=True)
+    belongs = F.coalesce(column, F.expr(expression)).isin(list(values))
+    return _apply(warehouse, table, base, merged.where(belongs), written="true")
+
+
+def find_rows(table: Table, keys: Keys) -> DataFrame:
+    """The stored rows that have one of the keys. Of other files, only the key columns are read."""
+    return keys.pick(table.read_files(_files_holding(table, keys)))
+
+
+def replace_rows(table: Table, keys: Keys, rows: DataFrame) -> None:
+    """Put `rows` in the place of all stored rows that have one of the keys."""
+    base = table.version()
+    table.publish(_rewritten(table, base, _files_holding(table, keys), keys.values, rows))
+
+
+def _files_holding(table: Table, keys: Keys) -> list[str]:
+    files = table.version().files
+    if not (files and keys.count):
+        return []
+    holding = keys.pick(table.read_files(files)).select(FILE).distinct()
+    return [file for (file,) in holding.collect()]
 
 
 def _merge(
     table: Table,
     base: Version,
+    stored: DataFrame | None,
     offered: DataFrame,
     updatable: Sequence[str],
-    within: DataFrame | None = None,
+    deleting: bool = False,
 ) -> DataFrame:
     spec = table.spec
-    stored = table.read_folders(base.folders).selectExpr(*spec.columns, FOLDER)
-    if within is not None:
-        stored = stored.join(within, list(spec.key), "left_semi")
+    stored = table.read_files(base.files) if stored is None else stored
     declared = offered.selectExpr(
         *(f"CAST(`{name}` AS {spec.columns[name]})" for name in (*spec.key, *spec.attributes))
     )
     distinct = keep_last(declared, spec.key, count_as="_copies")
-    merged = merge_rows(stored, distinct, spec.key, updatable)
+    merged = merge_rows(stored, distinct, spec.key, updatable, deleting)
     return number_new_rows(merged, spec.surrogate, base.last_key) if spec.surrogate else merged
 
 
-def _stage_verified(
-    warehouse: Warehouse, table: Table, base: Version, merged: DataFrame, written: str
-) -> tuple[Sequence[str], Upserted]:
-    """Stage the merged rows that meet the `written` condition, and verify the constraints."""
+def _apply(
+    warehouse: Warehouse, table: Table, base: Version, merged: DataFrame, written: str = _CHANGED
+) -> Upserted:
+    """Publish the merged rows that meet the `written` condition, if all constraints hold."""
     spec = table.spec
     null_key = " OR ".join(f"{column} IS NULL" for column in spec.key)
     metrics = [
-        "count(*) AS offered",
-        "count_if(outcome = 'inserted') AS inserted",
-        "count_if(outcome = 'updated') AS updated",
+        "count(_copies) AS offered",
+        *(f"count_if({OUTCOME} = '{how}') AS {how}" for how in ("inserted", "updated", "deleted")),
+        f"count_if({written}) AS written",
         f"zeroifnull(sum(IF({null_key}, _copies, 0))) AS null_keys",
         f"count_if(_copies > 1 AND NOT ({null_key})) AS repeated_keys",
-        f"collect_set(IF(outcome = 'updated', {FOLDER}, NULL)) AS outdated_folders",
+        f"collect_set(IF({written}, {FILE}, NULL)) AS outdated_files",
         f"greatest(max({spec.surrogate or 0}), {base.last_key}) AS last_key",
     ]
     observation = Observation()
-    staged = table.stage(merged.observe(observation, *map(F.expr, metrics)).where(written), base)
+    observed = merged.observe(observation, *map(F.expr, metrics))
+    # Writing the changes out fixes their new surrogate keys before any further shuffle.
+    changes = materialize(observed.where(written).select(*spec.columns, OUTCOME))
     result = Upserted(**observation.get)
+
     violations = {"rows with a null key": result.null_keys, "repeated keys": result.repeated_keys}
-    if spec.foreign_keys and staged.rows:
-        violations |= _dangling_rows(warehouse, spec, table.read_folders(staged.folders))
+    draft = base
+    if result.written:
+        rows = changes.where(f"{OUTCOME} <> 'deleted'")
+        replaced = changes.where(f"{OUTCOME} <> 'inserted'").select(*spec.key)
+        draft, dangling = run_together(
+            warehouse.spark,
+            [
+                lambda: _rewritten(table, base, result.outdated_files, replaced, rows),
+                lambda: _dangling_rows(warehouse, spec, rows, result.written),
+            ],
+        )
+        violations |= dangling
     if any(violations.values()):
         raise ConstraintError(spec.name, violations)
-    return staged.folders, result
+    table.publish(replace(draft, last_key=result.last_key))
+    return result
 
 
-def _dangling_rows(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> dict[str, int]:
-    relations = (
-        Relation(f"{column} is not in {parent}", rows, column, warehouse.read(parent), key)
-        for column, (parent, key) in spec.foreign_keys.items()
-    )
+def _rewritten(
+    table: Table, base: Version, files: Sequence[str], replaced: DataFrame, rows: DataFrame
+) -> Version:
+    """A draft in which `files` give way to `rows` and to their own rows of other keys."""
+    if files:
+        remainder = table.read_files(files).join(replaced, replaced.columns, "left_anti")
+        rows = rows.unionByName(remainder, allowMissingColumns=True)
+    return base.swap(table.stage(rows, base).files, removed=files)
+
+
+def _dangling_rows(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, count: int
+) -> dict[str, int]:
+    if not spec.foreign_keys:
+        return {}
+
+    def relation(column: str, parent: str, key: str) -> Relation:
+        members = Keys(rows.selectExpr(f"{column} AS {key}"), count).pick(warehouse.read(parent))
+        return Relation(f"{column} is not in {parent}", rows, column, members, key)
+
+    relations = (relation(column, *target) for column, target in spec.foreign_keys.items())
     counts = dangling_values(relations).groupBy("relation").sum("child_rows").collect()
-    return {f"rows whose {relation}": count for relation, count in sorted(counts)}
+    return {f"rows whose {name}": dangling for name, dangling in sorted(counts)}

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import StreamingQuery
-
 from tillhouse.plans.silver import clean_customers
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import Inbox, append_rows, start_stream
+from tillhouse.streaming.inbox import Inbox
+from tillhouse.streaming.live import LiveStream, start_live_table
 
 
-def start_customer_survivors(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
+def start_customer_survivors(warehouse: Warehouse, inbox: Inbox) -> LiveStream:
     """Keep `live_customers` equal to Silver customers over all lines so far.
 
     The Silver rule is a single aggregate, so it runs on the stream as it is. Each batch upserts the
     persons that it touched.
     """
-    survivors = clean_customers(inbox.lines(warehouse.spark, "customers"))
-    return start_stream(warehouse, inbox, "live_customers", survivors, append_rows)
+    return start_live_table(warehouse, inbox, "live_customers", ["customers"], clean_customers)

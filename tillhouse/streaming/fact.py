@@ -2,55 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import replace
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog import FACT
-from tillhouse.plans.matching import FactInputs, match_item_versions, winning_versions
+from tillhouse.operators.joins import Keys
+from tillhouse.plans.fact import ITEM_QUARANTINE
+from tillhouse.plans.matching import (
+    FactInputs,
+    match_item_versions,
+    unloadable_items,
+    winning_versions,
+)
 from tillhouse.plans.silver import clean_order_items
 from tillhouse.plans.star import NATURAL_IDS, with_attributes
-from tillhouse.storage.upsert import upsert
+from tillhouse.session import materialize, run_together
+from tillhouse.sources.csv_files import refuse_rejected
+from tillhouse.storage.upsert import find_rows, upsert
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import Inbox, start_stream
+from tillhouse.streaming.inbox import Inbox
+from tillhouse.streaming.runner import load_batch, start_file_stream
 
 
 def start_fact_items(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Match arriving items to the stored orders, payments and dimensions, and upsert the fact.
 
     When an item comes again, its greatest version replaces the stored row whole, so the fact ends
-    the same in whatever order the lines arrive.
+    the same in whatever order the lines arrive. Items that would break a constraint are set aside.
+
+    A batch reads whole only the files that hold its orders, and shuffles only the rows it needs.
     """
-    items = clean_order_items(inbox.lines(warehouse.spark, "order_items"))
-    return start_stream(warehouse, inbox, FACT.name, items, _upsert_greatest)
-
-
-def _upsert_greatest(warehouse: Warehouse, name: str, items: DataFrame) -> int:
-    inputs = replace(FactInputs.keyed(warehouse, warehouse).for_orders(items), items=items)
-    arrived_keys = items.select(*FACT.key).distinct()
-    rivals = warehouse.read(name).join(arrived_keys, list(FACT.key), "left_semi")
-    with _measured(items), _measured(inputs.orders), _measured(rivals) as rival_count:
-        versions = match_item_versions(inputs)
-        if rival_count:
-            stored = with_attributes(rivals, warehouse, NATURAL_IDS)
-            versions = versions.unionByName(stored.select(*versions.columns))
-        return upsert(
-            warehouse,
-            name,
-            winning_versions(versions),
-            updatable=FACT.attributes,
-            within=rivals.select(*FACT.key),
-        ).offered
-
-
-@contextmanager
-def _measured(rows: DataFrame) -> Iterator[int]:
-    """Cache and count rows. Knowing them to be few, Spark joins large tables to them unshuffled."""
-    rows.persist()
-    try:
-        yield rows.count()
-    finally:
-        rows.unpersist()
+    return start_file_stream(warehouse, inbox, FACT.name, ["order_items"], _load_items)
+
+
+def _load_items(target: Warehouse, lines: Mapping[str, DataFrame]) -> None:
+    items = materialize(clean_order_items(refuse_rejected(lines["order_items"], "order_items")))
+    count = items.count()
+
+    def stored_for(name: str, *key: str) -> DataFrame:
+        return find_rows(target.table(name), Keys(items.select(*key), count))
+
+    silver = (partial(stored_for, f"silver_{name}", "order_id") for name in ("orders", "payments"))
+    inputs = FactInputs.for_batch(items, *run_together(target.spark, silver), target)
+
+    def load_fact() -> None:
+        with target.run_log.attempt(FACT.name) as attempt:
+            rivals = materialize(stored_for(FACT.name, *FACT.key))
+            versions = match_item_versions(inputs)
+            earlier = with_attributes(rivals, target, NATURAL_IDS, at_most=count)
+            winners = winning_versions(versions.unionByName(earlier.select(*versions.columns)))
+            upserted = upsert(target, FACT.name, winners, updatable=FACT.attributes, stored=rivals)
+            attempt.rows_loaded = upserted.offered
+
+    def set_aside() -> None:
+        target.table(ITEM_QUARANTINE).append(unloadable_items(inputs))
+
+    load_batch(target, {FACT.name: load_fact}, {ITEM_QUARANTINE: set_aside})

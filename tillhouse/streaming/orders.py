@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.dedup import first_sightings
-from tillhouse.plans.bronze import append_orders
+from tillhouse.plans.bronze import append_lines
 from tillhouse.plans.silver import clean_orders
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import Inbox, add_counts, append_rows, start_stream
+from tillhouse.streaming.inbox import Inbox
+from tillhouse.streaming.live import LiveStream, add_counts, start_live_table
+from tillhouse.streaming.runner import load_batch, start_file_stream
 
 
 def start_bronze_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -20,25 +25,30 @@ def start_bronze_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     moves the watermark on, so that a batch load can take over without repeating lines.
     """
 
-    def append(target: Warehouse, name: str, batch: DataFrame) -> int:
-        table = target.table(name)
-        rows, _ = append_orders(table, table.version(), batch)
-        return rows
+    def load(target: Warehouse, lines: Mapping[str, DataFrame]) -> None:
+        append = partial(append_lines, target, "orders", lines["orders"])
+        load_batch(target, {"bronze_orders": append})
 
-    lines = inbox.lines(warehouse.spark, "orders")
-    return start_stream(warehouse, inbox, "bronze_orders", lines, append)
+    return start_file_stream(warehouse, inbox, "bronze_orders", ["orders"], load)
 
 
-def start_clean_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
+def start_clean_orders(warehouse: Warehouse, inbox: Inbox) -> LiveStream:
     """Append cleaned orders to `live_orders`, dropping rows that were delivered before."""
-    distinct_orders = first_sightings(clean_orders(inbox.lines(warehouse.spark, "orders")))
-    return start_stream(warehouse, inbox, "live_orders", distinct_orders, append_rows)
+
+    def distinct_orders(lines: DataFrame) -> DataFrame:
+        return first_sightings(clean_orders(lines))
+
+    return start_live_table(warehouse, inbox, "live_orders", ["orders"], distinct_orders)
 
 
-def start_daily_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
+def start_daily_orders(warehouse: Warehouse, inbox: Inbox) -> LiveStream:
     """Keep the order counts per purchase day and status current in `live_daily_orders`."""
-    increments = daily_increments(clean_orders(inbox.lines(warehouse.spark, "orders")))
-    return start_stream(warehouse, inbox, "live_daily_orders", increments, add_counts)
+
+    def increments(lines: DataFrame) -> DataFrame:
+        return daily_increments(clean_orders(lines))
+
+    name = "live_daily_orders"
+    return start_live_table(warehouse, inbox, name, ["orders"], increments, add_counts)
 
 
 def daily_increments(orders: DataFrame) -> DataFrame:

@@ -4,27 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import total
 from tillhouse.plans.silver import clean_orders, payment_lines
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming.runner import Inbox, append_rows, start_stream
+from tillhouse.streaming.inbox import Inbox
+from tillhouse.streaming.live import LiveStream, start_live_table
 
 
-def start_payment_totals(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
+def start_payment_totals(warehouse: Warehouse, inbox: Inbox) -> LiveStream:
     """After each batch, upsert its orders' totals and dominant types in `live_payment_totals`."""
-    totals = payment_totals(payment_lines(inbox.lines(warehouse.spark, "payments")))
-    return start_stream(warehouse, inbox, "live_payment_totals", totals, append_rows)
 
+    def totals(payments: DataFrame) -> DataFrame:
+        return payment_totals(payment_lines(payments))
 
-def start_order_payment_match(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
+    return start_live_table(warehouse, inbox, "live_payment_totals", ["payments"], totals)
+
+
+def start_order_payment_match(warehouse: Warehouse, inbox: Inbox) -> LiveStream:
     """Keep `live_order_payments` current: which orders are unpaid, which payments lack an order."""
-    matches = match_payments(
-        clean_orders(inbox.lines(warehouse.spark, "orders")),
-        payment_lines(inbox.lines(warehouse.spark, "payments")),
-    )
-    return start_stream(warehouse, inbox, "live_order_payments", matches, append_rows)
+
+    def matches(orders: DataFrame, payments: DataFrame) -> DataFrame:
+        return match_payments(clean_orders(orders), payment_lines(payments))
+
+    sources = ["orders", "payments"]
+    return start_live_table(warehouse, inbox, "live_order_payments", sources, matches)
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:

@@ -1,122 +1,95 @@
-"""Connecting a stream of files to a warehouse table."""
+"""Connecting a stream of files to warehouse tables, so that every batch takes effect once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import fill_in_settings
-from tillhouse.sources.csv_files import read_csv_stream
-from tillhouse.storage.table import Batch, Table
+from tillhouse.plans.loads import load_tables
+from tillhouse.storage.table import Batch
 from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming.inbox import Inbox, read_arrivals
 
-# Lines count however late they come, so state is never evicted and has to live off the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Every batch adds a load to its tables. At this many, the small ones are merged.
+COMPACT_AT_LOADS = 50
 
-# Every batch adds a folder to its table. At this many, the small ones are merged.
-COMPACT_AT_FOLDERS = 50
+_JOB = "stream"
 
-# Applies one batch to the named table in a single publication, and returns the rows loaded.
-Sink = Callable[[Warehouse, str, DataFrame], int]
 
+class CheckpointMismatchError(RuntimeError):
+    """A table and its stream's checkpoint disagree, so resuming would lose or repeat lines."""
 
-@dataclass(frozen=True)
-class Inbox:
-    """A folder with one subfolder per source, into which complete CSV files arrive.
 
-    Each delivery needs a new file name; a file that changes is not read again.
-
-    Attributes:
-        interval: How often to look for files, such as '1 minute'. Without it, a stream takes
-            what has arrived and stops, to be started again by the next scheduled run.
-        files_per_batch: The most files that one batch takes; the rest wait for the next batch.
-    """
+def start_file_stream(
+    warehouse: Warehouse,
+    inbox: Inbox,
+    name: str,
+    sources: Sequence[str],
+    load: Callable[[Warehouse, Mapping[str, DataFrame]], object],
+) -> StreamingQuery:
+    """Pass the lines of every batch, by source, to `load`, which calls `load_batch`."""
 
-    folder: str
-    interval: str | None = None
-    files_per_batch: int | None = None
+    def apply_batch(files: DataFrame, batch_id: int) -> None:
+        load(batch_target(warehouse, name, files, batch_id), read_arrivals(files, sources))
 
-    def lines(self, spark: SparkSession, source: str) -> DataFrame:
-        """The stream of a source's lines, with missing-value markers as null."""
-        return read_csv_stream(spark, f"{self.folder}/{source}", source, self.files_per_batch)
+    files = inbox.files(warehouse.spark, sources)
+    return start_query(files, inbox, warehouse.root.locate(checkpoint_of(name)), apply_batch)
 
 
-def start_stream(
-    warehouse: Warehouse, inbox: Inbox, name: str, rows: DataFrame, sink: Sink
+def start_query(
+    rows: DataFrame, inbox: Inbox, checkpoint: str, apply_batch: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Feed the new and changed `rows` of every batch to `sink`, resuming from the last stop.
+    """Feed the new and changed rows of every batch to a function, resuming from the last stop."""
+    trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
+    return (
+        rows.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .foreachBatch(apply_batch)
+        .start()
+    )
 
-    The checkpoint lies in the table's folder. Spark may replay the last batch after a crash, so
-    the table records each batch that it publishes and a replay is not applied again.
-    """
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        target = Warehouse(batch.sparkSession, warehouse.folder, Batch("stream", str(batch_id)))
-        if target.table(name).holds_batch():
-            # The batch must still be computed, or the stream's state would miss it.
-            batch.write.format("noop").mode("append").save()
-            return
-        _compact_if_scattered(Warehouse(batch.sparkSession, warehouse.folder).table(name))
-        with target.run_log.attempt(name) as attempt:
-            attempt.rows_loaded = sink(target, name, batch)
-            attempt.watermark_value = target.table(name).version().watermark
+def checkpoint_of(name: str) -> str:
+    """Where in the warehouse a stream keeps its progress."""
+    return f"{name}/checkpoint"
 
-    trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
-    with _defaults(warehouse.spark, STATE_SETTINGS):
-        return (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", warehouse.root.locate(f"{name}/checkpoint"))
-            .trigger(**trigger)
-            .foreachBatch(apply_batch)
-            .start()
-        )
+
+def batch_target(warehouse: Warehouse, name: str, batch: DataFrame, batch_id: int) -> Warehouse:
+    """The warehouse, set to record this batch and the id of its checkpoint in what it publishes."""
+    query_id = json.loads(warehouse.root.read_text(f"{checkpoint_of(name)}/metadata"))["id"]
+    return Warehouse(batch.sparkSession, warehouse.folder, Batch(_JOB, f"{query_id}/{batch_id}"))
 
 
-def append_rows(warehouse: Warehouse, name: str, batch: DataFrame) -> int:
-    """Sink: add the batch's rows.
+def load_batch(target: Warehouse, *steps: Mapping[str, Callable[[], object]]) -> None:
+    """Run the loads of each step side by side; each publishes its table once.
 
-    In a `latest_wins` table they replace the rows with their keys. That makes this an upsert which
-    costs what the batch holds and not what the table does.
+    Spark may replay the last batch after a crash, so tables that hold it are skipped. Nothing is
+    loaded unless every table holds this batch or the one before it, from the same checkpoint.
     """
-    return warehouse.table(name).append(batch)
-
-
-def add_counts(warehouse: Warehouse, name: str, batch: DataFrame) -> int:
-    """Sink: add the batch's numbers to those stored under their keys."""
-    spec = warehouse.table(name).spec
-    totals = (
-        batch.selectExpr("*", "true AS _arrived")
-        .unionByName(warehouse.read(name), allowMissingColumns=True)
-        .groupBy(*spec.key)
-        .agg(
-            *(F.sum(column).alias(column) for column in spec.attributes),
-            F.expr("bool_or(_arrived) AS _arrived"),
-        )
-    )
-    return append_rows(warehouse, name, totals.where("_arrived"))
+    for loads in steps:
+        for name in loads:
+            _verify_order(target, name)
+    for loads in steps:
+        load_tables(target, loads, lambda name: _compact_and_load(target, name, loads[name]))
 
 
-def _compact_if_scattered(table: Table) -> None:
-    if len(table.version().folders) >= COMPACT_AT_FOLDERS:
+def _compact_and_load(target: Warehouse, name: str, load: Callable[[], object]) -> None:
+    table = Warehouse(target.spark, target.folder).table(name)
+    if table.version().load_count >= COMPACT_AT_LOADS:
         table.compact()
+    load()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a stream starts, which is when it copies them."""
-    filled_in = fill_in_settings(spark, settings)
-    try:
-        yield
-    finally:
-        for name in filled_in:
-            spark.conf.unset(name)
+def _verify_order(target: Warehouse, name: str) -> None:
+    query_id, _, number = target.batch.id.rpartition("/")
+    held = target.table(name).version().batches.get(_JOB)
+    held_query_id, _, held_number = (held or "-1").rpartition("/")
+    if held_query_id not in ("", query_id) or int(number) - int(held_number) not in (0, 1):
+        raise CheckpointMismatchError(
+            f"The last batch of {name} is {held}, but the next one is {target.batch.id}."
+            " Restore the checkpoint that belongs to this table."
+        )
