@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import combine_counts
-from tillhouse.session import materialize
+from tillhouse.session import materialize_counted
 
 # Rows of a few numbers each are broadcast up to this count, about 100 MB as a hash table.
 BROADCAST_ROWS = 2_000_000
@@ -64,8 +64,8 @@ def narrow_side(rows: DataFrame) -> DataFrame:
     That spares the wide side, which holds texts or sets, its shuffle. A larger side is joined by
     shuffle, with the same result.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    stored, count = materialize_counted(rows)
+    return F.broadcast(stored) if count <= BROADCAST_ROWS else stored
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import narrow_side, without_ids
+from tillhouse.llm.components import roots_of
+from tillhouse.llm.frames import narrow_side, tasks_for, without_ids
 from tillhouse.llm.metric_join import Partitioning, metric_links
-from tillhouse.llm.neighbourhoods import neighbourhoods, without_loners
+from tillhouse.llm.neighbourhoods import neighbourhoods, shingle_total, without_loners
 from tillhouse.llm.shingles import set_identity, shingle_set
-from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import materialize, materialize_counted
 
 _IDENTITY = ["n_shingles", "high", "low"]
 
@@ -37,23 +37,28 @@ def near_duplicate_groups(
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need a word at least, and the percentage lies from 1 to 100")
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    tasks = tasks_for(docs.sparkSession, docs.count())
     identities = materialize(
         docs.select("doc_id", set_identity("text", width).alias("identity"))
         .groupBy("doc_id")
         .agg(F.max("identity").alias("identity"))
         .select("doc_id", "identity.*")
+        .coalesce(tasks)
     )
     sets = materialize(
         identities.where("n_shingles > 0")
         .groupBy(*_IDENTITY)
         .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+        .coalesce(tasks)
     )
+    candidates = narrow_side(without_loners(docs, sets, width, percent).coalesce(tasks))
 
-    candidates = _with_shingles(docs, without_loners(docs, sets, width, percent), width)
-    placed = candidates.join(narrow_side(neighbourhoods(candidates, percent)), "set_id")
-    links = materialize(metric_links(placed, percent, partitioning))
+    tasks = tasks_for(docs.sparkSession, shingle_total(candidates))
+    candidates = materialize(_with_shingles(docs, candidates, width).coalesce(tasks))
+    placed = candidates.join(narrow_side(neighbourhoods(candidates, percent, tasks)), "set_id")
+    links, count = materialize_counted(metric_links(placed, percent, partitioning, tasks))
 
-    roots = component_roots(links.select("set_id", "partner")).withColumnRenamed("node", "set_id")
+    roots = roots_of(links.select("set_id", "partner"), count).toDF("set_id", "root")
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked_sets = sets.join(roots, "set_id", "left").join(degrees, "set_id", "left")
     return lookup(identities, linked_sets, _IDENTITY, "left").selectExpr(
@@ -72,8 +77,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 def _with_shingles(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """Add the `shingles` of each set, read again from the document that stands for it."""
-    return materialize(
-        lookup(docs.withColumnRenamed("doc_id", "set_id"), narrow_side(sets), "set_id")
+    return (
+        lookup(docs.withColumnRenamed("doc_id", "set_id"), sets, "set_id")
         .withColumn("read", shingle_set("text", width))
         # Of several rows with this id, only those with the set's digest count.
         .withColumn("shingles", F.expr("IF(read.high = high, read.shingles, NULL)"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import mix, owners_of, piece_sums, ranges, run_offsets, unpack_lists
+from tillhouse.llm.components import least_connected
 from tillhouse.llm.frames import narrow_side
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.session import materialize
@@ -52,13 +53,14 @@ class Partitioning:
 
 
 def metric_links(
-    sets: DataFrame, percent: int, partitioning: Partitioning = Partitioning()
+    sets: DataFrame, percent: int, partitioning: Partitioning, tasks: int
 ) -> DataFrame:
     """Join the sets of each neighbourhood at a Jaccard similarity of `percent` or more.
 
     `sets` has `neighbourhood`, `set_id`, `copies`, `n_shingles` and `shingles`. In the result, the
     edges from `set_id` to `partner` connect what the links connect, without listing all pairs.
-    A set's `links` add up to the copies of the other sets that it is linked with.
+    A set's `links` add up to the copies of the other sets that it is linked with. Each level is
+    written by `tasks` tasks.
     """
     members = sets.selectExpr(
         "string(neighbourhood) AS region",
@@ -68,35 +70,37 @@ def metric_links(
         "n_shingles",
         "shingles AS delta",
     )
-    crowded = narrow_side(
-        members.groupBy("region").agg(F.count("*").alias("homes"), F.count("*").alias("members"))
-    )
+    crowded = members.groupBy("region").count().toDF("region", "homes")
+    crowded = crowded.withColumn("members", F.col("homes"))
     cells, censuses = [], []
-    while True:
-        members = materialize(_split(lookup(members, crowded, "region"), percent, partitioning))
-        census = materialize(_census(members, partitioning))
+    while not (cells and crowded.isEmpty()):
+        members = lookup(members, narrow_side(crowded.coalesce(tasks)), "region")
+        pivots = _pivots(members, partitioning.pivots, tasks)
+        members = materialize(_split(members, pivots, percent).coalesce(tasks))
+        census = materialize(_census(members, partitioning).coalesce(tasks))
         cells.append(members)
         censuses.append(census.where("NOT crowded"))
         crowded = census.where("crowded").select("region", "homes", "members")
-        if crowded.isEmpty():
-            break
-        crowded = narrow_side(crowded)
 
     final = narrow_side(union_all(censuses).select("region", "blocks", "core_copies", "core_id"))
     members = lookup(union_all(cells), final, "region")
     within_cores = members.where("NOT rim").selectExpr(
         "set_id", "core_id AS partner", "IF(home, core_copies - copies, 0) AS links"
     )
+    # A region of several blocks has more tiles than its size suggests.
+    block_count = "aggregate(blocks, 0L, (total, count) -> total + greatest(count - 1, 0))"
+    tile_tasks = final.selectExpr(f"zeroifnull(int(sum(pow({block_count}, 2))))").first()[0]
     return within_cores.unionByName(
         _tiles(members)
         .groupBy("region", "tile")
         .applyInArrow(lambda tile: _compare(tile, percent), "set_id long, partner long, links long")
+        .coalesce(max(tasks, tile_tasks))
     )
 
 
-def _pivots(members: DataFrame, partitioning: Partitioning) -> DataFrame:
+def _pivots(members: DataFrame, most: int, tasks: int) -> DataFrame:
     """For each region, a few members at home in it, drawn by hash."""
-    slots = F.least(F.lit(partitioning.pivots), F.ceil(F.sqrt("homes") / 2))
+    slots = F.least(F.lit(most), F.ceil(F.sqrt("homes") / 2))
     draw = F.xxhash64("region", "set_id")
     drawn = (
         members.where("home")
@@ -106,7 +110,7 @@ def _pivots(members: DataFrame, partitioning: Partitioning) -> DataFrame:
     pivot = F.struct("set_id", "n_shingles", "delta")
     return (
         members.where("home")
-        .join(narrow_side(drawn.select("set_id")), "set_id", "left_semi")
+        .join(narrow_side(drawn.select("set_id").coalesce(tasks)), "set_id", "left_semi")
         .groupBy("region")
         .agg(F.sort_array(F.collect_list(pivot)).alias("pivots"))
     )
@@ -118,7 +122,7 @@ def _distance(pivot: Column) -> Column:
     return 2 * differing / (F.col("n_shingles") + pivot["n_shingles"] + differing)
 
 
-def _split(members: DataFrame, percent: int, partitioning: Partitioning) -> DataFrame:
+def _split(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
     """Send each member to its own cell, and as a guest to the cells whose windows hold it.
 
     A partner lies within `radius`. If its home is the cell of a pivot, that pivot is at most two
@@ -140,7 +144,7 @@ def _split(members: DataFrame, percent: int, partitioning: Partitioning) -> Data
     pivot = F.get("pivots", "cell")["delta"]
     recentred = F.concat(F.array_except("delta", pivot), F.array_except(pivot, "delta"))
     return (
-        lookup(members, _pivots(members, partitioning), "region")
+        lookup(members, pivots, "region")
         .withColumn("distances", F.transform("pivots", _distance))
         .withColumn("nearest", F.array_min("distances"))
         .withColumn("cell", F.explode(F.filter(F.sequence(F.lit(0), outer), holds)))
@@ -225,7 +229,7 @@ def _compare(tile: pa.Table, percent: int) -> pa.Table:
     links = np.zeros(len(ids), np.int64)
     links[left], links[right] = linked @ copies[right], copies[left] @ linked
     rows, columns = np.nonzero(linked)
-    partners = _least_connected(ids, left[rows], right[columns])
+    partners = least_connected(ids, left[rows], right[columns])
     return pa.table({"set_id": ids, "partner": partners, "links": links * home}).filter(links > 0)
 
 
@@ -251,17 +255,3 @@ def _overlaps(
         incidence[rows, np.arange(len(columns)).repeat(counts)] = 1
         overlaps += (incidence[left] * weights[part]) @ incidence[right].T
     return overlaps.astype(np.int64)
-
-
-def _least_connected(ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each id, the least id that the edges between these positions connect it with."""
-    by_id = np.argsort(ids)
-    ranks = np.argsort(by_id)
-    first, second, roots = ranks[first], ranks[second], np.arange(len(ids))
-    while len(first):
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        apart = roots[first] != roots[second]
-        first, second = roots[first[apart]], roots[second[apart]]
-    return ids[by_id[roots[ranks]]]

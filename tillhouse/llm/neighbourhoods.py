@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import list_array, owners_of, run_offsets, unpack_lists
+from tillhouse.llm.components import roots_of
 from tillhouse.llm.shingles import set_digests, shingle_sets
 from tillhouse.llm.text import text_chunks, valid_text
-from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import materialize_counted
 
 _PROBES_PER_BUCKET = 2_000_000
 _LEAST_BUCKETS = 32
@@ -28,6 +28,11 @@ _LEAST_BUCKETS = 32
 _SEVERAL = 0
 
 
+def shingle_total(sets: DataFrame) -> int:
+    """The sum of `n_shingles`."""
+    return sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
+
+
 def without_loners(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The rows of `sets` that may have a link, judged by the shingles that no other set holds.
 
@@ -36,8 +41,7 @@ def without_loners(docs: DataFrame, sets: DataFrame, width: int, percent: int) -
     or whose shortened hash collides, counts as shared, so a linked set is always kept.
     """
     share = min(1.0, 1.75 * (100 - percent) / 100 + 0.02)
-    shingles = sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
-    buckets = max(_LEAST_BUCKETS, int(share * shingles / _PROBES_PER_BUCKET))
+    buckets = max(_LEAST_BUCKETS, int(share * shingle_total(sets) / _PROBES_PER_BUCKET))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_chunks(batches):
@@ -58,7 +62,7 @@ def without_loners(docs: DataFrame, sets: DataFrame, width: int, percent: int) -
     return judged.where("NOT is_loner").select(*sets.columns)
 
 
-def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
+def neighbourhoods(sets: DataFrame, percent: int, tasks: int) -> DataFrame:
     """From `set_id` and `shingles`, the `neighbourhood` of each set that may have a link.
 
     Shingles are ordered by the number of their holders, and then by their `anchor`, the least
@@ -73,7 +77,7 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         .where("holders > 1")
     )
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("anchor"))
-    ties = materialize(
+    ties, count = materialize_counted(
         lookup(held, shared, "shingle")
         .groupBy("set_id", "holders", "anchor")
         .count()
@@ -82,13 +86,15 @@ def neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
         .where(f"100 * at_or_after >= {percent} * n_shingles")
         .select("set_id", "anchor")
         .distinct()
+        .coalesce(tasks)
     )
-    roots = component_roots(ties).withColumnRenamed("node", "set_id")
+    roots = roots_of(ties, count).withColumnRenamed("node", "set_id")
     return (
         ties.select("set_id")
         .distinct()
         .join(roots, "set_id", "left")
         .selectExpr("set_id", "coalesce(root, set_id) AS neighbourhood")
+        .coalesce(tasks)
     )
 
 
