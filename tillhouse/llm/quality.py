@@ -163,14 +163,16 @@ def _style_steps(texts: pa.Array, words: Words, hashes: np.ndarray) -> np.ndarra
 
 
 def _sample(docs: DataFrame, ratings: DataFrame, training: Training) -> pa.Table:
-    drawn = (
+    usable = (
         ratings.select("doc_id", F.col("grade").cast("double"))
         .where("abs(grade) < double('inf')")
         .distinct()
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id", "grade"))
-        .limit(training.sample_rows)
     )
+    # Thinning first keeps every task from sending a whole sample to the one that ranks them.
+    step = max(usable.count() // (2 * training.sample_rows + 100), 1)
+    draw = F.xxhash64("doc_id", "grade")
+    drawn = usable.where(draw % step == 0).orderBy(draw).limit(training.sample_rows)
 
     def as_lists(texts: pa.Array) -> pa.Array:
         features, offsets = text_features(texts)
