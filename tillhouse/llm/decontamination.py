@@ -108,7 +108,7 @@ def flag_contaminated(
 ) -> DataFrame:
     """Every row without its text, with `contaminated`, `n_items` and the least `item_id` found.
 
-    Rows that share a `doc_id` share their verdict; a row without one is never flagged.
+    Rows that share a `doc_id` are flagged together; a row without one is never flagged.
     """
     found = (
         benchmark_overlaps(docs, benchmark, seeds)

@@ -28,7 +28,7 @@ TOXIC, JUNK, CLEAN = 0, 1, 2
 # The sources of each curated domain. All other sources are crawled.
 DOMAIN_SOURCES = {
     "books": ("src1", "src2", "src3"),
-    "reference": ("src4", "src5"),
+    "wikis": ("src4", "src5"),
     "forums": ("src6", "src7", "src8", "src9"),
 }
 CRAWLED_DOMAIN = "web"
@@ -36,7 +36,7 @@ TRAINING_RECIPE = Recipe(
     weights={
         ("web",): 50,
         ("books",): 20,
-        ("reference",): 15,
+        ("wikis",): 15,
         ("forums",): 15,
         (ANY, "en"): 3,
     },
