@@ -8,7 +8,7 @@ from tests.samples import customer, item, order
 from tests.support import assert_rows, failing_publication, source_frame
 from tillhouse.plans.addresses import record_addresses
 from tillhouse.plans.fact import load_fact, load_gold, reload_fact_years, restate_fact
-from tillhouse.plans.silver import clean_new_orders, clean_table
+from tillhouse.plans.silver import clean_new_orders, clean_orders, clean_table
 from tillhouse.plans.summary import refresh_seller_sales
 from tillhouse.quality.drift import stale_items
 
@@ -50,6 +50,16 @@ def test_orders_are_rebuilt_after_either_table_was_rewritten(warehouse, ingest):
     assert silver_ids(warehouse) == "abc"
 
 
+def test_orders_that_a_stream_has_cleaned_are_not_added_again(spark, warehouse, ingest):
+    ingest("a")
+    clean_new_orders(warehouse)
+    ingest("b")
+    streamed = clean_orders(source_frame(spark, "orders", [order("b")]))
+    warehouse.table("silver_orders").append(streamed)
+    clean_new_orders(warehouse)
+    assert silver_ids(warehouse) == "ab"
+
+
 def test_seller_sales_are_recomputed_only_for_changed_years(warehouse, layers):
     summary = warehouse.table("daily_seller_sales")
     orders = [order("o0", purchased="2023-12-31 23:59:59"), order()]

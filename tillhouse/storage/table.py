@@ -180,7 +180,7 @@ class Table:
         """Add rows and return their number."""
         base = self.version()
         staged = self.stage(rows, base)
-        self.publish(base.swap(staged.files))
+        self.publish(replace(base.swap(staged.files), source_version=0))
         return staged.rows
 
     def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> int:
