@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.files import Folder
 from tillhouse.operators.joins import union_all
@@ -38,11 +39,14 @@ class Inbox:
     interval: str | None = None
     files_per_batch: int | None = None
 
+    def reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
+        """A reader of file streams that keeps to `files_per_batch`."""
+        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return spark.readStream.schema(schema).options(**limit)
+
     def files(self, spark: SparkSession, sources: Sequence[str]) -> DataFrame:
         """The stream of each new file's `source` and `path`. No file is opened."""
-        reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.reader(spark, _FILE_COLUMNS).format("binaryFile")
         root = Folder(spark, self.folder)
         for source in sources:
             root.create_folder(source)

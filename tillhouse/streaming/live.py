@@ -114,7 +114,7 @@ def start_live_table(
     if not inbox.interval:
         parsing.awaitTermination()
     lines = (
-        spark.readStream.schema(ddl(SOURCES[source])).parquet(parsed.locate(f"lines/{source}/*"))
+        inbox.reader(spark, ddl(SOURCES[source])).parquet(parsed.locate(f"lines/{source}/*"))
         for source in sources
     )
     with _defaults(spark, STATE_SETTINGS):
