@@ -21,6 +21,10 @@ from tillhouse.llm.quality import grade_documents, train_quality_model
 from tillhouse.llm.secret_scan import BASE_RULES, find_secrets
 from tillhouse.llm.token_counts import Vocabulary, count_tokens
 from tillhouse.llm.word_baseline import count_words, score_words
+from tillhouse.session import fill_in_settings
+
+# A batch of texts is held several times over, outside the heap, on its way to Python.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"}
 
 # Grades of labelled documents, from harmful to fit for training.
 TOXIC, JUNK, CLEAN = 0, 1, 2
@@ -84,7 +88,8 @@ GROUP BY doc_id, n_shingles
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
+    """One table of a corpus folder. The session gets those `TEXT_SETTINGS` that it leaves unset."""
+    fill_in_settings(spark, TEXT_SETTINGS)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
