@@ -116,10 +116,8 @@ class Table:
         """All columns of some data files, published or not, and the name of each row's file."""
         if not files:
             return no_rows(self.spark, {**self._all_columns(), FILE: TEXT})
-        schema = ddl({**self._all_columns(), "load": TEXT})
-        reader = self.spark.read.schema(schema).option("basePath", self._data_path(""))
         levels = ", ".join(f"'{name}=' || {name}" for name in ("load", *self._partition_columns()))
-        return reader.parquet(*map(self._data_path, files)).selectExpr(
+        return self._scan(files).selectExpr(
             *self._all_columns(), f"concat_ws('/', {levels}, _metadata.file_name) AS {FILE}"
         )
 
@@ -221,11 +219,19 @@ class Table:
             if file not in needed and file < _load_prefix(latest + 1)
         ]
 
+    def _scan(self, files: Sequence[str]) -> DataFrame:
+        """All columns and each row's `load`. Asking for file names would widen every scan."""
+        columns = {**self._all_columns(), "load": TEXT}
+        if not files:
+            return no_rows(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._data_path(""))
+        return reader.parquet(*map(self._data_path, files))
+
     def _current_rows(self, files: Sequence[str], extras: bool) -> DataFrame:
-        rows = self.read_files(files)
+        rows = self._scan(files)
         columns = list(self._all_columns() if extras else self.spec.columns)
         if self.spec.latest_wins and len(set(map(_load_of, files))) > 1:
-            load = F.substring(FILE, 1, len(_load_prefix(0))).alias("load")
+            load = F.substring_index("load", "-", 1).alias("load")
             rows = keep_last(rows.select(*columns, load), self.spec.key, ["load"])
         return rows.selectExpr(*columns)
 
