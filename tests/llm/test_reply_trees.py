@@ -99,5 +99,16 @@ def test_turns_keep_ties_repeats_and_long_texts(spark):
     assert (texts, trained, others) == (["", "b", long, long, "last"], long * 2, [])
 
 
+def test_the_loss_text_of_very_many_turns_is_read_whole(spark):
+    text, turns = "\ufeffé📦", 200_000
+    turn = f"<s>assistant<|says|>{text}</s>"
+    start = f"n * {len(turn)}L + {turn.index(text)}"
+    span = f"struct({start} AS start, {start} + {len(text)} AS end)"
+    conversation = frame(spark, [(turn * turns,)], "formatted string")
+    spans = F.expr(f"transform(sequence(0, {turns - 1}), n -> {span})")
+    (trained,) = conversation.select(TEMPLATE.read_loss_text(F.col("formatted"), spans)).first()
+    assert trained == text * turns
+
+
 def test_an_empty_table(spark):
     assert_rows(format_reply_trees(frame(spark, [], MESSAGES)), [])

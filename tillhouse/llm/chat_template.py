@@ -65,10 +65,17 @@ class ChatTemplate:
     def read_loss_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped, with nothing between the spans."""
 
-        def read(span: Column) -> Column:
-            return self.unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"]))
+        def read(wide: Column, span: Column) -> Column:
+            # The character before the span comes along, or a leading U+FEFF would be lost as a BOM.
+            cut = wide.substr(4 * span["start"] - 3, 4 * (span["end"] - span["start"] + 1))
+            return self.unescape(F.substr(F.decode(cut, "UTF-32"), F.lit(2)))
 
-        return F.array_join(F.transform(loss_spans, read), "")
+        def read_all(wide: Column) -> Column:
+            return F.array_join(F.transform(loss_spans, lambda span: read(wide, span)), "")
+
+        # Finding a code point in UTF-8 means walking there, which is quadratic over many spans. So
+        # the text is encoded at a fixed width, and only once, as the argument of a lambda.
+        return F.transform(F.array(F.encode(formatted, "UTF-32")), read_all)[0]
 
     def _any_control(self, form: str) -> str:
         return "|".join(
