@@ -38,6 +38,20 @@ def test_the_index_yields_all_points_nearest_first():
     assert gaps == pytest.approx(np.sort(((points - points[0] - 0.3) ** 2).sum(axis=1)))
 
 
+@pytest.mark.parametrize("reach", [0, 0.5, 4])
+def test_the_index_yields_just_the_points_in_reach(reach):
+    points = np.random.default_rng(3).normal(size=(700, 4))
+    runs = PointIndex(points, leaf_points=8).nearest_first(np.zeros(4), reach)
+    rows = np.concatenate([rows for rows, _ in runs])
+    assert sorted(rows) == np.flatnonzero((points**2).sum(axis=1) <= reach).tolist()
+
+
+def test_longer_vectors_get_smaller_tasks():
+    search = Search(shard_rows=100, block_queries=10, task_values=1000)
+    assert search.for_length(4) == search
+    assert search.for_length(200) == Search(shard_rows=5, block_queries=5, task_values=1000)
+
+
 def test_the_stopping_test_uses_the_chi_square_quantile():
     assert Search(dimensions=6, confidence=0.95).stretch() == pytest.approx(12.592, abs=1e-3)
 
@@ -49,6 +63,13 @@ def test_recall_on_the_sample(spark, data_folder):
     assert recall(embedding_neighbours(spark, folder), vectors) >= 0.95
 
 
+def test_recall_holds_when_the_score_to_beat_travels_between_shards(spark):
+    vectors = np.random.default_rng(4).normal(size=(5000, 24))
+    rows = frame(spark, list(enumerate(vectors.tolist())), COLUMNS)
+    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), Search(shard_rows=200))
+    assert recall(found, vectors) >= 0.95
+
+
 def test_clusters_and_a_hot_vector_over_many_shards(spark, monkeypatch):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(40, 32))[draw.integers(40, size=3000)]

@@ -6,7 +6,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, takewhile
 
 import numpy as np
 
@@ -67,9 +67,11 @@ class PointIndex:
         borders = np.searchsorted(leaves[order], np.arange(len(self._tree.axes)), "right")
         self._rows = np.split(order, borders)
 
-    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Runs of rows with their squared distances, ascending; leaves are opened as needed."""
-        leaves = self._tree.nearest_leaves(point)
+    def nearest_first(
+        self, point: np.ndarray, reach: float = math.inf
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Runs of rows with squared distances ascending up to `reach`; leaves open as needed."""
+        leaves = takewhile(lambda leaf: leaf[0] <= reach, self._tree.nearest_leaves(point))
         rows, gaps = np.zeros(0, np.int64), np.zeros(0)
         upcoming, count = [next(leaves)], 1
         while upcoming:
@@ -80,7 +82,7 @@ class PointIndex:
             rows = np.append(rows, opened)
             gaps = np.append(gaps, np.einsum("ij,ij->i", offsets, offsets))
             # A point is next in line once no unopened leaf can hold a nearer one.
-            due = gaps <= (upcoming[0][0] if upcoming else math.inf)
+            due = gaps <= (upcoming[0][0] if upcoming else reach)
             order = np.argsort(gaps[due])
             yield rows[due][order], gaps[due][order]
             rows, gaps = rows[~due], gaps[~due]

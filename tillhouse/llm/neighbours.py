@@ -9,13 +9,14 @@ Space with a Tiny Index" (2014).
 The top of the kd-tree is fitted on a bounded sample and cuts all rows into cells, and a crowded
 cell is cut into shards by hash. Tasks grow the rest of the tree over their shard. A query searches
 one shard of its own cell first, and then only the cells that its stopping test leaves in reach.
+It takes along the score to beat, so that the test does not start afresh in each of them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import takewhile
 
 import numpy as np
@@ -39,21 +40,33 @@ class Search:
     """Each of the `k` true neighbours is found with a probability of `confidence` at least.
 
     `dimensions`, an even number, is the size of a projection. At most `sample_rows` projections
-    shape the cells. A task holds about `shard_rows` vectors and `block_queries` queries.
+    shape the cells. A task holds about `shard_rows` vectors and `block_queries` queries, but fewer
+    where either would exceed `task_values` numbers. Each shard is sent once per block that asks it
+    and each query once per shard, so larger tasks shuffle less.
     """
 
     k: int = 5
     confidence: float = 0.98
     dimensions: int = 16
     sample_rows: int = 1 << 18
-    shard_rows: int = 8192
-    block_queries: int = 2048
+    shard_rows: int = 1 << 15
+    block_queries: int = 1 << 14
+    task_values: int = 1 << 23
     seed: int = 0
 
     def __post_init__(self):
         if self.k < 1 or self.dimensions < 2 or self.dimensions % 2 or not 0 < self.confidence < 1:
             raise ValueError("A search needs k > 0, even dimensions and a confidence below 1")
 
+    def for_length(self, length: int) -> Search:
+        """This search, with tasks that keep to `task_values` on vectors of that length."""
+        fitting = max(self.task_values // max(length, 1), 1)
+        return replace(
+            self,
+            shard_rows=min(self.shard_rows, fitting),
+            block_queries=min(self.block_queries, fitting),
+        )
+
     def stretch(self) -> float:
         """The chi-square quantile: how much a projection may stretch a squared distance."""
         low, high = 0.0, 100.0 * self.dimensions
@@ -90,6 +103,7 @@ def nearest_neighbours(
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     length, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     vectors, queries = (side.where(F.size("embedding") == length) for side in (vectors, queries))
+    search = search.for_length(length)
 
     top = share(vectors.sparkSession, _top_tree(vectors, rows, search))
     index = materialize(vectors.withColumn("cell", _home_cell(top, search)))
@@ -104,12 +118,13 @@ def nearest_neighbours(
     queries = queries.groupBy("vec_id").agg(F.max("embedding").alias("embedding")).coalesce(tasks)
     queries = materialize(queries.withColumn("home", _home_cell(top, search)))
     at_home = queries.withColumnRenamed("home", "cell").join(shards, "cell")
-    first = materialize(_search_shards(at_home.withColumn("shard", own_shard), index, search))
+    at_home = at_home.withColumns({"shard": own_shard, "to_beat": F.lit(-math.inf)})
+    first = materialize(_search_shards(at_home, index, search))
 
     bounds = first.groupBy(F.col("query_id").alias("vec_id")).agg(
-        F.when(F.count("*") == search.k, 2 - 2 * F.min("score")).alias("bound")
+        F.when(F.count("*") == search.k, F.min("score") - _SLACK).alias("to_beat")
     )
-    bounded = queries.join(bounds, "vec_id", "left").fillna(math.inf, "bound").coalesce(tasks)
+    bounded = queries.join(bounds, "vec_id", "left").fillna(-math.inf, "to_beat").coalesce(tasks)
     elsewhere = (
         _cells_in_reach(bounded, top, search)
         .join(shards, "cell")
@@ -140,6 +155,11 @@ def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
+def _reach(score: float | np.ndarray, stretch: float) -> float | np.ndarray:
+    """The squared projected distance beyond which the test expects no row of this cosine."""
+    return stretch * (2 - 2 * score) + _SLACK
+
+
 def _top_tree(vectors: DataFrame, rows: int, search: Search) -> KdTree:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,12 +180,12 @@ def _home_cell(top: Broadcast, search: Search) -> Column:
 
 
 def _cells_in_reach(queries: DataFrame, top: Broadcast, search: Search) -> DataFrame:
-    """One row per query and `cell` that may hold a row within its squared distance `bound`."""
+    """One row per query and `cell` that may hold a row as near as its score `to_beat`."""
     stretch = search.stretch()
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reaches = stretch * batch["bound"].to_numpy() + _SLACK
+            reaches = _reach(batch["to_beat"].to_numpy(), stretch)
             for row, point in enumerate(search.project(_units(batch["embedding"]))):
                 leaves = top.value.nearest_leaves(point)
                 _, cells = zip(*takewhile(lambda leaf: leaf[0] <= reaches[row], leaves))
@@ -177,7 +197,7 @@ def _cells_in_reach(queries: DataFrame, top: Broadcast, search: Search) -> DataF
 
 def _search_shards(requests: DataFrame, index: DataFrame, search: Search) -> DataFrame:
     """Bring each block of queries together with the shard that it asks, and search there."""
-    requests = materialize(requests.select("cell", "shard", "vec_id", "embedding"))
+    requests = materialize(requests.select("cell", "shard", "vec_id", "embedding", "to_beat"))
     blocks = narrow_side(
         requests.groupBy("cell", "shard")
         .agg(F.ceil(F.count("*") / search.block_queries).alias("blocks"))
@@ -185,7 +205,7 @@ def _search_shards(requests: DataFrame, index: DataFrame, search: Search) -> Dat
     )
     group = ["cell", "shard", "block"]
     asking = lookup(requests, blocks, ["cell", "shard"]).selectExpr(
-        "cell", "shard", "pmod(hash(vec_id), blocks) AS block", "vec_id", "embedding"
+        "cell", "shard", "pmod(hash(vec_id), blocks) AS block", "vec_id", "embedding", "to_beat"
     )
     asked = lookup(index, blocks, ["cell", "shard"]).selectExpr(
         "cell", "shard", "explode(sequence(0, blocks - 1)) AS block", "vec_id", "embedding"
@@ -205,8 +225,9 @@ def _search_shard(queries: pa.Table, shard: pa.Table, search: Search) -> pa.Tabl
     if len(queries) and len(shard):
         searcher = _ShardSearcher(shard, search)
         ids, units = queries["vec_id"].to_pylist(), _units(queries["embedding"])
-        for query_id, unit, point in zip(ids, units, search.project(units)):
-            found, cosines = searcher.nearest(query_id, unit, point)
+        asking = zip(ids, units, search.project(units), queries["to_beat"].to_pylist())
+        for query_id, unit, point, to_beat in asking:
+            found, cosines = searcher.nearest(query_id, unit, point, to_beat)
             query_ids += [query_id] * len(found)
             vec_ids += found.tolist()
             scores += cosines.tolist()
@@ -222,25 +243,24 @@ class _ShardSearcher:
         self._k, self._stretch = search.k, search.stretch()
 
     def nearest(
-        self, query_id: int, unit: np.ndarray, point: np.ndarray
+        self, query_id: int, unit: np.ndarray, point: np.ndarray, to_beat: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Verify projected neighbours, in growing steps, until the stopping test holds."""
         ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        worst, reach, step = -math.inf, math.inf, 4 * self._k
-        for rows, gaps in self._index.nearest_first(point):
+        reach, step = _reach(to_beat, self._stretch), 4 * self._k
+        for rows, gaps in self._index.nearest_first(point, reach):
             while len(rows):
                 if gaps[0] > reach:
                     return ids, scores
                 count = np.searchsorted(gaps, min(reach, gaps[:step][-1]), "right")
                 verified, rows, gaps, step = rows[:count], rows[count:], gaps[count:], step + count
                 cosines = np.einsum("ij,j->i", self._units.take(verified, axis=0), unit)
-                better = (cosines >= worst) & (self._ids[verified] != query_id)
+                better = (cosines >= to_beat) & (self._ids[verified] != query_id)
                 if better.any():
                     ids = np.append(ids, self._ids[verified[better]])
                     ids, scores = self._best(ids, np.append(scores, cosines[better]))
                     if len(ids) == self._k:
-                        worst = scores[-1]
-                        reach = self._stretch * (2 - 2 * worst) + _SLACK
+                        to_beat, reach = scores[-1], _reach(scores[-1], self._stretch)
         return ids, scores
 
     def _best(self, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
