@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -28,6 +29,19 @@ def test_the_fit_recovers_weights_and_thresholds():
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.08)
 
 
+def test_the_fit_needs_less_memory_than_its_input():
+    draw = np.random.default_rng(3)
+    columns = draw.integers(1000, size=4_000_000, dtype=np.int32)
+    offsets, levels = offsets_of(np.full(4000, 1000)), draw.integers(3, size=4000)
+    tracemalloc.start()
+    try:
+        fit_cumulative_link(columns, offsets, levels, 1, 2)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < columns.nbytes / 2
+
+
 def test_grades_follow_telling_stems_anywhere_in_a_text(spark):
     draw = random.Random(2)
     filler = prose(draw, 50)

@@ -87,6 +87,18 @@ def slices_of(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def piece_blocks(
+    values: np.ndarray, offsets: np.ndarray, limit: int = 1 << 17
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Consecutive pieces of about `limit` values: their numbers, a view of them, and its offsets.
+
+    Working block by block keeps temporary arrays small, however many values there are.
+    """
+    for pieces in slices_of(np.diff(offsets), limit):
+        borders = offsets[pieces.start : pieces.stop + 1]
+        yield pieces, values[borders[0] : borders[-1]], borders - borders[0]
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow list per piece."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

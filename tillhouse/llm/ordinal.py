@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-from tillhouse.llm.arrays import piece_sums
+from tillhouse.llm.arrays import piece_blocks, piece_sums
 
 _MEMORY = 10
 _TOLERANCE = 1e-5
@@ -32,21 +32,23 @@ def fit_cumulative_link(
     numbers from 0 to the greatest occur, and there are two at least.
     """
     width, cuts = int(columns.max(initial=-1)) + 1, int(levels.max())
-    lengths = np.diff(offsets)
+    blocks = list(piece_blocks(columns, offsets))
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         # The steps between thresholds are exponentials, which keeps them in order.
         return np.cumsum(np.append(point[width], np.exp(point[width + 1 :])))
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = piece_sums(point[columns], offsets)
+        scores = np.concatenate([piece_sums(point.take(held), ends) for _, held, ends in blocks])
         edges = np.concatenate(([-np.inf], thresholds_of(point), [np.inf]))
         above, below = edges[levels + 1] - scores, edges[levels] - scores
         # sigmoid(above) - sigmoid(below), as a product of three factors.
         gap = -np.expm1(below - above)
         value = (np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(gap)).sum()
         by_above, by_below = 1 - 1 / gap - sigmoid(-above), sigmoid(below) + 1 / gap - 1
-        by_weight = np.bincount(columns, np.repeat(-by_above - by_below, lengths), width)
+        by_score, by_weight = -by_above - by_below, np.zeros(width)
+        for rows, held, ends in blocks:
+            by_weight += np.bincount(held, np.repeat(by_score[rows], np.diff(ends)), width)
         by_edge = np.bincount(np.append(levels + 1, levels), np.append(by_above, by_below))
         by_step = np.cumsum(by_edge[cuts:0:-1])[::-1] * np.append(1, np.exp(point[width + 1 :]))
         return value, np.append(by_weight, by_step)
@@ -55,7 +57,8 @@ def fit_cumulative_link(
     odds = np.log(shares / (1 - shares))
     start = np.concatenate((np.zeros(width), odds[:1], np.log(np.diff(odds))))
     penalties = np.append(np.full(width, penalty), np.zeros(cuts))
-    scales = 1 / np.sqrt(np.append(np.bincount(columns, minlength=width) + 1, [len(levels)] * cuts))
+    holders = sum(np.bincount(held, minlength=width) for _, held, _ in blocks)
+    scales = 1 / np.sqrt(np.append(holders + 1, [len(levels)] * cuts))
     best = _minimise(loss, start, penalties, scales, iterations)
     return best[:width], thresholds_of(best)
 

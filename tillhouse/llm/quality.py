@@ -19,9 +19,10 @@ from tillhouse.llm.arrays import (
     count_per_piece,
     list_array,
     mix,
+    offsets_of,
+    piece_blocks,
     piece_sums,
     top_bits,
-    unpack_lists,
 )
 from tillhouse.llm.frames import share, with_fields
 from tillhouse.llm.ordinal import fit_cumulative_link, sigmoid
@@ -78,23 +79,17 @@ def train_quality_model(
     once, and a document with several grades counts with each. With a single grade the model always
     gives that one, and without any it has no opinion.
     """
-    sample = _sample(docs, ratings, training)
-    grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
+    given, hashes, offsets = _in_draw_order(_sample(docs, ratings, training))
+    grades, levels = np.unique(given, return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(0, np.int32), np.zeros(0))
 
-    hashes, offsets = unpack_lists(sample["features"])
     features, holders = np.unique(hashes, return_counts=True)
     # No row pulls on a weight by more than 1, so a feature needs more holders than the penalty.
     features = features[holders > training.penalty]
-    columns = _places(hashes, features)
-    kept = np.flatnonzero(columns < len(features))
+    columns, offsets = _number_in_place(hashes, offsets, features)
     weights, thresholds = fit_cumulative_link(
-        columns[kept].astype(np.intp),
-        np.searchsorted(kept, offsets),
-        levels,
-        training.penalty,
-        training.iterations,
+        columns, offsets, levels, training.penalty, training.iterations
     )
     return QualityModel(grades, thresholds, features[weights != 0], weights[weights != 0])
 
@@ -188,7 +183,30 @@ def _sample(docs: DataFrame, ratings: DataFrame, training: Training) -> pa.Table
     sizes = rated.select("draw", "size").orderBy("draw").limit(training.sample_rows).toArrow()
     fitting = sizes["draw"].filter(np.cumsum(sizes["size"].to_numpy()) <= training.sample_features)
     sample = rated.where(F.col("draw") <= pc.max(fitting).as_py())
-    return sample.select("draw", "grade", "features").toArrow().sort_by("draw")
+    return sample.select("draw", "grade", "features").toArrow()
+
+
+def _in_draw_order(sample: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sample's grades, features and offsets, sorted with a single copy of the features."""
+    order = np.argsort(sample["draw"].to_numpy())
+    rows = [row.values.to_numpy() for row in sample["features"]]
+    rows = [rows[place] for place in order]
+    hashes = np.concatenate([np.zeros(0, np.int32), *rows])
+    return sample["grade"].to_numpy()[order], hashes, offsets_of(list(map(len, rows)))
+
+
+def _number_in_place(
+    hashes: np.ndarray, offsets: np.ndarray, features: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Overwrite the hashes with their places among the features, closing up over all others."""
+    filled, lengths = 0, np.zeros(len(offsets) - 1, np.int64)
+    for rows, held, ends in piece_blocks(hashes, offsets):
+        places = _places(held, features)
+        known = places < len(features)
+        lengths[rows] = piece_sums(known, ends, np.int64)
+        start, filled = filled, filled + known.sum()
+        hashes[start:filled] = places[known]
+    return hashes[:filled], offsets_of(lengths)
 
 
 def _places(hashes: np.ndarray, features: np.ndarray) -> np.ndarray:
