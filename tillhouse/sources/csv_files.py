@@ -149,8 +149,11 @@ def _typed_cells(records: DataFrame, names: list[str], source: str) -> DataFrame
     cells = with_fields(records, len(names), refusal).select(
         *numbered, *(field_at(position).alias(f"_{position}") for position in range(len(names)))
     )
+    # A filter on an integer refers to its cell many times. Without the generator, it would repeat
+    # the cell's parsing each time, and outgrow the largest method that the JVM accepts.
     return (
         markers_to_null(cells)
+        .selectExpr("inline(array(struct(*)))" if integers else "*")
         .withColumns({name: declared(name, kind) for name, kind in SOURCES[source].items()})
         .select(
             *SOURCES[source],
