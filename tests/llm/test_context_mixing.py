@@ -82,6 +82,48 @@ def test_without_training_every_bit_has_even_odds(spark):
     assert score_texts(documents(spark, []), blank).isEmpty()
 
 
+def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(model):
+    def windows_in(text: str | None) -> list[bytes]:
+        data = b"\xff" * 4 + (text or "").encode() + b"\xff"
+        return [data[at : at + 5] for at in range(len(data) - 4)]
+
+    seen = Counter(
+        (window[4 - length : 4], f"{window[4]:08b}"[: place + 1])
+        for text in [*sentences(2, 60), None]
+        for window in windows_in(text)
+        for length in range(5)
+        for place in range(8)
+    )
+
+    def log_odds(window: bytes, length: int, place: int) -> float:
+        context, before = window[4 - length : 4], f"{window[4]:08b}"[:place]
+        return math.log((seen[context, before + "1"] + 0.4) / (seen[context, before + "0"] + 0.4))
+
+    windows = windows_in(" ".join([*sentences(6, 1, 40), *prose(random.Random(7), 40, "abxyzé")]))
+    numbers = np.array([int.from_bytes(window, "little") for window in windows], np.uint64)
+    expected = [
+        [[log_odds(window, length, place) for place in range(8)] for window in windows]
+        for length in range(5)
+    ]
+    np.testing.assert_allclose(predict(model, numbers).features[:5], expected, atol=1e-5)
+
+
+@pytest.mark.parametrize("table_bits", [0, 10])
+def test_scores_are_the_same_however_little_is_broadcast(spark, model, table_bits):
+    split = train_mixing_model(documents(spark, [*sentences(2, 60), None]), table_bits)
+    docs = documents(spark, [*ODD_TEXTS, *sentences(8, 5), long_text()], "score", "part", "a.b")
+    scored, expected = (score_texts(docs.union(docs), scorer) for scorer in (split, model))
+    np.testing.assert_allclose(
+        by_id(scored, "score", "bits_per_byte"), by_id(expected, "score", "bits_per_byte"), 1e-6
+    )
+    assert scored.dtypes == expected.dtypes
+    assert by_id(scored, "text", "part", "`a.b`") == by_id(expected, "text", "part", "`a.b`")
+    assert score_texts(documents(spark, []), split).isEmpty()
+    assert len(split.counts.grams) <= 2**table_bits < len(model.counts.grams)
+    with pytest.raises(ValueError, match="not been fetched"):
+        code_lengths(split, pa.array(["abc"]))
+
+
 @pytest.mark.parametrize(("trained", "broadcast_words"), [(0, 10), (12, 0), (12, 60), (12, 9999)])
 def test_the_word_baseline_is_exact_however_much_is_broadcast(spark, trained, broadcast_words):
     texts = [*ODD_TEXTS, "ONE one", *sentences(5, 8, 60), "unseen " * 3]

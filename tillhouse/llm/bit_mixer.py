@@ -1,7 +1,7 @@
 """The arithmetic of logistic context mixing, on arrays of windows.
 
 A window is a byte with the `CONTEXT_BYTES` before it, as one integer. For each of its eight bits,
-one predictor per context length looks up how often a 0 and a 1 followed the hashed context. Their
+one predictor per context length looks up how often a 0 and a 1 followed that very context. Their
 log odds are mixed by weights that a gate selects, and an adaptive probability map refines the
 result. After Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005).
 """
@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import mix, ranges, top_bits
+from tillhouse.llm.arrays import ranges
+from tillhouse.llm.bit_counts import BitCounts
 from tillhouse.llm.text import SEPARATOR, eight_bytes, separated_bytes
 
 CONTEXT_BYTES = 4
@@ -45,9 +46,9 @@ _MAX_LAST_ODDS = np.float32(20)
 
 @dataclass(frozen=True)
 class MixingModel:
-    """`counts[slot]` holds how often 0 and 1 were seen; `parameters` the weights and the map."""
+    """`counts` tells how often 0 and 1 were seen; `parameters` holds the weights and the map."""
 
-    counts: np.ndarray
+    counts: BitCounts
     parameters: np.ndarray
 
 
@@ -78,20 +79,20 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows, np.diff(offsets) - (CONTEXT_BYTES - 1)
 
 
-def bit_slots(windows: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each predictor's slot per window and bit, the bits, and the partial bytes before them."""
-    byte = (windows >> np.uint64(8 * CONTEXT_BYTES)).view(np.int64)[:, None]
-    partial, bits = (byte | 256) >> _BITS_LEFT, byte >> (_BITS_LEFT - 1) & 1
-    lengths = np.arange(_PREDICTORS, dtype=np.uint64)[:, None]
-    contexts = (windows & np.uint64(256**CONTEXT_BYTES - 1)) >> 8 * (CONTEXT_BYTES - lengths)
-    homes = top_bits(mix(contexts << np.uint64(8) | lengths), table_bits)
-    return homes[:, :, None] ^ partial, bits, partial
+def window_grams(windows: np.ndarray) -> np.ndarray:
+    """Each predictor's gram per window: the length of its context, that context, and the byte."""
+    windows = windows.view(np.int64)
+    lengths = np.arange(_PREDICTORS)[:, None]
+    contexts = (windows & 256**CONTEXT_BYTES - 1) >> 8 * (CONTEXT_BYTES - lengths)
+    return (lengths << 8 * CONTEXT_BYTES | contexts) << 8 | windows >> 8 * CONTEXT_BYTES
 
 
 def predict(model: MixingModel, windows: np.ndarray, leave_out: bool = False) -> Prediction:
     """Predict the bits of each window; with `leave_out`, as if one occurrence were not counted."""
-    slots, bits, partial = bit_slots(windows, len(model.counts).bit_length() - 1)
-    zeros, ones = np.moveaxis(model.counts.take(slots, axis=0), -1, 0)
+    byte = (windows >> np.uint64(8 * CONTEXT_BYTES)).view(np.int64)[:, None]
+    partial, bits = (byte | 256) >> _BITS_LEFT, byte >> (_BITS_LEFT - 1) & 1
+    counts = model.counts.look_up(window_grams(windows).ravel())
+    zeros, ones = np.moveaxis(counts.reshape(_PREDICTORS, -1, 8, 2), -1, 0)
     if leave_out:
         zeros, ones = zeros - (bits == 0), ones - (bits == 1)
     inputs = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
@@ -107,7 +108,7 @@ def predict(model: MixingModel, windows: np.ndarray, leave_out: bool = False) ->
 
 
 def learn_online(
-    counts: np.ndarray, windows: np.ndarray, occurrences: np.ndarray
+    counts: BitCounts, windows: np.ndarray, occurrences: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Run AdaGrad over the windows in order. Returns the parameters and how much each was used."""
     model = MixingModel(counts, initial_parameters())
@@ -158,9 +159,12 @@ def _odds_for_actual_bits(model: MixingModel, windows: np.ndarray) -> np.ndarray
     A further, last entry holds even odds. It pads lanes at a cost of one bit each.
     """
     odds = np.zeros((len(windows) + 1, 8, 2), np.float32)
+    # Among sorted windows equal grams lie side by side, and are looked up once.
+    order = np.argsort(windows)
     for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-        bits, log_odds, _, features = predict(model, windows[start : start + _WINDOWS_AT_ONCE])
-        part, signs = slice(start, start + len(bits)), (2 * bits - 1).astype(np.float32)
+        part = order[start : start + _WINDOWS_AT_ONCE]
+        bits, log_odds, _, features = predict(model, windows[part])
+        signs = (2 * bits - 1).astype(np.float32)
         odds[part, :, 0], odds[part, :, 1] = log_odds * signs, features[1] * signs
     return odds
 

@@ -1,39 +1,57 @@
 """Score texts by how well a context mixing model of the corpus compresses them.
 
-Training reduces the corpus to the counts of its byte windows. From those Spark fills the hashed
-bit counts, a table of fixed size, and then learns the mixer online: bounded shards of windows are
-each read in a seeded order, and their parameters are averaged. Scoring needs no shuffle.
+Training reduces the corpus to the counts of its byte windows. From those Spark counts what followed
+each context, exactly, and then learns the mixer online: bounded shards of windows are each read in
+a seeded order, and their parameters are averaged.
+
+The contexts grow with the corpus. While they all fit a bounded broadcast, scoring needs no shuffle.
+Beyond that the commonest are broadcast and the others stay a table, from which each shard of
+windows or chunk of texts fetches what it needs by a join. The results are the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import list_array, run_offsets, slices_of, unpack_lists
+from tillhouse.llm.bit_counts import BitCounts
 from tillhouse.llm.bit_mixer import (
     MixingModel,
-    bit_slots,
     code_lengths,
     initial_parameters,
     learn_online,
     text_windows,
+    window_grams,
 )
-from tillhouse.llm.frames import share, sum_counts, with_fields
-from tillhouse.llm.text import struct_array, text_chunks, text_function, valid_text
-from tillhouse.session import materialize
+from tillhouse.llm.frames import narrow_side, other_columns, share, sum_counts, with_fields
+from tillhouse.llm.text import CHUNK_BYTES, struct_array, text_chunks, text_function, valid_text
+from tillhouse.operators.joins import lookup
+from tillhouse.session import materialize, materialize_counted
 
 _CHUNK_BYTES = 4 << 20
 _SHARD_WINDOWS = 1 << 17
+_SCORES = "score double, bits_per_byte double"
+
+
+@dataclass(frozen=True)
+class CorpusModel(MixingModel):
+    """`rare` has the `followers` of each `context` that `counts` lacks; None if it lacks none."""
+
+    rare: DataFrame | None
 
 
-def train_mixing_model(docs: DataFrame, table_bits: int = 22) -> MixingModel:
+def train_mixing_model(docs: DataFrame, table_bits: int = 22) -> CorpusModel:
     """Learn from every byte of every `text`, with A to Z in lower case.
 
-    The model takes 8 * 2**table_bits bytes whatever the corpus. A null text counts as empty, and
+    At most 2**table_bits grams, pairs of a context and a next byte, are broadcast, at 16 bytes
+    each. That decides where counts are kept and changes no score. A null text counts as empty, and
     repeated rows count each time. Without rows, the model gives every bit even odds.
     """
 
@@ -41,55 +59,162 @@ def train_mixing_model(docs: DataFrame, table_bits: int = 22) -> MixingModel:
         for _, texts in text_chunks(batches):
             yield np.unique(text_windows(texts)[0].view(np.int64), return_counts=True)
 
-    def cells_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            slots, bits, _ = bit_slots(batch["key"].to_numpy().view(np.uint64), table_bits)
-            occurrences = np.broadcast_to(batch["n"].to_numpy()[:, None], slots.shape)
-            yield (2 * slots + bits).ravel(), occurrences.ravel()
-
     windows = materialize(sum_counts(docs.select(valid_text()), windows_of))
-    cells = sum_counts(windows, cells_of).selectExpr("int(key)", "float(n)").toArrow()
-    counts = np.zeros((1 << table_bits, 2), np.float32)
-    counts.reshape(-1)[cells["key"].to_numpy()] = cells["n"].to_numpy()
-    return MixingModel(counts, _learn_parameters(windows, counts))
+    counts, rare = _count_contexts(windows, 1 << table_bits)
+    return CorpusModel(counts, _learn_parameters(windows, counts, rare), rare)
 
 
-def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
     """Add `score`, the log10 probability of the whole `text` and its end, and `bits_per_byte`.
 
     The end counts as a byte, so a null or empty text has the cost of ending at once. A score
     depends on its own text only. Every row is kept, and columns of these names are replaced.
     """
-    shared = share(docs.sparkSession, model)
+    common, parameters = share(docs.sparkSession, model.counts), model.parameters
 
-    def score(texts: pa.Array) -> pa.Array:
-        bits, symbols = code_lengths(shared.value, texts)
+    def score(texts: pa.Array, counts: BitCounts) -> pa.Array:
+        bits, symbols = code_lengths(MixingModel(counts, parameters), texts)
         return struct_array(score=-bits * np.log10(2), bits_per_byte=bits / symbols)
 
-    scores = text_function(score, "struct<score: double, bits_per_byte: double>", _CHUNK_BYTES)
-    return with_fields(docs, scores("text"), ["score", "bits_per_byte"])
+    if model.rare is None:
+        scores = text_function(lambda texts: score(texts, common.value), _SCORES, _CHUNK_BYTES)
+        return with_fields(docs, scores("text"), ["score", "bits_per_byte"])
+
+    def windows_of(chunk: pa.Table) -> np.ndarray:
+        return text_windows(chunk["text"].combine_chunks())[0]
 
+    def score_chunk(chunk: pa.Table, counts: BitCounts) -> pa.Table:
+        scores = pa.Table.from_struct_array(score(chunk["text"].combine_chunks(), counts))
+        return scores.append_column("row_no", chunk["row_no"])
+
+    rows = _stored_in_chunks(docs)
+    texts = rows.select("part", "row_no", valid_text(F.coalesce("row.text", F.lit(""))))
+    scores = _per_part(
+        texts, common, model.rare, windows_of, score_chunk, f"{_SCORES}, row_no long"
+    )
+    scored = F.col("row")
+    for name in ("score", "bits_per_byte"):
+        scored = scored.withField(name, F.col(name))
+    return rows.join(narrow_side(scores), "row_no").select(scored.alias("row")).select("row.*")
 
-def _learn_parameters(windows: DataFrame, counts: np.ndarray) -> np.ndarray:
-    shared = windows.sparkSession.sparkContext.broadcast(counts)
 
-    def learn(shard: pa.Table) -> pa.Table:
+def _count_contexts(windows: DataFrame, limit: int) -> tuple[BitCounts, DataFrame | None]:
+    """The commonest contexts, with at most `limit` grams in all, and a table of any others."""
+
+    def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for grams in window_grams(batch["key"].to_numpy().view(np.uint64)):
+                yield grams, batch["n"]
+
+    def collected(grams: DataFrame, complete: bool) -> BitCounts:
+        table = grams.toArrow()
+        return BitCounts.of(table["key"].to_numpy(), table["n"].to_numpy(), complete)
+
+    grams, distinct = materialize_counted(sum_counts(windows, grams_of))
+    if distinct <= limit:
+        return collected(grams, complete=True), None
+
+    contexts = materialize(
+        grams.groupBy(F.shiftright("key", 8).alias("context")).agg(
+            F.collect_list(F.struct("key", "n")).alias("followers"),
+            F.floor(F.log2(F.sum("n"))).alias("level"),
+        )
+    )
+    levels = (
+        contexts.groupBy("level")
+        .agg(F.sum(F.size("followers")).alias("grams"))
+        .toArrow()
+        .sort_by([("level", "descending")])
+    )
+    fitting = levels["level"].filter(np.cumsum(levels["grams"].to_numpy()) <= limit)
+    fits = F.col("level").isin(fitting.to_pylist())
+    common = collected(contexts.where(fits).select(F.inline("followers")), complete=False)
+    return common, contexts.where(~fits).drop("level")
+
+
+def _learn_parameters(windows: DataFrame, counts: BitCounts, rare: DataFrame | None) -> np.ndarray:
+    common = share(windows.sparkSession, counts)
+
+    def windows_of(shard: pa.Table) -> np.ndarray:
+        return shard["key"].to_numpy().view(np.uint64)
+
+    def learn(shard: pa.Table, counts: BitCounts) -> pa.Table:
         shard = shard.sort_by("draw")
-        keys, occurrences = shard["key"].to_numpy().view(np.uint64), shard["n"].to_numpy()
-        values, usage = learn_online(shared.value, keys, occurrences)
+        values, usage = learn_online(counts, windows_of(shard), shard["n"].to_numpy())
         places = np.flatnonzero(usage)
         return pa.table({"place": places, "value": values[places], "usage": usage[places]})
 
     shards = windows.count() // _SHARD_WINDOWS + 1
+    draw = F.xxhash64("key")
+    dealt = windows.withColumns({"draw": draw, "part": F.pmod(draw, F.lit(shards))})
     averages = (
-        windows.withColumn("draw", F.xxhash64("key"))
-        .groupBy(F.pmod("draw", F.lit(shards)).alias("shard"))
-        .applyInArrow(learn, "place long, value float, usage double")
+        _per_part(dealt, common, rare, windows_of, learn, "place long, value float, usage double")
         .groupBy("place")
         .agg(F.expr("sum(value * usage) / sum(usage) AS value"))
         .toArrow()
     )
-    shared.destroy()
+    common.destroy()
     parameters = initial_parameters()
     parameters[averages["place"].to_numpy()] = averages["value"].to_numpy()
     return parameters
+
+
+def _stored_in_chunks(docs: DataFrame) -> DataFrame:
+    """Each `row` with a unique `row_no`, and a `part` that it shares with a chunk of texts."""
+
+    def first_of_chunk(numbers: pa.Array, sizes: pa.Array) -> pa.Array:
+        parts = numbers.to_numpy().copy()
+        for chunk in slices_of(sizes.to_numpy(), CHUNK_BYTES):
+            parts[chunk] = parts[chunk.start]
+        return pa.array(parts)
+
+    rows = docs.select(
+        F.struct(*other_columns(docs)).alias("row"),
+        F.monotonically_increasing_id().alias("row_no"),
+        (F.zeroifnull(F.octet_length(valid_text())) + 1).alias("size"),
+    )
+    part = F.arrow_udf(first_of_chunk, "long")("row_no", "size")
+    return materialize(rows.select("row", "row_no", part.alias("part")))
+
+
+def _per_part(
+    rows: DataFrame,
+    common: Broadcast,
+    rare: DataFrame | None,
+    windows_of: Callable[[pa.Table], np.ndarray],
+    compute: Callable[[pa.Table, BitCounts], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply `compute` to the rows of each `part`, with counts that cover all of its windows.
+
+    A part asks once for each gram whose context is not broadcast and gets sixteen numbers back, so
+    its memory follows its own size, not the model's. A context that the table lacks too is unseen.
+    """
+    parts = rows.groupBy("part")
+    if rare is None:
+        return parts.applyInArrow(lambda part: compute(part, common.value), schema)
+
+    def ask(part: pa.Table) -> pa.Table:
+        grams = window_grams(np.sort(pa.array(windows_of(part)).unique().to_numpy())).ravel()
+        grams = grams[run_offsets(grams)[:-1]]
+        grams = grams[common.value.lacks(grams)]
+        return pa.table({"part": np.full(len(grams), part["part"][0].as_py()), "gram": grams})
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A context may come in several rows, so each row's number stands in for it.
+            keys, n = (field.to_numpy() for field in batch["followers"].flatten().flatten())
+            contexts = np.arange(len(batch)) << 8
+            followers = contexts.repeat(batch["followers"].value_lengths().to_numpy()) | keys & 255
+            counts = BitCounts.of(followers, n).look_up(contexts | batch["gram"].to_numpy() & 255)
+            lists = list_array(16 * np.arange(len(batch) + 1), counts.ravel())
+            yield pa.record_batch({"part": batch["part"], "gram": batch["gram"], "counts": lists})
+
+    def with_answers(part: pa.Table, answers: pa.Table) -> pa.Table:
+        counts = unpack_lists(answers["counts"])[0].reshape(-1, 8, 2)
+        return compute(part, common.value.with_fetched(answers["gram"].to_numpy(), counts))
+
+    asked = parts.applyInArrow(ask, "part long, gram long")
+    found = lookup(asked.withColumn("context", F.shiftright("gram", 8)), rare, "context")
+    answers = found.drop("context").mapInArrow(answer, "part long, gram long, counts array<float>")
+    return parts.cogroup(answers.groupBy("part")).applyInArrow(with_answers, schema)
