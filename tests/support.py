@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -49,6 +50,31 @@ def plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles(*plans: str) -> list[set[str]]:
+    """For each shuffle in some plans, the names of the columns that it carries."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plans of everything that the enclosed block collects or writes."""
+    plans, kind = [], type(spark.range(0))
+
+    def recorded(action):
+        def record_and_run(rows):
+            plans.append(plan(rows))
+            return action(rows)
+
+        return record_and_run
+
+    with (
+        patch.object(kind, "collect", recorded(kind.collect)),
+        patch.object(kind, "write", property(recorded(kind.write.fget))),
+    ):
+        yield plans
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run DuckDB SQL over a folder of extracts."""
     with duckdb.connect() as connection:

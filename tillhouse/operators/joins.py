@@ -21,17 +21,31 @@ class Keys:
 
     values: DataFrame
     count: int
+    is_distinct: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> Keys:
         """The distinct values of some columns."""
-        return cls(*materialize_counted(rows.select(*columns).distinct()))
+        return cls(*materialize_counted(rows.select(*columns).distinct()), is_distinct=True)
+
+    @property
+    def are_few(self) -> bool:
+        """Whether the keys can be broadcast."""
+        return self.count <= BROADCAST_KEYS
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Unless the keys are many, they are not shuffled."""
-        if self.count <= BROADCAST_KEYS:
+        if self.are_few:
             return rows.join(F.broadcast(self.values), self.values.columns, "left_semi")
-        return lookup(rows, self.values.distinct(), self.values.columns, "left_semi")
+        values = self.values if self.is_distinct else self.values.distinct()
+        return lookup(rows, values, values.columns, "left_semi")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Like `pick`, ahead of a join by these keys, to which further rows make no difference.
+
+        With many keys all rows stay, since picking would shuffle them all just as that join does.
+        """
+        return self.pick(rows) if self.are_few else rows
 
 
 def lookup(

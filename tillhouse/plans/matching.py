@@ -64,7 +64,7 @@ class FactInputs:
     def for_batch(
         cls, items: DataFrame, orders: DataFrame, payments: DataFrame, gold: Tables
     ) -> FactInputs:
-        """Keyed inputs for a few Silver rows, with only the members that these refer to."""
+        """Keyed inputs for some Silver rows; if they are few, with only the members they name."""
         sides = (items, orders.select(*ORDER_COLUMNS))
         (items, item_count), (orders, order_count) = run_together(
             items.sparkSession, (partial(materialize_counted, rows) for rows in sides)
@@ -74,9 +74,9 @@ class FactInputs:
             items,
             orders,
             payments,
-            Keys(orders.select("customer_id"), order_count).pick(customers),
-            Keys(items.select("product_id"), item_count).pick(products),
-            Keys(items.select("seller_id"), item_count).pick(sellers),
+            Keys(orders.select("customer_id"), order_count).narrow(customers),
+            Keys(items.select("product_id"), item_count).narrow(products),
+            Keys(items.select("seller_id"), item_count).narrow(sellers),
         )
 
     def for_orders(self, rows: DataFrame) -> FactInputs:

@@ -64,8 +64,8 @@ def upsert(
     Args:
         updatable: The columns to overwrite, by default those that the table declares. If there are
             none, existing keys are left alone.
-        stored: Rows from `find_rows` that include every offered key already stored. They spare a
-            small batch from reading and shuffling the whole table.
+        stored: Rows from `find_rows` or `rows_to_join` that include every offered key already
+            stored. They spare a small batch from reading and shuffling the whole table.
     """
     table = warehouse.table(name)
     base = table.version()
@@ -108,8 +108,17 @@ def replace_partitions(
 
 
 def find_rows(table: Table, keys: Keys) -> DataFrame:
-    """The stored rows that have one of the keys. Of other files, only the key columns are read."""
-    return keys.pick(table.read_files(_files_holding(table, keys)))
+    """The stored rows that have one of the keys.
+
+    For few keys, only the key columns of other files are read. For many, finding those files would
+    cost a second shuffle of the table.
+    """
+    return keys.pick(_rows_to_search(table, keys))
+
+
+def rows_to_join(table: Table, keys: Keys) -> DataFrame:
+    """Like `find_rows`, ahead of a join by these keys: never shuffled, but maybe with more rows."""
+    return keys.narrow(_rows_to_search(table, keys))
 
 
 def replace_rows(table: Table, keys: Keys, rows: DataFrame) -> None:
@@ -118,6 +127,10 @@ def replace_rows(table: Table, keys: Keys, rows: DataFrame) -> None:
     table.publish(_rewritten(table, base, _files_holding(table, keys), keys.values, rows))
 
 
+def _rows_to_search(table: Table, keys: Keys) -> DataFrame:
+    return table.read_files(_files_holding(table, keys) if keys.are_few else table.version().files)
+
+
 def _files_holding(table: Table, keys: Keys) -> list[str]:
     files = table.version().files
     if not (files and keys.count):
@@ -201,7 +214,7 @@ def _dangling_rows(
         return {}
 
     def relation(column: str, parent: str, key: str) -> Relation:
-        members = Keys(rows.selectExpr(f"{column} AS {key}"), count).pick(warehouse.read(parent))
+        members = Keys(rows.selectExpr(f"{column} AS {key}"), count).narrow(warehouse.read(parent))
         return Relation(f"{column} is not in {parent}", rows, column, members, key)
 
     relations = (relation(column, *target) for column, target in spec.foreign_keys.items())

@@ -12,10 +12,10 @@ from tillhouse.catalog import FACT
 from tillhouse.operators.joins import Keys, union_all
 from tillhouse.plans.bronze import accepted_lines, append_lines
 from tillhouse.plans.fact import ITEM_QUARANTINE
-from tillhouse.plans.matching import FACT_SOURCES, FactInputs, fact_rows, unloadable_items
+from tillhouse.plans.matching import FactInputs, fact_rows, unloadable_items
 from tillhouse.plans.silver import clean_order_items, clean_orders, clean_payments
 from tillhouse.session import materialize, run_together
-from tillhouse.storage.upsert import find_rows, replace_rows, upsert
+from tillhouse.storage.upsert import find_rows, replace_rows, rows_to_join, upsert
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.streaming.runner import load_batch, start_file_stream
@@ -50,10 +50,17 @@ def _load_layers(target: Warehouse, arrived: Mapping[str, DataFrame]) -> None:
     def of_touched(name: str) -> DataFrame:
         return find_rows(target.table(name), touched)
 
+    def to_join(name: str) -> DataFrame:
+        return rows_to_join(target.table(name), touched)
+
     @cache
     def inputs() -> FactInputs:
-        silver = run_together(spark, (partial(of_touched, name) for name in FACT_SOURCES))
-        return FactInputs.for_batch(*silver, target)
+        silver = [
+            partial(of_touched, "silver_order_items"),
+            partial(of_touched, "silver_orders"),
+            partial(to_join, "silver_payments"),
+        ]
+        return FactInputs.for_batch(*run_together(spark, silver), target)
 
     def append(name: str, rows: DataFrame) -> None:
         with target.run_log.attempt(name) as attempt:
@@ -62,7 +69,7 @@ def _load_layers(target: Warehouse, arrived: Mapping[str, DataFrame]) -> None:
     def overwrite(name: str, rows: DataFrame) -> None:
         columns = target.table(name).spec.attributes
         with target.run_log.attempt(name) as attempt:
-            upserted = upsert(target, name, rows, updatable=columns, stored=of_touched(name))
+            upserted = upsert(target, name, rows, updatable=columns, stored=to_join(name))
             attempt.rows_loaded = upserted.offered
 
     def total_payments() -> None:
