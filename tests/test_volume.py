@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.samples import order
-from tests.support import assert_rows, frame, recorded_plans, settings, shuffles
+from tests.support import assert_rows, bag, frame, plan, recorded_plans, settings, shuffles
 from tillhouse.operators.joins import Keys
+from tillhouse.operators.sieve import CANDIDATE, mark_keys, without_keys
+from tillhouse.plans.star import with_attributes
 from tillhouse.storage.upsert import find_rows
 
 
@@ -32,3 +34,20 @@ def test_finding_many_keys_shuffles_the_table_and_the_keys_once(
     with recorded_plans(spark) as plans:
         assert_rows(find_rows(orders, keys).select("order_id"), [("b",)])
     assert len(shuffles(*plans)) == 2
+
+
+@pytest.mark.parametrize(("words", "most_candidates"), [(2**18, 510), (1, 5001)])
+def test_a_sieve_spares_most_rows_and_is_exact_even_when_full(
+    spark, monkeypatch, words, most_candidates
+):
+    monkeypatch.setattr("tillhouse.operators.sieve.SIEVE_WORDS", words)
+    rows = spark.range(5001).selectExpr("string(nullif(id DIV 2, 2500)) AS key", "id")
+    keys = rows.where("id % 20 = 0").select("key")
+    assert 500 <= mark_keys(rows, keys).where(CANDIDATE).count() <= most_candidates
+    assert bag(without_keys(rows, keys)) == bag(rows.join(keys, "key", "left_anti"))
+
+
+def test_a_large_batch_shuffles_a_dimension_once(sample_warehouse, many_keys):
+    fact = sample_warehouse.read("fact_order_items")
+    named = with_attributes(fact, sample_warehouse, ["seller_id"], at_most=fact.count())
+    assert len(shuffles(plan(named))) == 2

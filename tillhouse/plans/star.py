@@ -50,7 +50,7 @@ def with_attributes(
 ) -> DataFrame:
     """Follow a stored fact's keys to the named attributes, joining only the dimensions needed.
 
-    If the fact is known to have `at_most` so many rows, its members are picked out first.
+    If the fact is known to have `at_most` a few rows, its members are picked out first.
     """
     items = fact
     for column, (dimension, dimension_key) in FACT.foreign_keys.items():
@@ -58,7 +58,7 @@ def with_attributes(
         if wanted:
             members = gold.read(dimension).selectExpr(f"{dimension_key} AS {column}", *wanted)
             if at_most is not None:
-                members = Keys(fact.select(column), at_most).pick(members)
+                members = Keys(fact.select(column), at_most).narrow(members)
             items = lookup(items, members, column)
     return items
 

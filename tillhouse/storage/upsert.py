@@ -18,6 +18,7 @@ from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import Keys
 from tillhouse.operators.keys import Relation, dangling_values
 from tillhouse.operators.merge import OUTCOME, merge_rows, number_new_rows
+from tillhouse.operators.sieve import without_keys
 from tillhouse.session import materialize, run_together
 from tillhouse.storage.table import FILE, Table, Version
 from tillhouse.storage.warehouse import Warehouse
@@ -202,7 +203,7 @@ def _rewritten(
 ) -> Version:
     """A draft in which `files` give way to `rows` and to their own rows of other keys."""
     if files:
-        remainder = table.read_files(files).join(replaced, replaced.columns, "left_anti")
+        remainder = without_keys(table.read_files(files), replaced)
         rows = rows.unionByName(remainder, allowMissingColumns=True)
     return base.swap(table.stage(rows, base).files, removed=files)
 

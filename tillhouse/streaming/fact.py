@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,15 +12,16 @@ from tillhouse.operators.joins import Keys
 from tillhouse.plans.fact import ITEM_QUARANTINE
 from tillhouse.plans.matching import (
     FactInputs,
+    fact_rows,
     match_item_versions,
     unloadable_items,
     winning_versions,
 )
 from tillhouse.plans.silver import clean_order_items
 from tillhouse.plans.star import NATURAL_IDS, with_attributes
-from tillhouse.session import materialize, run_together
+from tillhouse.session import materialize_counted, run_together
 from tillhouse.sources.csv_files import refuse_rejected
-from tillhouse.storage.upsert import find_rows, upsert
+from tillhouse.storage.upsert import find_rows, rows_to_join, upsert
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.streaming.runner import load_batch, start_file_stream
@@ -33,27 +33,33 @@ def start_fact_items(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     When an item comes again, its greatest version replaces the stored row whole, so the fact ends
     the same in whatever order the lines arrive. Items that would break a constraint are set aside.
 
-    A batch reads whole only the files that hold its orders, and shuffles only the rows it needs.
+    A small batch reads whole only the files that hold its orders, and shuffles only the rows it
+    needs. One with too many keys to broadcast shuffles each stored table once to find them.
     """
     return start_file_stream(warehouse, inbox, FACT.name, ["order_items"], _load_items)
 
 
 def _load_items(target: Warehouse, lines: Mapping[str, DataFrame]) -> None:
-    items = materialize(clean_order_items(refuse_rejected(lines["order_items"], "order_items")))
-    count = items.count()
-
-    def stored_for(name: str, *key: str) -> DataFrame:
-        return find_rows(target.table(name), Keys(items.select(*key), count))
-
-    silver = (partial(stored_for, f"silver_{name}", "order_id") for name in ("orders", "payments"))
+    accepted = refuse_rejected(lines["order_items"], "order_items")
+    items, count = materialize_counted(clean_order_items(accepted))
+    order_ids, item_keys = Keys(items[["order_id"]], count), Keys(items.select(*FACT.key), count)
+    silver = [
+        lambda: find_rows(target.table("silver_orders"), order_ids),
+        lambda: rows_to_join(target.table("silver_payments"), order_ids),
+    ]
     inputs = FactInputs.for_batch(items, *run_together(target.spark, silver), target)
 
+    def settled_with(rivals: DataFrame, rival_count: int) -> DataFrame:
+        if not rival_count:
+            return fact_rows(inputs)
+        versions = match_item_versions(inputs)
+        earlier = with_attributes(rivals, target, NATURAL_IDS, at_most=rival_count)
+        return winning_versions(versions.unionByName(earlier.select(*versions.columns)))
+
     def load_fact() -> None:
         with target.run_log.attempt(FACT.name) as attempt:
-            rivals = materialize(stored_for(FACT.name, *FACT.key))
-            versions = match_item_versions(inputs)
-            earlier = with_attributes(rivals, target, NATURAL_IDS, at_most=count)
-            winners = winning_versions(versions.unionByName(earlier.select(*versions.columns)))
+            rivals, rival_count = materialize_counted(find_rows(target.table(FACT.name), item_keys))
+            winners = settled_with(rivals, rival_count)
             upserted = upsert(target, FACT.name, winners, updatable=FACT.attributes, stored=rivals)
             attempt.rows_loaded = upserted.offered
 
