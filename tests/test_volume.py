@@ -9,6 +9,7 @@ from tests.support import assert_rows, bag, frame, plan, recorded_plans, setting
 from tillhouse.operators.joins import Keys
 from tillhouse.operators.sieve import CANDIDATE, mark_keys, without_keys
 from tillhouse.plans.star import with_attributes
+from tillhouse.session import PARQUET_CODEC, materialize
 from tillhouse.storage.upsert import find_rows
 
 
@@ -51,3 +52,13 @@ def test_a_large_batch_shuffles_a_dimension_once(sample_warehouse, many_keys):
     fact = sample_warehouse.read("fact_order_items")
     named = with_attributes(fact, sample_warehouse, ["seller_id"], at_most=fact.count())
     assert len(shuffles(plan(named))) == 2
+
+
+def test_tables_and_intermediate_rows_take_less_room_than_their_ids(spark, warehouse):
+    table = warehouse.table("bronze_category_translation")
+    ids = (f"md5(id || '{name}') AS {name}" for name in table.spec.columns)
+    rows = spark.range(5000, numPartitions=1).selectExpr(*ids)
+    table.replace(rows)
+    for stored in (table.read(), materialize(rows, PARQUET_CODEC)):
+        (size,) = spark.read.parquet(*stored.inputFiles()).select("_metadata.file_size").first()
+        assert size < 0.7 * 5000 * 32 * len(rows.columns)

@@ -19,7 +19,7 @@ from tillhouse.plans.matching import (
 )
 from tillhouse.plans.silver import clean_order_items
 from tillhouse.plans.star import NATURAL_IDS, with_attributes
-from tillhouse.session import materialize_counted, run_together
+from tillhouse.session import PARQUET_CODEC, materialize_counted, run_together
 from tillhouse.sources.csv_files import refuse_rejected
 from tillhouse.storage.upsert import find_rows, rows_to_join, upsert
 from tillhouse.storage.warehouse import Warehouse
@@ -41,7 +41,7 @@ def start_fact_items(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 def _load_items(target: Warehouse, lines: Mapping[str, DataFrame]) -> None:
     accepted = refuse_rejected(lines["order_items"], "order_items")
-    items, count = materialize_counted(clean_order_items(accepted))
+    items, count = materialize_counted(clean_order_items(accepted), PARQUET_CODEC)
     order_ids, item_keys = Keys(items[["order_id"]], count), Keys(items.select(*FACT.key), count)
     silver = [
         lambda: find_rows(target.table("silver_orders"), order_ids),
@@ -58,7 +58,8 @@ def _load_items(target: Warehouse, lines: Mapping[str, DataFrame]) -> None:
 
     def load_fact() -> None:
         with target.run_log.attempt(FACT.name) as attempt:
-            rivals, rival_count = materialize_counted(find_rows(target.table(FACT.name), item_keys))
+            stored = find_rows(target.table(FACT.name), item_keys)
+            rivals, rival_count = materialize_counted(stored, PARQUET_CODEC)
             winners = settled_with(rivals, rival_count)
             upserted = upsert(target, FACT.name, winners, updatable=FACT.attributes, stored=rivals)
             attempt.rows_loaded = upserted.offered

@@ -14,7 +14,7 @@ from tillhouse.plans.bronze import accepted_lines, append_lines
 from tillhouse.plans.fact import ITEM_QUARANTINE
 from tillhouse.plans.matching import FactInputs, fact_rows, unloadable_items
 from tillhouse.plans.silver import clean_order_items, clean_orders, clean_payments
-from tillhouse.session import materialize, run_together
+from tillhouse.session import PARQUET_CODEC, materialize, run_together
 from tillhouse.storage.upsert import find_rows, replace_rows, rows_to_join, upsert
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.inbox import Inbox
@@ -42,7 +42,9 @@ def start_warehouse_run(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
 def _load_layers(target: Warehouse, arrived: Mapping[str, DataFrame]) -> None:
     spark = target.spark
-    lines = run_together(spark, (partial(materialize, arrived[name]) for name in STREAMED_SOURCES))
+    lines = run_together(
+        spark, (partial(materialize, arrived[name], PARQUET_CODEC) for name in STREAMED_SOURCES)
+    )
     orders, items, payments = map(accepted_lines, lines)
     mentions = union_all(rows.select("order_id") for rows in (orders, items, payments))
     touched = Keys.of(mentions, "order_id")
