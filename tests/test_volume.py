@@ -7,6 +7,7 @@ import pytest
 from tests.samples import order
 from tests.support import assert_rows, bag, frame, plan, recorded_plans, settings, shuffles
 from tillhouse.operators.joins import Keys
+from tillhouse.operators.merge import compare_contents
 from tillhouse.operators.sieve import CANDIDATE, mark_keys, without_keys
 from tillhouse.plans.star import with_attributes
 from tillhouse.session import PARQUET_CODEC, materialize
@@ -62,3 +63,12 @@ def test_tables_and_intermediate_rows_take_less_room_than_their_ids(spark, wareh
     for stored in (table.read(), materialize(rows, PARQUET_CODEC)):
         (size,) = spark.read.parquet(*stored.inputFiles()).select("_metadata.file_size").first()
         assert size < 0.7 * 5000 * 32 * len(rows.columns)
+
+
+def test_a_comparison_pairs_only_rows_of_slices_that_differ(spark):
+    shared = [(str(number), "x") for number in range(100)]
+    first = frame(spark, [*shared, ("a", None), (None, None), (None, None)], "a string, b string")
+    second = frame(spark, [*shared, (None, "a"), (None, None)], "a string, b string")
+    assert "BroadcastHashJoin LeftSemi" in plan(compare_contents(first, second))
+    assert_rows(compare_contents(first, second), [(103, 102, 3)])
+    assert_rows(compare_contents(first, first), [(103, 103, 0)])

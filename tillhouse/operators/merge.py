@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.positions import ROW_IN_TASK
@@ -14,6 +14,9 @@ OUTCOME = "outcome"
 # The most tasks that can number rows side by side.
 MAX_TASKS = 2**20
 
+# Two tables are compared in this many slices, of which only the differing ones are shuffled.
+COMPARED_SLICES = 1024
+
 
 def merge_rows(
     stored: DataFrame,
@@ -79,19 +82,46 @@ def describe_changes(
     return merge_rows(earlier, after, key, values, deleting=True)
 
 
+def differing_groups(first: DataFrame, second: DataFrame, group: Column) -> DataFrame:
+    """The values of `group`, as `_group`, under which two tables do not hold the same rows.
+
+    No row is shuffled. A group is judged by its row count and the sums of two 64-bit hashes of its
+    rows, so only a collision of both sums could hide a difference.
+    """
+    # A hash skips nulls, and would not notice a value that moves into an empty column.
+    cells = [*map(F.isnull, first.columns), *first.columns]
+    hashes = (F.xxhash64(F.lit(seed), *cells).cast("decimal(19,0)") for seed in (1, 2))
+    balances = (F.sum(value * F.col("_side")) != 0 for value in (F.lit(1), *hashes))
+    return (
+        first.selectExpr("*", "1 AS _side")
+        .unionByName(second.selectExpr("*", "-1 AS _side"))
+        .groupBy(group.alias("_group"))
+        .agg(F.greatest(*balances).alias("_differs"))
+        .where("_differs")
+        .select("_group")
+    )
+
+
 def compare_contents(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row: `rows_first`, `rows_second`, and `rows_changed`, those without an equal partner.
 
-    Repeats pair off one to one, and null equals null.
+    Repeats pair off one to one, and null equals null. Rows are paired only in the slices that
+    `differing_groups` reports.
     """
-    return (
-        first.selectExpr("*", "true AS _first")
-        .unionByName(second.selectExpr("*", "false AS _first"))
+    row_slice = F.pmod(F.hash(*first.columns), F.lit(COMPARED_SLICES))
+    differing = F.broadcast(differing_groups(first, second, row_slice))
+    both = first.selectExpr("*", "1 AS _side").unionByName(second.selectExpr("*", "-1 AS _side"))
+    unpaired = (
+        both.join(differing, row_slice == F.col("_group"), "left_semi")
         .groupBy(*first.columns)
-        .agg(F.expr("count_if(_first) AS _in_first"), F.expr("count_if(NOT _first) AS _in_second"))
+        .agg(F.expr("abs(sum(_side)) AS _unpaired"))
+    )
+    return (
+        both.select("_side")
+        .unionByName(unpaired.select("_unpaired"), allowMissingColumns=True)
         .selectExpr(
-            "coalesce(sum(_in_first), 0) AS rows_first",
-            "coalesce(sum(_in_second), 0) AS rows_second",
-            "coalesce(sum(abs(_in_first - _in_second)), 0) AS rows_changed",
+            "count_if(_side = 1) AS rows_first",
+            "count_if(_side = -1) AS rows_second",
+            "coalesce(sum(_unpaired), 0) AS rows_changed",
         )
     )
