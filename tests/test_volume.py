@@ -9,6 +9,7 @@ from tests.support import assert_rows, bag, frame, plan, recorded_plans, setting
 from tillhouse.operators.joins import Keys
 from tillhouse.operators.merge import compare_contents
 from tillhouse.operators.sieve import CANDIDATE, mark_keys, without_keys
+from tillhouse.plans.matching import FactInputs, fact_rows, match_item_versions, winning_versions
 from tillhouse.plans.star import with_attributes
 from tillhouse.session import PARQUET_CODEC, materialize
 from tillhouse.storage.upsert import find_rows
@@ -72,3 +73,11 @@ def test_a_comparison_pairs_only_rows_of_slices_that_differ(spark):
     assert "BroadcastHashJoin LeftSemi" in plan(compare_contents(first, second))
     assert_rows(compare_contents(first, second), [(103, 102, 3)])
     assert_rows(compare_contents(first, first), [(103, 103, 0)])
+
+
+def test_items_meet_their_orders_without_the_ids_of_their_members(sample_warehouse):
+    inputs = FactInputs.keyed(sample_warehouse, sample_warehouse)
+    rows = fact_rows(inputs)
+    (keyed,) = (names for names in shuffles(plan(rows)) if {"product_key", "seller_key"} <= names)
+    assert not keyed & {"product_id", "seller_id"}
+    assert bag(rows) == bag(winning_versions(match_item_versions(inputs)), *rows.columns)

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import lookup
 
 # The most rows of a sieve, however many keys it holds: about 10 MB as a hash table.
@@ -30,6 +31,12 @@ def mark_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _mark(rows, keys.columns, keys.select(F.xxhash64(*keys.columns).alias("_hash")))
 
 
+def mark_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `CANDIDATE`, true at least where a key is on several rows. Only hashes are shuffled."""
+    hashes = rows.groupBy(F.xxhash64(*key).alias("_hash")).count()
+    return _mark(rows, key, hashes.where("count > 1"))
+
+
 def split_candidates(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that got through a sieve, and the others."""
     passed = F.col(CANDIDATE)
@@ -42,6 +49,16 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return others.unionByName(lookup(candidates, keys, keys.columns, "left_anti"))
 
 
+def keep_last_marked(
+    marked: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
+    """`keep_last` after `mark_repeats`: rows known to be alone under their key stay in place."""
+    candidates, alone = split_candidates(marked)
+    if count_as:
+        alone = alone.withColumn(count_as, F.lit(1).cast("bigint"))
+    return alone.unionByName(keep_last(candidates, key, order, count_as))
+
+
 def _mark(rows: DataFrame, key: Sequence[str], hashes: DataFrame) -> DataFrame:
     word = F.pmod(F.shiftright("_hash", 18), F.lit(SIEVE_WORDS))
     sieve = hashes.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({_MASK}) AS _bits"))

@@ -12,6 +12,7 @@ from tillhouse.catalog import FACT, TOTAL
 from tillhouse.functions.times import date_key
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import Keys, lookup
+from tillhouse.operators.sieve import CANDIDATE, keep_last_marked, mark_repeats
 from tillhouse.plans.silver import has_ids
 from tillhouse.session import PARQUET_CODEC, materialize, materialize_counted, run_together
 from tillhouse.sources.calendar import in_calendar
@@ -98,13 +99,14 @@ def match_items(inputs: FactInputs) -> DataFrame:
     Orders and items may both repeat. Each side is reduced to its greatest version before they
     meet, which gives the same winner as ranking all combinations without producing them.
     """
-    items = keep_last(_numbered_items(inputs), FACT.key, ITEM_RANK)
+    items = _winning_items(inputs, _numbered_items(inputs))
     return lookup(items, _winning_orders(inputs), "order_id")
 
 
 def match_item_versions(inputs: FactInputs) -> DataFrame:
     """Like `match_items`, but with every version of an item, for the caller to settle."""
-    return lookup(_numbered_items(inputs), _winning_orders(inputs), "order_id")
+    items = _item_versions(inputs, _numbered_items(inputs))
+    return lookup(items, _winning_orders(inputs), "order_id")
 
 
 def winning_versions(matches: DataFrame) -> DataFrame:
@@ -113,12 +115,11 @@ def winning_versions(matches: DataFrame) -> DataFrame:
 
 
 def fact_rows(inputs: FactInputs) -> DataFrame:
-    """The rows of `match_items` for keyed inputs, in the form that is cheapest to upsert.
+    """The rows of `match_items` for keyed inputs, without the natural ids of their members.
 
-    An upsert shuffles by item anyway, so settling the versions last saves a shuffle. They all share
-    one version of their order by then, so its customer id need not travel with them.
+    An item that has a single version sheds each id as soon as its surrogate key is found.
     """
-    return keep_last(match_item_versions(inputs).drop("customer_id"), FACT.key, ITEM_RANK)
+    return match_items(inputs).drop("customer_id", "product_id", "seller_id")
 
 
 def match_items_unscreened(inputs: FactInputs) -> DataFrame:
@@ -204,8 +205,13 @@ def _winning_orders(inputs: FactInputs) -> DataFrame:
     return _with_payment(inputs, winners.where("_in_calendar").drop("_in_calendar"))
 
 
+def _winning_items(inputs: FactInputs, items: DataFrame, count_as: str | None = None) -> DataFrame:
+    versions = _item_versions(inputs, mark_repeats(items, FACT.key), CANDIDATE)
+    return keep_last_marked(versions, FACT.key, ITEM_RANK, count_as)
+
+
 def _numbered_items(inputs: FactInputs) -> DataFrame:
-    return _item_versions(inputs, inputs.items.where("order_item_id IS NOT NULL"))
+    return inputs.items.where("order_item_id IS NOT NULL")
 
 
 def _with_date_key(orders: DataFrame) -> DataFrame:
@@ -219,9 +225,9 @@ def _order_versions(inputs: FactInputs, orders: DataFrame) -> DataFrame:
     )
 
 
-def _item_versions(inputs: FactInputs, items: DataFrame) -> DataFrame:
-    with_product = lookup(items.select(*FACT.key, *ITEM_RANK), inputs.products, "product_id")
-    return lookup(with_product, inputs.sellers, "seller_id")
+def _item_versions(inputs: FactInputs, items: DataFrame, *carried: str) -> DataFrame:
+    ranked = items.select(*FACT.key, *ITEM_RANK, *carried)
+    return lookup(lookup(ranked, inputs.products, "product_id"), inputs.sellers, "seller_id")
 
 
 def _with_payment(inputs: FactInputs, orders: DataFrame) -> DataFrame:
