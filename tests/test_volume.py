@@ -9,8 +9,16 @@ from tests.support import assert_rows, bag, frame, plan, recorded_plans, setting
 from tillhouse.operators.joins import Keys
 from tillhouse.operators.merge import compare_contents
 from tillhouse.operators.sieve import CANDIDATE, mark_keys, without_keys
-from tillhouse.plans.matching import FactInputs, fact_rows, match_item_versions, winning_versions
-from tillhouse.plans.star import with_attributes
+from tillhouse.plans.dimensions import load_dimensions
+from tillhouse.plans.fact import load_fact_strictly
+from tillhouse.plans.matching import (
+    FactInputs,
+    fact_rows,
+    match_item_versions,
+    match_items_unscreened,
+    winning_versions,
+)
+from tillhouse.plans.star import NATURAL_IDS, with_attributes
 from tillhouse.session import PARQUET_CODEC, materialize
 from tillhouse.storage.upsert import find_rows
 
@@ -81,3 +89,13 @@ def test_items_meet_their_orders_without_the_ids_of_their_members(sample_warehou
     (keyed,) = (names for names in shuffles(plan(rows)) if {"product_key", "seller_key"} <= names)
     assert not keyed & {"product_id", "seller_id"}
     assert bag(rows) == bag(winning_versions(match_item_versions(inputs)), *rows.columns)
+
+
+def test_a_strict_load_moves_only_the_columns_of_the_fact(spark, warehouse, layers):
+    silver = layers()
+    load_dimensions(warehouse, silver)
+    batch = match_items_unscreened(FactInputs.keyed(silver, warehouse))
+    with recorded_plans(spark) as plans:
+        assert load_fact_strictly(warehouse, batch) == (1, 0, 0, 0)
+    keyed = [names for names in shuffles(*plans) if {"product_key", "seller_key"} <= names]
+    assert keyed and not any(names & set(NATURAL_IDS) for names in keyed)

@@ -13,7 +13,7 @@ from tillhouse.catalog import FACT, RESOLVED_FACT
 from tillhouse.plans.dimensions import load_dimensions
 from tillhouse.plans.loads import NO_RETRIES, Retries, load_tables
 from tillhouse.plans.matching import FactInputs, fact_rows, match_items_to_persons, unloadable_items
-from tillhouse.session import materialize, run_together
+from tillhouse.session import PARQUET_CODEC, materialize, run_together
 from tillhouse.sources.calendar import in_calendar
 from tillhouse.storage.run_log import Attempt
 from tillhouse.storage.upsert import ConstraintError, replace_partitions, restate, upsert
@@ -108,7 +108,8 @@ def load_fact_strictly(warehouse: Warehouse, batch: DataFrame) -> BatchAudit:
     An optional `copies` column says for how many rows each row stands.
     """
     with warehouse.run_log.attempt(FACT.name) as attempt:
-        batch = materialize(batch)
+        needed = (name for name in batch.columns if name.lower() in (*FACT.columns, "copies"))
+        batch = materialize(batch.select(*needed), PARQUET_CODEC)
         audit = audit_batch(batch)
         if audit.null_key_rows or audit.bad_date_rows or audit.repeated_keys:
             raise RefusedBatchError(audit)

@@ -131,7 +131,7 @@ def match_items_unscreened(inputs: FactInputs) -> DataFrame:
     dated = inputs.orders.where("order_purchase_timestamp IS NOT NULL")
     versions = _order_versions(inputs, dated)
     orders = keep_last(versions, ["order_id", "_in_calendar"], ORDER_RANK, count_as="_orders")
-    items = keep_last(_item_versions(inputs, inputs.items), FACT.key, ITEM_RANK, count_as="_items")
+    items = _winning_items(inputs, inputs.items, count_as="_items")
     return (
         lookup(items, _with_payment(inputs, orders), "order_id")
         .withColumn("copies", F.expr("_orders * _items"))
