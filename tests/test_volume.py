@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import order
 from tests.support import assert_rows, bag, frame, plan, recorded_plans, settings, shuffles
@@ -20,6 +21,7 @@ from tillhouse.plans.matching import (
 )
 from tillhouse.plans.star import NATURAL_IDS, with_attributes
 from tillhouse.session import PARQUET_CODEC, materialize
+from tillhouse.sources.extracts import CorrectedExtracts
 from tillhouse.storage.upsert import find_rows
 
 
@@ -99,3 +101,10 @@ def test_a_strict_load_moves_only_the_columns_of_the_fact(spark, warehouse, laye
         assert load_fact_strictly(warehouse, batch) == (1, 0, 0, 0)
     keyed = [names for names in shuffles(*plans) if {"product_key", "seller_key"} <= names]
     assert keyed and not any(names & set(NATURAL_IDS) for names in keyed)
+
+
+def test_lines_of_uncorrected_orders_stay_in_the_task_that_read_them(spark, sample_folder):
+    lines = CorrectedExtracts(spark, sample_folder).lines("order_items")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = bag(lines.select(F.spark_partition_id()))
+    assert max(tasks.values()) > 0.8 * tasks.total()
