@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import order
+from tests.samples import customer, order
 from tests.support import assert_rows, bag, frame, plan, recorded_plans, settings, shuffles
 from tillhouse.operators.joins import Keys
 from tillhouse.operators.merge import compare_contents
@@ -16,6 +18,7 @@ from tillhouse.plans.matching import (
     FactInputs,
     fact_rows,
     match_item_versions,
+    match_items_to_persons,
     match_items_unscreened,
     winning_versions,
 )
@@ -108,3 +111,12 @@ def test_lines_of_uncorrected_orders_stay_in_the_task_that_read_them(spark, samp
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = bag(lines.select(F.spark_partition_id()))
     assert max(tasks.values()) > 0.8 * tasks.total()
+
+
+def test_items_are_not_shuffled_again_once_they_have_their_person(warehouse, layers):
+    silver = layers(customers=[customer("c1"), customer("c2")])
+    load_dimensions(warehouse, silver)
+    rows = match_items_to_persons(FactInputs.keyed(silver, warehouse), silver)
+    assert re.search(r"Join|Exchange", plan(rows))[0] == "Join"
+    named = with_attributes(rows, warehouse, ["customer_id"])
+    assert_rows(named.select("ordered_as", "customer_id"), [("c1", "c2")])

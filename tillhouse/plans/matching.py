@@ -152,18 +152,14 @@ def account_owners(tables: Tables) -> DataFrame:
 def match_items_to_persons(inputs: FactInputs, tables: Tables) -> DataFrame:
     """Like `match_items`, but an order under a superseded customer id goes to the surviving one.
 
-    `ordered_as` is the id on the order and `customer_unique_id` the person behind it.
+    `ordered_as` is the id on the order and `customer_unique_id` the person behind it. The
+    surviving customer is given by the other columns of `inputs.customers`, not by their id.
     """
     persons = tables.read("silver_customers").select("customer_unique_id", "customer_id")
-    survivors = lookup(persons, inputs.customers, "customer_id").withColumnRenamed(
-        "customer_id", "surviving_id"
-    )
+    survivors = lookup(persons, inputs.customers, "customer_id").drop("customer_id")
     accounts = lookup(account_owners(tables), survivors, "customer_unique_id")
-    return (
-        winning_versions(match_item_versions(replace(inputs, customers=accounts)))
-        .withColumnRenamed("customer_id", "ordered_as")
-        .withColumnRenamed("surviving_id", "customer_id")
-    )
+    matches = match_items(replace(inputs, customers=accounts))
+    return matches.withColumnRenamed("customer_id", "ordered_as")
 
 
 def unloadable_items(inputs: FactInputs) -> DataFrame:
