@@ -22,7 +22,7 @@ from tillhouse.plans.matching import (
     match_items_unscreened,
     winning_versions,
 )
-from tillhouse.plans.star import NATURAL_IDS, with_attributes
+from tillhouse.plans.star import NATURAL_IDS, stored_items, with_attributes
 from tillhouse.session import PARQUET_CODEC, materialize
 from tillhouse.sources.extracts import CorrectedExtracts
 from tillhouse.storage.upsert import find_rows
@@ -120,3 +120,9 @@ def test_items_are_not_shuffled_again_once_they_have_their_person(warehouse, lay
     assert re.search(r"Join|Exchange", plan(rows))[0] == "Join"
     named = with_attributes(rows, warehouse, ["customer_id"])
     assert_rows(named.select("ordered_as", "customer_id"), [("c1", "c2")])
+
+
+def test_the_fact_gets_three_natural_ids_in_two_shuffles(sample_warehouse):
+    items, fact = stored_items(sample_warehouse), sample_warehouse.read("fact_order_items")
+    assert sum("order_id" in names for names in shuffles(plan(items))) == 2
+    assert bag(items) == bag(with_attributes(fact, sample_warehouse, NATURAL_IDS), *items.columns)

@@ -63,9 +63,20 @@ def with_attributes(
     return items
 
 
+def with_natural_ids(items: DataFrame, gold: Tables, origin: DataFrame) -> DataFrame:
+    """Add the `NATURAL_IDS` to items that stem from the stored fact rows in `origin`.
+
+    Product and seller are looked up for each pair of them, which spares the items one shuffle.
+    """
+    pair = ["product_key", "seller_key"]
+    offers = with_attributes(origin.select(*pair).distinct(), gold, ["product_id", "seller_id"])
+    return lookup(with_attributes(items, gold, ["customer_id"]), offers, pair)
+
+
 def stored_items(warehouse: Warehouse, name: str = FACT.name) -> DataFrame:
     """A stored fact with the natural ids that its surrogate keys point to."""
-    return with_attributes(warehouse.read(name), warehouse, NATURAL_IDS)
+    fact = warehouse.read(name)
+    return with_natural_ids(fact, warehouse, fact)
 
 
 def sales(tables: Tables, *attributes: str, days: Days | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ from tillhouse.plans.fact import (
 from tillhouse.plans.layers import DerivedLayers
 from tillhouse.plans.matching import FACT_SOURCES
 from tillhouse.plans.silver import clean_all, clean_new_orders, clean_table
-from tillhouse.plans.star import ITEM_COLUMNS, NATURAL_IDS, stored_items, with_attributes
+from tillhouse.plans.star import ITEM_COLUMNS, stored_items, with_attributes, with_natural_ids
 from tillhouse.plans.summary import refresh_seller_sales
 from tillhouse.quality.drift import stale_items
 from tillhouse.quality.gates import check_layer
@@ -315,7 +315,8 @@ def _revised_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 
 def _fact_changes(warehouse: Warehouse, before: DataFrame) -> DataFrame:
-    changes = describe_changes(before, warehouse.read(FACT.name), FACT.key, FACT.surrogate)
-    return with_attributes(changes, warehouse, NATURAL_IDS).select(
+    after = warehouse.read(FACT.name)
+    changes = describe_changes(before, after, FACT.key, FACT.surrogate)
+    return with_natural_ids(changes, warehouse, before.unionByName(after)).select(
         FACT.surrogate, "key_before", *ITEM_COLUMNS, "outcome"
     )
