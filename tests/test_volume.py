@@ -7,13 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import customer, order
+from tests.samples import customer, item, order
 from tests.support import assert_rows, bag, frame, plan, recorded_plans, settings, shuffles
 from tillhouse.operators.joins import Keys
 from tillhouse.operators.merge import compare_contents
 from tillhouse.operators.sieve import CANDIDATE, mark_keys, without_keys
 from tillhouse.plans.dimensions import load_dimensions
-from tillhouse.plans.fact import load_fact_strictly
+from tillhouse.plans.fact import load_fact_strictly, load_gold, reload_fact_years
 from tillhouse.plans.matching import (
     FactInputs,
     fact_rows,
@@ -126,3 +126,16 @@ def test_the_fact_gets_three_natural_ids_in_two_shuffles(sample_warehouse):
     items, fact = stored_items(sample_warehouse), sample_warehouse.read("fact_order_items")
     assert sum("order_id" in names for names in shuffles(plan(items))) == 2
     assert bag(items) == bag(with_attributes(fact, sample_warehouse, NATURAL_IDS), *items.columns)
+
+
+def test_reloading_a_year_shuffles_no_table_just_to_filter_it(spark, warehouse, layers):
+    orders = [order("o0", purchased="2023-12-31 23:59:59"), order()]
+    load_gold(warehouse, layers(orders=orders, order_items=[item("o0"), item()]))
+    dearer = [item("o0", price="99"), item("o0", 2), item(price="99")]
+    with pytest.MonkeyPatch.context() as patch, recorded_plans(spark) as plans:
+        # Every order gets through this sieve, and the other year must stay as it is all the same.
+        patch.setattr("tillhouse.operators.sieve._MASK", "0L")
+        reloaded = reload_fact_years(warehouse, [2024], layers(orders=orders, order_items=dearer))
+    assert not re.search(r"SortMergeJoin Left(Semi|Anti)", "".join(plans))
+    assert reloaded.rows_loaded == 1
+    assert_rows(warehouse.read("fact_order_items")[["order_id", "price"]], [("o0", 10), ("o1", 99)])

@@ -12,7 +12,7 @@ from tillhouse.catalog import FACT, TOTAL
 from tillhouse.functions.times import date_key
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import Keys, lookup
-from tillhouse.operators.sieve import CANDIDATE, keep_last_marked, mark_repeats
+from tillhouse.operators.sieve import CANDIDATE, keep_last_marked, mark_keys, mark_repeats
 from tillhouse.plans.silver import has_ids
 from tillhouse.session import PARQUET_CODEC, materialize, materialize_counted, run_together
 from tillhouse.sources.calendar import in_calendar
@@ -82,10 +82,13 @@ class FactInputs:
         )
 
     def for_orders(self, rows: DataFrame) -> FactInputs:
-        """These inputs, narrowed to the orders whose ids occur in `rows`."""
-        order_ids = rows.select("order_id").distinct()
+        """These inputs, narrowed without a shuffle to the orders whose ids occur in `rows`.
+
+        Some other orders may stay too, each with all its lines.
+        """
+        order_ids = rows.select("order_id")
         items, orders, payments = (
-            lookup(table, order_ids, "order_id", "left_semi")
+            mark_keys(table, order_ids).where(CANDIDATE).drop(CANDIDATE)
             for table in (self.items, self.orders, self.payments)
         )
         return replace(self, items=items, orders=orders, payments=payments)

@@ -23,8 +23,6 @@ from tillhouse.session import PARQUET_CODEC, materialize, run_together
 from tillhouse.storage.table import FILE, Table, Version
 from tillhouse.storage.warehouse import Warehouse
 
-_CHANGED = f"{OUTCOME} <> 'unchanged'"
-
 
 class ConstraintError(ValueError):
     """A batch breaks a table's constraints. None of it was published."""
@@ -105,7 +103,7 @@ def replace_partitions(
     column, expression = spec.partition
     merged = _merge(table, base, None, offered, spec.attributes, deleting=True)
     belongs = F.coalesce(column, F.expr(expression)).isin(list(values))
-    return _apply(warehouse, table, base, merged.where(belongs), written="true")
+    return _apply(warehouse, table, base, merged.where(belongs), whole_files=True)
 
 
 def find_rows(table: Table, keys: Keys) -> DataFrame:
@@ -159,10 +157,14 @@ def _merge(
 
 
 def _apply(
-    warehouse: Warehouse, table: Table, base: Version, merged: DataFrame, written: str = _CHANGED
+    warehouse: Warehouse, table: Table, base: Version, merged: DataFrame, whole_files: bool = False
 ) -> Upserted:
-    """Publish the merged rows that meet the `written` condition, if all constraints hold."""
+    """Publish the merged rows that are new or changed, if all constraints hold.
+
+    With `whole_files`, `merged` has every row of the files that it touches, and all are written.
+    """
     spec = table.spec
+    written = "true" if whole_files else f"{OUTCOME} <> 'unchanged'"
     null_key = " OR ".join(f"{column} IS NULL" for column in spec.key)
     metrics = [
         "count(_copies) AS offered",
@@ -184,10 +186,12 @@ def _apply(
     if result.written:
         rows = changes.where(f"{OUTCOME} <> 'deleted'")
         replaced = changes.where(f"{OUTCOME} <> 'inserted'").select(*spec.key)
+        outdated = result.outdated_files
+        kept, partly_kept = (base.swap([], outdated), []) if whole_files else (base, outdated)
         draft, dangling = run_together(
             warehouse.spark,
             [
-                lambda: _rewritten(table, base, result.outdated_files, replaced, rows),
+                lambda: _rewritten(table, kept, partly_kept, replaced, rows),
                 lambda: _dangling_rows(warehouse, spec, rows, result.written),
             ],
         )
