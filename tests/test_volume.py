@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.samples import customer, item, order
 from tests.support import assert_rows, bag, frame, plan, recorded_plans, settings, shuffles
 from tillhouse.operators.joins import Keys
+from tillhouse.operators.keys import repeated_values
 from tillhouse.operators.merge import compare_contents
 from tillhouse.operators.sieve import CANDIDATE, mark_keys, without_keys
 from tillhouse.plans.dimensions import load_dimensions
@@ -139,3 +140,11 @@ def test_reloading_a_year_shuffles_no_table_just_to_filter_it(spark, warehouse,
     assert not re.search(r"SortMergeJoin Left(Semi|Anti)", "".join(plans))
     assert reloaded.rows_loaded == 1
     assert_rows(warehouse.read("fact_order_items")[["order_id", "price"]], [("o0", 10), ("o1", 99)])
+
+
+def test_repeated_keys_are_nominated_by_their_hashes_and_counted_exactly(spark):
+    # The first two keys differ, but have the same hash.
+    keys = [("a", None), (None, "a"), ("b", "c"), ("b", "c"), (None, None), (None, None)]
+    repeated = repeated_values(frame(spark, keys, "x string, y string"), ["x", "y"])
+    assert not shuffles(plan(repeated))[0] & {"x", "y"}
+    assert_rows(repeated, [("b", "c", 2), (None, None, 2)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import text_sql
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.sieve import CANDIDATE, mark_repeats
 
 
 class Relation(NamedTuple):
@@ -24,7 +25,7 @@ class Relation(NamedTuple):
 
 def repeated_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that occur on more than one row, with their `count`."""
-    return rows.groupBy(*key).count().where("count > 1")
+    return mark_repeats(rows, key).where(CANDIDATE).groupBy(*key).count().where("count > 1")
 
 
 def dangling_values(relations: Iterable[Relation]) -> DataFrame:
