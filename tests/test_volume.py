@@ -21,6 +21,7 @@ from tillhouse.plans.matching import (
     match_item_versions,
     match_items_to_persons,
     match_items_unscreened,
+    unloadable_items,
     winning_versions,
 )
 from tillhouse.plans.star import NATURAL_IDS, stored_items, with_attributes
@@ -148,3 +149,9 @@ def test_repeated_keys_are_nominated_by_their_hashes_and_counted_exactly(spark):
     repeated = repeated_values(frame(spark, keys, "x string, y string"), ["x", "y"])
     assert not shuffles(plan(repeated))[0] & {"x", "y"}
     assert_rows(repeated, [("b", "c", 2), (None, None, 2)])
+
+
+def test_items_are_set_aside_without_shuffling_them(spark, sample_warehouse):
+    with recorded_plans(spark) as plans:
+        assert unloadable_items(FactInputs.keyed(sample_warehouse, sample_warehouse)).collect()
+    assert not any("price" in names or "order_date_key" in names for names in shuffles(*plans))

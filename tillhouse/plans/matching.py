@@ -171,14 +171,16 @@ def unloadable_items(inputs: FactInputs) -> DataFrame:
     They lack a position, or no version of their order has a purchase date in the calendar.
     """
     orders, is_dated = _with_date_key(inputs.orders), in_calendar("order_date_key").eqNullSafe(True)
-    # Written out, these few orders have a known size, so neither table is shuffled to meet them.
-    suspects = materialize(orders.where(~is_dated).select("order_id").distinct())
+    # These orders are counted, so that neither table is shuffled to meet them while they are few.
+    suspects = Keys.of(orders.where(~is_dated), "order_id")
     undated = materialize(
-        lookup(orders, suspects, "order_id", "left_semi")
+        suspects.pick(orders)
         .groupBy("order_id")
         .agg(F.count_if(is_dated).alias("dated_versions"))
         .where("dated_versions = 0")
     )
+    if suspects.are_few:
+        undated = F.broadcast(undated)
     reason = """
         CASE WHEN order_item_id IS NULL THEN 'no_item_number'
              WHEN dated_versions = 0 THEN 'bad_date'
