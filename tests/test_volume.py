@@ -27,7 +27,7 @@ from tillhouse.plans.matching import (
 from tillhouse.plans.star import NATURAL_IDS, stored_items, with_attributes
 from tillhouse.session import PARQUET_CODEC, materialize
 from tillhouse.sources.extracts import CorrectedExtracts
-from tillhouse.storage.upsert import find_rows
+from tillhouse.storage.upsert import ConstraintError, find_rows, upsert
 
 
 @pytest.fixture(autouse=True)
@@ -155,3 +155,19 @@ def test_items_are_set_aside_without_shuffling_them(spark, sample_warehouse):
     with recorded_plans(spark) as plans:
         assert unloadable_items(FactInputs.keyed(sample_warehouse, sample_warehouse)).collect()
     assert not any("price" in names or "order_date_key" in names for names in shuffles(*plans))
+
+
+def test_a_first_fact_is_shuffled_only_into_its_files_and_still_refused_for_repeats(
+    spark, warehouse, layers
+):
+    silver = layers(order_items=[item(), item(position=2)])
+    load_dimensions(warehouse, silver)
+    rows = materialize(fact_rows(FactInputs.keyed(silver, warehouse)))
+    unnumbered = rows.withColumn("order_item_id", F.lit(None))
+    bad = rows.union(rows.where("order_item_id = 1")).union(unnumbered)
+    with pytest.raises(ConstraintError, match="2 rows with a null key; 1 repeated keys"):
+        upsert(warehouse, "fact_order_items", bad)
+    assert warehouse.read("fact_order_items").isEmpty()
+    with recorded_plans(spark) as plans:
+        assert upsert(warehouse, "fact_order_items", rows).inserted == 2
+    assert not shuffles(plans[0])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalog import TableSpec
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import Keys
-from tillhouse.operators.keys import Relation, dangling_values
+from tillhouse.operators.keys import Relation, dangling_values, repeated_values
 from tillhouse.operators.merge import OUTCOME, merge_rows, number_new_rows
 from tillhouse.operators.sieve import without_keys
 from tillhouse.session import PARQUET_CODEC, materialize, run_together
@@ -69,7 +69,11 @@ def upsert(
     table = warehouse.table(name)
     base = table.version()
     updatable = table.spec.updatable if updatable is None else updatable
-    return _apply(warehouse, table, base, _merge(table, base, stored, offered, updatable))
+    # The first rows of a clustered table meet no stored ones and are laid out by other columns, so
+    # shuffling them by key would serve only to find repeats.
+    by_key = bool(base.files) or not table.spec.cluster_by
+    merged = _merge(table, base, stored, offered, updatable, by_key=by_key)
+    return _apply(warehouse, table, base, merged, by_key=by_key)
 
 
 def restate(
@@ -145,23 +149,33 @@ def _merge(
     offered: DataFrame,
     updatable: Sequence[str],
     deleting: bool = False,
+    by_key: bool = True,
 ) -> DataFrame:
     spec = table.spec
     stored = table.read_files(base.files) if stored is None else stored
     declared = offered.selectExpr(
         *(f"CAST(`{name}` AS {spec.columns[name]})" for name in (*spec.key, *spec.attributes))
     )
-    distinct = keep_last(declared, spec.key, count_as="_copies")
-    merged = merge_rows(stored, distinct, spec.key, updatable, deleting)
+    if by_key:
+        counted = keep_last(declared, spec.key, count_as="_copies")
+    else:
+        counted = declared.selectExpr("*", "1L AS _copies")
+    merged = merge_rows(stored, counted, spec.key, updatable, deleting)
     return number_new_rows(merged, spec.surrogate, base.last_key) if spec.surrogate else merged
 
 
 def _apply(
-    warehouse: Warehouse, table: Table, base: Version, merged: DataFrame, whole_files: bool = False
+    warehouse: Warehouse,
+    table: Table,
+    base: Version,
+    merged: DataFrame,
+    whole_files: bool = False,
+    by_key: bool = True,
 ) -> Upserted:
     """Publish the merged rows that are new or changed, if all constraints hold.
 
     With `whole_files`, `merged` has every row of the files that it touches, and all are written.
+    Unless it was merged `by_key`, its repeated keys have yet to be counted.
     """
     spec = table.spec
     written = "true" if whole_files else f"{OUTCOME} <> 'unchanged'"
@@ -180,6 +194,9 @@ def _apply(
     # Writing the changes out fixes their new surrogate keys before any further shuffle.
     changes = materialize(observed.where(written).select(*spec.columns, OUTCOME), PARQUET_CODEC)
     result = Upserted(**observation.get)
+    if not by_key and result.written > 1:
+        repeated = repeated_values(changes.where(f"NOT ({null_key})"), spec.key)
+        result = result._replace(repeated_keys=repeated.count())
 
     violations = {"rows with a null key": result.null_keys, "repeated keys": result.repeated_keys}
     draft = base
