@@ -25,6 +25,7 @@ from tillhouse.plans.matching import (
     winning_versions,
 )
 from tillhouse.plans.star import NATURAL_IDS, stored_items, with_attributes
+from tillhouse.plans.summary import refresh_seller_sales
 from tillhouse.session import PARQUET_CODEC, materialize
 from tillhouse.sources.extracts import CorrectedExtracts
 from tillhouse.storage.upsert import ConstraintError, find_rows, upsert
@@ -171,3 +172,14 @@ def test_a_first_fact_is_shuffled_only_into_its_files_and_still_refused_for_repe
     with recorded_plans(spark) as plans:
         assert upsert(warehouse, "fact_order_items", rows).inserted == 2
     assert not shuffles(plans[0])
+
+
+def test_changed_days_are_found_without_shuffling_the_fact(spark, warehouse, layers):
+    orders = [order("o0", purchased="2024-01-01 10:00:00"), order()]
+    load_gold(warehouse, layers(orders=orders, order_items=[item("o0"), item()]))
+    refresh_seller_sales(warehouse)
+    fact = warehouse.table("fact_order_items")
+    fact.replace(fact.read().withColumn("price", F.expr("IF(order_id = 'o0', 99, price)")))
+    with recorded_plans(spark) as plans:
+        assert refresh_seller_sales(warehouse).rows_loaded == 1
+    assert not any("order_item_key" in names for names in shuffles(*plans))

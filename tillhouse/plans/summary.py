@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import DAILY_SELLER_SALES, FACT
+from tillhouse.operators.merge import differing_groups
 from tillhouse.plans.star import with_revenue
 from tillhouse.reports.measures import order_totals, per_order
 from tillhouse.storage.run_log import Attempt
@@ -50,10 +51,8 @@ def _changed_days(fact: Table, before: Version, after: Version) -> Column:
     in_years = F.col("order_year").isin(fact.partitions([*went, *came]))
     if not (before.files and fact.retains(went)):
         return in_years
-    rows = fact.read_files([*went, *came])
-    if went:
-        # A row that was merely copied into a new file is there twice.
-        rows = rows.groupBy(*FACT.columns).count().where("count = 1")
+    # A row that was merely copied into a new file is on both sides.
+    old, new = (fact.read_files(files).select(*FACT.columns) for files in (went, came))
     # The calendar bounds the number of days.
-    days = [day for (day,) in rows.select("order_date_key").distinct().collect()]
+    days = [day for (day,) in differing_groups(old, new, F.col("order_date_key")).collect()]
     return in_years & F.col("order_date_key").isin(days)
