@@ -26,6 +26,7 @@ from tillhouse.plans.matching import (
 )
 from tillhouse.plans.star import NATURAL_IDS, stored_items, with_attributes
 from tillhouse.plans.summary import refresh_seller_sales
+from tillhouse.quality.drift import stale_items
 from tillhouse.session import PARQUET_CODEC, materialize
 from tillhouse.sources.extracts import CorrectedExtracts
 from tillhouse.storage.upsert import ConstraintError, find_rows, upsert
@@ -183,3 +184,11 @@ def test_changed_days_are_found_without_shuffling_the_fact(spark, warehouse, lay
     with recorded_plans(spark) as plans:
         assert refresh_seller_sales(warehouse).rows_loaded == 1
     assert not any("order_item_key" in names for names in shuffles(*plans))
+
+
+def test_stale_items_are_compared_by_surrogate_keys_alone(warehouse, layers):
+    load_gold(warehouse, layers(order_items=[item(), item(position=2), item(position=3)]))
+    stale = stale_items(warehouse, layers(order_items=[item(), item(price="99"), item(position=3)]))
+    keyed = [names for names in shuffles(plan(stale)) if {"product_key", "seller_key"} <= names]
+    assert keyed and not any(names & set(NATURAL_IDS) for names in keyed)
+    assert_rows(stale.select("order_item_id", "reason"), [(1, "changed"), (2, "unmatched")])
