@@ -192,3 +192,10 @@ def test_stale_items_are_compared_by_surrogate_keys_alone(warehouse, layers):
     keyed = [names for names in shuffles(plan(stale)) if {"product_key", "seller_key"} <= names]
     assert keyed and not any(names & set(NATURAL_IDS) for names in keyed)
     assert_rows(stale.select("order_item_id", "reason"), [(1, "changed"), (2, "unmatched")])
+
+
+def test_a_first_gold_load_shuffles_whole_fact_rows_once(spark, warehouse, layers):
+    with recorded_plans(spark) as plans:
+        load_gold(warehouse, layers(order_items=[item(), item(price="99"), item(position=2)]))
+    assert sum({"price", "payment_value"} <= names for names in shuffles(*plans)) == 1
+    assert_rows(stored_items(warehouse).select("order_item_id", "price"), [(1, 99), (2, 10)])
