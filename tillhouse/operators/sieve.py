@@ -37,6 +37,11 @@ def mark_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return _mark(rows, key, hashes.where("count > 1"))
 
 
+def narrow_to_hashes(rows: DataFrame, key: Sequence[str], hashes: DataFrame) -> DataFrame:
+    """The rows whose `key` has its `xxhash64` in the one column of `hashes`, and some others."""
+    return split_candidates(_mark(rows, key, hashes.toDF("_hash")))[0]
+
+
 def split_candidates(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that got through a sieve, and the others."""
     passed = F.col(CANDIDATE)

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.catalog import FACT, LOAD_NO, SOURCES, content_columns
 from tillhouse.functions.numbers import ratio
-from tillhouse.operators.joins import union_all
+from tillhouse.functions.times import date_key
+from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.sieve import narrow_to_hashes
 from tillhouse.plans.layers import open_tables
 from tillhouse.plans.matching import FactInputs, fact_rows
 from tillhouse.plans.star import with_revenue
 from tillhouse.quality.profile import TYPED_COLUMNS
+from tillhouse.session import PARQUET_CODEC, materialize
+from tillhouse.sources.calendar import in_calendar
 from tillhouse.storage.warehouse import Tables, Warehouse
 
 GROWING_SOURCES = [source for source, columns in SOURCES.items() if "export_no" in columns]
@@ -59,9 +65,17 @@ def stale_items(warehouse: Warehouse, silver: Tables | None = None) -> DataFrame
     `reason` is 'unmatched' if `silver` no longer yields the item, and otherwise 'changed', with the
     frozen columns that differ in `changed_columns`. The stored and the fresh date show which years
     are worth reloading.
+
+    Every order is compared with its sources by checksums, and matched again if these differ.
     """
-    fresh = with_revenue(fact_rows(FactInputs.keyed(silver or warehouse, warehouse))).alias("fresh")
-    stored = with_revenue(warehouse.read(FACT.name)).alias("stored")
+    inputs, fact = FactInputs.keyed(silver or warehouse, warehouse), warehouse.read(FACT.name)
+    differing = materialize(_differing_orders(fact, inputs), PARQUET_CODEC)
+    fact, items, orders = (
+        narrow_to_hashes(rows, ["order_id"], differing)
+        for rows in (fact, inputs.items, inputs.orders)
+    )
+    fresh = with_revenue(fact_rows(replace(inputs, items=items, orders=orders))).alias("fresh")
+    stored = with_revenue(fact).alias("stored")
     changed = (F.when(F.expr(f"stored.{name} <> fresh.{name}"), name) for name in FROZEN_COLUMNS)
     return (
         stored.join(fresh, list(FACT.key), "left")
@@ -83,6 +97,61 @@ def export_quality_drift(spark: SparkSession, folder: str) -> DataFrame:
     return export_drift(open_tables(spark, folder))
 
 
+def _differing_orders(fact: DataFrame, inputs: FactInputs) -> DataFrame:
+    """The hashed ids of the stored orders whose source lines say anything else than their rows.
+
+    An order agrees with its sources if its item lines equal its stored items one to one, and it has
+    order lines that all give the stored customer and date. A match would then yield just what is
+    stored. Both are judged by 64-bit hashes, so only a collision within one order could hide a
+    difference. Hashes are shuffled in the place of ids, at a fraction of their size.
+    """
+
+    def item_hash(is_loadable: Column) -> Column:
+        position = F.col("order_item_id").cast("bigint")
+        return F.xxhash64(is_loadable, "order_id", position, "price", "freight_value")
+
+    # A hash skips nulls. A stored row that has one, or that no load would accept, equals no line.
+    has_null = F.greatest(*map(F.isnull, (*FACT.key, *FROZEN_COLUMNS)))
+    order_id = F.xxhash64("order_id").alias("_id")
+    stored = fact.select(
+        order_id,
+        item_hash(~has_null & in_calendar("order_date_key")).alias("_item"),
+        F.col("order_date_key").alias("_order"),
+        "product_key",
+        "seller_key",
+        "customer_key",
+    )
+    fresh = {"_item": item_hash(F.lit(True)), "_order": date_key("order_purchase_timestamp")}
+    # Customers come last: that brings an order's items together, to be summed before they move on.
+    for member, members, checksum in (
+        ("product", inputs.products, "_item"),
+        ("seller", inputs.sellers, "_item"),
+        ("customer", inputs.customers, "_order"),
+    ):
+        key, member_id = f"{member}_key", F.xxhash64(f"{member}_id")
+        stored = lookup(stored, members.select(key, member_id.alias("_member")), key, "left")
+        stored = stored.withColumn(checksum, F.xxhash64(checksum, "_member")).drop(key, "_member")
+        fresh[checksum] = F.xxhash64(fresh[checksum], member_id)
+
+    items = inputs.items.where("order_item_id IS NOT NULL")
+    item_lines = items.select(order_id, fresh["_item"].alias("_item"), F.expr("-1 AS _side"))
+    order_lines = inputs.orders.select(order_id, fresh["_order"].alias("_order"))
+    return (
+        stored.selectExpr("*", "1 AS _side")
+        .unionByName(item_lines, allowMissingColumns=True)
+        .unionByName(order_lines, allowMissingColumns=True)
+        .groupBy("_id")
+        .agg(
+            F.expr("bool_or(_side = 1) AS _is_stored"),
+            F.expr("bool_or(_side IS NULL) AS _has_order"),
+            F.expr("min(_order) = max(_order) AS _same_order"),
+            F.expr("sum(CAST(_item AS decimal(19,0)) * _side) = 0 AS _same_items"),
+        )
+        .where("_is_stored AND NOT (_has_order AND _same_order AND _same_items)")
+        .select("_id")
+    )
+
+
 def _lines_by_export(bronze: Tables, name: str) -> DataFrame:
     if not isinstance(bronze, Warehouse):
         return bronze.read(name)
