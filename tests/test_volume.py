@@ -7,13 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import customer, item, order
+from tests.samples import customer, item, order, payment
 from tests.support import assert_rows, bag, frame, plan, recorded_plans, settings, shuffles
-from tillhouse.operators.joins import Keys
+from tillhouse.operators.joins import Keys, lookup
 from tillhouse.operators.keys import repeated_values
 from tillhouse.operators.merge import compare_contents
 from tillhouse.operators.sieve import CANDIDATE, mark_keys, without_keys
-from tillhouse.plans.dimensions import load_dimensions
+from tillhouse.plans.dimensions import load_dimension, load_dimensions
 from tillhouse.plans.fact import load_fact_strictly, load_gold, reload_fact_years
 from tillhouse.plans.matching import (
     FactInputs,
@@ -199,3 +199,38 @@ def test_a_first_gold_load_shuffles_whole_fact_rows_once(spark, warehouse, layer
         load_gold(warehouse, layers(order_items=[item(), item(price="99"), item(position=2)]))
     assert sum({"price", "payment_value"} <= names for names in shuffles(*plans)) == 1
     assert_rows(stored_items(warehouse).select("order_item_id", "price"), [(1, 99), (2, 10)])
+
+
+def test_a_lookup_shuffles_hardly_more_than_a_plain_join(spark):
+    def shuffled_bytes(joined) -> int:
+        assert_rows(joined.select("id"), [(0,)])
+        joined.collect()
+        stages = joined._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+        metrics = (stages.apply(side).shuffle().metrics() for side in (0, 1))
+        return sum(side.apply("shuffleBytesWritten").value() for side in metrics)
+
+    rows = spark.range(20_000).selectExpr("md5(string(id)) AS key", "id")
+    table = spark.range(1, 20_000).selectExpr("md5(string(id)) AS key")
+    plain = shuffled_bytes(rows.join(table, "key", "left_anti"))
+    assert shuffled_bytes(lookup(rows, table, "key", "left_anti")) < 1.05 * plain
+
+
+def test_payment_totals_take_one_shuffle(layers):
+    lines = [payment(), payment(kind="cash"), payment(kind=None), payment("o2", kind=None)]
+    totals = layers(payments=lines).read("silver_payments").select("order_id", "payment_value")
+    assert len(shuffles(plan(totals))) == 1
+    assert_rows(totals, [("o1", 36)])
+
+
+def test_the_first_rows_of_a_dimension_are_written_once(spark, warehouse, layers):
+    silver = layers(customers=[customer(), customer("c2", "u2")])
+    members = silver.read("dim_customers")
+    with pytest.raises(ConstraintError, match="2 repeated keys"):
+        upsert(warehouse, "dim_customers", members.union(members))
+    assert warehouse.read("dim_customers").isEmpty()
+    with recorded_plans(spark) as plans:
+        assert load_dimension(warehouse, "dim_customers", silver).rows_loaded == 2
+    assert sum("customer_key" in steps for steps in plans) == 1
+    table = warehouse.table("dim_customers")
+    keys = [(1, "c1"), (table.version().last_key, "c2")]
+    assert_rows(table.read().select("customer_key", "customer_id"), keys)

@@ -57,15 +57,16 @@ def lookup(
     Spark broadcasts `table` if its size allows. Otherwise adaptive execution splits the partitions
     of hot keys over many tasks, but only when both sides come straight from a shuffle and no later
     step relies on that shuffle. A table that was just grouped by the key fails this test, and then
-    one task gets the whole hot key. Joining on the key and its hash gives the join shuffles of its
-    own, so it can always be split.
+    one task gets the whole hot key. Joining on the key and a flag derived from it gives the join
+    shuffles of its own, so it can always be split. The flag is false for nearly every key, and so
+    takes next to no room in a compressed shuffle.
     """
     key = [on] if isinstance(on, str) else list(on)
-    key_hash = f"hash({', '.join(f'`{name}`' for name in key)}) AS _key_hash"
+    flag = f"hash({', '.join(f'`{name}`' for name in key)}) = 0 AS _key_flag"
     return (
-        rows.selectExpr("*", key_hash)
-        .join(table.selectExpr("*", key_hash), [*key, "_key_hash"], how)
-        .drop("_key_hash")
+        rows.selectExpr("*", flag)
+        .join(table.selectExpr("*", flag), [*key, "_key_flag"], how)
+        .drop("_key_flag")
     )
 
 

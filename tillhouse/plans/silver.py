@@ -14,6 +14,7 @@ from tillhouse.functions.text import strip_padding
 from tillhouse.functions.times import readable_time, whole_days_between
 from tillhouse.operators.dedup import keep_first, keep_last
 from tillhouse.operators.joins import join_matching_nulls
+from tillhouse.operators.sieve import CANDIDATE, mark_repeats
 from tillhouse.plans.loads import NO_RETRIES, Retries, load_tables
 from tillhouse.storage.run_log import Attempt
 from tillhouse.storage.warehouse import Tables, Warehouse
@@ -111,19 +112,27 @@ def clean_payments(payments: DataFrame) -> DataFrame:
     """
     commonest_type = """
         min_by(payment_type, (-lines, payment_type)) FILTER (WHERE payment_type IS NOT NULL)"""
-    return (
-        payment_lines(payments)
+    lines = payment_lines(payments)
+    totals = lines.groupBy("order_id").agg(
+        F.min("payment_type").alias("only_type"),
+        total("amount").alias("payment_value"),
+        F.count("payment_type").alias("typed_lines"),
+    )
+    # Only orders with several lines need a ranking. Spark drops it, and its join, for readers who
+    # need only the total.
+    ranked = (
+        mark_repeats(lines, ["order_id"])
+        .where(CANDIDATE)
         .groupBy("order_id", "payment_type")
-        .agg(F.expr("count(*) AS lines"), total("amount").alias("amount"))
+        .agg(F.expr("count(*) AS lines"))
         .groupBy("order_id")
-        .agg(
-            F.expr(commonest_type).alias("payment_type"),
-            total("amount").alias("payment_value"),
-            # Filtering on a count lets Spark skip the ranking for readers who need only the total.
-            F.expr("count(payment_type) AS types"),
-        )
-        .where("types > 0")
-        .drop("types")
+        .agg(F.expr(commonest_type).alias("commonest_type"))
+    )
+    return (
+        totals.where("typed_lines > 0")
+        .join(ranked, "order_id", "left")
+        .withColumn("payment_type", F.coalesce("commonest_type", "only_type"))
+        .select("order_id", "payment_type", "payment_value")
     )
 
 
